@@ -1,0 +1,74 @@
+"""From raw JSON lines to typed articles."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions import json_values as json
+from rankmill.functions.text import cleaned, is_blank
+from rankmill.operators.grouping import first_of_group
+from rankmill.operators.skew import spread
+
+ARTICLE_COLUMNS = ["article_id", "line_id", "title", "body", "links"]
+
+_FIELDS = ("id", "title", "text", "links")
+
+
+def json_fields(lines: DataFrame) -> DataFrame:
+    """Parse every ``line_text`` once; adds ``is_json``, ``is_object`` and the four article fields as VARIANTs.
+
+    Allows repeated JSON keys in the session, where Spark looks that up when the plan runs.
+    """
+    lines.sparkSession.conf.set(json.REPEATED_KEYS_SETTING, "true")
+    # Filters are not pushed through a generator, so none of them repeats the parse.
+    parsed = lines.selectExpr("*", f"explode(array({json.sealed('line_text')})) AS envelope")
+    is_json = json.is_one_value("envelope", "line_text")
+    return parsed.selectExpr(
+        *lines.columns,
+        f"{is_json} AS is_json",
+        f"{is_json} AND {json.opens_object('line_text')} AS is_object",
+        *(f"if({is_json}, {json.field('envelope', name)}, NULL) AS json_{name}" for name in _FIELDS),
+    )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed article fields to every line, or the ``reason`` why it is no article.
+
+    ``article_id`` is null exactly where there is a reason. ``link_entries`` counts the list's entries of any type.
+    """
+    reason = f"""CASE WHEN {json.is_integer('json_id')} THEN NULL
+                      WHEN {is_blank('line_text')} THEN 'blank'
+                      WHEN NOT is_json THEN 'not_json'
+                      WHEN NOT is_object THEN 'not_object'
+                      WHEN json_id IS NULL THEN 'id_missing'
+                      ELSE 'id_not_integer' END"""
+    return json_fields(spread(lines, "line_id")).selectExpr(
+        *lines.columns,
+        f"{json.integer_or_null('json_id')} AS article_id",
+        f"{cleaned(json.string_or_empty('json_title'))} AS title",
+        f"{json.string_or_empty('json_text')} AS body",
+        f"{json.integer_entries('json_links')} AS links",
+        f"coalesce(array_size({json.entries('json_links')}), 0) AS link_entries",
+        f"{reason} AS reason",
+    )
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are one JSON object with an integer id, typed, including those that repeat an id."""
+    return classify_lines(lines).where("article_id IS NOT NULL")
+
+
+def last_line_per_id(valid: DataFrame) -> DataFrame:
+    """Of the valid lines that share an id, the one read last."""
+    return first_of_group(valid, ["article_id"], "line_id DESC")
+
+
+def parse_articles(lines: DataFrame, *line_columns: str) -> DataFrame:
+    """One row per article with ``ARTICLE_COLUMNS`` and the given columns of its line.
+
+    ``links`` still holds repeats, self links and unknown ids; the link graph drops them.
+    """
+    return last_line_per_id(valid_lines(lines).select(*ARTICLE_COLUMNS, *line_columns))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no article, unchanged, each with its ``reason``."""
+    return classify_lines(lines).where("article_id IS NULL").select(*lines.columns, "reason")

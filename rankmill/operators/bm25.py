@@ -1,0 +1,75 @@
+"""BM25 search: any one term is enough to match, and long articles are held back."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.numbers import double
+from rankmill.functions.text import key_terms
+from rankmill.operators.grouping import aggregate, top_k
+from rankmill.operators.index import SearchIndex
+from rankmill.operators.search import HITS_PER_QUERY, best_hits, for_each_query
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize
+
+SATURATION = 1.2
+LENGTH_WEIGHT = 0.75
+
+# Bounds are loosened by this factor, so that no article is pruned that could tie with the last hit.
+_SLACK = double(1 - 1e-7)
+
+
+def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
+    """The exact best ``k`` articles per query: ``(query_text, position, article_id, matched_terms, score)``.
+
+    Scoring every article with any of the terms would multiply each common term by the queries that use it. As in
+    MaxScore, the ``k``-th best gain of a single term is a score that the hits must reach, and an article is scored
+    only if one of its terms, with the most that all weaker terms could add, reaches it.
+    """
+    wanted = queries.select("query_key").distinct().selectExpr("*", f"explode({key_terms('query_key')}) AS term")
+    gains = materialize(_term_gains(index, wanted))
+    bounds = materialize(
+        aggregate(
+            top_k(gains, ["term"], "gain DESC", k),
+            ["term"],
+            best="max(gain)",
+            kth=f"max(if(position = {k}, gain, 0)) * {_SLACK}",
+        )
+    )
+    searches = aggregate(
+        join_skewed(wanted, bounds, "term"),
+        ["query_key"],
+        bar="max(kth)",
+        terms="sort_array(collect_list(struct(best, term, kth)))",
+    )
+    weaker_terms = "aggregate(slice(terms.best, 1, place), 0D, (total, best) -> total + best)"
+    needs = searches.selectExpr("*", "posexplode(terms) AS (place, entry)").selectExpr(
+        "query_key", "entry.*", f"bar - {weaker_terms} AS need"
+    )
+    # Where only a term's leading postings can reach the bar, the join never sees the others.
+    needs = needs.where("need <= best").selectExpr(
+        "query_key", "term", "need", "explode(if(need >= kth, array(true), array(true, false))) AS leads"
+    )
+    tiered = join_skewed(gains, bounds, "term").selectExpr("term", "article_id", "gain", "gain >= kth AS leads")
+    candidates = join_skewed(tiered, materialize(needs), ["term", "leads"]).where("gain >= need")
+    probes = candidates.select("query_key", "article_id").distinct()
+    probes = probes.selectExpr("*", f"explode({key_terms('query_key')}) AS term")
+    scored = aggregate(
+        probes.join(gains.hint("merge"), ["article_id", "term"]),
+        ["query_key", "article_id"],
+        matched_terms="int(count(*))",
+        score="sum(gain)",
+    )
+    return for_each_query(queries, best_hits(scored, k), "position", "article_id", "matched_terms", "score")
+
+
+def _term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
+    """``(term, article_id, gain)``: what each wanted term adds to the score of each article that holds it."""
+    rarities = index.terms.join(wanted.select("term").distinct(), "term", "left_semi").selectExpr(
+        "term", f"ln(1 + ({index.articles} - df + 0.5D) / (df + 0.5D)) AS rarity"
+    )
+    mean_length = double(index.tokens / index.articles if index.tokens else 1)
+    length_factor = f"({double(1 - LENGTH_WEIGHT)} + {double(LENGTH_WEIGHT)} * token_count / {mean_length})"
+    return join_skewed(index.postings, materialize(rarities), "term").selectExpr(
+        "term",
+        "article_id",
+        f"rarity * {double(SATURATION + 1)} * tf / (tf + {double(SATURATION)} * {length_factor}) AS gain",
+    )

@@ -1,0 +1,75 @@
+"""Candidate pages: small files of articles proposed to lift a target, held to stricter rules than the corpus."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions import json_values as json
+from rankmill.functions.text import is_blank
+from rankmill.operators.articles import json_fields, valid_lines
+from rankmill.operators.grouping import aggregate, numbered
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize
+
+
+@dataclass(frozen=True)
+class CandidateRules:
+    """How many pages a submission may hold, the first id reserved for them, and a line's length with its end."""
+
+    budget: int = 10
+    first_id: int = 2_000_000_000
+    max_line_length: int = 10_000
+
+    @property
+    def ids(self) -> range:
+        """The reserved ids."""
+        return range(self.first_id, self.first_id + self.budget)
+
+
+@dataclass(frozen=True)
+class Validation:
+    """All ``violations (submission_id, line_no, rule)``, and the ``sound (submission_id, pages)`` submissions."""
+
+    violations: DataFrame
+    sound: DataFrame
+
+
+def validate_candidates(lines: DataFrame, rules: CandidateRules = CandidateRules()) -> Validation:
+    """Check lines ``(line_id, submission_id, line_text)``. Line 0 stands for the submission as a whole."""
+    has_text = f"NOT {is_blank('line_text')}"
+    page_id, all_integers = json.integer_or_null("json_id"), json.is_integer("entry")
+    broken = {
+        "too_long": f"length(line_text) >= {rules.max_line_length}",
+        "not_object": "NOT is_object",
+        "id_not_integer": f"is_object AND NOT {json.is_integer('json_id')}",
+        "id_out_of_range": f"{page_id} NOT BETWEEN {rules.ids[0]} AND {rules.ids[-1]}",
+        "bad_links": f"""json_links IS NOT NULL
+                         AND NOT coalesce(forall({json.entries('json_links')}, entry -> {all_integers}), false)""",
+        "bad_title": f"json_title IS NOT NULL AND NOT {json.is_string('json_title')}",
+        "bad_text": f"json_text IS NOT NULL AND NOT {json.is_string('json_text')}",
+    }
+    names = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in broken.items())
+    pages = materialize(
+        json_fields(lines.where(has_text)).selectExpr(
+            "submission_id", "line_id", f"{page_id} AS page_id", f"array_compact(array({names})) AS rules"
+        )
+    )
+    page = ["submission_id", "page_id"]
+    repeated = aggregate(pages, page, first_use="min(line_id)", uses="count(*)").where("uses > 1")
+    pages = join_skewed(pages, materialize(repeated), page, "left").selectExpr(
+        "submission_id", "line_id", "if(line_id > first_use, array_append(rules, 'duplicate_id'), rules) AS rules"
+    )
+    sizes = aggregate(lines, ["submission_id"], pages=f"count_if({has_text})")
+    within_budget = f"pages BETWEEN 1 AND {rules.budget}"
+    per_line = numbered(pages, ["submission_id"], ["line_id"], "line_no")
+    violations = per_line.selectExpr("submission_id", "line_no", "explode(rules) AS rule").union(
+        sizes.where(f"NOT {within_budget}").selectExpr("submission_id", "0L", "'page_count'")
+    )
+    faulty = pages.where("size(rules) > 0").select("submission_id").distinct()
+    return Validation(violations, sizes.where(within_budget).join(faulty, "submission_id", "left_anti"))
+
+
+def sound_pages(lines: DataFrame, rules: CandidateRules = CandidateRules()) -> DataFrame:
+    """``(submission_id, article_id, title, body, links)`` for the pages of the submissions that break no rule."""
+    accepted = lines.join(validate_candidates(lines, rules).sound, "submission_id", "left_semi")
+    return valid_lines(accepted).select("submission_id", "article_id", "title", "body", "links")

@@ -1,0 +1,194 @@
+"""Connected pieces of the link graph, with and without regard to direction."""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from rankmill.operators.graph import LinkGraph, store_graph
+from rankmill.operators.grouping import aggregate, union_all
+from rankmill.operators.link_matrix import Block, State, Sweep, Vectors, run_sweeps, scramble
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize, materialize_measured
+from rankmill.runtime.session import parallelism
+
+LINKS_PER_TASK = 1_000_000
+
+_HIGHEST = np.iinfo(np.int64).max
+_COLOURS = ["ancestor", "descendant"]
+
+
+def weak_components(graph: LinkGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``(article_id, component_id, component_size)``, direction ignored; a component goes by its lowest id."""
+    labels = label_components(graph.table, graph.links(), graph.edges, links_per_task)
+    return name_groups(labels, ["label"], "component")
+
+
+def label_components(
+    articles: DataFrame, links: DataFrame, link_count: int, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """``(article_id, label)``, with equal labels for articles that the links join.
+
+    Every task merges what its share of the links joins and picks a random root for each part. An article with
+    several roots links them, and those links are the next, smaller graph. Even a long chain shrinks by a constant
+    factor per level, so the levels grow with the logarithm of the size and not with the diameter.
+    """
+    tasks = max(parallelism(links.sparkSession), math.ceil(link_count / links_per_task))
+    links, levels = links.select("source_id", "target_id").repartition(tasks, "source_id"), []
+    while link_count:
+        roots = _label_within_tasks(links, _join_linked, seed=len(levels))
+        level, measured = materialize_measured(
+            aggregate(roots, ["article_id"], roots="sort_array(collect_set(label))"),
+            links="coalesce(sum(size(roots) - 1), 0)",
+        )
+        levels.append(level.selectExpr("article_id AS label", "roots[0] AS root"))
+        link_count = measured["links"]
+        links = (
+            level.selectExpr("roots[0] AS source_id", "explode(slice(roots, 2, size(roots))) AS target_id")
+            .distinct()
+            .repartitionByRange(math.ceil(link_count / links_per_task) or 1, "source_id", "target_id")
+        )
+    levels.insert(0, articles.selectExpr("article_id AS label", "article_id AS root"))
+    resolved = levels.pop()
+    for level in reversed(levels):
+        followed = join_skewed(level, resolved.toDF("root", "final"), "root", "left")
+        resolved = materialize(followed.selectExpr("label", "coalesce(final, root) AS root"))
+    return resolved.toDF("article_id", "label")
+
+
+def name_groups(members: DataFrame, label: Sequence[str], noun: str) -> DataFrame:
+    """Replace the label columns of a stored table by ``<noun>_id``, the group's lowest id, and ``<noun>_size``."""
+    names = {f"{noun}_id": "min(article_id)", f"{noun}_size": "count(*)"}
+    return join_skewed(members, materialize(aggregate(members, label, **names)), label).select("article_id", *names)
+
+
+class _Colouring(Sweep):
+    """Every article takes the lowest random priority among its ancestors, and the lowest among its descendants."""
+
+    columns = "article_id BIGINT, ancestor BIGINT, descendant BIGINT"
+
+    def __init__(self, seed: int):
+        self.seed = seed
+
+    def begin(self, block: Block) -> State:
+        return dict.fromkeys(_COLOURS, scramble(block.ids, self.seed))
+
+    def send(self, block: Block, state: State) -> Vectors:
+        return {
+            "ancestor": block.to_targets(block.per_link(state["ancestor"]), np.minimum, _HIGHEST),
+            "descendant": block.to_sources(state["descendant"]),
+        }
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        offered = {
+            "ancestor": block.from_sources(received["ancestor"], np.minimum, _HIGHEST),
+            "descendant": block.per_source(block.from_targets(received["descendant"]), np.minimum, _HIGHEST),
+        }
+        lowered = sum(np.count_nonzero(offered[name] < state[name]) for name in offered)
+        state.update({name: np.minimum(state[name], offered[name]) for name in offered})
+        return lowered
+
+    def result(self, block: Block, state: State) -> dict:
+        return {"article_id": block.ids, **{name: state[name] for name in _COLOURS}}
+
+
+def strong_components(graph: LinkGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``(article_id, component_id, component_size)`` for the sets of articles that all reach each other.
+
+    Articles whose two colours are equal form a component, which settles the giant one without moving it. No cycle
+    leaves a class of equally coloured articles, so the others fall apart: small classes are finished inside
+    tasks, and those with more than ``links_per_task`` links are coloured again.
+    """
+    remaining, settled = graph, []
+    while remaining.edges:
+        attempt = len(settled)
+        colours = materialize(run_sweeps(remaining, [_Colouring(attempt)]).rows().drop("sweep"))
+        undecided = colours.where("ancestor != descendant")
+        links = undecided.join(remaining.table, "article_id").selectExpr(
+            "article_id AS source_id", "explode(targets) AS target_id", *_COLOURS
+        )
+        same_class = undecided.withColumnRenamed("article_id", "target_id")
+        inner = materialize(join_skewed(links, same_class, same_class.columns, "left_semi"))
+        classes, measured = materialize_measured(
+            aggregate(inner, _COLOURS, links="count(*)", is_large=f"count(*) > {links_per_task}"),
+            small_links="coalesce(sum(if(is_large, 0, links)), 0)",
+            large="count_if(is_large)",
+        )
+        inner = join_skewed(inner, classes, _COLOURS)
+        tasks = math.ceil(measured["small_links"] / links_per_task) + 1
+        finished = _label_within_tasks(inner.where("NOT is_large").repartition(tasks, *_COLOURS), _join_cycles, attempt)
+        decided = colours.where("ancestor = descendant").selectExpr("article_id", "ancestor AS label")
+        settled += [decided.selectExpr("*", f"{attempt} AS origin"), finished.selectExpr("*", "-1 AS origin")]
+        if not measured["large"]:
+            break
+        remaining = _graph_of(inner.where("is_large"))
+    none_settled = graph.table.selectExpr("article_id", "article_id AS label", "-1 AS origin").limit(0)
+    members = graph.with_columns(union_all([none_settled, *settled])).table.selectExpr(
+        "article_id", "coalesce(label, article_id) AS label", "coalesce(origin, -1) AS origin"
+    )
+    return name_groups(materialize(members), ["origin", "label"], "component")
+
+
+def rank_sinks(graph: LinkGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """The strong components, with ``is_sink`` for the loops that no link leaves: rank that enters them stays."""
+    members = materialize(strong_components(graph, links_per_task))
+    links = members.where("component_size > 1").join(graph.table, "article_id")
+    links = links.selectExpr("component_id", "explode(targets) AS article_id")
+    exits = join_skewed(links, members.select("article_id", "component_id"), links.columns, "left_anti")
+    leaking = materialize(exits.selectExpr("component_id", "true AS leaks").distinct())
+    return join_skewed(members, leaking, "component_id", "left").selectExpr(
+        *members.columns, "component_size > 1 AND leaks IS NULL AS is_sink"
+    )
+
+
+def _graph_of(links: DataFrame) -> LinkGraph:
+    ends = links.selectExpr("stack(2, source_id, target_id, target_id, NULL) AS (article_id, target_id)")
+    return store_graph(aggregate(ends, ["article_id"], targets="collect_list(target_id)"))
+
+
+def _label_within_tasks(links: DataFrame, solve: Callable, seed: int) -> DataFrame:
+    """``(article_id, label)`` from ``solve`` on each partition's links, its articles numbered in random order."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch["source_id"], batch["target_id"]]) for batch in batches]
+        if ends:
+            ends = np.concatenate(ends, axis=1).ravel()
+            _, first, numbers = np.unique(scramble(ends, seed), return_index=True, return_inverse=True)
+            ids = ends[first]
+            yield pa.record_batch({"article_id": ids, "label": ids[solve(*numbers.reshape(2, -1), len(ids))]})
+
+    return links.select("source_id", "target_id").mapInArrow(label, "article_id BIGINT, label BIGINT")
+
+
+def _join_linked(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """The lowest number that each node is joined to, by hooking roots and jumping pointers."""
+    roots = np.arange(size)
+    while (apart := roots[sources] != roots[targets]).any():
+        sources, targets = roots[sources[apart]], roots[targets[apart]]
+        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _join_cycles(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """The lowest number that each node shares a cycle with, by the same colouring as between blocks."""
+    roots = np.arange(size)
+    while len(sources):
+        ancestor, descendant = _lowest_upstream(sources, targets, size), _lowest_upstream(targets, sources, size)
+        decided = ancestor == descendant
+        roots = np.where(decided, np.minimum(roots, ancestor), roots)
+        inner = (ancestor[sources] == ancestor[targets]) & (descendant[sources] == descendant[targets])
+        still_open = inner & ~decided[sources]
+        sources, targets = sources[still_open], targets[still_open]
+    return roots
+
+
+def _lowest_upstream(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    lowest = np.arange(size)
+    while (lower := lowest[sources] < lowest[targets]).any():
+        np.minimum.at(lowest, targets[lower], lowest[sources[lower]])
+        lowest = lowest[lowest]
+    return lowest

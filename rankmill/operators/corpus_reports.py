@@ -1,0 +1,135 @@
+"""Reports on what a delivered corpus holds and what is wrong with it."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.text import tokens
+from rankmill.operators.articles import last_line_per_id, valid_lines
+from rankmill.operators.graph import WANTED_TARGETS, broken_links
+from rankmill.operators.grouping import aggregate, union_all
+from rankmill.runtime.scratch import materialize
+
+# HyperLogLog sketches with 2^13 registers have a standard error of about 1.2%.
+_SKETCH_BITS = 13
+
+
+def corpus_quality(lines: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row that accounts for every line and link entry, and for the gaps between articles and ranks."""
+    measured = valid_lines(lines).selectExpr(
+        "article_id",
+        "line_id",
+        "title = '' AS no_title",
+        "body = '' AS no_text",
+        "link_entries",
+        "size(links) AS integers",
+        "size(array_distinct(links)) AS ids",
+        f"{WANTED_TARGETS} AS wanted",
+    )
+    valid = materialize(measured)
+    articles = materialize(last_line_per_id(valid))
+    parts = union_all(
+        [
+            lines.selectExpr("count(*) AS total_lines"),
+            valid.selectExpr("count(*) AS valid"),
+            articles.selectExpr(
+                "count(*) AS articles",
+                "count_if(no_title) AS empty_titles",
+                "count_if(no_text) AS empty_texts",
+                "sum(link_entries - integers) AS non_integer_links",
+                "sum(integers - ids) AS repeated_links",
+                "sum(ids - size(wanted)) AS self_links",
+                "sum(size(wanted)) AS wanted",
+            ),
+            broken_links(articles, articles).selectExpr("count(*) AS broken_links"),
+            articles.join(ranks, "article_id", "full").selectExpr(
+                "count_if(page_rank IS NULL) AS unranked_articles", "count_if(line_id IS NULL) AS stale_ranks"
+            ),
+        ]
+    )
+    return aggregate(parts, [], **{name: f"coalesce(sum({name}), 0)" for name in parts.columns}).selectExpr(
+        "total_lines",
+        "total_lines - valid AS rejected_lines",
+        "valid - articles AS superseded_lines",
+        "articles",
+        "empty_titles",
+        "empty_texts",
+        "non_integer_links",
+        "repeated_links",
+        "self_links",
+        "broken_links",
+        "wanted - broken_links AS kept_links",
+        "unranked_articles",
+        "stale_ranks",
+    )
+
+
+def duplicate_ids(lines: DataFrame) -> DataFrame:
+    """The ids on several valid lines; one variant means plain copies. Lines are compared by SHA-256, not shuffled."""
+    variants = aggregate(
+        valid_lines(lines),
+        ["article_id", "file_name", "unhex(sha2(line_text, 256)) AS variant"],
+        line_count="count(*)",
+        first_line_id="min(line_id)",
+        kept_line_id="max(line_id)",
+    )
+    return aggregate(
+        variants,
+        ["article_id"],
+        line_count="sum(line_count)",
+        variants="count(DISTINCT variant)",
+        file_count="count(DISTINCT file_name)",
+        first_line_id="min(first_line_id)",
+        kept_line_id="max(kept_line_id)",
+    ).where("line_count > 1")
+
+
+def wanted_articles(articles: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The missing ids that articles link to, with the number, total rank and best of those articles."""
+    pages = materialize(
+        articles.join(ranks, "article_id", "left").selectExpr(
+            "article_id", "coalesce(page_rank, 0) AS page_rank", f"{WANTED_TARGETS} AS wanted"
+        )
+    )
+    return aggregate(
+        broken_links(pages, pages, "page_rank"),
+        ["target_id AS missing_id"],
+        referrers="count(*)",
+        referrer_rank="sum(page_rank)",
+        top_referrer_id="min(struct(-page_rank, article_id)).article_id",
+    )
+
+
+def estimate_vocabulary(articles: DataFrame) -> DataFrame:
+    """Exact article and token counts, and estimated distinct terms and link targets, per ``file_name`` and in all.
+
+    The row for the whole corpus merges the files' sketches, so the texts are read once.
+    """
+    tokenized = articles.selectExpr("file_name", "links", f"{tokens('body')} AS tokens")
+    entries = tokenized.selectExpr(
+        "file_name", "size(tokens) AS tokens", "arrays_zip(array_distinct(tokens), links) AS entries"
+    ).selectExpr("file_name", "tokens", "posexplode_outer(entries) AS (place, entry)")
+    files = materialize(
+        aggregate(
+            entries,
+            ["file_name"],
+            articles="count_if(coalesce(place, 0) = 0)",
+            tokens="sum(if(place = 0, tokens, 0))",
+            terms=f"hll_sketch_agg(entry.`0`, {_SKETCH_BITS})",
+            targets=f"hll_sketch_agg(entry.links, {_SKETCH_BITS})",
+        )
+    )
+    whole = files.selectExpr(
+        "'all' AS scope",
+        "'' AS file_name",
+        "coalesce(sum(articles), 0) AS articles",
+        "coalesce(sum(tokens), 0) AS tokens",
+        "hll_union_agg(terms) AS terms",
+        "hll_union_agg(targets) AS targets",
+    )
+    return union_all([files.selectExpr("'file' AS scope", "*"), whole]).selectExpr(
+        "scope",
+        "file_name",
+        "articles",
+        "tokens",
+        "hll_sketch_estimate(terms) AS distinct_terms",
+        "hll_sketch_estimate(targets) AS distinct_targets",
+    )

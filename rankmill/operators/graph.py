@@ -1,0 +1,110 @@
+"""The link graph: every article with the distinct other articles that it links to."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from rankmill.operators.grouping import aggregate
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize, materialize_measured
+from rankmill.sources.layouts import GRAPH_LINE
+
+# The ids that an article asks to link to, whether or not they exist.
+WANTED_TARGETS = "array_distinct(array_remove(links, article_id))"
+
+_HASH_HEX_DIGITS = 15
+
+
+@dataclass(frozen=True)
+class LinkGraph:
+    """A stored table ``(article_id, outdeg, targets, ...)`` and its counts.
+
+    A list of targets is never longer than the line it came from. In-links have no such bound, and no operator
+    gathers them into a list.
+    """
+
+    table: DataFrame
+    nodes: int
+    edges: int
+    dangling: int
+
+    def links(self) -> DataFrame:
+        """One row ``(source_id, target_id)`` per link."""
+        return self.table.selectExpr("article_id AS source_id", "explode(targets) AS target_id")
+
+    def with_columns(self, attributes: DataFrame) -> "LinkGraph":
+        """The graph with the columns of a table keyed by ``article_id``, null for articles that it lacks."""
+        return replace(self, table=self.table.join(attributes, "article_id", "left"))
+
+
+def store_graph(adjacency: DataFrame) -> LinkGraph:
+    """Store and count rows ``(article_id, targets, ...)`` in which every target has a row of its own."""
+    others = [name for name in adjacency.columns if name not in ("article_id", "outdeg", "targets")]
+    table, counts = materialize_measured(
+        adjacency.selectExpr("article_id", "bigint(size(targets)) AS outdeg", "targets", *others),
+        nodes="count(*)",
+        edges="coalesce(sum(outdeg), 0)",
+        dangling="count_if(outdeg = 0)",
+    )
+    return LinkGraph(table, **counts)
+
+
+def broken_links(pages: DataFrame, known: DataFrame, *kept_columns: str) -> DataFrame:
+    """The pairs ``(article_id, target_id)`` from the pages' ``wanted`` lists whose target is not ``known``."""
+    wanted = pages.selectExpr("article_id", "explode(wanted) AS target_id", *kept_columns)
+    return join_skewed(wanted, known.selectExpr("article_id AS target_id"), "target_id", "left_anti")
+
+
+def resolve_targets(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``targets``: the ascending ``wanted`` ids that are ``known``. Only the few broken links are regrouped."""
+    broken = aggregate(broken_links(pages, known), ["article_id"], broken="collect_list(target_id)")
+    return pages.join(broken, "article_id", "left").selectExpr(
+        *pages.columns, "sort_array(if(broken IS NULL, wanted, array_except(wanted, broken))) AS targets"
+    )
+
+
+def build_graph(articles: DataFrame, *kept_columns: str) -> LinkGraph:
+    """The graph of the articles without repeated, self and broken links; ``kept_columns`` stay in its table."""
+    pages = materialize(articles.selectExpr("article_id", f"{WANTED_TARGETS} AS wanted", *kept_columns))
+    return store_graph(resolve_targets(pages, pages).drop("wanted"))
+
+
+def in_degrees(graph: LinkGraph) -> DataFrame:
+    """``(article_id, indeg)`` for the articles that have in-links."""
+    return aggregate(graph.links(), ["target_id AS article_id"], indeg="count(*)")
+
+
+def with_in_degrees(graph: LinkGraph) -> DataFrame:
+    """The graph's table with ``indeg``."""
+    return graph.with_columns(in_degrees(graph)).table.fillna(0, ["indeg"])
+
+
+def neighbour_pairs(graph: LinkGraph) -> DataFrame:
+    """Every linked pair once, as ``(source_id, target_id, is_mutual)``; the source does link to the target."""
+    ends = ["least(source_id, target_id) AS low_id", "greatest(source_id, target_id) AS high_id"]
+    pairs = aggregate(graph.links(), ends, source_id="min(source_id)", is_mutual="count(*) = 2")
+    return pairs.selectExpr("source_id", "if(source_id = low_id, high_id, low_id) AS target_id", "is_mutual")
+
+
+def without_return_links(graph: LinkGraph) -> LinkGraph:
+    """The graph with one link per linked pair, for measures that ignore direction."""
+    mutual = neighbour_pairs(graph).where("is_mutual")
+    returned = aggregate(mutual, ["target_id AS article_id"], returned="collect_list(source_id)")
+    return store_graph(
+        graph.with_columns(returned).table.selectExpr(
+            "article_id", "if(returned IS NULL, targets, array_except(targets, returned)) AS targets"
+        )
+    )
+
+
+def graph_fingerprint(graph: LinkGraph) -> DataFrame:
+    """One row that is equal for equal graphs, however their records are ordered or spread over files."""
+    hashed = graph.table.selectExpr(
+        "outdeg", f"bigint(conv(left(sha2({GRAPH_LINE}, 256), {_HASH_HEX_DIGITS}), 16, 10)) AS hash"
+    )
+    return hashed.selectExpr(
+        "count(*) AS nodes",
+        "coalesce(sum(outdeg), 0) AS edges",
+        "coalesce(bit_xor(hash), 0) AS hash_xor",
+        f"coalesce(bigint(sum(CAST(hash AS DECIMAL(38, 0))) % {16**_HASH_HEX_DIGITS}), 0) AS hash_sum",
+    )

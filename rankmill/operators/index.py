@@ -1,0 +1,110 @@
+"""The inverted index: which articles hold each term, and its TF-IDF weight in each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.numbers import best_first
+from rankmill.functions.text import term_counts
+from rankmill.operators.grouping import aggregate, numbered, top_k, union_all
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize, materialize_measured
+
+DOC_COLUMNS = ["article_id", "page_rank", "has_rank", "title", "token_count", "term_count"]
+POSTING_COLUMNS = ["term", "article_id", "tf", "page_rank", "token_count"]
+
+
+@dataclass(frozen=True)
+class SearchIndex:
+    """Three stored tables and the corpus totals.
+
+    ``postings`` has one row per term and article, never a list per term, and repeats the article's rank and length
+    so that scoring needs no join with ``docs``. ``terms`` is the dictionary.
+    """
+
+    docs: DataFrame
+    postings: DataFrame
+    terms: DataFrame
+    articles: int
+    tokens: int
+
+    def weighted_postings(self) -> DataFrame:
+        """The postings with ``df`` and ``weight = tf * ln(N / df)``."""
+        joined = join_skewed(self.postings.select(*POSTING_COLUMNS), self.terms.select("term", "df", "idf"), "term")
+        return joined.selectExpr(*POSTING_COLUMNS, "df", "tf * idf AS weight")
+
+
+def count_terms(articles: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+    """``DOC_COLUMNS`` and the ``counts`` of the terms in each text; an article without a rank gets 0."""
+    if ranks is None:
+        ranked = articles.selectExpr("*", "double(NULL) AS page_rank")
+    else:
+        ranked = articles.join(ranks.select("article_id", "page_rank"), "article_id", "left")
+    return ranked.selectExpr("*", f"{term_counts('body')} AS counts").selectExpr(
+        "article_id",
+        "coalesce(page_rank, 0) AS page_rank",
+        "page_rank IS NOT NULL AS has_rank",
+        "title",
+        "aggregate(counts.tf, 0L, (total, tf) -> total + tf) AS token_count",
+        "bigint(size(counts)) AS term_count",
+        "counts",
+    )
+
+
+def postings_of(counted: DataFrame) -> DataFrame:
+    """``POSTING_COLUMNS`` from stored rows of ``count_terms``."""
+    return counted.selectExpr("inline(counts)", "article_id", "page_rank", "token_count").select(*POSTING_COLUMNS)
+
+
+def term_dictionary(postings: DataFrame, articles: int) -> DataFrame:
+    """Every term's document frequency, total and highest count, and unsmoothed inverse document frequency."""
+    counts = aggregate(postings, ["term"], df="count(*)", occurrences="sum(tf)", max_tf="max(tf)")
+    return counts.selectExpr("*", f"ln({articles} / df) AS idf")
+
+
+def build_index(articles: DataFrame, ranks: DataFrame | None = None) -> SearchIndex:
+    """Index the articles' texts. Each is tokenized once, and only the dictionary's partial counts are shuffled."""
+    counted, totals = materialize_measured(
+        count_terms(articles, ranks), articles="count(*)", tokens="coalesce(sum(token_count), 0)"
+    )
+    postings = postings_of(counted)
+    terms = materialize(term_dictionary(postings, totals["articles"]))
+    return SearchIndex(counted.select(*DOC_COLUMNS), postings, terms, **totals)
+
+
+def keywords(index: SearchIndex, k: int = 5) -> DataFrame:
+    """The ``k`` terms with the highest weight in each article."""
+    weights = index.weighted_postings().select("article_id", "term", "tf", "weight")
+    best = top_k(weights, ["article_id"], best_first("weight", "term"), k)
+    return best.select("article_id", "position", "term", "tf", "weight")
+
+
+def posting_blocks(index: SearchIndex, block_size: int = 1000) -> DataFrame:
+    """Each term's articles by ascending id, in blocks with the highest score that any of them can give."""
+    postings = index.weighted_postings().selectExpr("term", "article_id", "tf", "df", "weight * page_rank AS score")
+    # Only the terms that fill more than one block need their postings numbered.
+    long_lists = numbered(postings.where(f"df > {block_size}").drop("df"), ["term"], ["article_id"], "n")
+    placed = union_all([long_lists, postings.where(f"df <= {block_size}")])
+    return aggregate(
+        placed,
+        ["term", f"int((coalesce(n, 1) - 1) DIV {block_size}) AS block_no"],
+        first_id="min(article_id)",
+        last_id="max(article_id)",
+        entries="sort_array(collect_list(struct(article_id, tf)))",
+        max_score="max(score)",
+    ).selectExpr(
+        "term", "block_no", "first_id", "last_id", "entries.article_id AS article_ids", "entries.tf AS tfs", "max_score"
+    )
+
+
+def summarize_terms(postings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per term of postings ``(term, article_id, weight)``: their number, id range, total weight and best score."""
+    return aggregate(
+        postings.join(docs, "article_id"),
+        ["term"],
+        postings="count(*)",
+        min_id="min(article_id)",
+        max_id="max(article_id)",
+        weight_sum="sum(weight)",
+        best_score="max(page_rank * weight)",
+    )

@@ -1,0 +1,315 @@
+"""The link graph as a sparse matrix in blocks, for computations that pass over it dozens of times.
+
+Articles are hashed into blocks of bounded size, and a block holds the out-links of its articles as index arrays.
+The blocks are partitioned once and stay in place. A step is one cogroup of the blocks with the vectors sent to
+them, and one shuffle of the vectors that they send on. Values are combined per target before the shuffle, so an
+article that a third of the corpus links to receives one value per block.
+"""
+
+import json
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rankmill.operators.graph import LinkGraph
+from rankmill.runtime.scratch import checkpoint, observed
+from rankmill.runtime.session import parallelism, session_settings
+
+STEPS_PER_CHECKPOINT = 10
+
+# Articles plus links in a block: fewer are not worth a task, more would crowd its memory.
+_MIN_BLOCK_ENTRIES = 60_000
+_MAX_BLOCK_ENTRIES = 4_000_000
+
+# A hash of article ids that Spark and NumPy both compute without overflow.
+_HASH_PRIME = 2_147_483_647
+_HASH_FACTOR = 1_327_217_885
+
+# A row carries vectors from block ``sender`` to ``block``, or, with sender ``_OWN``, what the block keeps.
+_PARCEL_SCHEMA = "block INT, sender INT, content BINARY, traces STRING, changes ARRAY<DOUBLE>"
+_OWN = -1
+
+State = dict[str, Any]
+Vectors = dict[str, list]
+
+
+@dataclass(eq=False, repr=False)
+class Block:
+    """Some articles and their out-links.
+
+    A *slot* is a distinct target of the block's links; slots are ordered by the block that holds the target.
+    """
+
+    ids: np.ndarray
+    outdeg: np.ndarray
+    link_slots: np.ndarray
+    slot_count: int
+    slot_cuts: np.ndarray
+    columns: dict[str, np.ndarray]
+    peers: list[int]
+    peer_rows: list[np.ndarray]
+
+    def per_link(self, values: np.ndarray) -> np.ndarray:
+        """Each article's value, repeated for each of its links."""
+        return np.repeat(values, self.outdeg)
+
+    def link_rows(self) -> np.ndarray:
+        """For each link, the row of its source."""
+        return self.per_link(np.arange(len(self.ids)))
+
+    def to_targets(self, link_values: np.ndarray, combine: np.ufunc = np.add, empty: Any = 0) -> list[np.ndarray]:
+        """Combine one value per link by target; one vector for each peer."""
+        return np.split(reduce_by(combine, self.link_slots, link_values, self.slot_count, empty), self.slot_cuts)
+
+    def from_sources(self, vectors: list[np.ndarray], combine: np.ufunc = np.add, empty: Any = 0) -> np.ndarray:
+        """Combine what the peers sent ``to_targets`` into one value per article."""
+        return reduce_by(combine, np.concatenate(self.peer_rows), np.concatenate(vectors), len(self.ids), empty)
+
+    def to_sources(self, values: np.ndarray) -> list[np.ndarray]:
+        """For each peer, the values of the articles that it links to."""
+        return [values[rows] for rows in self.peer_rows]
+
+    def from_targets(self, vectors: list[np.ndarray]) -> np.ndarray:
+        """For each link, the value that its target's block sent ``to_sources``."""
+        return np.concatenate(vectors)[self.link_slots]
+
+    def per_source(self, link_values: np.ndarray, combine: np.ufunc = np.add, empty: Any = 0) -> np.ndarray:
+        """Combine one value per link into one value per article."""
+        return reduce_by(combine, self.link_rows(), link_values, len(self.ids), empty)
+
+    def to_all(self, value: Any) -> list:
+        """The same small value for every peer, so that each can form a total over the whole graph."""
+        return [value] * len(self.peers)
+
+
+def reduce_by(combine: np.ufunc, index: np.ndarray, values: np.ndarray, size: int, empty: Any) -> np.ndarray:
+    """Combine the values that share an index, starting from ``empty``."""
+    result = np.full(size, empty, values.dtype)
+    combine.at(result, index, values)
+    return result
+
+
+def scramble(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A repeatable random order of 64-bit ids: different ids always get different values."""
+    mixed = ids.view(np.uint64)
+    for factor in np.random.default_rng(seed).integers(2**63, size=3, dtype=np.uint64):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * (factor | np.uint64(1)) + factor
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
+
+class Sweep:
+    """A computation that repeats one step over all blocks. Its methods run in tasks, once per block."""
+
+    columns: str
+    """The schema of the values that ``result`` gives, ``article_id`` included."""
+
+    def begin(self, block: Block) -> State:
+        """The block's state before the first step."""
+        raise NotImplementedError
+
+    def send(self, block: Block, state: State) -> Vectors:
+        """What the next step needs from this block: under each name, one entry for each peer."""
+        raise NotImplementedError
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        """Take a step by changing ``state``, and return how much this block changed."""
+        raise NotImplementedError
+
+    def steps_left(self, trace: list[float]) -> int:
+        """0 to stop, given the total change of every step so far; otherwise a guess at the steps still needed."""
+        return 0 if trace and trace[-1] == 0 else STEPS_PER_CHECKPOINT
+
+    def result(self, block: Block, state: State) -> dict[str, np.ndarray]:
+        """The block's result rows by column."""
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class Progress:
+    """Where a set of sweeps stands at a checkpoint; ``traces`` holds each one's total change per step."""
+
+    sweeps: Sequence[Sweep]
+    traces: list[list[float]]
+    _blocks: DataFrame
+    _parcels: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The sweeps' results so far; ``sweep`` is the place of each in the list that was run."""
+        sweeps = self.sweeps
+
+        def unpack(stored: pa.Table, own: pa.Table) -> pa.Table:
+            block, (states,) = Block(**_contents(stored)[0]), _contents(own)
+            tables = [pa.table(sweep.result(block, state)) for sweep, state in zip(sweeps, states)]
+            return pa.concat_tables(
+                table.append_column("sweep", pa.array(np.full(len(table), number, np.int32)))
+                for number, table in enumerate(tables)
+            )
+
+        own = self._parcels.where(f"sender = {_OWN}").groupBy("block")
+        return self._blocks.groupBy("block").cogroup(own).applyInArrow(unpack, f"{sweeps[0].columns}, sweep INT")
+
+
+def run_sweeps(
+    graph: LinkGraph,
+    sweeps: Sequence[Sweep],
+    columns: Sequence[str] = (),
+    on_checkpoint: Callable[[Progress], None] | None = None,
+) -> Progress:
+    """Run sweeps with like result columns side by side until each has stopped.
+
+    ``columns`` are SQL expressions over the graph's table that the sweeps find in ``Block.columns``: numbers per
+    article, or arrays with one number per link. Up to ``STEPS_PER_CHECKPOINT`` steps form one Spark job, which ends
+    in a reliable checkpoint and a call of ``on_checkpoint`` with the ``Progress``.
+    """
+    spark = graph.table.sparkSession
+    count = _block_count(graph, len(sweeps))
+    # Adaptive execution would hide the blocks' partitioning from the planner and shuffle them in every step.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(count)}):
+        schema, key = StructType.fromDDL(_PARCEL_SCHEMA), F.col("block")
+        blocks = _build_blocks(graph, columns, count, schema).persist()
+        try:
+            grouped_blocks, take_step = blocks.groupBy(key), _step_function(sweeps)
+            parcels = blocks.mapInArrow(_begin_function(sweeps), schema)
+            progress = Progress(sweeps, [[] for _ in sweeps], blocks, parcels)
+            while graph.nodes and (steps := _steps_to_next_checkpoint(progress)):
+                for _ in range(steps):
+                    received = parcels.repartitionById(count, key).groupBy(key)
+                    parcels = grouped_blocks.cogroup(received).applyInArrow(take_step, schema)
+                parcels, traces = _checkpoint_with_traces(parcels, len(sweeps))
+                progress = Progress(sweeps, traces, blocks, parcels)
+                if on_checkpoint:
+                    on_checkpoint(progress)
+            return progress
+        finally:
+            blocks.unpersist()
+
+
+def _block_count(graph: LinkGraph, sweeps: int) -> int:
+    entries = (graph.nodes + graph.edges) * sweeps
+    busy_cores = min(parallelism(graph.table.sparkSession), entries // _MIN_BLOCK_ENTRIES)
+    return max(2, busy_cores, math.ceil(entries / _MAX_BLOCK_ENTRIES))
+
+
+def _steps_to_next_checkpoint(progress: Progress) -> int:
+    wanted = max(sweep.steps_left(trace) for sweep, trace in zip(progress.sweeps, progress.traces))
+    return min(wanted, STEPS_PER_CHECKPOINT - max(map(len, progress.traces)) % STEPS_PER_CHECKPOINT)
+
+
+def _checkpoint_with_traces(parcels: DataFrame, sweeps: int) -> tuple[DataFrame, list[list[float]]]:
+    """Blocks learn a step's total change only in the next step, so that of the last one is summed here."""
+    last_changes = {f"change_{number}": f"sum(changes[{number}])" for number in range(sweeps)}
+    parcels, observation = observed(parcels, traces="max(traces)", **last_changes)
+    parcels, seen = checkpoint(parcels), observation.get
+    earlier = json.loads(seen["traces"])
+    return parcels, [trace if seen[name] is None else [*trace, seen[name]] for trace, name in zip(earlier, last_changes)]
+
+
+def _build_blocks(graph: LinkGraph, columns: Sequence[str], count: int, schema: StructType) -> DataFrame:
+    """Pack the graph into one row per block. Target ids cross the network once, here; steps send only values."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("article_id")
+        targets, link_targets = np.unique(_flat(rows["targets"]), return_inverse=True)
+        owners = targets % _HASH_PRIME * _HASH_FACTOR % _HASH_PRIME % count
+        by_owner = np.argsort(owners, kind="stable")
+        starts = np.searchsorted(owners[by_owner], np.arange(count))
+        own = {
+            "ids": _flat(rows["article_id"]),
+            "outdeg": pc.list_value_length(rows["targets"]).to_numpy(),
+            "link_slots": np.argsort(by_owner).astype(np.int32)[link_targets],
+            "slot_count": len(targets),
+            "slot_cuts": starts,
+            "columns": {name: _flat(rows[name]) for name in rows.column_names[3:]},
+        }
+        return _parcels(rows["block"][0].as_py(), own, range(count), np.split(targets[by_owner], starts[1:]))
+
+    def connect(parcels: pa.Table) -> pa.Table:
+        parcels = parcels.sort_by("sender")
+        first, *peers = parcels["sender"].to_pylist()
+        if first != _OWN:
+            return parcels.schema.empty_table()
+        own, *linked_ids = _contents(parcels)
+        peer_rows = [np.searchsorted(own["ids"], ids).astype(np.int32) for ids in linked_ids]
+        own.update(peers=peers, peer_rows=peer_rows, slot_cuts=own["slot_cuts"][peers[1:]])
+        return _parcels(parcels["block"][0].as_py(), own)
+
+    owner = f"int(pmod(article_id, {_HASH_PRIME}) * {_HASH_FACTOR} % {_HASH_PRIME} % {count}) AS block"
+    rows = graph.table.selectExpr(owner, "article_id", "targets", *columns)
+    for function in (pack, connect):
+        rows = rows.repartitionById(count, "block").groupBy("block").applyInArrow(function, schema)
+    return checkpoint(rows).repartitionById(count, "block")
+
+
+def _begin_function(sweeps: Sequence[Sweep]):
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, arrays in zip(batch["block"].to_pylist(), _contents(batch)):
+                block = Block(**arrays)
+                states = [{**sweep.begin(block), "trace": [], "change": None} for sweep in sweeps]
+                yield from _send(number, block, states, dict(enumerate(sweeps))).to_batches()
+
+    return begin
+
+
+def _step_function(sweeps: Sequence[Sweep]):
+    def take_step(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+        # Sorted senders make every sum repeatable, so all blocks, and any retried task, stop at the same step.
+        block, (states, *inbox) = Block(**_contents(stored)[0]), _contents(parcels.sort_by("sender"))
+        running = {}
+        for number in inbox[0] if inbox else ():
+            sweep, state = sweeps[number], states[number]
+            received = {name: [parcel[number][name] for parcel in inbox] for name in inbox[0][number]}
+            if state["change"] is not None:
+                state["trace"].append(sum(received["change"]))
+            if sweep.steps_left(state["trace"]):
+                state["change"] = float(sweep.update(block, state, received))
+                running[number] = sweep
+            else:
+                state["change"] = None
+        return _send(stored["block"][0].as_py(), block, states, running)
+
+    return take_step
+
+
+def _send(number: int, block: Block, states: list[State], running: dict[int, Sweep]) -> pa.Table:
+    sent = {
+        place: {**sweep.send(block, states[place]), "change": block.to_all(states[place]["change"])}
+        for place, sweep in running.items()
+    }
+    peers = block.peers if running else []
+    contents = [
+        {place: {name: values[peer] for name, values in vectors.items()} for place, vectors in sent.items()}
+        for peer in range(len(peers))
+    ]
+    traces, changes = json.dumps([state["trace"] for state in states]), [state["change"] for state in states]
+    return _parcels(number, states, peers, contents, traces, changes)
+
+
+def _parcels(number: int, own: Any, peers: Sequence[int] = (), contents: Sequence = (), traces=None, changes=None):
+    blanks = [None] * len(peers)
+    return pa.table(
+        {
+            "block": pa.array([number, *peers], pa.int32()),
+            "sender": pa.array([_OWN] + [number] * len(peers), pa.int32()),
+            "content": pa.array([pickle.dumps(content, protocol=5) for content in (own, *contents)], pa.binary()),
+            "traces": pa.array([traces, *blanks], pa.string()),
+            "changes": pa.array([changes, *blanks], pa.list_(pa.float64())),
+        }
+    )
+
+
+def _contents(parcels: pa.Table | pa.RecordBatch) -> list:
+    return [pickle.loads(content.as_buffer()) for content in parcels["content"]]
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy()

@@ -1,0 +1,116 @@
+"""Counts that describe the shape of the link graph."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.operators.graph import LinkGraph, neighbour_pairs, with_in_degrees
+from rankmill.operators.grouping import aggregate
+from rankmill.operators.skew import join_skewed, spread
+from rankmill.runtime.scratch import materialize
+
+
+def graph_stats(graph: LinkGraph) -> DataFrame:
+    """One row with the graph's size, its articles without links out or in, and its highest degrees."""
+    return with_in_degrees(graph).selectExpr(
+        "count(*) AS nodes",
+        "coalesce(sum(outdeg), 0) AS edges",
+        "count_if(outdeg = 0) AS dangling",
+        "count_if(indeg = 0) AS orphans",
+        "count_if(outdeg = 0 AND indeg = 0) AS isolated",
+        "coalesce(max(outdeg), 0) AS max_outdeg",
+        "coalesce(max(indeg), 0) AS max_indeg",
+    )
+
+
+def link_profile(graph: LinkGraph) -> DataFrame:
+    """Every article's title, in-links, out-links and mutual links, and whether it is an orphan or a dead end."""
+    ends = neighbour_pairs(graph).selectExpr(
+        "explode(if(is_mutual, array(source_id, target_id), array(target_id))) AS article_id", "is_mutual"
+    )
+    incoming = aggregate(ends, ["article_id"], indeg="count(*)", mutual="count_if(is_mutual)")
+    return (
+        graph.with_columns(incoming)
+        .table.fillna(0, ["indeg", "mutual"])
+        .selectExpr(
+            "article_id",
+            "title",
+            "indeg",
+            "outdeg",
+            "mutual",
+            """CASE WHEN indeg = 0 AND outdeg = 0 THEN 'isolated'
+                    WHEN indeg = 0 THEN 'orphan'
+                    WHEN outdeg = 0 THEN 'dead_end'
+                    ELSE 'linked' END AS kind""",
+        )
+    )
+
+
+def degree_distribution(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
+    """How many articles have each in-degree and out-degree, how many have at least that, and their mean rank."""
+    degrees = with_in_degrees(graph.with_columns(ranks)).selectExpr(
+        "stack(2, 'in', indeg, 'out', outdeg) AS (direction, degree)", "coalesce(page_rank, 0) AS page_rank"
+    )
+    # The window sees one row per distinct degree, and E links allow only about sqrt(2E) of those.
+    return aggregate(degrees, ["direction", "degree"], articles="count(*)", mean_rank="avg(page_rank)").selectExpr(
+        "direction",
+        "degree",
+        "articles",
+        "sum(articles) OVER (PARTITION BY direction ORDER BY degree DESC) AS at_least",
+        "mean_rank",
+    )
+
+
+def triangles(graph: LinkGraph) -> DataFrame:
+    """Every article's neighbours, triangles and clustering coefficient, direction ignored.
+
+    Each pair is pointed at its end with more neighbours. A hub then has almost no pairs of its own, no list is
+    longer than sqrt(2E), and every triangle is found once, by intersecting two such lists.
+    """
+    pairs = materialize(neighbour_pairs(graph).drop("is_mutual"))
+    ends = pairs.selectExpr("explode(array(source_id, target_id)) AS article_id")
+    degrees = materialize(aggregate(ends, ["article_id"], neighbours="count(*)"))
+    for end in ("source", "target"):
+        pairs = join_skewed(pairs, degrees.toDF(f"{end}_id", f"{end}_degree"), f"{end}_id")
+    upward = "source_degree < target_degree OR source_degree = target_degree AND source_id < target_id"
+    above = materialize(
+        aggregate(
+            pairs,
+            [f"if({upward}, source_id, target_id) AS low_id"],
+            higher=f"collect_list(if({upward}, target_id, source_id))",
+        )
+    )
+    sides = spread(above, "low_id").selectExpr("low_id", "higher", "explode(higher) AS middle_id")
+    closed = join_skewed(sides, above.toDF("middle_id", "highest"), "middle_id").selectExpr(
+        "low_id", "middle_id", "explode(array_intersect(higher, highest)) AS high_id"
+    )
+    corners = closed.selectExpr("explode(array(low_id, middle_id, high_id)) AS article_id")
+    counted = graph.with_columns(degrees).with_columns(aggregate(corners, ["article_id"], triangles="count(*)"))
+    return counted.table.fillna(0, ["neighbours", "triangles"]).selectExpr(
+        "article_id",
+        "neighbours",
+        "triangles",
+        "if(neighbours < 2, 0D, triangles / (double(neighbours) * (neighbours - 1) / 2)) AS clustering",
+    )
+
+
+def estimate_link_support(graph: LinkGraph, sketch_bits: int = 10) -> DataFrame:
+    """How many other articles reach each article in one click (exact), and within two and three (estimated).
+
+    Every article carries a HyperLogLog sketch of itself and its supporters along its links, so the work per link
+    is constant however many supporters there are. The standard error is about ``1.04 / sqrt(2^sketch_bits)``.
+    """
+    reached = "explode(array_append(targets, article_id)) AS article_id"
+    pages = spread(graph.table, "article_id")
+    one_click = pages.selectExpr("article_id AS source_id", reached)
+    sketches = aggregate(
+        one_click, ["article_id"], sketch=f"hll_sketch_agg(source_id, {sketch_bits})", indeg="count(*) - 1"
+    )
+    sketches = materialize(sketches)
+    support = sketches.drop("sketch")
+    for nearer, name in (("indeg", "within_2"), ("within_2", "within_3")):
+        carried = pages.join(sketches, "article_id").selectExpr("sketch", reached)
+        sketches = materialize(aggregate(carried, ["article_id"], sketch="hll_union_agg(sketch)"))
+        estimate = f"least(greatest(hll_sketch_estimate(sketch) - 1, {nearer}), {graph.nodes - 1})"
+        support = support.join(sketches, "article_id").selectExpr(
+            *support.columns, f"if(indeg = 0, 0, {estimate}) AS {name}"
+        )
+    return support

@@ -1,0 +1,158 @@
+"""Articles that are alike by their links: linked together by others, or linking to the same targets."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.operators.graph import LinkGraph, in_degrees
+from rankmill.operators.grouping import aggregate, first_of_group, top_k, union_all
+from rankmill.operators.skew import join_skewed, spread
+from rankmill.runtime.scratch import materialize, materialize_measured
+from rankmill.runtime.session import shuffle_tasks
+
+MIN_COCITATIONS = 2
+
+
+def cocited_articles(graph: LinkGraph, k: int = 5, short_list: int = 128) -> DataFrame:
+    """For every article, the ``k`` others that most often, and at least twice, share a citing article with it.
+
+    The counts are exact, but only pages with at most ``short_list`` targets are expanded into pairs. Longer lists
+    add to those pairs by lookup, and bring up further pairs through ``_long_list_partners``.
+    """
+    citations = graph.table.where("outdeg > 1").selectExpr(
+        "article_id AS list_id", "outdeg", f"outdeg > {short_list} AS is_long", "explode(targets) AS article_id"
+    )
+    cited, measured = materialize_measured(
+        aggregate(citations, ["article_id"], lists="count(*)", long_lists="count_if(is_long)").where(
+            f"lists >= {MIN_COCITATIONS}"
+        ),
+        most_long_lists="coalesce(max(long_lists), 0)",
+    )
+    citations = join_skewed(citations, cited, "article_id")
+    pairs = _short_list_pairs(citations.where("NOT is_long"))
+    found = []
+    if measured["most_long_lists"]:
+        listed = materialize(citations.where("is_long").select("article_id", "list_id", "outdeg", "long_lists"))
+        pairs = _add_long_lists(materialize(pairs), listed)
+        if measured["most_long_lists"] >= MIN_COCITATIONS:
+            found.append(_long_list_partners(listed.where(f"long_lists >= {MIN_COCITATIONS}"), k))
+    partners = pairs.where(f"cocitations >= {MIN_COCITATIONS}").selectExpr(
+        "stack(2, article_id, related_id, related_id, article_id) AS (article_id, related_id)", "cocitations"
+    )
+    if found:
+        both = union_all([partners, *found])
+        partners = aggregate(both, ["article_id", "related_id"], cocitations="max(cocitations)")
+    best = top_k(partners, ["article_id"], "cocitations DESC, related_id", k)
+    return best.select("article_id", "position", "related_id", "cocitations")
+
+
+def _short_list_pairs(citations: DataFrame) -> DataFrame:
+    """Each pair once, the article in fewer long lists first, without the pairs that cannot reach the minimum."""
+    lists = aggregate(citations, ["list_id"], members="sort_array(collect_list(struct(long_lists, article_id)))")
+    lists = materialize(lists.selectExpr("list_id", "members.article_id AS ids", "members.long_lists AS long_lists"))
+    firsts = spread(lists, "list_id").selectExpr("ids", "long_lists", "posexplode(ids) AS (place, article_id)")
+    pairs = firsts.selectExpr(
+        "article_id", "long_lists[place] > 0 AS both_listed", "explode(slice(ids, place + 2, size(ids))) AS related_id"
+    )
+    counted = aggregate(pairs, ["article_id", "related_id", "both_listed"], cocitations="count(*)")
+    return counted.where(f"both_listed OR cocitations >= {MIN_COCITATIONS}")
+
+
+def _add_long_lists(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Raise each pair's count by the long lists that hold both of its articles."""
+    memberships = listed.select("article_id", "list_id")
+    probes = join_skewed(pairs.where("both_listed").select("article_id", "related_id"), memberships, "article_id")
+    shared = join_skewed(probes, memberships.toDF("related_id", "list_id"), ["related_id", "list_id"], "left_semi")
+    counts = union_all([pairs, shared.selectExpr("article_id", "related_id", "1L AS cocitations")])
+    return aggregate(counts, ["article_id", "related_id"], cocitations="sum(cocitations)")
+
+
+def _long_list_partners(listed: DataFrame, k: int) -> DataFrame:
+    """Each article's best partners by long lists alone; no other partner can enter its top ``k`` through them.
+
+    Articles in exactly the same long lists form a class, and only a class's ``k + 1`` lowest ids can win a tie, so
+    classes are compared instead of articles. A partner must share two lists, so a class's longest list is never
+    expanded, only probed.
+    """
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, list_id))" for seed in (1, 2))
+    members = materialize(aggregate(listed, ["article_id"], class_id=f"struct({halves})"))
+    leaders = materialize(top_k(members, ["class_id"], "article_id", k + 1))
+    lists = materialize(join_skewed(listed, leaders.where("position = 1"), "article_id"))
+    longest = first_of_group(lists, ["class_id"], "outdeg DESC, list_id").select("class_id", "list_id")
+    others = lists.selectExpr("list_id", "class_id AS other_class")
+    met = join_skewed(lists.join(longest, longest.columns, "left_anti").select(*longest.columns), others, "list_id")
+    overlaps = (
+        aggregate(met, ["class_id", "other_class"], shared="count(*)")
+        .join(longest, "class_id")
+        .join(others.selectExpr("*", "1 AS in_longest"), others.columns, "left")
+        .selectExpr("class_id", "other_class", "shared + coalesce(in_longest, 0) AS cocitations")
+        .where(f"cocitations >= {MIN_COCITATIONS}")
+    )
+    offers = overlaps.join(leaders.selectExpr("class_id AS other_class", "article_id AS related_id"), "other_class")
+    best = materialize(top_k(offers, ["class_id"], "cocitations DESC, related_id", k + 1))
+    partners = join_skewed(members, best, "class_id").where("article_id != related_id")
+    return partners.select("article_id", "related_id", "cocitations")
+
+
+def lookalike_link_sets(graph: LinkGraph, min_targets: int = 5, min_percent: int = 80) -> DataFrame:
+    """All pairs of articles whose target sets have a Jaccard similarity of at least ``min_percent`` percent.
+
+    Equal sets are compared once. Distinct sets are ordered from rarest to most common target, and two can be
+    similar enough only if they share one of their first few, so a hub never brings two sets together by itself.
+    """
+    pages = graph.table.where(f"outdeg >= {min_targets}")
+    sets = materialize(aggregate(pages, ["targets"], set_id="min(article_id)", copies="count(*)"))
+    entries = sets.selectExpr("set_id", "explode(targets) AS article_id")
+    entries = join_skewed(entries, materialize(in_degrees(graph)), "article_id")
+    rare_first = "sort_array(collect_list(struct(indeg, article_id))).article_id"
+    ordered = aggregate(entries, ["set_id"], size="count(*)", targets=rare_first)
+    prefixes = materialize(
+        ordered.selectExpr(
+            "set_id",
+            "size",
+            f"posexplode(slice(targets, 1, int(size * {100 - min_percent} DIV 100) + 1)) AS (place, target_id)",
+        )
+    )
+    # The smaller set of a similar pair can spare fewer targets, so a shorter prefix of it is enough.
+    short_prefixes = prefixes.where(f"place <= size * {100 - min_percent} DIV {100 + min_percent}").selectExpr(
+        "target_id", "set_id AS other_id", "size AS other_size"
+    )
+    candidates = (
+        join_skewed(prefixes, short_prefixes, "target_id")
+        .where("other_size < size OR other_size = size AND other_id < set_id")
+        .where(f"100 * other_size >= {min_percent} * size")
+        .select("set_id", "other_id")
+        .distinct()
+    )
+    candidates = join_skewed(candidates, sets.select("set_id", "targets"), "set_id")
+    candidates = join_skewed(candidates, sets.selectExpr("set_id AS other_id", "targets AS others"), "other_id")
+    similar = candidates.selectExpr(
+        "set_id",
+        "other_id",
+        "bigint(size(array_intersect(targets, others))) AS shared",
+        "size(targets) + size(others) - shared AS either",
+    ).where(f"100 * shared >= {min_percent} * either")
+    equal = sets.where("copies > 1").selectExpr(
+        "set_id", "set_id AS other_id", "size(targets) AS shared", "size(targets) AS either"
+    )
+    owners = materialize(join_skewed(pages.select("article_id", "targets"), sets, "targets").drop("targets"))
+    return _article_pairs(materialize(similar.union(equal)), owners).selectExpr(
+        "least(article_id, partner_id) AS low_id",
+        "greatest(article_id, partner_id) AS high_id",
+        "shared",
+        "shared / either AS jaccard",
+    )
+
+
+def _article_pairs(set_pairs: DataFrame, owners: DataFrame, tile: int = 1000) -> DataFrame:
+    """Spell out pairs of sets as pairs of articles, in tiles, so that a set with many copies fills many tasks."""
+    tiles = materialize(
+        aggregate(
+            owners, ["set_id", f"pmod(xxhash64(article_id), ceil(copies / {tile})) AS tile"], ids="collect_list(article_id)"
+        )
+    )
+    tiled = set_pairs.join(tiles, "set_id").join(tiles.toDF("other_id", "other_tile", "other_ids"), "other_id")
+    return (
+        tiled.repartition(shuffle_tasks(owners.sparkSession), "set_id", "other_id", "tile", "other_tile")
+        .selectExpr("*", "explode(ids) AS article_id")
+        .selectExpr("*", "explode(other_ids) AS partner_id")
+        .where("set_id != other_id OR article_id < partner_id")
+    )

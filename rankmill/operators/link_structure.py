@@ -1,0 +1,208 @@
+"""Measures of link structure that take many passes over the graph: hubs, distances, cores and communities."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmill.functions.numbers import double
+from rankmill.operators.components import label_components, name_groups
+from rankmill.operators.graph import LinkGraph, with_in_degrees, without_return_links
+from rankmill.operators.link_matrix import Block, State, Sweep, Vectors, reduce_by, run_sweeps, scramble
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize
+
+_NO_ID = np.iinfo(np.int64).max
+
+
+class _HubsAndAuthorities(Sweep):
+    """Authorities and hubs are updated in turn. A step reports its new total, which scales the next step."""
+
+    columns = "article_id BIGINT, hub DOUBLE, authority DOUBLE"
+
+    def __init__(self, passes: int):
+        self.steps = 2 * passes
+
+    def begin(self, block: Block) -> State:
+        return {"hub": np.ones(len(block.ids)), "authority": np.zeros(len(block.ids)), "hubs_next": False}
+
+    def send(self, block: Block, state: State) -> Vectors:
+        if state["hubs_next"]:
+            return {"authority": block.to_sources(state["authority"])}
+        return {"hub": block.to_targets(block.per_link(state["hub"]))}
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        if state["hubs_next"]:
+            name, scores = "hub", block.per_source(block.from_targets(received["authority"]))
+        else:
+            name, scores = "authority", block.from_sources(received["hub"])
+        state[name] = scores / (sum(state["trace"][-1:]) or 1)
+        state["hubs_next"] = not state["hubs_next"]
+        return state[name].sum()
+
+    def steps_left(self, trace: list[float]) -> int:
+        return self.steps - len(trace)
+
+    def result(self, block: Block, state: State) -> dict:
+        return {"article_id": block.ids, "hub": state["hub"], "authority": state["authority"]}
+
+
+def hubs_and_authorities(graph: LinkGraph, passes: int = 20) -> DataFrame:
+    """HITS scores that each sum to 1: a good hub links to good authorities, and the other way about."""
+    progress = run_sweeps(graph, [_HubsAndAuthorities(passes)])
+    authorities, hubs = (double(total or 1) for total in progress.traces[0][-2:] or (1, 1))
+    return progress.rows().selectExpr("article_id", f"hub / {hubs} AS hub", f"authority / {authorities} AS authority")
+
+
+class _ClicksTo(Sweep):
+    """Breadth-first search against the links, one level per step."""
+
+    columns = "article_id BIGINT, clicks INT, next_id BIGINT"
+
+    def __init__(self, goal: int):
+        self.goal = goal
+
+    def begin(self, block: Block) -> State:
+        return {"clicks": np.where(block.ids == self.goal, 0, -1).astype(np.int32), "next_id": block.ids, "level": 0}
+
+    def send(self, block: Block, state: State) -> Vectors:
+        frontier = block.to_sources(state["clicks"] == state["level"])
+        return {"frontier": frontier, "ids": [ids[new] for ids, new in zip(block.to_sources(block.ids), frontier)]}
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        slot_ids = np.full(block.slot_count, _NO_ID)
+        slot_ids[np.concatenate(received["frontier"])] = np.concatenate(received["ids"])
+        reached = block.per_source(block.from_targets(received["frontier"]), np.logical_or) & (state["clicks"] < 0)
+        lowest = block.per_source(slot_ids[block.link_slots], np.minimum, _NO_ID)
+        state["level"] += 1
+        state["clicks"] = np.where(reached, state["level"], state["clicks"])
+        state["next_id"] = np.where(reached, lowest, state["next_id"])
+        return reached.sum()
+
+    def result(self, block: Block, state: State) -> dict:
+        return {
+            "article_id": block.ids,
+            "clicks": pa.array(state["clicks"], mask=state["clicks"] < 0),
+            "next_id": pa.array(state["next_id"], mask=state["clicks"] <= 0),
+        }
+
+
+def clicks_to_hub(graph: LinkGraph) -> DataFrame:
+    """The fewest clicks from every article to the most linked one, and the lowest id that is a first click."""
+    hub = with_in_degrees(graph).orderBy(F.desc("indeg"), "article_id").select("article_id").first()
+    hub_id = hub.article_id if hub else 0
+    rows = run_sweeps(graph, [_ClicksTo(hub_id)]).rows()
+    return rows.selectExpr("article_id", f"{hub_id}L AS hub_id", "clicks", "next_id")
+
+
+class _NeighbourTally(Sweep):
+    """A sweep in which every article learns how many of its neighbours hold each small integer ``value``.
+
+    Neighbours lie at either end of a link. Those at the source are counted before the shuffle, so what an article
+    receives grows with the number of different values, not with its in-links.
+    """
+
+    def send(self, block: Block, state: State) -> Vectors:
+        slots, values, counts = _tally(block.link_slots, block.per_link(state["value"]))
+        tallies = np.split(np.stack([slots, values, counts], 1).astype(np.int32), np.searchsorted(slots, block.slot_cuts))
+        for tally, first_slot in zip(tallies[1:], block.slot_cuts):
+            tally[:, 0] -= first_slot
+        return {"tallies": tallies, "values": block.to_sources(state["value"])}
+
+    def neighbour_values(self, block: Block, received: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Arrays of ``(row, value, neighbours that hold it)``, sorted by row and value."""
+        _, values, counts = np.concatenate(received["tallies"]).T
+        rows = [peer_rows[tally[:, 0]] for peer_rows, tally in zip(block.peer_rows, received["tallies"])]
+        return _tally(
+            np.concatenate([*rows, block.link_rows()]),
+            np.concatenate([values, block.from_targets(received["values"])]),
+            np.concatenate([counts, np.ones(len(block.link_slots), np.int64)]),
+        )
+
+
+def _tally(owners: np.ndarray, values: np.ndarray, counts: np.ndarray | None = None):
+    packed = owners.astype(np.int64) << 32 | values
+    if counts is None:
+        pairs, counts = np.unique(packed, return_counts=True)
+    else:
+        pairs, index = np.unique(packed, return_inverse=True)
+        counts = reduce_by(np.add, index, counts, len(pairs), 0)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+class _CoreNumbers(_NeighbourTally):
+    """Each value falls to the largest k that k neighbours reach; the fixed point is the core number."""
+
+    columns = "article_id BIGINT, neighbours BIGINT, core BIGINT"
+
+    def begin(self, block: Block) -> State:
+        return {"value": np.full(len(block.ids), np.iinfo(np.int32).max, np.int32)}
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        rows, values, counts = self.neighbour_values(block, received)
+        state["degree"] = reduce_by(np.add, rows, counts, len(block.ids), 0)
+        at_least = np.cumsum(state["degree"])[rows] - np.cumsum(counts) + counts
+        core = reduce_by(np.maximum, rows, np.minimum(values, at_least), len(block.ids), 0).astype(np.int32)
+        earlier, state["value"] = state["value"], core
+        return np.count_nonzero(core != earlier)
+
+    def result(self, block: Block, state: State) -> dict:
+        return {"article_id": block.ids, "neighbours": state["degree"], "core": state["value"].astype(np.int64)}
+
+
+def core_numbers(graph: LinkGraph) -> DataFrame:
+    """For every article, the largest k such that it lies in a set whose members all have k neighbours in the set."""
+    return run_sweeps(without_return_links(graph), [_CoreNumbers()]).rows().drop("sweep")
+
+
+class _ModularityMoves(_NeighbourTally):
+    """Articles move to the neighbouring group that raises modularity most.
+
+    The number of groups is fixed, which bounds both what a hub receives and the group totals that blocks share.
+    Only a part of the articles moves in a step; if all did, neighbours would swap groups for ever.
+    """
+
+    columns = "article_id BIGINT, label INT"
+    groups = 64
+    moving_share = 0.7
+    tie_noise = 0.3
+
+    def __init__(self, steps: int):
+        self.steps = steps
+
+    def begin(self, block: Block) -> State:
+        return {"value": (scramble(block.ids, 0) % self.groups).astype(np.int32), "degree": np.zeros(len(block.ids))}
+
+    def send(self, block: Block, state: State) -> Vectors:
+        volumes = np.bincount(state["value"], state["degree"], self.groups)
+        return {**_NeighbourTally.send(self, block, state), "volumes": block.to_all(volumes)}
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        rows, groups, counts = self.neighbour_values(block, received)
+        volumes, current = sum(received["volumes"]), state["value"]
+        others = volumes[groups] - np.where(groups == current[rows], state["degree"][rows], 0)
+        random = np.random.default_rng([len(state["trace"]), abs(int(block.ids[0]))])
+        gains = counts - state["degree"][rows] * others / max(volumes.sum(), 1)
+        gains += self.tie_noise * random.random(len(gains))
+        moving = random.random(len(current)) < self.moving_share
+        chosen = moving[rows] & (gains == reduce_by(np.maximum, rows, gains, len(current), -np.inf)[rows])
+        state["value"], state["degree"] = current.copy(), np.bincount(rows, counts, len(current))
+        state["value"][rows[chosen]] = groups[chosen]
+        return np.count_nonzero(state["value"] != current)
+
+    def steps_left(self, trace: list[float]) -> int:
+        return self.steps - len(trace)
+
+    def result(self, block: Block, state: State) -> dict:
+        return {"article_id": block.ids, "label": state["value"]}
+
+
+def communities(graph: LinkGraph, steps: int = 20) -> DataFrame:
+    """Communities that link mostly among themselves: groups of high modularity, split into their connected parts."""
+    pairs = without_return_links(graph)
+    labels = materialize(run_sweeps(pairs, [_ModularityMoves(steps)]).rows().drop("sweep"))
+    links = pairs.with_columns(labels).table.selectExpr(
+        "article_id AS source_id", "explode(targets) AS target_id", "label"
+    )
+    inner = join_skewed(links, labels.toDF("target_id", "label"), ["target_id", "label"], "left_semi")
+    return name_groups(label_components(labels, inner, pairs.edges), ["label"], "community")

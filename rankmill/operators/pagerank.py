@@ -1,0 +1,220 @@
+"""PageRank: the share of time that a reader who follows random links spends on each article.
+
+In a step every article passes ``damping`` times its rank to its targets in equal parts. What is not passed on,
+including the whole rank of dangling articles, is spread over the articles that the reader may jump to.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rankmill.functions.numbers import double
+from rankmill.operators.graph import LinkGraph
+from rankmill.operators.grouping import aggregate
+from rankmill.operators.link_matrix import Block, Progress, State, Sweep, Vectors, run_sweeps
+from rankmill.runtime.scratch import materialize, materialize_measured
+
+
+@dataclass(frozen=True)
+class RankOptions:
+    """The chance of following a link, and when to stop: at a total change within ``epsilon`` or at the step limit."""
+
+    damping: float = 0.85
+    epsilon: float = 1e-8
+    max_iterations: int = 100
+
+    def __post_init__(self):
+        if not 0 <= self.damping <= 1 or not self.epsilon >= 0 or self.max_iterations < 1:
+            raise ValueError(f"{self} needs damping from 0 to 1, epsilon of at least 0 and at least one iteration")
+
+    def stops_at(self, deltas: Sequence[float]) -> bool:
+        """Whether a ranking whose steps made these changes is finished."""
+        return len(deltas) >= self.max_iterations or bool(deltas) and deltas[-1] <= self.epsilon
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """Ranks ``(article_id, page_rank)`` and the total absolute change in each step that led to them."""
+
+    ranks: DataFrame
+    deltas: list[float]
+
+    def trace(self) -> DataFrame:
+        """The deltas as rows ``(iteration, delta)``."""
+        deltas = f"CAST(array({', '.join(map(double, self.deltas))}) AS ARRAY<DOUBLE>)"
+        return self.ranks.sparkSession.sql(f"SELECT pos + 1 AS iteration, col AS delta FROM posexplode({deltas})")
+
+
+class RandomWalk(Sweep):
+    """Power iteration. ``start`` and ``jump`` name block columns of weights, which are equal if not given."""
+
+    columns = "article_id BIGINT, page_rank DOUBLE"
+
+    def __init__(self, options: RankOptions, start: str | None = None, jump: str | None = None):
+        self.damping, self.epsilon, self.max_steps = options.damping, options.epsilon, options.max_iterations
+        self.start, self.jump = start, jump
+
+    def weights(self, block: Block, column: str | None) -> np.ndarray:
+        """One weight per article; the first step scales them to a total of 1 over the graph."""
+        return np.ones(len(block.ids)) if column is None else block.columns[column].astype(float)
+
+    def link_shares(self, block: Block, rank: np.ndarray) -> np.ndarray:
+        """The rank that travels along each link."""
+        return block.per_link(self.damping * rank / np.maximum(block.outdeg, 1))
+
+    def begin(self, block: Block) -> State:
+        return {"rank": self.weights(block, self.start)}
+
+    def send(self, block: Block, state: State) -> Vectors:
+        shares = self.link_shares(block, state["rank"])
+        totals = np.array([shares.sum(), state["rank"].sum(), self.weights(block, self.jump).sum()])
+        return {"shares": block.to_targets(shares), "totals": block.to_all(totals)}
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        passed, rank_total, jump_total = sum(received["totals"])
+        if not jump_total:
+            return 0.0
+        scale = 1.0 if state["trace"] else rank_total
+        jumped = (1 - passed / scale) * self.weights(block, self.jump) / jump_total
+        earlier, state["rank"] = state["rank"] / scale, block.from_sources(received["shares"]) / scale + jumped
+        return np.abs(state["rank"] - earlier).sum()
+
+    def steps_left(self, trace: list[float]) -> int:
+        if trace and trace[-1] <= self.epsilon:
+            return 0
+        allowed = max(0, self.max_steps - len(trace))
+        if len(trace) < 2 or trace[-1] >= trace[-2] or not self.epsilon:
+            return allowed
+        return min(allowed, max(1, math.ceil(math.log(self.epsilon / trace[-1], trace[-1] / trace[-2]))))
+
+    def result(self, block: Block, state: State) -> dict[str, np.ndarray]:
+        return {"article_id": block.ids, "page_rank": state["rank"]}
+
+
+def pagerank(
+    graph: LinkGraph,
+    options: RankOptions = RankOptions(),
+    start: DataFrame | None = None,
+    on_checkpoint: Callable[[Ranking], None] | None = None,
+) -> Ranking:
+    """Rank the graph until it converges.
+
+    ``start`` holds earlier ranks to begin from; articles that it lacks begin at 1/N, and the whole is scaled to 1.
+    """
+
+    def ranking(progress: Progress) -> Ranking:
+        return Ranking(progress.rows().drop("sweep"), progress.traces[0])
+
+    walk, columns = RandomWalk(options), []
+    if start is not None:
+        graph = graph.with_columns(start.selectExpr("article_id", "page_rank AS start"))
+        walk, columns = RandomWalk(options, start="start"), [f"coalesce(start, {_even_share(graph)}) AS start"]
+    report = on_checkpoint and (lambda progress: on_checkpoint(ranking(progress)))
+    final = ranking(run_sweeps(graph, [walk], columns, report))
+    return replace(final, ranks=materialize(final.ranks))
+
+
+def refresh_ranks(graph: LinkGraph, earlier: DataFrame, options: RankOptions = RankOptions()) -> DataFrame:
+    """Rank from earlier ranks instead of from scratch: ``(article_id, start_rank, page_rank, iterations)``."""
+    start, measured = materialize_measured(
+        graph.with_columns(earlier).table.selectExpr(
+            "article_id", f"coalesce(page_rank, {_even_share(graph)}) AS page_rank"
+        ),
+        total="coalesce(sum(page_rank), 1)",
+    )
+    ranking = pagerank(graph, options, start)
+    scaled = start.selectExpr("article_id", f"page_rank / {double(measured['total'])} AS start_rank")
+    return scaled.join(ranking.ranks, "article_id").selectExpr("*", f"{len(ranking.deltas)} AS iterations")
+
+
+def damping_sweep(graph: LinkGraph, dampings: Sequence[float], options: RankOptions = RankOptions()) -> DataFrame:
+    """``(damping, article_id, page_rank, iterations)``. All dampings share each pass and stop on their own."""
+    progress = run_sweeps(graph, [RandomWalk(replace(options, damping=damping)) for damping in dampings])
+    return progress.rows().selectExpr(
+        f"array({', '.join(map(double, dampings))})[sweep] AS damping",
+        "article_id",
+        "page_rank",
+        f"array({', '.join(str(len(trace)) for trace in progress.traces)})[sweep] AS iterations",
+    )
+
+
+def trust_rank(graph: LinkGraph, trusted: DataFrame, options: RankOptions = RankOptions()) -> DataFrame:
+    """Each article's rank beside its ``trust``: the rank for a reader who jumps only to the ``trusted`` ids."""
+    marked = graph.with_columns(trusted.selectExpr("article_id", "true AS is_trusted"))
+    walks = [RandomWalk(options, start="seed", jump="seed"), RandomWalk(options)]
+    rows = run_sweeps(marked, walks, ["if(is_trusted, 1Y, 0Y) AS seed"]).rows()
+    ranks = aggregate(
+        rows.withColumnRenamed("page_rank", "value"),
+        ["article_id"],
+        trust="min_by(value, sweep)",
+        page_rank="max_by(value, sweep)",
+    )
+    return ranks.join(marked.table, "article_id").selectExpr(
+        "article_id", "is_trusted IS NOT NULL AS is_trusted", "trust", "page_rank", "trust / page_rank AS trust_ratio"
+    )
+
+
+class _SettlingWalk(RandomWalk):
+    """A walk that also counts, as change, every article whose rank is still drifting by more than ``error``."""
+
+    def __init__(self, options: RankOptions, error: float, smallest_rank: float):
+        RandomWalk.__init__(self, options)
+        self.error, self.smallest_rank = error, smallest_rank
+
+    def update(self, block: Block, state: State, received: Vectors) -> float:
+        # Rank swings between the pages of a farm, so the drift is measured over two steps.
+        two_steps_ago, state["previous"] = state.get("previous", np.inf), state["rank"]
+        delta = RandomWalk.update(self, block, state, received)
+        still_to_come = np.abs(state["rank"] - two_steps_ago) * self.damping**2 / (1 - self.damping**2)
+        return delta + np.count_nonzero(still_to_come > self.error * np.maximum(state["rank"], self.smallest_rank))
+
+
+def within_total_error(error: float, options: RankOptions = RankOptions()) -> RankOptions:
+    """Options that stop once the ranks are certain to lie, in total, within ``error`` of the converged ones.
+
+    Every step shrinks the change by at least the damping, so all later changes form a geometric series.
+    """
+    return replace(options, epsilon=error * (1 - options.damping) / options.damping)
+
+
+def estimate_ranks(graph: LinkGraph, total_error: float = 0.02, leader_error: float = 0.03) -> DataFrame:
+    """``(article_id, rank_estimate)`` after only as many steps as the errors need.
+
+    ``total_error`` bounds the sum of all errors. ``leader_error`` is the relative error, extrapolated from the last
+    steps, that is left in the rank of any article with ten times the mean rank or more.
+    """
+    walk = _SettlingWalk(within_total_error(total_error), leader_error, 10 / max(graph.nodes, 1))
+    return run_sweeps(graph, [walk]).rows().selectExpr("article_id", "page_rank AS rank_estimate")
+
+
+def link_shares(ranked_graph: DataFrame, damping: float = RankOptions.damping) -> DataFrame:
+    """``(source_id, article_id, share)``: the rank that each link of a graph table with ``page_rank`` carries."""
+    return ranked_graph.selectExpr(
+        "article_id AS source_id",
+        "explode(targets) AS article_id",
+        f"{double(damping)} * coalesce(page_rank, 0) / outdeg AS share",
+    )
+
+
+def rank_step(graph: LinkGraph, ranks: DataFrame, damping: float = RankOptions.damping) -> DataFrame:
+    """One step from the given ranks, scaled to 1: ``(article_id, old_rank, received, new_rank, delta)``."""
+    ranked, given = materialize_measured(graph.with_columns(ranks).table, total="sum(page_rank)")
+    old_rank = f"coalesce(page_rank, 0) / {double(given['total'])}" if given["total"] else _even_share(graph)
+    ranked = ranked.selectExpr("article_id", "outdeg", "targets", f"{old_rank} AS page_rank")
+    incoming = aggregate(link_shares(ranked, damping), ["article_id"], received="sum(share)")
+    stepped, passed = materialize_measured(
+        ranked.join(incoming, "article_id", "left").selectExpr(
+            "article_id", "page_rank AS old_rank", "coalesce(received, 0) AS received"
+        ),
+        total="coalesce(sum(received), 0)",
+    )
+    stepped = stepped.selectExpr("*", f"received + {double((1 - passed['total']) / max(graph.nodes, 1))} AS new_rank")
+    delta = stepped.selectExpr("coalesce(sum(abs(new_rank - old_rank)), 0)").first()[0]
+    return stepped.selectExpr("*", f"{double(delta)} AS delta")
+
+
+def _even_share(graph: LinkGraph) -> str:
+    return double(1 / max(graph.nodes, 1))

@@ -1,0 +1,69 @@
+"""Finding sequences of tokens in whole texts: phrase queries, and titles that are mentioned without a link."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.text import key_terms, tokens
+from rankmill.operators.grouping import aggregate
+from rankmill.operators.index import SearchIndex
+from rankmill.operators.search import HITS_PER_QUERY, best_hits, for_each_query
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize
+
+
+def as_phrase(text: str) -> str:
+    """The text's tokens in order, joined by spaces."""
+    return f"array_join({tokens(text)}, ' ')"
+
+
+def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(article_id, phrase, occurrences)`` for stored tables of ``tokens`` and of distinct non-empty ``phrase``.
+
+    Every token and pair of tokens is looked up among the phrases' openings. That settles phrases of one or two
+    tokens. For longer ones it gives only the lengths worth cutting out at that place, so however many phrases open
+    alike, the place is tried once per length.
+    """
+    openings = phrases.selectExpr("substring_index(phrase, ' ', 2) AS opening", "size(split(phrase, ' ')) AS length")
+    words = texts.selectExpr("article_id", "tokens", "posexplode(tokens) AS (place, word)")
+    places = words.selectExpr("article_id", "place", "word AS opening").union(
+        words.selectExpr("article_id", "place", "concat(word, ' ', get(tokens, place + 1)) AS opening")
+    )
+    starts = materialize(join_skewed(places, materialize(openings.distinct()), "opening"))
+    long_starts = aggregate(starts.where("length > 2"), ["article_id"], starts="collect_list(struct(place, length))")
+    fitting = "filter(starts, start -> start.place + start.length <= size(tokens))"
+    cut_out = f"transform({fitting}, start -> array_join(slice(tokens, start.place + 1, start.length), ' '))"
+    long_found = texts.join(long_starts, "article_id").selectExpr("article_id", f"explode({cut_out}) AS phrase")
+    found = starts.where("length <= 2").selectExpr("article_id", "opening AS phrase")
+    found = found.unionByName(join_skewed(long_found, phrases.select("phrase"), "phrase", "left_semi"))
+    return aggregate(found, ["article_id", "phrase"], occurrences="count(*)")
+
+
+def phrase_search(queries: DataFrame, articles: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
+    """The best ``k`` articles in which each query's tokens stand together and in order, scored as in ``search``."""
+    queries = queries.selectExpr("query_text", f"{as_phrase('query_text')} AS query_key").where("query_key != ''")
+    texts = materialize(articles.selectExpr("article_id", f"{tokens('body')} AS tokens"))
+    found = find_phrases(texts, materialize(queries.selectExpr("query_key AS phrase").distinct()))
+    probes = found.selectExpr("*", f"explode(array_distinct({key_terms('phrase')})) AS term")
+    wanted = queries.selectExpr(f"explode({key_terms('query_key')}) AS term").distinct()
+    idfs = index.terms.join(wanted, "term", "left_semi").select("term", "idf")
+    held = join_skewed(index.postings, materialize(idfs), "term")
+    scored = aggregate(
+        probes.join(held.hint("merge"), ["article_id", "term"]),
+        ["phrase AS query_key", "article_id", "occurrences"],
+        score="max(page_rank) * sum(tf * idf)",
+    )
+    return for_each_query(queries, best_hits(scored, k), "position", "article_id", "occurrences", "score")
+
+
+def unlinked_mentions(articles: DataFrame) -> DataFrame:
+    """``(source_id, target_id, mentions)`` where a text holds another article's unambiguous title but no link."""
+    texts = materialize(
+        articles.selectExpr("article_id", "links", f"{as_phrase('title')} AS phrase", f"{tokens('body')} AS tokens")
+    )
+    titles = aggregate(texts.where("phrase != ''"), ["phrase"], target_id="min(article_id)", bearers="count(*)")
+    titles = materialize(titles.where("bearers = 1").drop("bearers"))
+    mentions = join_skewed(find_phrases(texts.select("article_id", "tokens"), titles), titles, "phrase")
+    return (
+        mentions.join(texts.select("article_id", "links"), "article_id")
+        .where("target_id != article_id AND NOT array_contains(links, target_id)")
+        .selectExpr("article_id AS source_id", "target_id", "occurrences AS mentions")
+    )

@@ -1,0 +1,75 @@
+"""Positions in a ranking, and where an article's rank comes from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmill.functions.numbers import best_first, double, tie_key
+from rankmill.operators.graph import LinkGraph, with_in_degrees
+from rankmill.operators.grouping import aggregate, running_totals, top_k, union_all
+from rankmill.operators.pagerank import link_shares
+from rankmill.runtime.scratch import materialize
+
+# A rank counts as higher than another only if it exceeds it by this relative margin.
+POSITION_MARGIN = 1e-6
+
+
+def with_positions(rows: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``position`` to rows with a ``page_rank``: 1 plus the clearly higher ``ranks`` with the same keys.
+
+    Comparing every row with every rank would be quadratic. Instead each row is sorted in among the counted ranks,
+    at the value that they have to beat, and reads the running count there.
+    """
+    counted = aggregate(ranks, [*keys, "page_rank AS _bar"], _articles="count(*)")
+    probes = rows.selectExpr("*", f"page_rank * {double(1 + POSITION_MARGIN)} AS _bar", "0L AS _articles")
+    merged = running_totals(union_all([probes, counted]), keys, [F.desc("_bar"), "_articles"], _higher="_articles")
+    return merged.where("_articles = 0").selectExpr(*rows.columns, "_higher + 1 AS position")
+
+
+def rank_positions(ranks: DataFrame) -> DataFrame:
+    """Every ranked article's position, its number in rank order, and the share of all rank up to there."""
+    total = ranks.selectExpr("coalesce(sum(page_rank), 1)").first()[0]
+    positioned = materialize(with_positions(ranks, ranks))
+    ordered = running_totals(positioned, [], [F.desc("page_rank"), "article_id"], ordinal="1", held="page_rank")
+    return ordered.selectExpr(*positioned.columns, "ordinal", f"held / {double(total)} AS cumulative_share")
+
+
+def position_shift(sweep: DataFrame, before: float, after: float) -> DataFrame:
+    """Rank and position under two dampings of a sweep; a positive ``shift`` is a rise from ``before`` to ``after``."""
+    ranks = materialize(sweep.select("damping", "article_id", "page_rank"))
+    columns = {
+        f"{name}_{side}": f"max(if(damping = {double(damping)}, {column}, NULL))"
+        for side, damping in (("before", before), ("after", after))
+        for name, column in (("rank", "page_rank"), ("position", "position"))
+    }
+    both = aggregate(with_positions(ranks, ranks, ["damping"]), ["article_id"], **columns)
+    return both.selectExpr("*", "position_before - position_after AS shift")
+
+
+def top_articles(graph: LinkGraph, ranks: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` best ranked articles with their titles and degrees, and their position by in-links alone."""
+    degrees = materialize(with_in_degrees(graph.with_columns(ranks)).drop("targets"))
+    # One row per distinct in-degree: about sqrt(2E) for E links.
+    by_indeg = aggregate(degrees, ["indeg"], articles="count(*)").selectExpr(
+        "indeg", "1 + sum(articles) OVER (ORDER BY indeg DESC) - articles AS indeg_position"
+    )
+    best = degrees.orderBy(F.expr(tie_key("page_rank")).desc(), "article_id").limit(k)
+    return best.join(by_indeg, "indeg").selectExpr(
+        f"row_number() OVER (ORDER BY {best_first('page_rank', 'article_id')}) AS position",
+        "article_id",
+        "title",
+        "page_rank",
+        "indeg",
+        "outdeg",
+        "indeg_position",
+    )
+
+
+def rank_contributors(graph: LinkGraph, ranks: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` in-links that pass each article the most rank, and their part of all that it receives."""
+    shares = link_shares(graph.with_columns(ranks).table)
+    best = top_k(shares, ["article_id"], best_first("share", "source_id"), k)
+    return best.join(aggregate(shares, ["article_id"], received="sum(share)"), "article_id").selectExpr(
+        "article_id", "position", "source_id", "share", "try_divide(share, received) AS fraction"
+    )

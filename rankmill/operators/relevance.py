@@ -1,0 +1,50 @@
+"""Graded judgments, and how well search agrees with them."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.numbers import best_first
+from rankmill.functions.text import terms, trimmed
+from rankmill.operators.grouping import aggregate, top_k
+from rankmill.operators.index import SearchIndex
+from rankmill.operators.search import HITS_PER_QUERY
+from rankmill.operators.skew import join_skewed
+from rankmill.runtime.scratch import materialize
+
+_PAIR = ["query_text", "article_id"]
+
+
+def graded_pairs(grades: DataFrame, index: SearchIndex) -> DataFrame:
+    """The latest usable grade of each query and article, stored with what the index knows about the two.
+
+    ``first_grade_id`` is the pair's earliest usable row. ``held_terms``, ``text_score`` and ``log_tf`` are taken
+    over those of the ``query_terms`` that the article holds.
+    """
+    usable = grades.selectExpr("grade_id", f"{trimmed('query_text')} AS query_text", "article_id", "grade").where(
+        "grade BETWEEN 0 AND 3 AND query_text != ''"
+    )
+    latest = aggregate(usable, _PAIR, grade="max_by(grade, grade_id)", first_grade_id="min(grade_id)")
+    pairs = join_skewed(latest, index.docs, "article_id").selectExpr("*", f"{terms('query_text')} AS query_terms")
+    pairs = materialize(pairs)
+    probes = pairs.selectExpr(*_PAIR, "explode(query_terms) AS term")
+    probes = materialize(join_skewed(probes, index.terms.select("term", "idf"), "term"))
+    held = join_skewed(index.postings.select("article_id", "term", "tf"), probes, ["article_id", "term"])
+    sums = {"held_terms": "count(*)", "text_score": "sum(tf * idf)", "log_tf": "sum(log1p(tf))"}
+    return materialize(pairs.join(aggregate(held, _PAIR, **sums), _PAIR, "left").fillna(0, list(sums)))
+
+
+def search_quality(pairs: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
+    """NDCG at ``k`` per query of ``graded_pairs``, with link rank (``ndcg``) and without (``ndcg_text``)."""
+    pairs = pairs.selectExpr("*", "held_terms > 0 AND held_terms = size(query_terms) AS is_match")
+    orders = pairs.selectExpr(
+        *_PAIR,
+        "grade",
+        "is_match",
+        "stack(3, 'ranked', page_rank * text_score, 'text', text_score, 'ideal', double(grade)) AS (ordering, value)",
+    ).where("is_match OR ordering = 'ideal'")
+    best = top_k(orders, ["query_text", "ordering"], best_first("value", "article_id"), k)
+    gain = "(pow(2, grade) - 1) / log2(position + 1)"
+    gains = {name: f"sum(if(ordering = '{name}', {gain}, 0))" for name in ("ranked", "text", "ideal")}
+    counts = aggregate(pairs, ["query_text"], graded="count(*)", matched="count_if(is_match)")
+    return counts.join(aggregate(best, ["query_text"], **gains), "query_text").selectExpr(
+        *counts.columns, "try_divide(ranked, ideal) AS ndcg", "try_divide(text, ideal) AS ndcg_text"
+    )

@@ -1,0 +1,251 @@
+"""Checking the output files of runs against their truth files.
+
+Every function takes lines ``(line_id, run_id, file_name, line_text)`` of any number of runs. An absent file counts
+as empty, and no file has to fit into one task.
+"""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.numbers import RANK_SUM_TOLERANCE, double, is_close, parse_integer, parse_number, tolerance
+from rankmill.functions.text import is_blank, literal, trimmed
+from rankmill.operators.grouping import aggregate, numbered
+from rankmill.runtime.scratch import materialize
+from rankmill.sources.layouts import FIELDS, GRAPH_COUNT_PREFIXES, ITERATIONS_PREFIX
+
+# The files of a run, as (truth, produced).
+GRAPH_FILES = ("graph.truth", "graph.txt")
+RANK_FILES = ("ranks.truth", "ranks.txt")
+SEARCH_FILES = ("search.truth", "search.txt")
+STATS_FILES = ("stats.truth", "run.log")
+ITERATION_FILES = ("iterations.truth", "convergence.txt")
+
+_COUNT_PATTERN = r"([0-9]{1,18})\z"
+_QUERY = ["run_id", "query_text"]
+
+
+def rank_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of rank files as ``article_id`` and ``value``, or with the ``reason`` they are malformed."""
+    return _lines_of(lines, RANK_FILES).where(f"NOT {is_blank('line_text')}").selectExpr(
+        "* EXCEPT (line_text)",
+        f"{FIELDS} AS fields",
+        f"{parse_integer('fields[0]')} AS article_id",
+        f"{parse_number('get(fields, 1)')} AS value",
+        """CASE WHEN size(fields) != 2 THEN 'field_count'
+                WHEN article_id IS NULL THEN 'bad_id'
+                WHEN value IS NULL THEN 'bad_value' END AS reason""",
+    )
+
+
+def search_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of search result files with their typed fields, or the ``reason`` they are malformed."""
+    return _lines_of(lines, SEARCH_FILES).where(f"NOT {is_blank('line_text')}").selectExpr(
+        "* EXCEPT (line_text)",
+        f"{FIELDS} AS fields",
+        "fields[0] AS query_text",
+        f"if(size(fields) = 5, {parse_integer('get(fields, 1)')}, NULL) AS position",
+        f"{parse_integer('get(fields, 2)')} AS article_id",
+        f"{parse_number('get(fields, 3)')} AS score",
+        "get(fields, 4) AS title",
+        """CASE WHEN size(fields) != 5 THEN 'field_count'
+                WHEN position IS NULL OR position < 0 THEN 'bad_position'
+                WHEN position = 0 THEN NULL
+                WHEN article_id IS NULL THEN 'bad_id'
+                WHEN score IS NULL THEN 'bad_value' END AS reason""",
+    )
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of rank and search files that break their layout, numbered among their file's non-blank lines."""
+    columns = ["line_id", "run_id", "file_name", "reason"]
+    checked = materialize(rank_lines(lines).select(*columns).union(search_lines(lines).select(*columns)))
+    located = numbered(checked, ["run_id", "file_name"], ["line_id"], "line_no")
+    return located.where("reason IS NOT NULL").select("line_id", "run_id", "file_name", "line_no", "reason")
+
+
+def rank_differences(lines: DataFrame) -> DataFrame:
+    """The articles on which a run's ranks depart from the truth, and how."""
+    return (
+        _compare_ranks(_stored_rank_lines(lines))
+        .selectExpr(
+            "* EXCEPT (wrong_lines)",
+            """CASE WHEN produced_lines = 0 THEN 'missing'
+                    WHEN truth_rank IS NULL THEN 'extra'
+                    WHEN wrong_lines > 0 THEN 'wrong'
+                    WHEN produced_lines > 1 THEN 'duplicate' END AS difference""",
+        )
+        .where("difference IS NOT NULL")
+    )
+
+
+def check_rank_values(lines: DataFrame) -> DataFrame:
+    """Per run, the malformed, repeated, missing, extra and wrong entries of its rank file."""
+    parsed = _stored_rank_lines(lines)
+    malformed = aggregate(parsed.where("NOT is_truth"), ["run_id"], malformed="count(reason)")
+    faults = {
+        "duplicate_ids": "count_if(produced_lines > 1)",
+        "missing_ids": "count_if(produced_lines = 0)",
+        "extra_ids": "count_if(truth_rank IS NULL)",
+        "wrong_values": "sum(wrong_lines)",
+    }
+    compared = aggregate(_compare_ranks(parsed), ["run_id"], produced="sum(produced_lines)", **faults)
+    counts = ["produced", "malformed", *faults]
+    passed = f"produced > 0 AND {' + '.join(counts[1:])} = 0 AS passed"
+    return _per_run(lines, malformed, compared).fillna(0, counts).selectExpr("run_id", *counts, passed)
+
+
+def check_rank_order(lines: DataFrame) -> DataFrame:
+    """Per run, whether its rank file descends, near ties aside, and sums to 1."""
+    parsed = _stored_rank_lines(lines.where(f"file_name = '{RANK_FILES[1]}'"))
+    totals = aggregate(
+        parsed,
+        ["run_id"],
+        produced="count_if(reason IS NULL)",
+        malformed="count(reason)",
+        rank_sum="sum(if(reason IS NULL, value, 0))",
+    )
+    ordered = numbered(parsed.where("reason IS NULL").select("run_id", "line_id", "value"), ["run_id"], ["line_id"], "n")
+    # Every line is the later one of its own pair and the earlier one of the next.
+    neighbours = aggregate(
+        ordered.selectExpr("*", "explode(array(n, n + 1)) AS pair"),
+        ["run_id", "pair"],
+        earlier="max(if(n < pair, value, NULL))",
+        later="max(if(n = pair, value, NULL))",
+        line_id="max(line_id)",
+    )
+    inverted = neighbours.where(f"later - earlier > {tolerance('earlier')}")
+    inversions = aggregate(inverted, ["run_id"], inversions="count(*)", first_inversion="min(line_id)")
+    sums_to_one = f"abs(rank_sum - 1) <= {double(RANK_SUM_TOLERANCE)}"
+    return (
+        _per_run(lines, totals, inversions)
+        .fillna(0, ["produced", "malformed", "rank_sum", "inversions"])
+        .selectExpr("*", f"produced > 0 AND malformed = 0 AND inversions = 0 AND {sums_to_one} AS passed")
+    )
+
+
+def check_search_results(lines: DataFrame) -> DataFrame:
+    """A verdict for every query in a run's truth. Articles may swap places only where their true scores tie."""
+    named = materialize(search_lines(lines).where("position IS NOT NULL").drop("fields", "file_name", "line_id"))
+    is_hit = "position > 0 AND reason IS NULL"
+    hit_order = ["position", "article_id", "score", "title"]
+    hits = materialize(numbered(named.where(is_hit), [*_QUERY, "is_truth"], hit_order, "n"))
+    truth = hits.where("is_truth")
+    paired = truth.selectExpr(*_QUERY, "n", "article_id AS paired_id", "score AS paired_score")
+    by_article = aggregate(truth, [*_QUERY, "article_id"], own="max_by(struct(score, title), n)")
+    faults = aggregate(
+        hits.where("NOT is_truth").join(paired, [*_QUERY, "n"], "left").join(by_article, [*_QUERY, "article_id"], "left"),
+        _QUERY,
+        bad_positions="any(position != n)",
+        wrong_score=f"any(NOT {is_close('score', 'paired_score')})",
+        wrong_article=f"any(article_id != paired_id AND NOT coalesce({is_close('own.score', 'paired_score')}, false))",
+        wrong_title="any(title != own.title)",
+    )
+    queries = aggregate(
+        named,
+        _QUERY,
+        is_asked="any(is_truth)",
+        is_answered="any(NOT is_truth)",
+        expected_hits=f"count_if(is_truth AND {is_hit})",
+        produced_hits=f"count_if(NOT is_truth AND {is_hit})",
+    ).where("is_asked")
+    return queries.join(faults, _QUERY, "left").selectExpr(
+        *_QUERY,
+        "expected_hits",
+        "produced_hits",
+        """CASE WHEN NOT is_answered THEN 'no_answer'
+                WHEN bad_positions THEN 'bad_positions'
+                WHEN produced_hits != expected_hits THEN 'wrong_count'
+                WHEN wrong_score THEN 'wrong_score'
+                WHEN wrong_article THEN 'wrong_article'
+                WHEN wrong_title THEN 'wrong_title'
+                ELSE 'pass' END AS verdict""",
+    )
+
+
+def passed_queries(verdicts: DataFrame) -> DataFrame:
+    """``(run_id, passed, total)`` from the verdicts of ``check_search_results``."""
+    return aggregate(verdicts, ["run_id"], passed="count_if(verdict = 'pass')", total="count(*)")
+
+
+def check_graph_records(lines: DataFrame) -> DataFrame:
+    """Per run, the lines that its graph file lacks or adds, and the first line at which it departs from the truth."""
+    graph = _lines_of(lines, GRAPH_FILES)
+    texts = aggregate(graph, ["run_id", "line_text"], truth="count_if(is_truth)", produced="count_if(NOT is_truth)")
+    counts = {
+        "truth_lines": "sum(truth)",
+        "produced_lines": "sum(produced)",
+        "missing_lines": "sum(greatest(truth - produced, 0))",
+        "extra_lines": "sum(greatest(produced - truth, 0))",
+    }
+    checked = _per_run(lines, aggregate(texts, ["run_id"], **counts), _first_differences(graph))
+    return checked.fillna(0, list(counts)).selectExpr("*", "first_difference IS NULL AS passed")
+
+
+def check_run_counts(lines: DataFrame) -> DataFrame:
+    """Per run, whether it printed the true graph counts, and as many iterations as it logged and should take.
+
+    The count may be off by one, because the last change of a ranking lies close to its threshold.
+    """
+    is_graph_count = " OR ".join(f"startswith(line_text, '{prefix}')" for prefix in GRAPH_COUNT_PREFIXES)
+    stats = _first_differences(_lines_of(lines, STATS_FILES).where(f"is_truth OR {is_graph_count}"))
+
+    def count_in(text: str, prefix: str = "") -> str:
+        return f"try_cast(regexp_extract({text}, {literal(rf'^{prefix}{_COUNT_PATTERN}')}, 1) AS BIGINT)"
+
+    truth_file, trace_file = ITERATION_FILES
+    is_expected = f"file_name = '{truth_file}' AND NOT {is_blank('line_text')}"
+    printed = count_in("line_text", ITERATIONS_PREFIX)
+    iterations = aggregate(
+        lines.where(f"file_name IN ('{truth_file}', '{trace_file}', '{STATS_FILES[1]}')"),
+        ["run_id"],
+        expected=f"min_by({count_in(trimmed('line_text'))}, line_id) FILTER (WHERE {is_expected})",
+        printed=f"max_by({printed}, line_id) FILTER (WHERE file_name = '{STATS_FILES[1]}' AND {printed} IS NOT NULL)",
+        logged=f"count_if(file_name = '{trace_file}')",
+    )
+    return _per_run(lines, stats, iterations).selectExpr(
+        "run_id",
+        "first_difference IS NULL AS stats_ok",
+        "expected AS expected_iterations",
+        "printed AS printed_iterations",
+        "coalesce(logged, 0) AS logged_iterations",
+        "coalesce(printed = logged AND abs(printed - expected) <= 1, false) AS convergence_ok",
+    )
+
+
+def _lines_of(lines: DataFrame, files: tuple[str, str]) -> DataFrame:
+    truth, produced = files
+    return lines.where(f"file_name IN ('{truth}', '{produced}')").selectExpr(
+        "line_id", "run_id", "file_name", f"file_name = '{truth}' AS is_truth", "line_text"
+    )
+
+
+def _per_run(lines: DataFrame, *findings: DataFrame) -> DataFrame:
+    runs = lines.select("run_id").distinct()
+    for finding in findings:
+        runs = runs.join(finding, "run_id", "left")
+    return runs
+
+
+def _stored_rank_lines(lines: DataFrame) -> DataFrame:
+    return materialize(rank_lines(lines).drop("fields", "file_name"))
+
+
+def _compare_ranks(parsed: DataFrame) -> DataFrame:
+    """Per run and article, the last true and produced value, the produced lines, and those not close to the truth."""
+    article, well_formed = ["run_id", "article_id"], parsed.where("reason IS NULL")
+    truth = aggregate(well_formed.where("is_truth"), article, truth_rank="max_by(value, line_id)")
+    produced = aggregate(well_formed.where("NOT is_truth"), [*article, "value"], lines="count(*)", last="max(line_id)")
+    return aggregate(
+        truth.join(produced, article, "full"),
+        article,
+        truth_rank="max(truth_rank)",
+        produced_rank="max_by(value, last)",
+        produced_lines="coalesce(sum(lines), 0)",
+        wrong_lines=f"sum(if(NOT {is_close('value', 'truth_rank')}, lines, 0))",
+    )
+
+
+def _first_differences(lines: DataFrame) -> DataFrame:
+    """For the runs whose true and produced lines differ as sequences, the first line number at which they do."""
+    ordered = numbered(lines.drop("file_name"), ["run_id", "is_truth"], ["line_id"], "n")
+    unpaired = aggregate(ordered, ["run_id", "n", "line_text"], sides="count(*)").where("sides = 1")
+    return aggregate(unpaired, ["run_id"], first_difference="min(n)")

@@ -1,0 +1,186 @@
+"""What-if scenarios: the corpus with a few pages added, which replace any articles with their ids.
+
+Scenarios differ from the corpus in a handful of rows, so a group of them shares one graph and one index. Every
+article and link carries a bit for each scenario in which it exists, and all are ranked in the same passes.
+"""
+
+from collections.abc import Iterator
+from itertools import batched, chain
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rankmill.functions.text import literal, term_counts
+from rankmill.operators.graph import WANTED_TARGETS, LinkGraph, store_graph
+from rankmill.operators.grouping import aggregate, union_all
+from rankmill.operators.index import SearchIndex
+from rankmill.operators.link_matrix import Block, State, run_sweeps
+from rankmill.operators.pagerank import RandomWalk, RankOptions
+from rankmill.operators.rank_reports import with_positions
+from rankmill.operators.search import best_hits, look_up_terms, match_all_terms
+from rankmill.operators.skew import broadcast_if_small, join_skewed
+from rankmill.runtime.scratch import materialize
+from rankmill.sources.tables import empty_table
+
+# The scenario without added pages.
+UNCHANGED = "unchanged"
+SCENARIOS_PER_PASS = 15
+
+# A position counts as reached, or as improved, with a margin of one part in this many.
+OUTCOME_MARGIN_DIVISOR = 100
+
+_RANKS_SCHEMA = "scenario STRING, article_id BIGINT, page_rank DOUBLE"
+_HITS_SCHEMA = "scenario STRING, query_text STRING, position INT, article_id BIGINT, score DOUBLE, is_added BOOLEAN"
+
+
+class _ScenarioWalk(RandomWalk):
+    """A walk over the articles and links that have the scenario's bit."""
+
+    def __init__(self, options: RankOptions, bit: int):
+        RandomWalk.__init__(self, options)
+        self.bit = bit
+
+    def weights(self, block: Block, column: str | None) -> np.ndarray:
+        return (block.columns["article_bits"] >> self.bit & 1).astype(float)
+
+    def link_shares(self, block: Block, rank: np.ndarray) -> np.ndarray:
+        absent = np.flatnonzero(block.columns["link_bits"] >> self.bit & 1 == 0)
+        sources = np.searchsorted(np.cumsum(block.outdeg), absent, side="right")
+        outdeg = block.outdeg - np.bincount(sources, minlength=len(rank))
+        shares = block.per_link(self.damping * rank / np.maximum(outdeg, 1))
+        shares[absent] = 0
+        return shares
+
+    def result(self, block: Block, state: State) -> dict:
+        present = self.weights(block, None) > 0
+        return {"article_id": block.ids[present], "page_rank": state["rank"][present]}
+
+
+def rank_scenarios(
+    articles: DataFrame, pages: DataFrame, options: RankOptions = RankOptions(), with_unchanged: bool = True
+) -> DataFrame:
+    """``(scenario, article_id, page_rank)`` for stored articles and pages ``(scenario, article_id, links)``."""
+    rankings = [empty_table(articles.sparkSession, _RANKS_SCHEMA)]
+    for names, added in _scenario_groups(pages, with_unchanged):
+        walks = [_ScenarioWalk(options, bit) for bit in range(len(names))]
+        progress = run_sweeps(_shared_graph(articles, added, len(names)), walks, ["article_bits", "link_bits"])
+        rankings.append(progress.rows().selectExpr(f"{_array(names)}[sweep] AS scenario", "article_id", "page_rank"))
+    return union_all(rankings)
+
+
+def target_positions(ranks: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(scenario, article_id, page_rank, position)`` for those ``targets (scenario, article_id)`` that exist."""
+    return with_positions(ranks.join(targets, ["scenario", "article_id"], "left_semi"), ranks, ["scenario"])
+
+
+def judge_trials(trials: DataFrame, ranks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each trial's target position without and with its ``scenario``, -1 if it is no article, and the outcome.
+
+    A trial whose scenario has no pages was rejected.
+    """
+    targets = trials.selectExpr(f"explode(array(scenario, '{UNCHANGED}')) AS scenario", "target_id AS article_id")
+    positions = materialize(target_positions(ranks, targets).selectExpr("scenario", "article_id AS target_id", "position"))
+    before = positions.where(f"scenario = '{UNCHANGED}'").selectExpr("target_id", "position AS before")
+    tried = pages.selectExpr("scenario", "true AS is_tried").distinct()
+    return (
+        trials.join(before, "target_id", "left")
+        .join(positions, ["scenario", "target_id"], "left")
+        .join(tried, "scenario", "left")
+        .selectExpr(
+            "trial_id",
+            "target_id",
+            "coalesce(before, -1) AS position_before",
+            "if(is_tried, coalesce(position, -1), NULL) AS position_after",
+            f"""CASE WHEN position_after IS NULL THEN 'rejected'
+                     WHEN position_after = -1 THEN 'absent'
+                     WHEN position_after - goal_position DIV {OUTCOME_MARGIN_DIVISOR} <= goal_position THEN 'full'
+                     WHEN position_after <= position_before - position_before DIV {OUTCOME_MARGIN_DIVISOR}
+                     THEN 'improved'
+                     ELSE 'none' END AS outcome""",
+        )
+    )
+
+
+def search_scenarios(queries: DataFrame, index: SearchIndex, pages: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Every query's hits in every scenario of ``pages``, with its own ``ranks``, corpus size and term frequencies.
+
+    The corpus is matched once per group of scenarios, with one sum of weights for each.
+    """
+    results = [empty_table(queries.sparkSession, _HITS_SCHEMA)]
+    for names, added in _scenario_groups(pages, with_unchanged=False):
+        bits = range(len(names))
+        added = materialize(added.selectExpr("bit", "article_id", f"{term_counts('body')} AS counts"))
+        new_postings = added.selectExpr("inline(counts)", "article_id", "bit AS origin")
+        postings = index.postings.selectExpr("term", "tf", "article_id", "-1 AS origin").union(new_postings)
+        searches = materialize(look_up_terms(queries, _scenario_dictionary(index, added, bits)))
+        sums = {f"sum_{bit}": f"idf_{bit}" for bit in bits}
+        matches = match_all_terms(searches, postings, ["article_id", "origin"], sums).selectExpr(
+            "query_key", "article_id", "origin", f"posexplode(array({', '.join(sums)})) AS (bit, text_score)"
+        )
+        page_ids = broadcast_if_small(added.selectExpr("bit", "article_id", "true AS is_page"))
+        matches = matches.join(page_ids, ["bit", "article_id"], "left").where("origin = if(is_page, bit, -1)")
+        group_ranks = ranks.selectExpr(f"{_bit_of(names)} AS bit", "article_id", "page_rank").where("bit >= 0")
+        scored = join_skewed(matches, group_ranks, ["article_id", "bit"]).selectExpr(
+            "query_key", "bit", "article_id", "page_rank * text_score AS score", "origin >= 0 AS is_added"
+        )
+        asked = queries.selectExpr("query_text", "query_key", f"posexplode({_array(names)}) AS (bit, scenario)")
+        answers = join_skewed(asked, materialize(best_hits(scored, keys=["query_key", "bit"])), ["query_key", "bit"], "left")
+        results.append(answers.fillna(0, ["position"]).select(*results[0].columns))
+    return union_all(results)
+
+
+def _scenario_groups(pages: DataFrame, with_unchanged: bool) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
+    """The scenarios' names, a pass's worth at a time, and their pages with the scenario's ``bit`` in that pass."""
+    with_pages = (row.scenario for row in pages.select("scenario").distinct().toLocalIterator())
+    for names in batched(chain([UNCHANGED] if with_unchanged else [], with_pages), SCENARIOS_PER_PASS):
+        yield names, pages.selectExpr("*", f"{_bit_of(names)} AS bit").where("bit >= 0")
+
+
+def _shared_graph(articles: DataFrame, pages: DataFrame, scenarios: int) -> LinkGraph:
+    added = pages.selectExpr("article_id", "links", "shiftleft(1, bit) AS bits")
+    replaced = broadcast_if_small(materialize(aggregate(added, ["article_id"], replaced="bit_or(bits)")))
+    versions = articles.join(replaced, "article_id", "left").selectExpr(
+        "article_id", "links", f"{2**scenarios - 1} & ~coalesce(replaced, 0) AS bits"
+    )
+    versions = versions.union(added)
+    present = materialize(aggregate(versions, ["article_id"], article_bits="bit_or(bits)"))
+    wanted = versions.selectExpr("article_id", "bits", f"explode({WANTED_TARGETS}) AS target_id")
+    adjacency = aggregate(
+        join_skewed(wanted, present.toDF("target_id", "target_bits"), "target_id"),
+        ["article_id"],
+        links="sort_array(collect_list(struct(target_id, smallint(bits & target_bits) AS bits)))",
+    )
+    return store_graph(
+        present.join(adjacency, "article_id", "left").selectExpr(
+            "article_id",
+            "article_bits",
+            "coalesce(links.target_id, array()) AS targets",
+            "coalesce(links.bits, array()) AS link_bits",
+        )
+    )
+
+
+def _scenario_dictionary(index: SearchIndex, added: DataFrame, bits: range) -> DataFrame:
+    """``(term, df, idf_<bit>...)``, where ``df`` counts the holders of a term in any of the scenarios."""
+    page_ids = broadcast_if_small(added.select("bit", "article_id"))
+    replaced = index.docs.join(page_ids, "article_id").selectExpr("bit", "-1 AS change")
+    growth = {f"growth_{bit}": f"coalesce(sum(if(bit = {bit}, change, 0)), 0)" for bit in bits}
+    new_articles = aggregate(replaced.union(added.selectExpr("bit", "1")), [], **growth).first()
+    changes = union_all(
+        [
+            index.terms.select("term", "df"),
+            index.postings.join(page_ids, "article_id").selectExpr("term", "bit", "-1 AS change"),
+            added.selectExpr("explode(counts.term) AS term", "bit", "1 AS change"),
+        ]
+    )
+    counts = aggregate(changes, ["term"], df="coalesce(sum(df), 0)", pages="count_if(change > 0)", **growth)
+    idfs = (f"ln(try_divide({index.articles + new_articles[bit]}, df + growth_{bit})) AS idf_{bit}" for bit in bits)
+    return materialize(counts.selectExpr("term", "df + pages AS df", *idfs))
+
+
+def _array(names: tuple[str, ...]) -> str:
+    return f"array({', '.join(map(literal, names))})"
+
+
+def _bit_of(names: tuple[str, ...]) -> str:
+    return f"int(array_position({_array(names)}, scenario)) - 1"

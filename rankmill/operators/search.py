@@ -1,0 +1,196 @@
+"""Searching an index with a whole table of queries at once.
+
+An article matches if it holds every term, and scores its rank times the sum of the terms' weights. Queries with
+the same terms share one ``query_key`` and are searched once.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankmill.functions.numbers import best_first, double
+from rankmill.functions.text import key_terms, query_key, trimmed
+from rankmill.operators.grouping import aggregate, numbered, top_k, union_all
+from rankmill.operators.index import SearchIndex
+from rankmill.operators.skew import fits_broadcast, join_skewed
+from rankmill.runtime.scratch import materialize, materialize_measured
+
+HITS_PER_QUERY = 10
+
+# Up to this many terms are passed to the scan as a filter, which skips most of a term-sorted postings table.
+_MAX_PUSHED_TERMS = 100
+
+
+def distinct_queries(lines: DataFrame) -> DataFrame:
+    """The distinct trimmed non-blank lines: ``(query_text, first_line_id, line_count, query_key)``."""
+    queries = aggregate(
+        lines, [f"{trimmed('line_text')} AS query_text"], first_line_id="min(line_id)", line_count="count(*)"
+    )
+    return queries.where("query_text != ''").selectExpr("*", f"{query_key('query_text')} AS query_key")
+
+
+def query_list(lines: DataFrame) -> DataFrame:
+    """The distinct queries, numbered in order of first appearance, with their terms."""
+    return numbered(distinct_queries(lines), [], ["first_line_id"], "query_no").selectExpr(
+        "query_text", "first_line_id", "query_no", "line_count", f"{key_terms('query_key')} AS terms"
+    )
+
+
+def look_up_terms(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(query_key, terms)`` for the distinct non-empty keys: their dictionary rows, rarest first, df 0 if unknown."""
+    wanted = queries.select("query_key").distinct().selectExpr("*", f"explode({key_terms('query_key')}) AS term")
+    fields = ", ".join(name for name in dictionary.columns if name not in ("term", "df"))
+    return aggregate(
+        join_skewed(wanted, dictionary, "term", "left"),
+        ["query_key"],
+        terms=f"sort_array(collect_list(struct(coalesce(df, 0) AS df, term, {fields})))",
+    )
+
+
+def plan_searches(queries: DataFrame, index: SearchIndex) -> tuple[DataFrame, DataFrame]:
+    """The stored ``look_up_terms`` of the queries, and the postings that they may need."""
+    searches, measured = materialize_measured(
+        look_up_terms(queries, index.terms.select("term", "df", "idf")), terms="coalesce(sum(size(terms)), 0)"
+    )
+    if measured["terms"] > _MAX_PUSHED_TERMS:
+        return searches, index.postings
+    terms = [row.term for row in searches.selectExpr("explode(terms.term) AS term").collect()]
+    return searches, index.postings.where(F.col("term").isin(terms))
+
+
+def match_all_terms(
+    searches: DataFrame,
+    postings: DataFrame,
+    document: Sequence[str] = ("article_id", "page_rank"),
+    sums: Mapping[str, str] | None = None,
+    admit: str = "true",
+) -> DataFrame:
+    """One row per search and ``document`` that holds all its terms.
+
+    Only the documents with a search's rarest term are candidates, so a common term never multiplies the searches
+    that use it; the other terms are looked up by document and term. ``sums`` names the columns that add up ``tf``
+    times a field of the terms, by default ``text_score`` for ``idf``. ``admit`` is a condition on the candidates.
+    """
+    sums = {"text_score": "idf"} if sums is None else sums
+    anchored = searches.where("terms[0].df > 0").selectExpr("*", "terms[0].term AS term")
+    one_term, several_terms = anchored.where("size(terms) = 1"), anchored.where("size(terms) > 1")
+    first_sums = [f"tf * terms[0].{field} AS {name}" for name, field in sums.items()]
+
+    def candidates(anchors: DataFrame, *columns: str) -> DataFrame:
+        found = join_skewed(postings.select("term", "tf", *document), anchors, "term").where(admit)
+        return found.selectExpr("query_key", *document, *first_sums, *columns)
+
+    other_terms = "slice(terms, 2, size(terms))"
+    probes = candidates(several_terms, "size(terms) - 1 AS others", f"inline({other_terms})")
+    held = postings_with(postings, several_terms, f"{other_terms}.term").select(*document, "term", "tf")
+    verified = aggregate(
+        probes.join(held.hint("merge"), [*document, "term"]),
+        ["query_key", *document],
+        complete="count(*) = max(others)",
+        **{name: f"max({name}) + sum(tf * {field})" for name, field in sums.items()},
+    )
+    return candidates(one_term).union(verified.where("complete").drop("complete"))
+
+
+def postings_with(postings: DataFrame, searches: DataFrame, terms: str) -> DataFrame:
+    """The postings of the terms in an array expression over stored searches."""
+    wanted = searches.selectExpr(f"explode({terms}) AS term")
+    if fits_broadcast(searches):
+        return postings.join(F.broadcast(wanted), "term", "left_semi")
+    return join_skewed(postings, materialize(wanted.distinct()), "term", "left_semi")
+
+
+def scored_matches(searches: DataFrame, postings: DataFrame, admit: str = "true") -> DataFrame:
+    """``(query_key, article_id, text_score, score)`` for every match."""
+    return match_all_terms(searches, postings, admit=admit).selectExpr(
+        "query_key", "article_id", "text_score", "page_rank * text_score AS score"
+    )
+
+
+def best_hits(matches: DataFrame, k: int = HITS_PER_QUERY, keys: Sequence[str] = ("query_key",)) -> DataFrame:
+    """The ``k`` matches of each search with the highest ``score``, ties by id, with their ``position``."""
+    return top_k(matches, keys, best_first("score", "article_id"), k)
+
+
+def search_keys(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
+    """The stored hits ``(query_key, article_id, score, position)`` of the queries' distinct keys."""
+    return materialize(best_hits(scored_matches(*plan_searches(queries, index)).drop("text_score"), k))
+
+
+def search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY, keep_empty: bool = True) -> DataFrame:
+    """The queries with ``position, article_id, score, title`` of each hit.
+
+    With ``keep_empty``, a query without hits stays as one row with position 0.
+    """
+    hits = join_skewed(queries, search_keys(queries, index, k), "query_key", "left" if keep_empty else "inner")
+    return join_skewed(hits, index.docs.select("article_id", "title"), "article_id", "left").selectExpr(
+        *queries.drop("query_key").columns, "coalesce(position, 0) AS position", "article_id", "score", "title"
+    )
+
+
+def for_each_query(queries: DataFrame, hits: DataFrame, *columns: str) -> DataFrame:
+    """Hand the rows found per ``query_key`` to every ``query_text`` with that key."""
+    return join_skewed(queries, materialize(hits), "query_key").select("query_text", *columns)
+
+
+def match_counts(queries: DataFrame, index: SearchIndex) -> DataFrame:
+    """The number of all matches of each query, and why it has none."""
+    searches, postings = plan_searches(queries, index)
+    matches = aggregate(match_all_terms(searches, postings, ["article_id"], {}), ["query_key"], matches="count(*)")
+    counts = searches.join(matches, "query_key", "left").selectExpr(
+        "query_key",
+        "size(terms) AS term_count",
+        "size(filter(terms, entry -> entry.df = 0)) AS unknown_terms",
+        "terms[0].df AS rarest_df",
+        "matches",
+    )
+    counted = join_skewed(queries, materialize(counts), "query_key", "left")
+    return counted.fillna(0, ["term_count", "unknown_terms", "matches"]).selectExpr(
+        "query_text",
+        *counts.columns[1:],
+        """CASE WHEN term_count = 0 THEN 'no_terms'
+                WHEN unknown_terms > 0 THEN 'unknown_term'
+                WHEN matches = 0 THEN 'no_common_article'
+                ELSE 'found' END AS outcome""",
+    )
+
+
+def rank_effect(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
+    """The articles among a query's first ``k`` with or without link rank, and their place in each order."""
+    matches = scored_matches(*plan_searches(queries, index)).selectExpr(
+        "*", "stack(2, true, score, false, text_score) AS (with_rank, value)"
+    )
+    best = top_k(matches, ["query_key", "with_rank"], best_first("value", "article_id"), k)
+    columns = {
+        "score": "max(score)",
+        "text_score": "max(text_score)",
+        "ranked_position": "max(if(with_rank, position, NULL))",
+        "text_position": "max(if(with_rank, NULL, position))",
+    }
+    return for_each_query(queries, aggregate(best, ["query_key", "article_id"], **columns), "article_id", *columns)
+
+
+def approximate_search(
+    queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY, oversampling: int = 10
+) -> DataFrame:
+    """Search with less work by looking only at well ranked articles where a query has matches to spare.
+
+    A search that expects more than ``oversampling * k`` matches admits only as large a top share of the ranking as
+    should hold that many. If that leaves it short of ``k`` hits, it is repeated in full. Scores are always exact.
+    """
+    searches, postings = plan_searches(queries, index)
+    shares = [0.5**halvings for halvings in range(1, max(2, index.articles // (oversampling * k)).bit_length())]
+    floors = [0.0, *index.docs.approxQuantile("page_rank", [1 - share for share in shares], 1e-4)]
+    expected = f"aggregate(terms.df, double({index.articles}), (matches, df) -> matches * df / {index.articles or 1})"
+    halvings = f"int(least(log2(greatest({expected} / {oversampling * k}, 1)), {len(floors) - 1}))"
+    searches = searches.selectExpr("*", f"array({', '.join(map(double, floors))})[{halvings}] AS rank_floor")
+    hits = materialize(best_hits(scored_matches(searches, postings, "tf * page_rank >= rank_floor"), k))
+    short, measured = materialize_measured(
+        searches.where("rank_floor > 0").join(hits.where(f"position = {k}"), "query_key", "left_anti"),
+        searches="count(*)",
+    )
+    if measured["searches"]:
+        repeated = best_hits(scored_matches(short, postings), k)
+        hits = materialize(union_all([hits.join(short, "query_key", "left_anti"), repeated]))
+    return join_skewed(queries, hits, "query_key").select("query_text", "article_id", "score", "position")

@@ -1,0 +1,43 @@
+"""Suggestions for searched words that the index does not know."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.text import terms
+from rankmill.operators.grouping import aggregate
+from rankmill.operators.request_log import distinct_requests
+from rankmill.operators.skew import join_skewed, spread
+from rankmill.runtime.scratch import materialize
+
+# The forms of a term with '?' for any one character. A term never holds a '?' itself.
+_ONE_REPLACED = "transform(sequence(1, length(term)), i -> overlay(term, '?', i, 1))"
+_ONE_INSERTED = "transform(sequence(1, length(term) + 1), i -> overlay(term, '?', i, 0))"
+_ONE_REMOVED = "transform(sequence(1, length(term)), i -> overlay(term, '', i, 1))"
+
+
+def spelling_suggestions(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For every unknown searched term, its number of requests and the most common indexed term one edit away.
+
+    Terms meet on shared wildcard forms instead of being compared in pairs. A form fits at most one indexed term
+    per letter of the alphabet, so the join stays linear.
+    """
+    texts = aggregate(distinct_requests(requests, "query_text"), ["query_text"], requests="count(*)")
+    searched = texts.selectExpr(f"explode({terms('query_text')}) AS term", "requests")
+    unknown = materialize(aggregate(searched, ["term"], requests="sum(requests)").join(dictionary, "term", "left_anti"))
+    lengths = materialize(_near_lengths(unknown).intersect(_near_lengths(dictionary)))
+
+    def forms(words: DataFrame, *arrays: str) -> DataFrame:
+        comparable = join_skewed(words.selectExpr("*", "length(term) AS length"), lengths, "length", "left_semi")
+        return comparable.selectExpr("*", f"explode(concat({', '.join(arrays)})) AS form")
+
+    asked = materialize(forms(unknown, _ONE_REPLACED, _ONE_INSERTED, _ONE_REMOVED).select("form", "term"))
+    offered = forms(spread(dictionary.select("term", "df"), "term"), "array(term)", _ONE_REPLACED)
+    met = join_skewed(offered.selectExpr("form", "term AS suggestion", "df"), asked, "form")
+    best = aggregate(met, ["term"], best="min(struct(-df AS rarity, suggestion))")
+    return unknown.join(best, "term", "left").selectExpr(
+        "term", "requests", "best.suggestion", "-best.rarity AS suggestion_df"
+    )
+
+
+def _near_lengths(words: DataFrame) -> DataFrame:
+    """The lengths within one of a term's. A pasted blob has no counterpart, and its many forms are never built."""
+    return words.selectExpr("explode(sequence(length(term) - 1, length(term) + 1)) AS length").distinct()

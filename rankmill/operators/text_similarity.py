@@ -1,0 +1,116 @@
+"""'More like this': the nearest articles by the cosine of their TF-IDF vectors."""
+
+from pyspark.sql import DataFrame
+
+from rankmill.functions.numbers import double
+from rankmill.operators.grouping import aggregate, top_k
+from rankmill.operators.index import SearchIndex
+from rankmill.operators.skew import join_skewed, spread
+from rankmill.runtime.scratch import materialize, materialize_measured
+
+KEYWORDS = 9
+LEADERS_PER_BUCKET = 32
+
+# A term with this much of an article's weight can make it similar to another without any second term.
+_DOMINANT_WEIGHT = 0.45
+_TIE_MARGIN = 1e-9
+
+
+def related_articles(index: SearchIndex, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """``(article_id, related_id, similarity)``: up to ``k`` neighbours per article, with their exact cosine.
+
+    Articles are compared only if they share a bucket, that is, two of their keywords or a dominant one. This is
+    the one approximation: similar articles nearly always do, and unrelated ones rarely. In a bucket everyone meets
+    the leading members first. The other members are then met only by the articles for which they could still beat
+    the ``k``-th neighbour found, so a large family of copies costs work in proportion to its size.
+    """
+    vectors = materialize(_unit_vectors(index))
+    members = _bucket_members(spread(vectors, "article_id"))
+    sizes, measured = materialize_measured(
+        aggregate(members, ["bucket"], size="count(*)").where("size > 1"), largest="coalesce(max(size), 0)"
+    )
+    members = materialize(join_skewed(members, sizes, "bucket"))
+    leaders = materialize(top_k(members, ["bucket"], "reach DESC, article_id", LEADERS_PER_BUCKET))
+    pairs = join_skewed(members, leaders.selectExpr("bucket", "article_id AS related_id"), "bucket")
+    nearest = _nearest(_cosines(pairs, vectors), k, min_similarity)
+    if measured["largest"] <= LEADERS_PER_BUCKET:
+        return nearest.drop("position")
+
+    nearest = materialize(nearest)
+    bars = nearest.where(f"position = {k}").selectExpr("article_id", f"similarity + {double(_TIE_MARGIN)} AS bar")
+    crowded = members.where(f"size > {LEADERS_PER_BUCKET}")
+    last_leaders = leaders.where(f"position = {LEADERS_PER_BUCKET}").selectExpr("bucket", "reach AS best_left")
+    unsettled = (
+        join_skewed(crowded, last_leaders, "bucket")
+        .join(bars, "article_id", "left")
+        .fillna(min_similarity, ["bar"])
+        .where("reach * best_left >= bar")
+    )
+    followers = crowded.join(leaders, ["bucket", "article_id"], "left_anti").selectExpr(
+        "bucket", "article_id AS related_id", "reach AS related_reach"
+    )
+    pairs = join_skewed(followers, materialize(unsettled), "bucket").where("reach * related_reach >= bar")
+    further = _cosines(pairs.join(nearest, ["article_id", "related_id"], "left_anti"), vectors)
+    return _nearest(nearest.drop("position").union(further), k, min_similarity).drop("position")
+
+
+def _unit_vectors(index: SearchIndex) -> DataFrame:
+    """Each article's unit vector as ``entries``, heaviest first, without the terms that no other article holds."""
+    entry = "if(df > 1, struct(weight, df, xxhash64(term) AS term_id), NULL)"
+    vectors = aggregate(
+        index.weighted_postings().where("weight > 0"),
+        ["article_id"],
+        norm="sqrt(sum(weight * weight))",
+        entries=f"sort_array(collect_list({entry}), false)",
+    )
+    return vectors.where("size(entries) > 0").selectExpr(
+        "article_id",
+        "entries.term_id AS term_ids",
+        "entries.df AS dfs",
+        "transform(entries.weight, weight -> weight / norm) AS weights",
+    )
+
+
+def _bucket_members(vectors: DataFrame) -> DataFrame:
+    """``(article_id, bucket, reach)``.
+
+    ``reach`` is the length of the article's vector over the terms at least as common as the bucket's. The product
+    of two reaches bounds the cosine of two members that share no rarer term.
+    """
+    squares = "zip_with(weights, dfs, (weight, df) -> if(df >= rarest, weight * weight, 0))"
+    reach = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    keywords = vectors.selectExpr(
+        "article_id",
+        f"slice(term_ids, 1, {KEYWORDS}) AS term_ids",
+        f"slice(weights, 1, {KEYWORDS}) AS weights",
+        f"explode(array(transform(slice(dfs, 1, {KEYWORDS}), rarest -> {reach}))) AS reaches",
+    )
+    return (
+        keywords.selectExpr("*", "explode(sequence(0, size(term_ids) - 1)) AS i")
+        .selectExpr("*", "explode(sequence(0, i)) AS j")
+        .where(f"j < i OR weights[i] >= {double(_DOMINANT_WEIGHT)}")
+        .selectExpr(
+            "article_id",
+            "xxhash64(least(term_ids[i], term_ids[j]), greatest(term_ids[i], term_ids[j])) AS bucket",
+            "greatest(reaches[i], reaches[j]) AS reach",
+        )
+    )
+
+
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    pairs = materialize(pairs.where("article_id != related_id").select("article_id", "related_id").distinct())
+    pairs, vectors = spread(pairs, "article_id"), vectors.drop("dfs")
+    pairs = join_skewed(pairs, vectors, "article_id")
+    pairs = join_skewed(pairs, vectors.toDF("related_id", "related_term_ids", "related_weights"), "related_id")
+    products = """map_values(map_zip_with(
+        map_from_arrays(term_ids, weights),
+        map_from_arrays(related_term_ids, related_weights),
+        (term_id, one, other) -> coalesce(one * other, 0)))"""
+    # As a generator, the cosine is computed once and not again by the filter on it.
+    cosine = f"explode(array(aggregate({products}, 0D, (total, product) -> total + product)))"
+    return pairs.selectExpr("article_id", "related_id", f"{cosine} AS similarity")
+
+
+def _nearest(cosines: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    similar = cosines.where(f"similarity >= {double(min_similarity)}")
+    return top_k(similar, ["article_id"], "similarity DESC, related_id", k)
