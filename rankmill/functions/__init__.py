@@ -1,4 +1,5 @@
-"""Row-level rules as Spark SQL expressions.
+"""Row-level rules as column expressions, made of Spark's built-in functions only."""
 
-Every function takes and returns SQL text, ready for ``selectExpr``, ``where`` or ``functions.expr``.
-"""
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

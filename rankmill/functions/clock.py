@@ -1,10 +1,19 @@
 """Arithmetic on ``timestamp_ntz`` that does not depend on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def slot_start(moment: str, minutes: int) -> str:
+
+def slot_start(moment: str, minutes: int) -> Column:
     """The start of the clock slot that holds the moment; ``minutes`` must divide a day.
 
     ``date_trunc`` would pass through the session's zone and shift the hour that daylight saving skips.
     """
-    since_midnight = f"(hour({moment}) * 60 + minute({moment})) DIV {minutes} * {minutes}"
-    return f"timestampadd(MINUTE, {since_midnight}, CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ))"
+    midnight = F.col(moment).cast("date").cast("timestamp_ntz")
+    elapsed = F.hour(moment) * 60 + F.minute(moment)
+    return F.timestamp_add("MINUTE", elapsed - elapsed % minutes, midnight)
+
+
+def hour_start(moment: str) -> Column:
+    """The start of the moment's clock hour, named ``hour_start``."""
+    return slot_start(moment, 60).alias("hour_start")

@@ -4,65 +4,64 @@ A typed ``from_json`` would lose a whole list over one mistyped entry, and a cas
 for an integer, so values are tested by their JSON type.
 """
 
-from rankmill.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rankmill.functions import ColumnOrName
 
 # With this setting the last of a repeated key counts; without it Spark rejects the object.
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-_OBJECT_START = r"\A[ \t]*\{"
-
 
-def sealed(text: str) -> str:
+def sealed(text: ColumnOrName) -> Column:
     """The text parsed as the first element of a JSON array whose second element is the text's hash.
 
     Spark's parser ignores whatever follows a complete value. The hash arrives as the second element only if the
-    text is exactly one value, because a text cannot contain its own hash.
+    text is exactly one value, since a text does not contain its own hash.
     """
-    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
-def is_one_value(envelope: str, text: str) -> str:
+def is_one_value(envelope: ColumnOrName, text: ColumnOrName) -> Column:
     """Whether the text in a ``sealed`` envelope is exactly one JSON value."""
-    return f"(try_variant_get({envelope}, '$[1]', 'bigint') <=> xxhash64({text}))"
+    return F.try_variant_get(envelope, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
-def opens_object(text: str) -> str:
+def opens_object(text: ColumnOrName) -> Column:
     """Whether a JSON text is an object."""
-    return f"({text} RLIKE {literal(_OBJECT_START)})"
+    return F.regexp_like(text, F.lit(r"\A[ \t]*\{"))
 
 
-def field(envelope: str, name: str) -> str:
+def field(envelope: ColumnOrName, name: str) -> Column:
     """A top-level field of a ``sealed`` object. It is null only if the key is absent; JSON null is a value."""
-    return f"try_variant_get({envelope}, '$[0].{name}')"
+    return F.try_variant_get(envelope, f"$[0].{name}", "variant")
 
 
-def is_integer(value: str) -> str:
+def is_integer(value: ColumnOrName) -> Column:
     """Whether the value is a number without fraction or exponent that fits 64 bits."""
-    return f"(schema_of_variant({value}) <=> 'BIGINT')"
+    return F.schema_of_variant(value).eqNullSafe("BIGINT")
 
 
-def is_string(value: str) -> str:
+def is_string(value: ColumnOrName) -> Column:
     """Whether the value is a JSON string."""
-    return f"(schema_of_variant({value}) <=> 'STRING')"
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
-def integer_or_null(value: str) -> str:
+def integer_or_null(value: ColumnOrName) -> Column:
     """The value if it is an integer."""
-    return f"if({is_integer(value)}, try_cast({value} AS BIGINT), NULL)"
+    return F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))
 
 
-def string_or_empty(value: str) -> str:
+def string_or_empty(value: ColumnOrName) -> Column:
     """The value if it is a string, otherwise the empty string."""
-    return f"if({is_string(value)}, try_cast({value} AS STRING), '')"
+    return F.when(is_string(value), F.try_variant_get(value, "$", "string")).otherwise("")
 
 
-def entries(value: str) -> str:
+def entries(value: ColumnOrName) -> Column:
     """The entries of a list; null for any other value."""
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
-def integer_entries(value: str) -> str:
+def integer_entries(value: ColumnOrName) -> Column:
     """The integer entries of a list in order; empty for any other value."""
-    all_at_once = f"array_compact(try_variant_get({value}, '$', 'array<bigint>'))"
-    one_by_one = f"array_compact(transform({entries(value)}, entry -> {integer_or_null('entry')}))"
-    return f"coalesce(if(schema_of_variant({value}) = 'ARRAY<BIGINT>', {all_at_once}, {one_by_one}), array())"
+    return F.coalesce(F.array_compact(F.transform(entries(value), integer_or_null)), F.array())

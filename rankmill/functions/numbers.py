@@ -1,6 +1,11 @@
-"""Parsing and comparing numbers whose last digits depend on the order of summation."""
+"""Parsing numbers, and comparing those whose last digits depend on the order of summation."""
 
-from rankmill.functions.text import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rankmill.functions import ColumnOrName
 
 # How far a produced value may lie from its truth, and a sum of ranks from 1.
 ABSOLUTE_TOLERANCE = 1e-10
@@ -10,51 +15,49 @@ RANK_SUM_TOLERANCE = 1e-6
 # Scores that agree in this many significant digits are ties.
 TIE_DIGITS = 9
 
+# A score times this factor is below every score that ties with it.
+BELOW_TIES = 1 - 10.0 ** (2 - TIE_DIGITS)
+
 _INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
-def double(value: float) -> str:
-    """``value`` as a SQL double; a bare ``0.85`` would be a decimal."""
-    return f"{float(value)!r}D"
-
-
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
-    return f"(abs({value}) < double('Infinity'))"
+    return F.abs(value) < math.inf
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(text: Column) -> Column:
     """The 64-bit decimal integer that the text spells, or null."""
-    return f"if({text} RLIKE {literal(_INTEGER_PATTERN)}, try_cast({text} AS BIGINT), NULL)"
+    return F.when(text.rlike(_INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """The finite decimal number that the text spells, or null. A cast alone would accept ``NaN`` and ``1f``."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"if({text} RLIKE {literal(_DECIMAL_PATTERN)} AND {is_finite(value)}, {value}, NULL)"
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_PATTERN) & is_finite(value), value)
 
 
-def tolerance(truth: str) -> str:
+def tolerance(truth: ColumnOrName) -> Column:
     """How far a value may lie from ``truth``."""
-    return f"({double(ABSOLUTE_TOLERANCE)} + {double(RELATIVE_TOLERANCE)} * abs({truth}))"
+    return ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(truth)
 
 
-def is_close(value: str, truth: str) -> str:
-    """Whether the value equals its truth within the tolerance."""
-    return f"(abs({value} - {truth}) <= {tolerance(truth)})"
+def is_close(value: str, truth: str) -> Column:
+    """Whether one column equals another, its truth, within the tolerance."""
+    return F.abs(F.col(value) - F.col(truth)) <= tolerance(truth)
 
 
-def tie_key(score: str) -> str:
+def tie_key(score: str) -> Column:
     """A sort key that is equal for positive scores that agree in ``TIE_DIGITS`` digits, and null for 0.
 
     It numbers all values of that precision consecutively, so 9.9999999996 and 10 get the same key.
     """
-    scale = 10 ** (TIE_DIGITS - 1)
-    exponent = f"if({score} > 0, greatest(floor(log10({score})), -300), NULL)"
-    return f"({exponent} * {9 * scale} + rint({score} / pow(10, {exponent}) * {scale}))"
+    value, scale = F.col(score), 10 ** (TIE_DIGITS - 1)
+    exponent = F.when(value > 0, F.greatest(F.floor(F.log10(value)), F.lit(-300)))
+    return exponent * (9 * scale) + F.rint(value / F.pow(10.0, exponent) * scale)
 
 
-def best_first(score: str, tiebreak: str) -> str:
-    """An ORDER BY list: descending non-negative score, ties by ascending ``tiebreak``."""
-    return f"{tie_key(score)} DESC, {tiebreak}"
+def best_first(score: str, tiebreak: str) -> list[ColumnOrName]:
+    """A sort order: descending non-negative score, ties by ascending ``tiebreak``."""
+    return [tie_key(score).desc(), tiebreak]

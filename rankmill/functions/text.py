@@ -1,5 +1,11 @@
 """White space and tokens. Articles and queries go through the same tokenizer."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rankmill.functions import ColumnOrName
+from rankmill.functions.arrays import bind
+
 # The tokenizer: what a token looks like, how short it may be, and the words that are never indexed.
 TOKEN_PATTERN = "[a-z]+(?:'[a-z]+)?"
 MIN_TOKEN_LENGTH = 2
@@ -9,57 +15,51 @@ STOPWORDS = "a an and are as at be by for from in is it of on or that the to was
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 
-def literal(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return "'" + "".join(f"\\u{ord(c):04x}" if c in WHITE_SPACE and c != " " else c for c in escaped) + "'"
-
-
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at its ends."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space."""
-    return f"({text} NOT RLIKE {literal(f'[^{WHITE_SPACE}]')})"
+    return ~F.regexp_like(text, F.lit(f"[^{WHITE_SPACE}]"))
 
 
-def cleaned(text: str) -> str:
+def cleaned(text: ColumnOrName) -> Column:
     """The trimmed text with every run of white space made one space, so it fits a tab-separated field."""
-    return f"trim(regexp_replace({text}, {literal(f'[{WHITE_SPACE}]+')}, ' '))"
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
-def tokens(text: str) -> str:
+def tokens(text: ColumnOrName) -> Column:
     """The text's tokens in order, repeats kept; none for null."""
-    words = f"regexp_extract_all(lower(coalesce({text}, '')), {literal(TOKEN_PATTERN)}, 0)"
-    stopwords = ", ".join(map(literal, STOPWORDS))
-    return f"filter({words}, word -> octet_length(word) >= {MIN_TOKEN_LENGTH} AND word NOT IN ({stopwords}))"
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.filter(words, lambda word: (F.octet_length(word) >= MIN_TOKEN_LENGTH) & ~word.isin(STOPWORDS))
 
 
-def terms(text: str) -> str:
+def terms(text: ColumnOrName) -> Column:
     """The text's distinct tokens, ascending."""
-    return f"sort_array(array_distinct({tokens(text)}))"
+    return F.sort_array(F.array_distinct(tokens(text)))
 
 
-def query_key(text: str) -> str:
-    """The terms joined by spaces. Queries with the same key have the same results."""
-    return f"array_join({terms(text)}, ' ')"
+def query_key(text: ColumnOrName) -> Column:
+    """The terms joined by spaces, named ``query_key``. Queries with the same key have the same results."""
+    return F.array_join(terms(text), " ").alias("query_key")
 
 
-def key_terms(key: str) -> str:
+def key_terms(key: ColumnOrName) -> Column:
     """The terms of a ``query_key``."""
-    return f"array_remove(split({key}, ' '), '')"
+    return F.array_remove(F.split(key, " "), "")
 
 
-def term_counts(text: str) -> str:
+def term_counts(text: ColumnOrName) -> Column:
     """The text's ``(term, tf)`` pairs, counted inside the row as runs of sorted tokens: nothing is shuffled."""
-    run_ends = "filter(transform(words, (word, i) -> if(word <=> get(words, i + 1), 0, i + 1)), i -> i > 0)"
-    pair = "named_struct('term', words[stop - 1], 'tf', bigint(stop - coalesce(get(stops, i - 1), 0)))"
-    pairs = _let("stops", run_ends, f"transform(stops, (stop, i) -> {pair})")
-    return _let("words", f"sort_array({tokens(text)})", pairs)
 
+    def count_runs(words: Column) -> Column:
+        def pair(ends: Column, end: Column, run: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, run - 1), F.lit(0))
+            return F.struct(words[end - 1].alias("term"), length.cast("bigint").alias("tf"))
+
+        marks = F.transform(words, lambda word, place: F.when(~word.eqNullSafe(F.get(words, place + 1)), place + 1))
+        return bind(F.array_compact(marks), lambda ends: F.transform(ends, lambda end, run: pair(ends, end, run)))
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once however often ``body`` uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return bind(F.sort_array(tokens(text)), count_runs)

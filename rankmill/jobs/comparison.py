@@ -1,13 +1,15 @@
-"""Comparing one produced file, or folder of part files, with its truth."""
+"""Comparing one produced file, or folder of part files, with its truth. Each job logs its findings."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankmill.operators import run_checks
+from rankmill.operators.runs import lines as run_lines
+from rankmill.operators.runs import ranks, records, results
 from rankmill.runtime.scratch import materialize
-from rankmill.sources.line_files import read_line_sets
+from rankmill.sources.line_files import read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -16,49 +18,47 @@ EXAMPLES_SHOWN = 20
 
 def compare_ranks(spark: SparkSession, truth: str, produced: str, values: bool = True, order: bool = True) -> bool:
     """Whether the produced ranks have the true ``values``, and are in ``order`` and sum to 1."""
-    lines = _read_run(spark, dict(zip(run_checks.RANK_FILES, (truth, produced))))
+    lines = _read_run(spark, run_lines.RANK_FILES, [truth, produced])
     verdicts = []
     if values:
-        verdicts.append(_report(run_checks.check_rank_values(lines))["passed"])
-        _show(run_checks.rank_differences(lines).orderBy("article_id"))
+        verdicts.append(_report(ranks.check_rank_values(lines))["passed"])
+        _show(ranks.rank_differences(lines).orderBy("article_id"))
     if order:
-        verdicts.append(_report(run_checks.check_rank_order(lines))["passed"])
+        verdicts.append(_report(ranks.check_rank_order(lines))["passed"])
     return _conclude(all(verdicts))
 
 
 def compare_search(spark: SparkSession, truth: str, produced: str) -> bool:
     """Whether every true query has its true hits and no produced line is malformed."""
-    lines = _read_run(spark, dict(zip(run_checks.SEARCH_FILES, (truth, produced))))
-    verdicts = materialize(run_checks.check_search_results(lines))
+    lines = _read_run(spark, run_lines.SEARCH_FILES, [truth, produced])
+    verdicts = materialize(results.check_search_results(lines))
     failed = _show(verdicts.where("verdict != 'pass'").orderBy("query_text"))
-    produced_lines = lines.where(f"file_name = '{run_checks.SEARCH_FILES[1]}'")
-    malformed = _show(run_checks.malformed_lines(produced_lines).select("line_no", "reason").orderBy("line_no"))
-    _, passed, total = run_checks.passed_queries(verdicts).first() or (0, 0, 0)
+    produced_lines = lines.where(F.col("file_name") == run_lines.SEARCH_FILES[1])
+    malformed = _show(run_lines.malformed_lines(produced_lines).select("line_no", "reason").orderBy("line_no"))
+    _, passed, total = results.passed_queries(verdicts).first() or (0, 0, 0)
     logger.info("QUERIES PASSED: %d/%d", passed, total)
     return _conclude(not failed and not malformed)
 
 
 def compare_graph(spark: SparkSession, truth: str, produced: str) -> bool:
     """Whether the produced graph equals the truth line by line."""
-    lines = _read_run(spark, dict(zip(run_checks.GRAPH_FILES, (truth, produced))))
-    return _conclude(_report(run_checks.check_graph_records(lines))["passed"])
+    lines = _read_run(spark, run_lines.GRAPH_FILES, [truth, produced])
+    return _conclude(_report(records.check_graph_records(lines))["passed"])
 
 
 def compare_counts(spark: SparkSession, stats_truth: str, log: str, iterations_truth: str, trace: str) -> bool:
     """Whether a run's log has the true graph counts, and an iteration count that fits the truth and its trace."""
-    names = (*run_checks.STATS_FILES, *run_checks.ITERATION_FILES)
-    lines = _read_run(spark, dict(zip(names, (stats_truth, log, iterations_truth, trace))))
-    findings = _report(run_checks.check_run_counts(lines))
+    names = run_lines.STATS_FILES + run_lines.ITERATION_FILES
+    findings = _report(records.check_run_counts(_read_run(spark, names, [stats_truth, log, iterations_truth, trace])))
     return _conclude(findings["stats_ok"] and findings["convergence_ok"])
 
 
-def _read_run(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def _read_run(spark: SparkSession, names: Sequence[str], paths: Sequence[str]) -> DataFrame:
     """The files as run 0. One line of no known file keeps the run in the result even if all files are empty."""
-    names = ", ".join(f"'{name}'" for name in paths)
-    lines = read_line_sets(spark, list(paths.values())).selectExpr(
-        "line_no AS line_id", "0L AS run_id", f"array({names})[int(source)] AS file_name", "line_text"
-    )
-    return materialize(lines.union(spark.sql("SELECT 0L, 0L, '', ''")))
+    lines = spark.sql("SELECT 0L AS line_id, '' AS file_name, '' AS line_text")
+    for name, path in zip(names, paths, strict=True):
+        lines = lines.union(read_lines(spark, path).select("line_id", F.lit(name), "line_text"))
+    return materialize(lines.selectExpr("*", "0L AS run_id"))
 
 
 def _report(check: DataFrame) -> dict:

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankmill.operators.articles import parse_articles, rejected_lines
-from rankmill.operators.grouping import aggregate
-from rankmill.operators.releases import chunk_digests, verify_releases
+from rankmill.operators.corpus.articles import parse_articles, rejected_lines
+from rankmill.operators.corpus.releases import CHUNK, chunk_digests, verify_releases
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize
 from rankmill.sources import deliveries, folders
@@ -19,10 +19,6 @@ logger = logging.getLogger(__name__)
 
 MARKER_NAME = "_published.json"
 
-# Text readers drop a byte order mark that happens to open a file, so the digest leaves such marks out.
-_TEXT_DIGEST = r"concat(count(*), ':', coalesce(sum(CAST(xxhash64(ltrim('﻿', line_text)) AS DECIMAL(38, 0))), 0))"
-_ORDER_DIGEST = "coalesce(bit_xor(xxhash64(line_id, line_text)), 0)"
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -41,39 +37,45 @@ def run_ingest(spark: SparkSession, release_folders: Sequence[str], extras: Sequ
     """Publish delivered release folders, whose manifests give the digests of the files as they were shipped."""
     folders.refuse_overlap(spark, folder, *release_folders, *extras)
     lines = deliveries.read_release_lines(spark, release_folders, extras)
-    chunk = ["release_id", "file_name"]
-    records = aggregate(lines, chunk, actual_records="count(*)")
-    digests = deliveries.read_file_digests(spark, release_folders).join(records, chunk, "left")
+    records = lines.groupBy(*CHUNK).agg(F.count("*").alias("actual_records"))
+    digests = deliveries.read_file_digests(spark, release_folders).join(records, CHUNK, "left")
     manifests = deliveries.read_manifests(spark, release_folders)
     return _publish(lines, verify_releases(digests, manifests, deliveries.CHUNK_SUFFIXES), folder)
 
 
+def store_articles(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the typed article table and return it."""
+    return write_table(parse_articles(lines), folder)
+
+
+def quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the lines that are no article with their reasons, report the count per reason, and return them."""
+    rejected = write_table(rejected_lines(lines), folder)
+    for reason, count in sorted(rejected.groupBy("reason").count().collect()):
+        logger.info("REJECTED LINES (%s): %d", reason, count)
+    return rejected
+
+
 def _publish(lines: DataFrame, verdicts: DataFrame, folder: str) -> Publication:
     """Write the sound lines in reading order. The marker comes last, so only a finished load is ever skipped."""
     spark, marker = lines.sparkSession, folders.join(folder, MARKER_NAME)
     verdicts = materialize(verdicts)
     refused = verdicts.where("status != 'published'").select("release_id")
     sound = join_skewed(lines.select("release_id", "line_id", "line_text"), refused, "release_id", "left_anti")
-    digest = aggregate(sound, [], text=_TEXT_DIGEST, order=_ORDER_DIGEST).first().asDict()
+    order_digest = F.bit_xor(F.xxhash64("line_id", "line_text")).alias("order")
+    digest = sound.agg(_text_digest(), order_digest).first().asDict()
     loaded = folders.read_marker(spark, marker) != digest
     if loaded:
         write_lines(sound, folder, "line_text", ["line_id"])
-        arrived = spark.read.text(folder).toDF("line_text").selectExpr(_TEXT_DIGEST).first()[0]
-        if arrived != digest["text"]:
+        arrived = spark.read.text(folder).toDF("line_text").agg(_text_digest()).first()
+        if arrived.text != digest["text"]:
             raise OSError(f"{folder} does not hold the lines that were written to it")
         folders.write_marker(spark, marker, digest)
     logger.info("CORPUS %s: %s", "PUBLISHED" if loaded else "UP TO DATE", folder)
     return Publication(verdicts.selectExpr("*", "if(status = 'published', lines_found, 0) AS lines_published"), loaded)
 
 
-def store_articles(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the typed article table and return it."""
-    return write_table(parse_articles(lines), folder)
-
-
-def quarantine(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the lines that are no article with their reasons, report the count per reason, and return them."""
-    rejected = write_table(rejected_lines(lines), folder)
-    for reason, count in sorted(rejected.groupBy("reason").count().collect()):
-        logger.info("REJECTED LINES (%s): %d", reason, count)
-    return rejected
+def _text_digest() -> Column:
+    """A digest of the lines in any order. It leaves out byte order marks, which readers drop where they open a file."""
+    line_hash = F.xxhash64(F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}")))
+    return F.concat_ws(":", F.count("*"), F.sum(line_hash.cast("decimal(38, 0)"))).alias("text")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmill.operators.edits import STAMP, STAMP_SCHEMA, UNEDITED_STAMP, newer_edits
-from rankmill.operators.graph import WANTED_TARGETS, LinkGraph, resolve_targets, store_graph
+from rankmill.operators.corpus.edits import STAMP, STAMP_SCHEMA, newer_edits, stamp_unedited
+from rankmill.operators.graph.links import LinkGraph, resolve_targets, store_graph, wanted_targets
 from rankmill.operators.grouping import union_all
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize
@@ -19,13 +19,12 @@ class ArticleTable:
 
     def create(self, articles: DataFrame) -> None:
         """Store the delivered articles, unless the table exists."""
-        rows = articles.selectExpr("article_id", "title", "body", "links", *UNEDITED_STAMP, "true AS delivered")
-        self.table.upsert(rows, version=0)
+        self.table.upsert(stamp_unedited(articles).selectExpr("*", "true AS delivered"), version=0)
 
     def merge(self, edits: DataFrame) -> None:
         """Insert, replace and delete articles. Only the changed rows are written."""
         newer = newer_edits(edits, self.table.read().select("article_id", *STAMP, "delivered"))
-        self.table.upsert(newer.selectExpr("* EXCEPT (stored)", "coalesce(stored.delivered, false) AS delivered"))
+        self.table.upsert(newer.selectExpr("*", "coalesce(stored.delivered, false) AS delivered"))
 
     def read(self) -> DataFrame:
         """The live articles with the edit behind each, and whether it was kept, updated or inserted."""
@@ -44,8 +43,8 @@ class GraphTable:
     def create(self, articles: DataFrame) -> None:
         """Store the graph of the delivered articles, unless the table exists."""
         if not self.table.has(0):
-            pages = materialize(articles.selectExpr("article_id", f"{WANTED_TARGETS} AS wanted"))
-            self.table.upsert(resolve_targets(pages, pages).selectExpr("*", *UNEDITED_STAMP), version=0)
+            pages = materialize(articles.select("article_id", wanted_targets()))
+            self.table.upsert(stamp_unedited(resolve_targets(pages, pages)), version=0)
 
     def apply(self, edits: DataFrame, version: int | None = None) -> DataFrame:
         """Rewrite the edited articles and those that link to an inserted or deleted one.
@@ -53,10 +52,11 @@ class GraphTable:
         Returns every link gained or lost: ``(source_id, target_id, change_type, cause)``.
         """
         stored = self.table.read(before=version)
+        newer = newer_edits(edits, stored.drop("wanted")).select("*", wanted_targets())
         edited = materialize(
-            newer_edits(edits, stored.drop("wanted")).selectExpr(
+            newer.selectExpr(
                 "article_id",
-                f"if(is_deleted, array(), {WANTED_TARGETS}) AS wanted",
+                "if(is_deleted, array(), wanted) AS wanted",
                 *STAMP,
                 "coalesce(stored.targets, array()) AS old_targets",
                 "is_deleted != coalesce(stored.is_deleted, true) AS came_or_went",
@@ -69,7 +69,7 @@ class GraphTable:
         pages = materialize(union_all([edited, affected.withColumnRenamed("targets", "old_targets")]))
         live_ids = materialize(union_all([edited, unedited]).where("NOT is_deleted").select("article_id"))
         changed = materialize(resolve_targets(pages, live_ids))
-        self.table.upsert(changed.select(*stored.columns), version)
+        self.table.upsert(changed, version)
         sides = "'added', array_except(targets, old_targets), 'removed', array_except(old_targets, targets)"
         return changed.selectExpr("*", f"stack(2, {sides}) AS (change_type, ids)").selectExpr(
             "article_id AS source_id",

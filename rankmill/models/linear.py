@@ -1,55 +1,54 @@
-"""Linear models that MLlib fits and that come back as SQL expressions, so scoring is a plain projection."""
+"""Linear models that MLlib fits and that come back as column expressions, so scoring is a plain projection."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankmill.functions.numbers import double
 from rankmill.runtime.scratch import materialize_measured
 
 # A row is held out of training, to measure the model on, if its id is divisible by this.
 HOLDOUT_DIVISOR = 5
 
 
-def is_held_out(identifier: str) -> str:
-    """Whether the row with this id is kept from training."""
-    return f"({identifier} % {HOLDOUT_DIVISOR} = 0)"
+def is_held_out(identifier: Column) -> Column:
+    """``held_out``: whether the row with this id is kept from training."""
+    return (identifier % HOLDOUT_DIVISOR == 0).alias("held_out")
 
 
-def fit_regression(rows: DataFrame, features: Sequence[str], label: str) -> str:
+def fit_regression(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The ridge estimate of ``label``, from one pass over the rows; a constant if they teach nothing."""
-    examples, labels = _examples(rows, features, label, "1")
+    examples, labels = _examples(rows, features, label, F.lit(1))
     if labels["lowest"] == labels["highest"]:
-        return double(labels["lowest"] or 0)
-    return _as_sql(LinearRegression(solver="normal", regParam=1e-4).fit(examples), features)
+        return F.lit(labels["lowest"] or 0.0)
+    return _as_column(LinearRegression(solver="normal", regParam=1e-4).fit(examples), features)
 
 
-def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> str:
+def fit_log_odds(rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
     """The log-odds of a boolean ``label`` by logistic regression; 0 if the rows lack one of the classes."""
-    examples, labels = _examples(rows, features, f"int({label})", weight)
+    examples, labels = _examples(rows, features, label, F.lit(1) if weight is None else weight)
     if labels["lowest"] == labels["highest"]:
-        return double(0)
-    return _as_sql(LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4, weightCol="weight").fit(examples), features)
+        return F.lit(0.0)
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4, weightCol="weight").fit(examples)
+    return _as_column(model, features)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str) -> tuple[DataFrame, dict]:
-    values = ", ".join(f"double({feature})" for feature in features)
+def _examples(rows: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> tuple[DataFrame, dict]:
+    values = F.array(*(feature.cast("double") for feature in features))
     stored, labels = materialize_measured(
-        rows.selectExpr(f"array({values}) AS features", f"double({label}) AS label", f"double({weight}) AS weight"),
-        lowest="min(label)",
-        highest="max(label)",
+        rows.select(values, label.cast("double"), weight.cast("double")).toDF("features", "label", "weight"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
     return stored.withColumn("features", array_to_vector(F.col("features"))), labels
 
 
-def _as_sql(model, features: Sequence[str]) -> str:
-    weights = [model.intercept, *model.coefficients.toArray()]
-    if not all(map(math.isfinite, weights)):
+def _as_column(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    weights = model.coefficients.toArray().tolist()
+    if not all(map(math.isfinite, [model.intercept, *weights])):
         raise ArithmeticError(f"the fit gave weights that are not finite: {weights}")
-    products = (f"{double(weight)} * double({feature})" for weight, feature in zip(weights, ["1", *features]))
-    return f"({' + '.join(products)})"
+    return sum((weight * feature.cast("double") for weight, feature in zip(weights, features)), F.lit(model.intercept))

@@ -1,12 +1,12 @@
 """Scoring how likely each article is to belong to a link farm."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rankmill.functions.text import term_counts
 from rankmill.models.linear import fit_log_odds, is_held_out
-from rankmill.operators.graph import build_graph, with_in_degrees
-from rankmill.operators.grouping import aggregate
-from rankmill.operators.reviews import latest_verdicts
+from rankmill.operators.corpus.reviews import latest_verdicts
+from rankmill.operators.graph.links import build_graph, with_in_degrees
+from rankmill.operators.search.index import count_terms
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize
 
@@ -14,9 +14,9 @@ from rankmill.runtime.scratch import materialize
 FEATURES = [
     "log1p(outdeg)",
     "log1p(indeg)",
-    "log1p(tokens)",
-    "terms / greatest(tokens, 1)",
-    "top_tf / greatest(tokens, 1)",
+    "log1p(token_count)",
+    "term_count / greatest(token_count, 1)",
+    "top_tf / greatest(token_count, 1)",
     "neighbour_indeg",
     "neighbour_outdeg",
     "(spam_links + 0.2) / (spam_links + sound_links + 1)",
@@ -26,32 +26,34 @@ FEATURES = [
 
 def score_link_spam(articles: DataFrame, reviews: DataFrame) -> DataFrame:
     """``(article_id, label, held_out, spam_score)`` for every article; held-out labels influence no score."""
-    texts = articles.selectExpr("article_id", "links", f"explode(array({term_counts('body')}.tf)) AS tfs").selectExpr(
-        "*",
-        "aggregate(tfs, 0L, (total, tf) -> total + tf) AS tokens",
-        "size(tfs) AS terms",
-        "coalesce(array_max(tfs), 0) AS top_tf",
-    )
-    graph = build_graph(texts, "tokens", "terms", "top_tf").with_columns(latest_verdicts(reviews))
+    graph = build_graph(count_terms(articles), "token_count", "term_count", "top_tf")
     pages = materialize(
-        with_in_degrees(graph).selectExpr(
-            "*", f"{is_held_out('article_id')} AS held_out", "if(held_out, NULL, is_spam) AS known_spam"
-        )
+        with_in_degrees(graph)
+        .join(latest_verdicts(reviews), "article_id", "left")
+        .select("*", is_held_out(F.col("article_id")))
+        .selectExpr("*", "if(held_out, NULL, is_spam) AS known_spam")
     )
+    surroundings = _surroundings(pages)
+    described = pages.drop("targets").join(surroundings, "article_id", "left").fillna(0, surroundings.columns)
+    described = materialize(described)
+    training = described.where("known_spam IS NOT NULL")
+    log_odds = fit_log_odds(training, [F.expr(feature) for feature in FEATURES], F.col("known_spam"))
+    spam_score = (1 / (1 + F.exp(-log_odds))).alias("spam_score")
+    return described.select("article_id", F.col("is_spam").alias("label"), "held_out", spam_score)
+
+
+def _surroundings(pages: DataFrame) -> DataFrame:
+    """For every linked article, the mean degrees and the known labels at the other ends of its links."""
     traits = pages.selectExpr("article_id", "targets", "struct(indeg, outdeg, known_spam) AS traits")
-    links = join_skewed(
-        traits.selectExpr("article_id AS source_id", "traits AS source_traits", "explode(targets) AS article_id"),
-        traits.drop("targets"),
-        "article_id",
+    links = traits.selectExpr("article_id AS source_id", "traits AS source_traits", "explode(targets) AS article_id")
+    return (
+        join_skewed(links, traits.drop("targets"), "article_id")
+        .selectExpr("stack(2, source_id, traits, article_id, source_traits) AS (article_id, other)")
+        .groupBy("article_id")
+        .agg(
+            F.avg(F.log1p("other.indeg")).alias("neighbour_indeg"),
+            F.avg(F.log1p("other.outdeg")).alias("neighbour_outdeg"),
+            F.count_if("other.known_spam").alias("spam_links"),
+            F.count_if(~F.col("other.known_spam")).alias("sound_links"),
+        )
     )
-    surroundings = {
-        "neighbour_indeg": "avg(log1p(other.indeg))",
-        "neighbour_outdeg": "avg(log1p(other.outdeg))",
-        "spam_links": "count_if(other.known_spam)",
-        "sound_links": "count_if(NOT other.known_spam)",
-    }
-    ends = links.selectExpr("stack(2, source_id, traits, article_id, source_traits) AS (article_id, other)")
-    described = pages.drop("targets").join(aggregate(ends, ["article_id"], **surroundings), "article_id", "left")
-    described = materialize(described.fillna(0, list(surroundings)))
-    log_odds = fit_log_odds(described.where("known_spam IS NOT NULL"), FEATURES, "known_spam")
-    return described.selectExpr("article_id", "is_spam AS label", "held_out", f"1 / (1 + exp(-{log_odds})) AS spam_score")

@@ -4,78 +4,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.models.linear import fit_log_odds
-from rankmill.operators.graph import LinkGraph, store_graph, with_in_degrees
-from rankmill.operators.grouping import aggregate, top_k, union_all
+from rankmill.operators.graph.links import LinkGraph, store_graph, with_in_degrees
+from rankmill.operators.grouping import numbered, top_k, union_all
 from rankmill.operators.skew import join_skewed, spread
-from rankmill.runtime.scratch import materialize
+from rankmill.runtime.scratch import materialize, materialize_measured
 
 # A link is held out of training, to measure the model on, if its two ids leave the same remainder by this.
 HOLDOUT_MODULUS = 11
 
 # A page with more targets is a list. That it links to an article says nothing about the pages that link to it.
-MAX_RELAY_TARGETS = 64
-
-
-def _level(value: str) -> str:
-    """A count on a coarse logarithmic scale, so that all pairs with like features train as one weighted row."""
-    return f"int(3 * log1p({value}))"
-
+LIST_PAGE_TARGETS = 64
 
+# Counts go on a coarse logarithmic scale, so that all pairs with like features train as one weighted row.
 # Degrees leave out the pair's own link, so a linked pair looks as it would if its link were missing.
 FEATURES = {
-    "paths_level": _level("paths"),
-    "flow_level": _level("20 * flow"),
+    "paths_level": "int(3 * log1p(paths))",
+    "flow_level": "int(3 * log1p(20 * flow))",
     "is_returned": "int(is_returned)",
-    "target_level": _level("indeg - int(is_linked)"),
-    "source_level": _level("outdeg - int(is_linked)"),
+    "target_level": "int(3 * log1p(indeg - int(is_linked)))",
+    "source_level": "int(3 * log1p(outdeg - int(is_linked)))",
 }
 
 
 def training_graph(graph: LinkGraph) -> LinkGraph:
     """The graph without its held-out links."""
-    kept = f"filter(targets, target -> pmod(target, {HOLDOUT_MODULUS}) != pmod(article_id, {HOLDOUT_MODULUS}))"
-    return store_graph(graph.table.selectExpr("article_id", f"{kept} AS targets"))
+    modulus = F.lit(HOLDOUT_MODULUS)
+    kept = F.filter("targets", lambda target: F.pmod(target, modulus) != F.pmod("article_id", modulus))
+    return store_graph(graph.table.select("article_id", kept.alias("targets")))
 
 
 def suggest_links(graph: LinkGraph, k: int = 10) -> DataFrame:
     """``(article_id, position, target_id, model_score)``: the ``k`` unlinked targets that look most like links.
 
-    An article's prospects are the articles two clicks away, those that link to it, and the most linked ones. A
-    logistic regression learns which prospects are linked already; the score is its log-odds.
+    A logistic regression learns which of an article's prospects it links to already; the score is its log-odds.
     """
-    pages = materialize(with_in_degrees(graph))
-    pairs = join_skewed(_prospects(pages, k), pages.select("article_id", "outdeg"), "article_id")
+    pages, measured = materialize_measured(with_in_degrees(graph), most_links=F.max("outdeg"))
+    pairs = _prospects(pages, k, measured["most_links"] or 0)
+    pairs = join_skewed(pairs, pages.select("article_id", "outdeg"), "article_id")
     pairs = join_skewed(pairs, pages.selectExpr("article_id AS target_id", "indeg"), "target_id")
-    features = (f"{expression} AS {name}" for name, expression in FEATURES.items())
-    pairs = materialize(pairs.selectExpr("article_id", "target_id", "is_linked", *features))
-    kinds = aggregate(pairs, ["is_linked", *FEATURES], pairs="count(*)")
-    log_odds = fit_log_odds(kinds, list(FEATURES), "is_linked", weight="pairs")
-    scored = pairs.where("NOT is_linked").selectExpr("article_id", "target_id", f"{log_odds} AS model_score")
-    best = top_k(scored, ["article_id"], "model_score DESC, target_id", k)
+    features = [F.expr(expression).alias(name) for name, expression in FEATURES.items()]
+    pairs = materialize(pairs.select("article_id", "target_id", "is_linked", *features))
+    kinds = pairs.groupBy("is_linked", *FEATURES).count()
+    log_odds = fit_log_odds(kinds, [F.col(name) for name in FEATURES], F.col("is_linked"), F.col("count"))
+    scored = pairs.where("NOT is_linked").select("article_id", "target_id", log_odds.alias("model_score"))
+    best = top_k(scored, ["article_id"], [F.desc("model_score"), "target_id"], k)
     return best.select("article_id", "position", "target_id", "model_score")
 
 
-def _prospects(pages: DataFrame, popular: int) -> DataFrame:
-    """Pairs of different articles with their two-click ``paths``, the ``flow`` along those, and their direct links."""
-    most_linked = pages.where("indeg > 0").orderBy(F.desc("indeg"), "article_id").select("article_id").take(popular)
-    hubs = f"CAST(array({', '.join(f'{row.article_id}L' for row in most_linked)}) AS ARRAY<BIGINT>)"
+def _prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
+    """Pairs of different articles with their two-click ``paths``, the ``flow`` along those, and their direct links.
+
+    The targets with none of these differ only in their in-links. Of them an article gets as many of the most linked
+    as leave ``k`` beside itself and its own targets, so no pair that is left out could score higher.
+    """
     links = spread(pages, "article_id").selectExpr("article_id", "explode(targets) AS target_id")
-    relays = pages.where(f"outdeg <= {MAX_RELAY_TARGETS}").selectExpr("article_id AS target_id", "outdeg", "targets")
-    evidence = union_all(
-        [
-            join_skewed(links, relays, "target_id").selectExpr(
-                "article_id", "explode(targets) AS target_id", "1 / outdeg AS flow"
-            ),
-            links.selectExpr("*", "true AS is_linked"),
-            links.selectExpr("target_id AS article_id", "article_id AS target_id", "true AS is_returned"),
-            pages.selectExpr("article_id", f"explode({hubs}) AS target_id"),
-        ]
-    )
-    return aggregate(
-        evidence.where("article_id != target_id"),
-        ["article_id", "target_id"],
-        paths="count(flow)",
-        flow="coalesce(sum(flow), 0)",
-        is_linked="count(is_linked) > 0",
-        is_returned="count(is_returned) > 0",
+    relays = pages.where(F.col("outdeg") <= LIST_PAGE_TARGETS).selectExpr("article_id AS target_id", "targets")
+    popular = numbered(pages.selectExpr("article_id AS target_id", "indeg"), [], [F.desc("indeg"), "target_id"], "place")
+    popular = materialize(popular.where(F.col("place") <= most_links + k + 1).drop("indeg"))
+    places = pages.select("article_id", F.explode(F.sequence(F.lit(1), F.col("outdeg") + k + 1)).alias("place"))
+    evidence = [
+        join_skewed(links, relays, "target_id").selectExpr(
+            "article_id", "explode(targets) AS target_id", "1 / size(targets) AS flow"
+        ),
+        links.selectExpr("*", "true AS is_linked"),
+        links.selectExpr("target_id AS article_id", "article_id AS target_id", "true AS is_returned"),
+        join_skewed(places, popular, "place").drop("place"),
+    ]
+    return (
+        union_all(evidence)
+        .where("article_id != target_id")
+        .groupBy("article_id", "target_id")
+        .agg(
+            F.count("flow").alias("paths"),
+            F.coalesce(F.sum("flow"), F.lit(0.0)).alias("flow"),
+            (F.count("is_linked") > 0).alias("is_linked"),
+            (F.count("is_returned") > 0).alias("is_returned"),
+        )
     )

@@ -1,21 +1,23 @@
 """Predicting how long a search takes from its terms and its hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rankmill.functions.clock import slot_start
-from rankmill.functions.numbers import double
+from rankmill.functions.arrays import array_sum
+from rankmill.functions.clock import hour_start
 from rankmill.functions.text import query_key
 from rankmill.models.linear import fit_regression, is_held_out
-from rankmill.operators.grouping import aggregate
-from rankmill.operators.index import SearchIndex
-from rankmill.operators.request_log import IS_TIMED, distinct_requests
-from rankmill.operators.search import look_up_terms
+from rankmill.operators.request_log import distinct_requests, is_timed
+from rankmill.operators.search.index import SearchIndex
+from rankmill.operators.search.queries import look_up_terms
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 # An hour's offset is estimated as if it had this many more requests of ordinary speed.
 _HOUR_PRIOR_REQUESTS = 3
 
+_REQUEST = ["request_id", "latency_ms", "held_out"]
+
 
 def predict_latency(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """``(request_id, latency_ms, held_out, predicted_ms)`` for the answered requests with a positive latency.
@@ -23,38 +25,43 @@ def predict_latency(requests: DataFrame, index: SearchIndex) -> DataFrame:
     The logarithm of the latency is regressed on the size of the posting lists that a query reads. What is left is
     averaged per hour, which captures the hours in which the service as a whole was slow.
     """
-    timed = distinct_requests(requests.where(f"{IS_TIMED} AND latency_ms > 0"), "query_text", "requested_at", "latency_ms")
+    timed = requests.where(is_timed()).where("latency_ms > 0")
+    known_latency = F.when(~F.col("held_out"), F.col("latency_ms"))
     timed, seen = materialize_measured(
-        timed.selectExpr(
-            "request_id",
-            "latency_ms",
-            f"{is_held_out('request_id')} AS held_out",
-            f"{query_key('query_text')} AS query_key",
-            f"{slot_start('requested_at', 60)} AS hour_start",
+        distinct_requests(timed, "latency_ms", "query_text", hour_start("requested_at")).select(
+            "request_id", "latency_ms", is_held_out(F.col("request_id")), query_key("query_text"), "hour_start"
         ),
-        fastest="min(if(held_out, NULL, latency_ms))",
-        slowest="max(if(held_out, NULL, latency_ms))",
+        fastest=F.min(known_latency),
+        slowest=F.max(known_latency),
     )
     if seen["fastest"] is None:
-        return timed.selectExpr("request_id", "latency_ms", "held_out", "double(NULL) AS predicted_ms")
-    costs = look_up_terms(timed, index.terms.select("term", "df", "idf")).selectExpr(
+        return timed.selectExpr(*_REQUEST, "double(NULL) AS predicted_ms")
+    described = _with_list_sizes(timed, index)
+    training = described.where("NOT held_out")
+    by_terms = fit_regression(training, _features(index.articles), F.ln("latency_ms"))
+    offset = F.sum(F.ln("latency_ms") - by_terms) / (F.count("*") + _HOUR_PRIOR_REQUESTS)
+    hours = materialize(training.groupBy("hour_start").agg(offset.alias("offset")))
+    predicted = F.exp(by_terms + F.coalesce("offset", F.lit(0.0)))
+    within_seen = F.least(F.greatest(predicted, F.lit(seen["fastest"])), F.lit(seen["slowest"]))
+    return join_skewed(described, hours, "hour_start", "left").select(*_REQUEST, within_seen.alias("predicted_ms"))
+
+
+def _with_list_sizes(requests: DataFrame, index: SearchIndex) -> DataFrame:
+    sizes = look_up_terms(requests, index).select(
         "query_key",
-        "size(terms) AS term_count",
-        "aggregate(terms.df, 0L, (total, df) -> total + df) AS postings",
-        "terms[0].df AS rarest_df",
+        F.size("terms").alias("term_count"),
+        array_sum("terms.df", "bigint").alias("postings"),
+        F.array_min("terms.df").alias("rarest_df"),
     )
-    described = materialize(join_skewed(timed, materialize(costs), "query_key", "left").fillna(0, costs.columns[1:]))
-    features = [
-        "log1p(term_count)",
-        "int(term_count = 0)",
-        "log1p(postings)",
-        "log1p(rarest_df)",
-        *(f"log1p({scale} * postings / {index.articles or 1})" for scale in (1, 10, 100)),
+    return materialize(join_skewed(requests, materialize(sizes), "query_key", "left").fillna(0, sizes.columns[1:]))
+
+
+def _features(articles: int) -> list[Column]:
+    postings_per_article = F.col("postings") / max(articles, 1)
+    return [
+        F.log1p("term_count"),
+        F.col("term_count") == 0,
+        F.log1p("postings"),
+        F.log1p("rarest_df"),
+        *(F.log1p(scale * postings_per_article) for scale in (1, 10, 100)),
     ]
-    training = described.where("NOT held_out")
-    by_terms = fit_regression(training, features, "ln(latency_ms)")
-    hours = aggregate(training, ["hour_start"], shift=f"sum(ln(latency_ms) - {by_terms}) / (count(*) + {_HOUR_PRIOR_REQUESTS})")
-    predicted = f"least(greatest(exp({by_terms} + coalesce(shift, 0)), {double(seen['fastest'])}), {double(seen['slowest'])})"
-    return join_skewed(described, materialize(hours), "hour_start", "left").selectExpr(
-        "request_id", "latency_ms", "held_out", f"{predicted} AS predicted_ms"
-    )

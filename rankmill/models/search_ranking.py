@@ -1,12 +1,12 @@
 """Learning from graded judgments how to weigh text, title and link rank."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rankmill.functions.text import terms
 from rankmill.models.linear import fit_regression, is_held_out
-from rankmill.operators.grouping import aggregate
-from rankmill.operators.index import SearchIndex
-from rankmill.operators.relevance import graded_pairs
+from rankmill.operators.search.index import SearchIndex
+from rankmill.operators.search.relevance import graded_pairs
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize
 
@@ -14,17 +14,20 @@ from rankmill.runtime.scratch import materialize
 def score_graded_pairs(grades: DataFrame, index: SearchIndex) -> DataFrame:
     """``(query_text, article_id, grade, held_out, model_score)``. Queries are held out whole, by their first grade."""
     pairs = graded_pairs(grades, index)
-    split = materialize(aggregate(pairs, ["query_text"], held_out=is_held_out("min(first_grade_id)")))
+    split = materialize(pairs.groupBy("query_text").agg(is_held_out(F.min("first_grade_id"))))
     pairs = join_skewed(pairs, split, "query_text")
-    query_size = "greatest(size(query_terms), 1)"
-    features = [
-        f"held_terms / {query_size}",
-        f"int(held_terms = {query_size})",
-        "log1p(text_score)",
-        f"log_tf / {query_size}",
-        f"size(array_intersect(query_terms, {terms('title')})) / {query_size}",
-        f"log1p(page_rank * {index.articles})",
-        "log1p(token_count)",
+    grade = fit_regression(pairs.where("NOT held_out"), _features(index.articles), F.col("grade"))
+    return pairs.select("query_text", "article_id", "grade", "held_out", grade.alias("model_score"))
+
+
+def _features(articles: int) -> list[Column]:
+    query_size = F.greatest(F.size("query_terms"), F.lit(1))
+    return [
+        F.col("held_terms") / query_size,
+        F.col("held_terms") == query_size,
+        F.log1p("text_score"),
+        F.col("log_tf") / query_size,
+        F.size(F.array_intersect("query_terms", terms("title"))) / query_size,
+        F.log1p(F.col("page_rank") * articles),
+        F.log1p("token_count"),
     ]
-    grade = fit_regression(pairs.where("NOT held_out"), features, "grade")
-    return pairs.selectExpr("query_text", "article_id", "grade", "held_out", f"{grade} AS model_score")

@@ -5,11 +5,11 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rankmill.operators.grouping import aggregate
+CHUNK = ["release_id", "file_name"]
 
-_CHUNK = ["release_id", "file_name"]
 _DIGEST_SCHEMA = "release_id BIGINT, file_name STRING, actual_records BIGINT, actual_sha256 STRING"
 
 
@@ -17,57 +17,30 @@ def chunk_digests(lines: DataFrame) -> DataFrame:
     """Each chunk's number of lines, and the SHA-256 of its lines in order, each followed by a line feed.
 
     SHA-256 cannot be split, so a chunk is hashed by one task. Spark sorts the lines, spilling if need be, and they
-    stream through the hash one batch at a time: no chunk is ever held in memory.
+    stream through the hash one batch at a time. Spark's own ``sha2`` would need the whole chunk as one value.
     """
-    ordered = (
-        lines.where("release_id IS NOT NULL")
-        .repartition(*_CHUNK)
-        .sortWithinPartitions(*_CHUNK, "line_id")
-        .selectExpr(*_CHUNK, r"binary(concat(line_text, '\n')) AS line")
-    )
-    return ordered.mapInArrow(_hash_chunks, _DIGEST_SCHEMA)
-
-
-def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for (release_id, file_name), chunk in groupby(rows, key=lambda row: row[:2]):
-        digest, records = hashlib.sha256(), 0
-        for _, _, line in chunk:
-            digest.update(line)
-            records += 1
-        yield pa.record_batch(
-            {
-                "release_id": [release_id],
-                "file_name": [file_name],
-                "actual_records": [records],
-                "actual_sha256": [digest.hexdigest()],
-            }
-        )
-
-
-def _chunk_name(entry: str) -> str:
-    """Old manifests name a chunk in ``name`` instead of ``file``."""
-    return f"coalesce(nullif({entry}.file, ''), nullif({entry}.name, ''))"
+    ordered = lines.where("release_id IS NOT NULL").repartition(*CHUNK).sortWithinPartitions(*CHUNK, "line_id")
+    line = F.concat("line_text", F.lit("\n")).cast("binary").alias("line")
+    return ordered.select(*CHUNK, line).mapInArrow(_hash_chunks, _DIGEST_SCHEMA)
 
 
 def reconcile_chunks(digests: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Every chunk that has ``digests`` or is listed, with the first way in which it departs from its manifest entry."""
-    entries = manifests.selectExpr("release_id", "posexplode(chunks) AS (place, entry)")
-    declared = aggregate(
-        entries,
-        ["release_id", f"{_chunk_name('entry')} AS file_name"],
-        listings="count(*)",
-        entry="min_by(entry, place)",
-    ).where("file_name IS NOT NULL")
-    return declared.join(digests, _CHUNK, "full").selectExpr(
-        *_CHUNK,
+    """Every chunk that has ``digests`` or is listed, with the first way in which it departs from its entry."""
+    declared = (
+        manifests.select("release_id", F.posexplode("chunks").alias("place", "entry"))
+        .groupBy("release_id", _chunk_name(F.col("entry")).alias("file_name"))
+        .agg(F.count("*").alias("listings"), F.min_by("entry", "place").alias("entry"))
+        .where("file_name IS NOT NULL")
+    )
+    return declared.join(digests, CHUNK, "full").selectExpr(
+        *CHUNK,
         "entry.records AS declared_records",
         "coalesce(actual_records, 0) AS actual_records",
         "actual_sha256",
         """CASE WHEN actual_sha256 IS NULL THEN 'missing'
                 WHEN listings IS NULL THEN 'unlisted'
                 WHEN listings > 1 THEN 'listed_twice'
-                WHEN NOT lower(entry.sha256) <=> actual_sha256 THEN 'checksum'
+                WHEN lower(entry.sha256) IS DISTINCT FROM actual_sha256 THEN 'checksum'
                 WHEN entry.records != actual_records THEN 'records'
                 ELSE 'ok' END AS status""",
     )
@@ -75,27 +48,45 @@ def reconcile_chunks(digests: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def verify_releases(digests: DataFrame, manifests: DataFrame, suffixes: Sequence[str] = (".jsonl",)) -> DataFrame:
     """``(release_id, status, lines_found)``; a release is fit to be ``published`` if its chunks and digests match."""
-    is_chunk = " OR ".join(f"endswith({_chunk_name('entry')}, '{suffix}')" for suffix in suffixes)
-    bad_entry = f"entry.sha256 IS NULL OR NOT coalesce({is_chunk}, false)"
-    checked_manifests = manifests.selectExpr(
-        "release_id",
-        f"""coalesce(array_size(chunks), 0) = 0
-            OR coalesce(chunk_count != size(chunks), false)
-            OR exists(chunks, entry -> {bad_entry}) AS is_bad""",
-    )
-    checked_chunks = aggregate(
-        reconcile_chunks(digests, manifests),
-        ["release_id"],
-        lines_found="sum(actual_records)",
-        misnamed="any(status IN ('missing', 'unlisted', 'listed_twice'))",
-        altered="any(status = 'checksum')",
+
+    def is_complete(entry: Column) -> Column:
+        return entry.sha256.isNotNull() & F.exists(F.lit(list(suffixes)), lambda end: _chunk_name(entry).endswith(end))
+
+    entries = F.array_size("chunks")
+    is_sound = (entries > 0) & (F.coalesce("chunk_count", entries) == entries) & F.forall("chunks", is_complete)
+    checked_manifests = manifests.select("release_id", is_sound.eqNullSafe(True).alias("is_sound"))
+    checked_chunks = (
+        reconcile_chunks(digests, manifests)
+        .groupBy("release_id")
+        .agg(
+            F.sum("actual_records").alias("lines_found"),
+            F.bool_or(F.col("status").isin("missing", "unlisted", "listed_twice")).alias("misnamed"),
+            F.bool_or(F.col("status") == "checksum").alias("altered"),
+        )
     )
     return checked_manifests.join(checked_chunks, "release_id", "full").selectExpr(
         "release_id",
-        """CASE WHEN is_bad IS NULL THEN 'no_manifest'
-                WHEN is_bad THEN 'bad_manifest'
+        """CASE WHEN is_sound IS NULL THEN 'no_manifest'
+                WHEN NOT is_sound THEN 'bad_manifest'
                 WHEN misnamed THEN 'chunk_mismatch'
                 WHEN altered THEN 'checksum_mismatch'
                 ELSE 'published' END AS status""",
         "coalesce(lines_found, 0) AS lines_found",
     )
+
+
+def _chunk_name(entry: Column) -> Column:
+    """Old manifests name a chunk in ``name`` instead of ``file``."""
+    return F.coalesce(*(F.when(entry[key] != "", entry[key]) for key in ("file", "name")))
+
+
+def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (release_id, file_name), chunk in groupby(rows, key=lambda row: row[:2]):
+        digest, records = hashlib.sha256(), 0
+        for _, _, line in chunk:
+            digest.update(line)
+            records += 1
+        yield pa.record_batch(
+            [[release_id], [file_name], [records], [digest.hexdigest()]], [*CHUNK, "actual_records", "actual_sha256"]
+        )

@@ -1,11 +1,12 @@
 """Reports on what a delivered corpus holds and what is wrong with it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankmill.functions.text import tokens
-from rankmill.operators.articles import last_line_per_id, valid_lines
-from rankmill.operators.graph import WANTED_TARGETS, broken_links
-from rankmill.operators.grouping import aggregate, union_all
+from rankmill.operators.corpus.articles import last_line_per_id, valid_lines
+from rankmill.operators.graph.links import broken_links, wanted_targets
+from rankmill.operators.grouping import union_all
 from rankmill.runtime.scratch import materialize
 
 # HyperLogLog sketches with 2^13 registers have a standard error of about 1.2%.
@@ -14,17 +15,18 @@ _SKETCH_BITS = 13
 
 def corpus_quality(lines: DataFrame, ranks: DataFrame) -> DataFrame:
     """One row that accounts for every line and link entry, and for the gaps between articles and ranks."""
-    measured = valid_lines(lines).selectExpr(
-        "article_id",
-        "line_id",
-        "title = '' AS no_title",
-        "body = '' AS no_text",
-        "link_entries",
-        "size(links) AS integers",
-        "size(array_distinct(links)) AS ids",
-        f"{WANTED_TARGETS} AS wanted",
+    valid = materialize(
+        valid_lines(lines).select(
+            "article_id",
+            "line_id",
+            (F.col("title") == "").alias("no_title"),
+            (F.col("body") == "").alias("no_text"),
+            "link_entries",
+            F.size("links").alias("integers"),
+            F.size(F.array_distinct("links")).alias("ids"),
+            wanted_targets(),
+        )
     )
-    valid = materialize(measured)
     articles = materialize(last_line_per_id(valid))
     parts = union_all(
         [
@@ -45,7 +47,8 @@ def corpus_quality(lines: DataFrame, ranks: DataFrame) -> DataFrame:
             ),
         ]
     )
-    return aggregate(parts, [], **{name: f"coalesce(sum({name}), 0)" for name in parts.columns}).selectExpr(
+    totals = parts.groupBy().sum().toDF(*parts.columns).fillna(0)
+    return totals.selectExpr(
         "total_lines",
         "total_lines - valid AS rejected_lines",
         "valid - articles AS superseded_lines",
@@ -64,38 +67,35 @@ def corpus_quality(lines: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:
     """The ids on several valid lines; one variant means plain copies. Lines are compared by SHA-256, not shuffled."""
-    variants = aggregate(
-        valid_lines(lines),
-        ["article_id", "file_name", "unhex(sha2(line_text, 256)) AS variant"],
-        line_count="count(*)",
-        first_line_id="min(line_id)",
-        kept_line_id="max(line_id)",
+    return (
+        valid_lines(lines)
+        .groupBy("article_id", "file_name", F.unhex(F.sha2("line_text", 256)).alias("variant"))
+        .agg(F.count("*").alias("copies"), F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+        .groupBy("article_id")
+        .agg(
+            F.sum("copies").alias("line_count"),
+            F.count_distinct("variant").alias("variants"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("first").alias("first_line_id"),
+            F.max("last").alias("kept_line_id"),
+        )
+        .where("line_count > 1")
     )
-    return aggregate(
-        variants,
-        ["article_id"],
-        line_count="sum(line_count)",
-        variants="count(DISTINCT variant)",
-        file_count="count(DISTINCT file_name)",
-        first_line_id="min(first_line_id)",
-        kept_line_id="max(kept_line_id)",
-    ).where("line_count > 1")
 
 
 def wanted_articles(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     """The missing ids that articles link to, with the number, total rank and best of those articles."""
-    pages = materialize(
-        articles.join(ranks, "article_id", "left").selectExpr(
-            "article_id", "coalesce(page_rank, 0) AS page_rank", f"{WANTED_TARGETS} AS wanted"
+    ranked = articles.join(ranks, "article_id", "left").fillna(0, ["page_rank"])
+    pages = materialize(ranked.select("article_id", "page_rank", wanted_targets()))
+    return (
+        broken_links(pages, pages, "page_rank")
+        .groupBy(F.col("target_id").alias("missing_id"))
+        .agg(
+            F.count("*").alias("referrers"),
+            F.sum("page_rank").alias("referrer_rank"),
+            F.min_by("article_id", F.struct(-F.col("page_rank"), "article_id")).alias("top_referrer_id"),
         )
     )
-    return aggregate(
-        broken_links(pages, pages, "page_rank"),
-        ["target_id AS missing_id"],
-        referrers="count(*)",
-        referrer_rank="sum(page_rank)",
-        top_referrer_id="min(struct(-page_rank, article_id)).article_id",
-    )
 
 
 def estimate_vocabulary(articles: DataFrame) -> DataFrame:
@@ -103,18 +103,15 @@ def estimate_vocabulary(articles: DataFrame) -> DataFrame:
 
     The row for the whole corpus merges the files' sketches, so the texts are read once.
     """
-    tokenized = articles.selectExpr("file_name", "links", f"{tokens('body')} AS tokens")
-    entries = tokenized.selectExpr(
-        "file_name", "size(tokens) AS tokens", "arrays_zip(array_distinct(tokens), links) AS entries"
-    ).selectExpr("file_name", "tokens", "posexplode_outer(entries) AS (place, entry)")
+    entries = articles.select("file_name", "links", tokens("body").alias("tokens")).select(
+        "file_name", F.posexplode_outer(F.arrays_zip("tokens", "links")).alias("place", "entry")
+    )
     files = materialize(
-        aggregate(
-            entries,
-            ["file_name"],
-            articles="count_if(coalesce(place, 0) = 0)",
-            tokens="sum(if(place = 0, tokens, 0))",
-            terms=f"hll_sketch_agg(entry.`0`, {_SKETCH_BITS})",
-            targets=f"hll_sketch_agg(entry.links, {_SKETCH_BITS})",
+        entries.groupBy("file_name").agg(
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("articles"),
+            F.count("entry.tokens").alias("tokens"),
+            F.hll_sketch_agg("entry.tokens", _SKETCH_BITS).alias("terms"),
+            F.hll_sketch_agg("entry.links", _SKETCH_BITS).alias("targets"),
         )
     )
     whole = files.selectExpr(
@@ -125,7 +122,7 @@ def estimate_vocabulary(articles: DataFrame) -> DataFrame:
         "hll_union_agg(terms) AS terms",
         "hll_union_agg(targets) AS targets",
     )
-    return union_all([files.selectExpr("'file' AS scope", "*"), whole]).selectExpr(
+    return whole.unionByName(files.withColumn("scope", F.lit("file"))).selectExpr(
         "scope",
         "file_name",
         "articles",

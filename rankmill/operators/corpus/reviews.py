@@ -1,11 +1,10 @@
 """Verdicts on whether articles belong to link farms."""
 
 from pyspark.sql import DataFrame
-
-from rankmill.operators.grouping import aggregate
+from pyspark.sql import functions as F
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """``(article_id, is_spam)`` from each article's last review that gives a verdict."""
-    decided = reviews.where("article_id IS NOT NULL AND is_spam IS NOT NULL")
-    return aggregate(decided, ["article_id"], is_spam="max_by(is_spam, review_id)")
+    decided = reviews.dropna(subset=["article_id", "is_spam"])
+    return decided.groupBy("article_id").agg(F.max_by("is_spam", "review_id").alias("is_spam"))

@@ -2,15 +2,12 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankmill.operators.grouping import aggregate
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
-from rankmill.sources.layouts import GRAPH_LINE
-
-# The ids that an article asks to link to, whether or not they exist.
-WANTED_TARGETS = "array_distinct(array_remove(links, article_id))"
+from rankmill.sources.layouts import graph_line
 
 _HASH_HEX_DIGITS = 15
 
@@ -28,6 +25,11 @@ class LinkGraph:
     edges: int
     dangling: int
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the table."""
+        return self.table.sparkSession
+
     def links(self) -> DataFrame:
         """One row ``(source_id, target_id)`` per link."""
         return self.table.selectExpr("article_id AS source_id", "explode(targets) AS target_id")
@@ -37,14 +39,19 @@ class LinkGraph:
         return replace(self, table=self.table.join(attributes, "article_id", "left"))
 
 
+def wanted_targets() -> Column:
+    """``wanted``: the ids that an article asks to link to, whether or not they exist."""
+    return F.expr("array_distinct(array_remove(links, article_id))").alias("wanted")
+
+
 def store_graph(adjacency: DataFrame) -> LinkGraph:
     """Store and count rows ``(article_id, targets, ...)`` in which every target has a row of its own."""
     others = [name for name in adjacency.columns if name not in ("article_id", "outdeg", "targets")]
     table, counts = materialize_measured(
         adjacency.selectExpr("article_id", "bigint(size(targets)) AS outdeg", "targets", *others),
-        nodes="count(*)",
-        edges="coalesce(sum(outdeg), 0)",
-        dangling="count_if(outdeg = 0)",
+        nodes=F.count("*"),
+        edges=F.coalesce(F.sum("outdeg"), F.lit(0)),
+        dangling=F.count_if(F.col("outdeg") == 0),
     )
     return LinkGraph(table, **counts)
 
@@ -57,7 +64,7 @@ def broken_links(pages: DataFrame, known: DataFrame, *kept_columns: str) -> Data
 
 def resolve_targets(pages: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``targets``: the ascending ``wanted`` ids that are ``known``. Only the few broken links are regrouped."""
-    broken = aggregate(broken_links(pages, known), ["article_id"], broken="collect_list(target_id)")
+    broken = broken_links(pages, known).groupBy("article_id").agg(F.collect_list("target_id").alias("broken"))
     return pages.join(broken, "article_id", "left").selectExpr(
         *pages.columns, "sort_array(if(broken IS NULL, wanted, array_except(wanted, broken))) AS targets"
     )
@@ -65,13 +72,14 @@ def resolve_targets(pages: DataFrame, known: DataFrame) -> DataFrame:
 
 def build_graph(articles: DataFrame, *kept_columns: str) -> LinkGraph:
     """The graph of the articles without repeated, self and broken links; ``kept_columns`` stay in its table."""
-    pages = materialize(articles.selectExpr("article_id", f"{WANTED_TARGETS} AS wanted", *kept_columns))
+    pages = materialize(articles.select("article_id", wanted_targets(), *kept_columns))
     return store_graph(resolve_targets(pages, pages).drop("wanted"))
 
 
 def in_degrees(graph: LinkGraph) -> DataFrame:
     """``(article_id, indeg)`` for the articles that have in-links."""
-    return aggregate(graph.links(), ["target_id AS article_id"], indeg="count(*)")
+    targets = graph.table.selectExpr("explode(targets) AS article_id")
+    return targets.groupBy("article_id").agg(F.count("*").alias("indeg"))
 
 
 def with_in_degrees(graph: LinkGraph) -> DataFrame:
@@ -80,31 +88,33 @@ def with_in_degrees(graph: LinkGraph) -> DataFrame:
 
 
 def neighbour_pairs(graph: LinkGraph) -> DataFrame:
-    """Every linked pair once, as ``(source_id, target_id, is_mutual)``; the source does link to the target."""
-    ends = ["least(source_id, target_id) AS low_id", "greatest(source_id, target_id) AS high_id"]
-    pairs = aggregate(graph.links(), ends, source_id="min(source_id)", is_mutual="count(*) = 2")
-    return pairs.selectExpr("source_id", "if(source_id = low_id, high_id, low_id) AS target_id", "is_mutual")
-
-
-def without_return_links(graph: LinkGraph) -> LinkGraph:
-    """The graph with one link per linked pair, for measures that ignore direction."""
-    mutual = neighbour_pairs(graph).where("is_mutual")
-    returned = aggregate(mutual, ["target_id AS article_id"], returned="collect_list(source_id)")
-    return store_graph(
-        graph.with_columns(returned).table.selectExpr(
-            "article_id", "if(returned IS NULL, targets, array_except(targets, returned)) AS targets"
-        )
+    """Every linked pair once, direction ignored: ``(source_id, target_id, is_mutual)`` for one of its links."""
+    return (
+        graph.links()
+        .selectExpr("source_id", "least(source_id, target_id) AS low_id", "greatest(source_id, target_id) AS high_id")
+        .groupBy("low_id", "high_id")
+        .agg(F.min("source_id").alias("source_id"), (F.count("*") == 2).alias("is_mutual"))
+        .selectExpr("source_id", "if(source_id = low_id, high_id, low_id) AS target_id", "is_mutual")
     )
 
 
+def neighbour_counts(pairs: DataFrame) -> DataFrame:
+    """``(article_id, neighbours)`` for the articles in ``neighbour_pairs``."""
+    ends = pairs.selectExpr("explode(array(source_id, target_id)) AS article_id")
+    return ends.groupBy("article_id").agg(F.count("*").alias("neighbours"))
+
+
 def graph_fingerprint(graph: LinkGraph) -> DataFrame:
     """One row that is equal for equal graphs, however their records are ordered or spread over files."""
-    hashed = graph.table.selectExpr(
-        "outdeg", f"bigint(conv(left(sha2({GRAPH_LINE}, 256), {_HASH_HEX_DIGITS}), 16, 10)) AS hash"
-    )
-    return hashed.selectExpr(
-        "count(*) AS nodes",
-        "coalesce(sum(outdeg), 0) AS edges",
-        "coalesce(bit_xor(hash), 0) AS hash_xor",
-        f"coalesce(bigint(sum(CAST(hash AS DECIMAL(38, 0))) % {16**_HASH_HEX_DIGITS}), 0) AS hash_sum",
+    record_hash = F.conv(F.sha2(graph_line(), 256).substr(1, _HASH_HEX_DIGITS), 16, 10).cast("bigint")
+    exact_sum = F.sum(F.col("hash").cast("decimal(38, 0)"))
+    return (
+        graph.table.withColumn("hash", record_hash)
+        .agg(
+            F.count("*").alias("nodes"),
+            F.sum("outdeg").alias("edges"),
+            F.bit_xor("hash").alias("hash_xor"),
+            (exact_sum % 16**_HASH_HEX_DIGITS).cast("bigint").alias("hash_sum"),
+        )
+        .fillna(0)
     )

@@ -1,4 +1,4 @@
-"""Aggregating, ranking and numbering rows in groups of any size."""
+"""Ranking and numbering rows in groups of any size."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,58 +6,60 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankmill.functions import ColumnOrName
 from rankmill.runtime.scratch import materialize
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by SQL expressions and compute the named SQL aggregates."""
-    columns = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
-    return rows.groupBy(*map(F.expr, keys)).agg(*columns)
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int, position: str = "position") -> DataFrame:
-    """The first ``k`` rows of every group by an ORDER BY list, numbered from 1.
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, position: str = "position"
+) -> DataFrame:
+    """The first ``k`` rows of every group, numbered from 1.
 
     Spark applies the limit before the shuffle too, so a task sends at most ``k`` rows of any group.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {position}"
-    return rows.selectExpr("*", number).where(f"{position} <= {k}")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(position, number).where(F.col(position) <= k)
 
 
-def first_of_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of every group by an ORDER BY list."""
+def first_of_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of every group."""
     return top_k(rows, keys, order, 1, "_position").drop("_position")
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], /, **values: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **values: Column
 ) -> DataFrame:
-    """Add, under each given name, the running sum of a SQL expression within the group, up to and with the row.
+    """Add, under each given name, the running sum of a value within the group, up to and including the row.
 
     A plain window would put a whole group into one task. Here the rows are cut into ordered slices of even size,
-    summed within each slice, and raised by the totals of the group's earlier slices. Keys must not be null.
+    summed within each slice, and raised by the totals of the group's earlier slices. Keys must not be null, and
+    the order should leave no ties, since tied rows cannot be cut apart.
     """
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).selectExpr("*", "0 AS _whole", "spark_partition_id() AS _slice")
     )
     group = list(keys) or ["_whole"]
     part = [*group, "_slice"]
-    so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    offsets = aggregate(sliced, part, **{name: f"sum({value})" for name, value in values.items()}).selectExpr(
-        *part, *(f"coalesce(sum({name}) {so_far}, 0) AS _before_{name}" for name in values)
-    )
-    in_slice = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumns({name: F.expr(f"sum({value})").over(in_slice) for name, value in values.items()})
-    return within.join(offsets, part).selectExpr(
-        *rows.columns, *(f"_before_{name} + {name} AS {name}" for name in values)
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*part)
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(*part, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in values))
+        .dropna("all", subset=[f"_before_{name}" for name in values])
     )
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        name: F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name, value in values.items()
+    }
+    # Only a slice's first group can have begun earlier, so there is at most one offset per shuffle partition.
+    return sliced.join(F.broadcast(offsets), part, "left").withColumns(totals).select(*rows.columns, *values)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of every group from 1, however large the group is."""
-    return running_totals(rows, keys, order, **{name: "1"})
+    return running_totals(rows, keys, order, **{name: F.lit(1)})

@@ -2,99 +2,105 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmill.functions import ColumnOrName
 from rankmill.functions.numbers import is_finite
 from rankmill.functions.text import query_key, terms
-from rankmill.operators.grouping import aggregate, running_totals
-from rankmill.operators.index import SearchIndex
-from rankmill.operators.search import search_keys
+from rankmill.operators.grouping import running_totals
+from rankmill.operators.search.index import SearchIndex
+from rankmill.operators.search.matching import find_hits
 from rankmill.operators.skew import join_skewed, spread
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 LATENCY_LIMIT_MS = 200
 
-IS_ANSWERED = "(status_code <=> 200)"
-IS_TIMED = f"({IS_ANSWERED} AND latency_ms >= 0 AND {is_finite('latency_ms')})"
+# HyperLogLog sketches with 2^13 registers have a standard error of about 1.2%.
+_SKETCH_BITS = 13
 
 
-def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
+def is_answered() -> Column:
+    """Whether the service answered the request."""
+    return F.col("status_code").eqNullSafe(200)
+
+
+def is_timed() -> Column:
+    """Whether the request was answered and has a usable latency."""
+    return is_answered() & (F.col("latency_ms") >= 0) & is_finite("latency_ms")
+
+
+def distinct_requests(requests: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns once per request. Rows with one id are copies, so a hash aggregate can drop them."""
-    return requests.selectExpr("request_id", *columns).distinct()
+    return requests.select("request_id", *columns).distinct()
 
 
 def timing_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``count``, upper ``median``, nearest-rank ``p95`` and ``max`` of a column in groups of any size."""
-    histogram = materialize(aggregate(rows, [*keys, f"{value} AS value"], times="count(*)"))
-    sizes = materialize(aggregate(histogram, keys, total="sum(times)"))
-    cumulative = join_skewed(running_totals(histogram, keys, ["value"], up_to="times"), sizes, keys)
-    return aggregate(
-        cumulative,
-        keys,
-        count="max(total)",
-        median="min(if(up_to > total DIV 2, value, NULL))",
-        p95="min(if(up_to > bround(0.95 * (total - 1)), value, NULL))",
-        max="max(value)",
+    histogram = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
+    sizes = materialize(histogram.groupBy(*keys).agg(F.sum("count").alias("total")))
+    cumulative = join_skewed(running_totals(histogram, keys, ["value"], up_to=F.col("count")), sizes, keys)
+
+    def value_at(index: str) -> Column:
+        return F.min(F.when(F.col("up_to") > F.expr(index), F.col("value")))
+
+    return cumulative.groupBy(*keys).agg(
+        F.max("total").alias("count"),
+        value_at("total DIV 2").alias("median"),
+        value_at("bround(0.95 * (total - 1))").alias("p95"),
+        F.max("value").alias("max"),
     )
 
 
 def daily_latency(requests: DataFrame) -> DataFrame:
     """Median, 95th percentile and highest latency of each day's answered requests, against the limit."""
-    timed = requests.where(f"{IS_TIMED} AND requested_at IS NOT NULL")
-    days = distinct_requests(timed, "CAST(requested_at AS DATE) AS request_day", "latency_ms")
-    return timing_summary(days, ["request_day"], "latency_ms").selectExpr(
-        "request_day",
-        "count AS requests",
-        "median AS median_ms",
-        "p95 AS p95_ms",
-        "max AS max_ms",
-        f"p95 <= {LATENCY_LIMIT_MS} AS within_limit",
-    )
+    timed = requests.where(is_timed()).where("requested_at IS NOT NULL")
+    days = distinct_requests(timed, F.col("requested_at").cast("date").alias("request_day"), "latency_ms")
+    summary = timing_summary(days, ["request_day"], "latency_ms")
+    summary = summary.toDF("request_day", "requests", "median_ms", "p95_ms", "max_ms")
+    return summary.withColumn("within_limit", F.col("p95_ms") <= LATENCY_LIMIT_MS)
 
 
 def estimate_latency_quantiles(requests: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Latency percentiles by number of query terms, from mergeable sketches that err by ``1 / accuracy`` in rank."""
-    timed = distinct_requests(requests.where(IS_TIMED), "query_text", "latency_ms")
-    return aggregate(
-        timed,
-        [f"size({terms('query_text')}) AS term_count"],
-        requests="count(*)",
-        quantiles=f"percentile_approx(latency_ms, array(0.5, 0.95, 0.99), {accuracy})",
-    ).selectExpr("term_count", "requests", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms")
+    return (
+        distinct_requests(requests.where(is_timed()), "query_text", "latency_ms")
+        .groupBy(F.size(terms("query_text")).alias("term_count"))
+        .agg(F.count("*").alias("requests"), F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("ms"))
+        .selectExpr("term_count", "requests", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
+    )
 
 
-def frequent_searches(requests: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The searches with at least ``min_share`` of the requests, and an estimate of their distinct clients.
+def frequent_searches(requests: DataFrame, one_in: int = 500) -> DataFrame:
+    """The searches that make up at least ``one_in`` that many requests, with an estimate of their distinct clients.
 
-    A heavy-hitter sketch names at most ``2 / min_share`` candidates without missing one, so the long tail of rare
-    searches is never shuffled and only the candidates need a client sketch.
+    A heavy-hitter sketch names at most ``2 * one_in`` candidates without missing one, so the long tail of rare
+    searches is never shuffled, the broadcast is bounded, and only the candidates need a client sketch.
     """
-    keyed = distinct_requests(requests, "query_text", "client_id").selectExpr(
-        f"{query_key('query_text')} AS query_key", "client_id"
+    keyed, measured = materialize_measured(
+        distinct_requests(requests, "query_text", "client_id").select(query_key("query_text"), "client_id"),
+        searches=F.count_if(F.col("query_key") != ""),
     )
-    keyed, measured = materialize_measured(keyed, searches="count_if(query_key != '')")
     keyed = keyed.where("query_key != ''")
-    candidates = keyed.freqItems(["query_key"], min_share / 2).selectExpr("explode(query_key_freqItems) AS query_key")
-    return aggregate(
-        keyed.join(F.broadcast(candidates), "query_key", "left_semi"),
-        ["query_key"],
-        requests="count(*)",
-        clients="hll_sketch_estimate(hll_sketch_agg(client_id, 13))",
-    ).where(f"requests >= {min_share:.12f} * {measured['searches']}")
+    candidates = keyed.freqItems(["query_key"], 0.5 / one_in).selectExpr("explode(query_key_freqItems) AS query_key")
+    clients = F.hll_sketch_estimate(F.hll_sketch_agg("client_id", _SKETCH_BITS))
+    return (
+        keyed.join(F.broadcast(candidates), "query_key", "left_semi")
+        .groupBy("query_key")
+        .agg(F.count("*").alias("requests"), clients.alias("clients"))
+        .where(F.col("requests") * one_in >= measured["searches"])
+    )
 
 
 def article_exposure(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """How often, how high and to how many clients the answered requests show each article."""
-    answered = distinct_requests(requests.where(IS_ANSWERED), "query_text", "client_id")
-    asked = materialize(
-        aggregate(answered, [f"{query_key('query_text')} AS query_key", "client_id"], requests="count(*)")
-    )
-    return aggregate(
-        join_skewed(spread(asked, "client_id"), search_keys(asked, index).drop("score"), "query_key"),
-        ["article_id"],
-        impressions="sum(requests)",
-        first_places="sum(if(position = 1, requests, 0))",
-        clients="count(DISTINCT client_id)",
-        mean_position="sum(position * requests) / sum(requests)",
+    answered = distinct_requests(requests.where(is_answered()), "query_text", "client_id")
+    asked = materialize(answered.groupBy(query_key("query_text"), "client_id").agg(F.count("*").alias("requests")))
+    shown = join_skewed(spread(asked, "query_key", "client_id"), find_hits(asked, index).drop("score"), "query_key")
+    times, position = F.col("requests"), F.col("position")
+    return shown.groupBy("article_id").agg(
+        F.sum(times).alias("impressions"),
+        F.sum(F.when(position == 1, times).otherwise(0)).alias("first_places"),
+        F.count_distinct("client_id").alias("clients"),
+        (F.sum(position * times) / F.sum(times)).alias("mean_position"),
     )

@@ -1,12 +1,13 @@
 """Graded judgments, and how well search agrees with them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankmill.functions.numbers import best_first
 from rankmill.functions.text import terms, trimmed
-from rankmill.operators.grouping import aggregate, top_k
-from rankmill.operators.index import SearchIndex
-from rankmill.operators.search import HITS_PER_QUERY
+from rankmill.operators.grouping import top_k
+from rankmill.operators.search.index import SearchIndex
+from rankmill.operators.search.matching import HITS_PER_QUERY
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize
 
@@ -19,17 +20,25 @@ def graded_pairs(grades: DataFrame, index: SearchIndex) -> DataFrame:
     ``first_grade_id`` is the pair's earliest usable row. ``held_terms``, ``text_score`` and ``log_tf`` are taken
     over those of the ``query_terms`` that the article holds.
     """
-    usable = grades.selectExpr("grade_id", f"{trimmed('query_text')} AS query_text", "article_id", "grade").where(
-        "grade BETWEEN 0 AND 3 AND query_text != ''"
+    latest = (
+        grades.withColumn("query_text", trimmed("query_text"))
+        .where("grade BETWEEN 0 AND 3 AND query_text != ''")
+        .groupBy(*_PAIR)
+        .agg(F.max_by("grade", "grade_id").alias("grade"), F.min("grade_id").alias("first_grade_id"))
     )
-    latest = aggregate(usable, _PAIR, grade="max_by(grade, grade_id)", first_grade_id="min(grade_id)")
-    pairs = join_skewed(latest, index.docs, "article_id").selectExpr("*", f"{terms('query_text')} AS query_terms")
-    pairs = materialize(pairs)
+    pairs = materialize(join_skewed(latest, index.docs, "article_id").withColumn("query_terms", terms("query_text")))
     probes = pairs.selectExpr(*_PAIR, "explode(query_terms) AS term")
     probes = materialize(join_skewed(probes, index.terms.select("term", "idf"), "term"))
-    held = join_skewed(index.postings.select("article_id", "term", "tf"), probes, ["article_id", "term"])
-    sums = {"held_terms": "count(*)", "text_score": "sum(tf * idf)", "log_tf": "sum(log1p(tf))"}
-    return materialize(pairs.join(aggregate(held, _PAIR, **sums), _PAIR, "left").fillna(0, list(sums)))
+    held = (
+        join_skewed(index.postings.select("article_id", "term", "tf"), probes, ["article_id", "term"])
+        .groupBy(*_PAIR)
+        .agg(
+            F.count("*").alias("held_terms"),
+            F.sum(F.col("tf") * F.col("idf")).alias("text_score"),
+            F.sum(F.log1p("tf")).alias("log_tf"),
+        )
+    )
+    return materialize(pairs.join(held, _PAIR, "left").fillna(0, ["held_terms", "text_score", "log_tf"]))
 
 
 def search_quality(pairs: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
@@ -41,10 +50,10 @@ def search_quality(pairs: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
         "is_match",
         "stack(3, 'ranked', page_rank * text_score, 'text', text_score, 'ideal', double(grade)) AS (ordering, value)",
     ).where("is_match OR ordering = 'ideal'")
+    gain = (F.pow(2.0, "grade") - 1) / F.log2(F.col("position") + 1)
+    sums = (F.sum(gain * (F.col("ordering") == name).cast("int")).alias(name) for name in ("ranked", "text", "ideal"))
     best = top_k(orders, ["query_text", "ordering"], best_first("value", "article_id"), k)
-    gain = "(pow(2, grade) - 1) / log2(position + 1)"
-    gains = {name: f"sum(if(ordering = '{name}', {gain}, 0))" for name in ("ranked", "text", "ideal")}
-    counts = aggregate(pairs, ["query_text"], graded="count(*)", matched="count_if(is_match)")
-    return counts.join(aggregate(best, ["query_text"], **gains), "query_text").selectExpr(
+    counts = pairs.groupBy("query_text").agg(F.count("*").alias("graded"), F.count_if("is_match").alias("matched"))
+    return counts.join(best.groupBy("query_text").agg(*sums), "query_text").selectExpr(
         *counts.columns, "try_divide(ranked, ideal) AS ndcg", "try_divide(text, ideal) AS ndcg_text"
     )

@@ -1,10 +1,11 @@
 """'More like this': the nearest articles by the cosine of their TF-IDF vectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rankmill.functions.numbers import double
-from rankmill.operators.grouping import aggregate, top_k
-from rankmill.operators.index import SearchIndex
+from rankmill.functions.arrays import array_sum, computed_once
+from rankmill.operators.grouping import top_k
+from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.skew import join_skewed, spread
 from rankmill.runtime.scratch import materialize, materialize_measured
 
@@ -15,6 +16,8 @@ LEADERS_PER_BUCKET = 32
 _DOMINANT_WEIGHT = 0.45
 _TIE_MARGIN = 1e-9
 
+_PAIR = ["article_id", "related_id"]
+
 
 def related_articles(index: SearchIndex, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """``(article_id, related_id, similarity)``: up to ``k`` neighbours per article, with their exact cosine.
@@ -25,21 +28,19 @@ def related_articles(index: SearchIndex, k: int = 5, min_similarity: float = 0.5
     the ``k``-th neighbour found, so a large family of copies costs work in proportion to its size.
     """
     vectors = materialize(_unit_vectors(index))
-    members = _bucket_members(spread(vectors, "article_id"))
-    sizes, measured = materialize_measured(
-        aggregate(members, ["bucket"], size="count(*)").where("size > 1"), largest="coalesce(max(size), 0)"
-    )
+    members = materialize(_bucket_members(spread(vectors, "article_id")))
+    sizes, measured = materialize_measured(members.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
     members = materialize(join_skewed(members, sizes, "bucket"))
-    leaders = materialize(top_k(members, ["bucket"], "reach DESC, article_id", LEADERS_PER_BUCKET))
+    leaders = materialize(top_k(members, ["bucket"], [F.desc("reach"), "article_id"], LEADERS_PER_BUCKET))
     pairs = join_skewed(members, leaders.selectExpr("bucket", "article_id AS related_id"), "bucket")
     nearest = _nearest(_cosines(pairs, vectors), k, min_similarity)
-    if measured["largest"] <= LEADERS_PER_BUCKET:
+    if (measured["largest"] or 0) <= LEADERS_PER_BUCKET:
         return nearest.drop("position")
 
     nearest = materialize(nearest)
-    bars = nearest.where(f"position = {k}").selectExpr("article_id", f"similarity + {double(_TIE_MARGIN)} AS bar")
-    crowded = members.where(f"size > {LEADERS_PER_BUCKET}")
-    last_leaders = leaders.where(f"position = {LEADERS_PER_BUCKET}").selectExpr("bucket", "reach AS best_left")
+    bars = nearest.where(F.col("position") == k).select("article_id", (F.col("similarity") + _TIE_MARGIN).alias("bar"))
+    crowded = members.where(F.col("count") > LEADERS_PER_BUCKET)
+    last_leaders = leaders.where(F.col("position") == LEADERS_PER_BUCKET).selectExpr("bucket", "reach AS best_left")
     unsettled = (
         join_skewed(crowded, last_leaders, "bucket")
         .join(bars, "article_id", "left")
@@ -50,24 +51,22 @@ def related_articles(index: SearchIndex, k: int = 5, min_similarity: float = 0.5
         "bucket", "article_id AS related_id", "reach AS related_reach"
     )
     pairs = join_skewed(followers, materialize(unsettled), "bucket").where("reach * related_reach >= bar")
-    further = _cosines(pairs.join(nearest, ["article_id", "related_id"], "left_anti"), vectors)
+    further = _cosines(pairs.join(nearest, _PAIR, "left_anti"), vectors)
     return _nearest(nearest.drop("position").union(further), k, min_similarity).drop("position")
 
 
 def _unit_vectors(index: SearchIndex) -> DataFrame:
-    """Each article's unit vector as ``entries``, heaviest first, without the terms that no other article holds."""
-    entry = "if(df > 1, struct(weight, df, xxhash64(term) AS term_id), NULL)"
-    vectors = aggregate(
-        index.weighted_postings().where("weight > 0"),
-        ["article_id"],
-        norm="sqrt(sum(weight * weight))",
-        entries=f"sort_array(collect_list({entry}), false)",
-    )
-    return vectors.where("size(entries) > 0").selectExpr(
-        "article_id",
-        "entries.term_id AS term_ids",
-        "entries.df AS dfs",
-        "transform(entries.weight, weight -> weight / norm) AS weights",
+    """Each article's unit vector, heaviest term first, without the terms that no other article holds."""
+    entry = F.when(F.col("df") > 1, F.struct("weight", "df", F.xxhash64("term").alias("term_id")))
+    return (
+        index.weighted_postings()
+        .where("weight > 0")
+        .groupBy("article_id")
+        .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sort_array(F.collect_list(entry), False).alias("held"))
+        .where("size(held) > 0")
+        .selectExpr(
+            "article_id", "held.term_id AS term_ids", "held.df AS dfs", "transform(held.weight, w -> w / norm) AS weights"
+        )
     )
 
 
@@ -77,18 +76,16 @@ def _bucket_members(vectors: DataFrame) -> DataFrame:
     ``reach`` is the length of the article's vector over the terms at least as common as the bucket's. The product
     of two reaches bounds the cosine of two members that share no rarer term.
     """
-    squares = "zip_with(weights, dfs, (weight, df) -> if(df >= rarest, weight * weight, 0))"
-    reach = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    keywords = vectors.selectExpr(
-        "article_id",
-        f"slice(term_ids, 1, {KEYWORDS}) AS term_ids",
-        f"slice(weights, 1, {KEYWORDS}) AS weights",
-        f"explode(array(transform(slice(dfs, 1, {KEYWORDS}), rarest -> {reach}))) AS reaches",
-    )
+
+    def reach(rarest: Column) -> Column:
+        squares = F.zip_with("weights", "dfs", lambda weight, df: F.when(df >= rarest, weight * weight).otherwise(0.0))
+        return F.sqrt(array_sum(squares))
+
     return (
-        keywords.selectExpr("*", "explode(sequence(0, size(term_ids) - 1)) AS i")
+        vectors.withColumn("reaches", computed_once(F.transform(F.slice("dfs", 1, KEYWORDS), reach)))
+        .selectExpr("*", "explode(sequence(0, size(reaches) - 1)) AS i")
         .selectExpr("*", "explode(sequence(0, i)) AS j")
-        .where(f"j < i OR weights[i] >= {double(_DOMINANT_WEIGHT)}")
+        .where((F.col("j") < F.col("i")) | (F.expr("weights[i]") >= _DOMINANT_WEIGHT))
         .selectExpr(
             "article_id",
             "xxhash64(least(term_ids[i], term_ids[j]), greatest(term_ids[i], term_ids[j])) AS bucket",
@@ -98,19 +95,18 @@ def _bucket_members(vectors: DataFrame) -> DataFrame:
 
 
 def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    pairs = materialize(pairs.where("article_id != related_id").select("article_id", "related_id").distinct())
+    pairs = materialize(pairs.where("article_id != related_id").select(*_PAIR).distinct())
     pairs, vectors = spread(pairs, "article_id"), vectors.drop("dfs")
     pairs = join_skewed(pairs, vectors, "article_id")
     pairs = join_skewed(pairs, vectors.toDF("related_id", "related_term_ids", "related_weights"), "related_id")
-    products = """map_values(map_zip_with(
-        map_from_arrays(term_ids, weights),
-        map_from_arrays(related_term_ids, related_weights),
-        (term_id, one, other) -> coalesce(one * other, 0)))"""
-    # As a generator, the cosine is computed once and not again by the filter on it.
-    cosine = f"explode(array(aggregate({products}, 0D, (total, product) -> total + product)))"
-    return pairs.selectExpr("article_id", "related_id", f"{cosine} AS similarity")
+    products = F.expr(
+        """transform(array_intersect(term_ids, related_term_ids), term_id ->
+               weights[array_position(term_ids, term_id) - 1]
+               * related_weights[array_position(related_term_ids, term_id) - 1])"""
+    )
+    return pairs.select(*_PAIR, computed_once(array_sum(products)).alias("similarity"))
 
 
 def _nearest(cosines: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    similar = cosines.where(f"similarity >= {double(min_similarity)}")
-    return top_k(similar, ["article_id"], "similarity DESC, related_id", k)
+    similar = cosines.where(F.col("similarity") >= min_similarity)
+    return top_k(similar, ["article_id"], [F.desc("similarity"), "related_id"], k)

@@ -1,69 +1,91 @@
 """Joins that stay even when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankmill.operators.grouping import aggregate
-from rankmill.runtime.scratch import materialize_measured
-from rankmill.runtime.session import parallelism
-from rankmill.sources.tables import stored_bytes
+from rankmill.runtime.session import parallelism, shuffle_tasks
+from rankmill.sources.tables import broadcast_limit, stored_bytes
 
-# A key with more rows than this is split over several tasks.
-HOT_KEY_ROWS_SETTING = "spark.rankmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+# A key is hot if it holds more than half of an even task's rows, and more rows than this setting.
+MIN_HOT_ROWS_SETTING = "spark.rankmill.minHotKeyRows"
+DEFAULT_MIN_HOT_ROWS = 100_000
 
-# Only the hottest keys are salted, which bounds their broadcast. Any other key holds under 1/100,000 of the rows.
-_MAX_SALTED_KEYS = 100_000
 _PROBES_PER_HOT_KEY = 100
 
 # Spark gives a task at least this many bytes of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files of a stored table are within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(table) <= limit
+@dataclass(frozen=True)
+class Salting:
+    """Splits the hot values of ``keys`` over ``salts`` tasks each. It only places rows: no join result changes."""
+
+    keys: Sequence[str]
+    hot_hashes: Sequence[int] = ()
+    salts: int = 1
+
+    @property
+    def join_keys(self) -> list[str]:
+        """What to join ``scatter`` and ``replicate`` on."""
+        return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
 
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key one salt, drawn from its content so that a repeated task draws the same."""
+        if not self.hot_hashes:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts_of_key()))
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows it."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row of a hot key to every salt."""
+        if not self.hot_hashes:
+            return rows
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+
+    def _salts_of_key(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(list(self.hot_hashes)), self.salts).otherwise(1)
+
+
+def plan_salting(rows: DataFrame, keys: Sequence[str], most_per_key: float = math.inf) -> Salting:
+    """Find the hot keys from a sample. There are at most two per task, which bounds what is collected."""
+    spark = rows.sparkSession
+    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if most_per_key <= min_hot_rows:
+        return Salting(keys)
+    fraction, most_hot_keys = min(1.0, _PROBES_PER_HOT_KEY / min_hot_rows), 2 * shuffle_tasks(spark)
+    probes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    counts = dict(probes.rollup("key").count().orderBy(F.desc("count")).take(most_hot_keys + 1))
+    limit = max(min_hot_rows * fraction, counts.pop(None, 0) / most_hot_keys)
+    hot = {key: count for key, count in counts.items() if count > limit}
+    return Salting(keys, list(hot), math.ceil(2 * max(hot.values()) / limit)) if hot else Salting(keys)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's broadcast threshold."""
+    return stored_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which any key may be hot, to the stored table ``lookup``; ``how`` is inner or left-sided.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over as many salts as they need
-    and its lookup rows are copied to every salt. The salts only place rows; the result is that of a plain join.
+    The lookup is broadcast if its measured size allows it. Otherwise both sides are shuffled, hot keys salted.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_keys = _hot_keys(rows, keys)
-    if hot_keys is None:
-        return rows.join(lookup.hint("merge"), keys, how)
-    salt = f"if(_salts IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}), _salts)) AS _salt"
-    salted = rows.join(hot_keys, keys, "left").selectExpr(*rows.columns, salt)
-    copied = lookup.join(hot_keys, keys, "left").selectExpr(
-        *lookup.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    )
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hot keys with the number of salts for each, estimated from a sample; None if no key is hot."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
-    salts = aggregate(rows.select(*keys).sample(fraction, seed=0), keys, _salts=f"ceil(count(*) / {fraction * limit})")
-    hottest = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)
-    hot_keys, measured = materialize_measured(hottest, found="count(*)")
-    return F.broadcast(hot_keys) if measured["found"] else None
-
-
-def spread(table: DataFrame, key: str) -> DataFrame:
+    salting = plan_salting(rows, keys)
+    return join_shuffled(salting.scatter(rows), salting.replicate(lookup), salting.join_keys, how).drop("_salt")
+
+
+def join_shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two large sides. Spark takes exploded rows to be as few as their source, and might broadcast them."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
+def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a stored table out to all cores if it is too small for Spark to split that far; else leave it alone."""
     cores = parallelism(table.sparkSession)
-    return table.repartition(cores, key) if stored_bytes(table) < cores * _SMALLEST_SPLIT_BYTES else table
+    return table.repartition(cores, *keys) if stored_bytes(table) < cores * _SMALLEST_SPLIT_BYTES else table

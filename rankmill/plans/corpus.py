@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmill.jobs import ingest
-from rankmill.operators import corpus_reports, releases
+from rankmill.operators.corpus import releases, reports
 from rankmill.plans.inputs import DataFolder
 from rankmill.sources import folders
 
@@ -38,20 +38,20 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
 def corpus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line and link entry, and for articles and stored ranks that lack each other."""
     data = DataFolder(spark, data_dir)
-    return corpus_reports.corpus_quality(data.table("article_lines"), data.table("stored_ranks"))
+    return reports.corpus_quality(data.table("article_lines"), data.table("stored_ranks"))
 
 
 def duplicate_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that several lines claim, telling plain copies from conflicts."""
-    return corpus_reports.duplicate_ids(DataFolder(spark, data_dir).table("article_lines"))
+    return reports.duplicate_ids(DataFolder(spark, data_dir).table("article_lines"))
 
 
 def wanted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing articles that broken links point to, and who wants them."""
     data = DataFolder(spark, data_dir)
-    return corpus_reports.wanted_articles(data.articles(), data.table("stored_ranks"))
+    return reports.wanted_articles(data.articles(), data.table("stored_ranks"))
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct terms and link targets of each file and of the corpus, to size index and graph."""
-    return corpus_reports.estimate_vocabulary(DataFolder(spark, data_dir).articles("file_name"))
+    return reports.estimate_vocabulary(DataFolder(spark, data_dir).articles("file_name"))

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmill.jobs.ranking import write_link_graph
-from rankmill.operators import components, graph, link_reports, link_similarity, link_structure
+from rankmill.operators.graph import (
+    cocitation,
+    communities,
+    components,
+    cores,
+    cycles,
+    hubs,
+    links,
+    lookalikes,
+    reports,
+)
 from rankmill.plans.inputs import DataFolder
 
 
@@ -15,63 +25,63 @@ def build_link_graph(spark: SparkSession, data_dir: str, output: str | None = No
 
 def graph_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the graph into one row, so that two builds can be compared without moving them."""
-    return graph.graph_fingerprint(DataFolder(spark, data_dir).graph())
+    return links.graph_fingerprint(DataFolder(spark, data_dir).graph())
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and basic shape of the graph."""
-    return link_reports.graph_stats(DataFolder(spark, data_dir).graph())
+    return reports.graph_stats(DataFolder(spark, data_dir).graph())
 
 
 def article_link_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every article's in-links, out-links and mutual links, and flag orphans and dead ends."""
-    return link_reports.link_profile(DataFolder(spark, data_dir).graph("title"))
+    return reports.link_profile(DataFolder(spark, data_dir).graph("title"))
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how in-degrees and out-degrees are distributed, with the mean stored rank at each."""
     data = DataFolder(spark, data_dir)
-    return link_reports.degree_distribution(data.graph(), data.table("stored_ranks"))
+    return reports.degree_distribution(data.graph(), data.table("stored_ranks"))
 
 
 def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles at every article; tightly knit neighbours are a sign of a link farm."""
-    return link_reports.triangles(DataFolder(spark, data_dir).graph())
+    return reports.triangles(DataFolder(spark, data_dir).graph())
 
 
 def approx_link_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many articles lead to each article within two and three clicks."""
-    return link_reports.estimate_link_support(DataFolder(spark, data_dir).graph())
+    return reports.estimate_link_support(DataFolder(spark, data_dir).graph())
 
 
 def cocited_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five articles most often linked together with each article."""
-    return link_similarity.cocited_articles(DataFolder(spark, data_dir).graph())
+    return cocitation.cocited_articles(DataFolder(spark, data_dir).graph())
 
 
 def lookalike_link_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of articles that link to nearly the same targets."""
-    return link_similarity.lookalike_link_sets(DataFolder(spark, data_dir).graph())
+    return lookalikes.lookalike_link_sets(DataFolder(spark, data_dir).graph())
 
 
 def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every article as a hub and as an authority."""
-    return link_structure.hubs_and_authorities(DataFolder(spark, data_dir).graph())
+    return hubs.hubs_and_authorities(DataFolder(spark, data_dir).graph())
 
 
 def clicks_to_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks from every article to the most linked one, and name the first."""
-    return link_structure.clicks_to_hub(DataFolder(spark, data_dir).graph())
+    return hubs.clicks_to_hub(DataFolder(spark, data_dir).graph())
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how deep each article lies in the densely linked core."""
-    return link_structure.core_numbers(DataFolder(spark, data_dir).graph())
+    return cores.core_numbers(DataFolder(spark, data_dir).graph())
 
 
 def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the articles into communities that link mostly among themselves."""
-    return link_structure.communities(DataFolder(spark, data_dir).graph())
+    return communities.communities(DataFolder(spark, data_dir).graph())
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +91,4 @@ def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongly connected groups and flag the closed loops that trap rank."""
-    return components.rank_sinks(DataFolder(spark, data_dir).graph())
+    return cycles.rank_sinks(DataFolder(spark, data_dir).graph())

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmill.operators.articles import parse_articles
-from rankmill.operators.graph import LinkGraph, build_graph
-from rankmill.operators.index import SearchIndex, build_index
-from rankmill.operators.search import distinct_queries
+from rankmill.operators.corpus.articles import parse_articles
+from rankmill.operators.graph.links import LinkGraph, build_graph
+from rankmill.operators.search.index import SearchIndex, build_index
+from rankmill.operators.search.queries import distinct_queries
 from rankmill.runtime.scratch import new_folder
 from rankmill.sources import folders
 from rankmill.sources.tables import read_table

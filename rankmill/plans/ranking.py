@@ -1,10 +1,12 @@
 """Queries that compute or explain PageRank."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankmill.jobs import ranking
-from rankmill.operators import pagerank, rank_reports
-from rankmill.operators.reviews import latest_verdicts
+from rankmill.operators.corpus.reviews import latest_verdicts
+from rankmill.operators.ranking import positions, reports, variants
+from rankmill.operators.ranking.pagerank import pagerank
 from rankmill.plans.inputs import DataFolder
 from rankmill.sources import folders, layouts
 
@@ -25,9 +27,9 @@ def resume_ranking(spark: SparkSession, data_dir: str, output: str | None = None
     ranking.rank_articles(data.articles(), output, save_folder=saves, stop_after=stop_after)
     run = ranking.rank_articles(data.articles(), output, save_folder=saves)
     if run.resumed_from:
-        saved = run.resumed_from.ranks.selectExpr("article_id", f"{len(run.resumed_from.deltas)}", "page_rank")
+        saved = run.resumed_from.ranks.select("article_id", F.lit(len(run.resumed_from.deltas)), "page_rank")
     else:
-        saved = run.graph.table.selectExpr("article_id", "0", f"1D / {run.graph.nodes or 1}")
+        saved = run.graph.table.select("article_id", F.lit(0), F.lit(1 / max(run.graph.nodes, 1)))
     return saved.toDF("article_id", "resumed_from", "saved_rank").join(run.ranking.ranks, "article_id")
 
 
@@ -35,7 +37,7 @@ def convergence_trace(spark: SparkSession, data_dir: str, output: str | None = N
     """Write how much the ranks change in each iteration as convergence/."""
     data = DataFolder(spark, data_dir)
     folder = folders.join(data.output(output), "convergence")
-    trace = pagerank.pagerank(data.graph()).trace()
+    trace = pagerank(data.graph()).trace()
     layouts.write_convergence(trace, folder)
     return trace
 
@@ -43,46 +45,46 @@ def convergence_trace(spark: SparkSession, data_dir: str, output: str | None = N
 def rank_step_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply one step to the stored ranks on today's graph, to see how far they are out of date."""
     data = DataFolder(spark, data_dir)
-    return pagerank.rank_step(data.graph(), data.table("stored_ranks"))
+    return reports.rank_step(data.graph(), data.table("stored_ranks"))
 
 
 def top_ranked_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred best ranked articles with their titles and link counts."""
     graph = DataFolder(spark, data_dir).graph("title")
-    return rank_reports.top_articles(graph, pagerank.pagerank(graph).ranks)
+    return reports.top_articles(graph, pagerank(graph).ranks)
 
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph under four damping factors."""
-    sweep = pagerank.damping_sweep(DataFolder(spark, data_dir).graph(), SWEPT_DAMPINGS)
+    sweep = variants.damping_sweep(DataFolder(spark, data_dir).graph(), SWEPT_DAMPINGS)
     return sweep.selectExpr("int(rint(100 * damping)) AS damping_pct", "article_id", "page_rank", "iterations")
 
 
 def damping_position_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far every article moves when the damping drops from 0.85 to 0.7."""
     dampings = (0.85, 0.7)
-    sweep = pagerank.damping_sweep(DataFolder(spark, data_dir).graph(), dampings)
-    shifts = rank_reports.position_shift(sweep, *dampings)
+    sweep = variants.damping_sweep(DataFolder(spark, data_dir).graph(), dampings)
+    shifts = positions.position_shift(sweep, *dampings)
     return shifts.toDF("article_id", "rank_085", "position_085", "rank_070", "position_070", "shift")
 
 
 def rank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored rank its position, and show how concentrated rank is."""
-    return rank_reports.rank_positions(DataFolder(spark, data_dir).table("stored_ranks"))
+    return positions.rank_positions(DataFolder(spark, data_dir).table("stored_ranks"))
 
 
 def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each article's stored rank by the five in-links that pass it the most."""
     data = DataFolder(spark, data_dir)
-    return rank_reports.rank_contributors(data.graph(), data.table("stored_ranks"))
+    return reports.rank_contributors(data.graph(), data.table("stored_ranks"))
 
 
 def trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank from the viewpoint of the pages reviewed as sound, to expose rank that lacks trusted support."""
     data = DataFolder(spark, data_dir)
-    return pagerank.trust_rank(data.graph(), latest_verdicts(data.table("page_reviews")).where("NOT is_spam"))
+    return variants.trust_rank(data.graph(), latest_verdicts(data.table("page_reviews")).where("NOT is_spam"))
 
 
 def approx_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ranks to a stated error in a fraction of the iterations."""
-    return pagerank.estimate_ranks(DataFolder(spark, data_dir).graph())
+    return variants.estimate_ranks(DataFolder(spark, data_dir).graph())

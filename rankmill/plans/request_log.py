@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmill.operators import request_log, spelling
+from rankmill.operators import request_log
+from rankmill.operators.search import spelling
 from rankmill.plans.inputs import DataFolder
 
 

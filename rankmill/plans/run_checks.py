@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmill.operators import run_checks
+from rankmill.operators.runs import lines, ranks, records, results
 from rankmill.plans.inputs import DataFolder
 from rankmill.sources import folders
 from rankmill.sources.tables import read_table, write_table
@@ -10,38 +10,38 @@ from rankmill.sources.tables import read_table, write_table
 
 def check_rank_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the malformed, repeated, missing, extra and wrong entries in each run's rank file."""
-    return run_checks.check_rank_values(read_table(spark, data_dir, "run_lines"))
+    return ranks.check_rank_values(read_table(spark, data_dir, "run_lines"))
 
 
 def check_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each run's rank file descends and sums to one."""
-    return run_checks.check_rank_order(read_table(spark, data_dir, "run_lines"))
+    return ranks.check_rank_order(read_table(spark, data_dir, "run_lines"))
 
 
 def rank_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the articles on which a run's ranks depart from the truth."""
-    return run_checks.rank_differences(read_table(spark, data_dir, "run_lines"))
+    return ranks.rank_differences(read_table(spark, data_dir, "run_lines"))
 
 
 def check_search_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge each run's search results query by query, and write its passed and total queries as summary/."""
+    """Check each run's search results query by query, and write its passed and total queries as summary/."""
     data = DataFolder(spark, data_dir)
     output = data.output(output)
-    verdicts = write_table(run_checks.check_search_results(data.table("run_lines")), folders.join(output, "verdicts"))
-    write_table(run_checks.passed_queries(verdicts), folders.join(output, "summary"))
+    verdicts = write_table(results.check_search_results(data.table("run_lines")), folders.join(output, "verdicts"))
+    write_table(results.passed_queries(verdicts), folders.join(output, "summary"))
     return verdicts
 
 
 def check_graph_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run's graph file with its truth line by line."""
-    return run_checks.check_graph_records(read_table(spark, data_dir, "run_lines"))
+    return records.check_graph_records(read_table(spark, data_dir, "run_lines"))
 
 
 def check_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each run's printed graph counts and iterations against the truth and its own trace."""
-    return run_checks.check_run_counts(read_table(spark, data_dir, "run_lines"))
+    return records.check_run_counts(read_table(spark, data_dir, "run_lines"))
 
 
 def malformed_output_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line of a rank or search file that breaks its layout."""
-    return run_checks.malformed_lines(read_table(spark, data_dir, "run_lines"))
+    return lines.malformed_lines(read_table(spark, data_dir, "run_lines"))

@@ -1,68 +1,77 @@
-"""Queries that replay a stored table through a streaming job and return the table that it leaves."""
+"""Queries that replay a stored table through a streaming job and return the table that it leaves.
+
+Called again with the same ``output``, each continues where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmill.jobs.indexing import write_index
 from rankmill.plans.inputs import DataFolder
-from rankmill.runtime.scratch import new_folder
+from rankmill.sources import folders
 from rankmill.streaming import corpus, requests
 from rankmill.streaming.feeds import replay
 
 
-def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest corpus lines as they arrive, and count the stored records and quarantined lines of each file."""
-    lines = replay(spark, data_dir, "article_lines", "line_id")
-    return corpus.ingest_articles(lines, new_folder(spark, "ingest")).result()
+    lines, folder = _backfill(DataFolder(spark, data_dir), "article_lines", output, "ingested")
+    return corpus.ingest_articles(lines, folder).result()
 
 
-def stream_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_article_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the latest version of every edited article."""
-    edits = replay(spark, data_dir, "article_edits", "received_at")
-    return corpus.track_article_state(edits, new_folder(spark, "state")).result()
+    edits, folder = _backfill(DataFolder(spark, data_dir), "article_edits", output, "article_state")
+    return corpus.track_article_state(edits, folder).result()
 
 
-def stream_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_term_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep document frequencies current while edits replace and delete texts."""
-    articles = DataFolder(spark, data_dir).articles()
-    edits = replay(spark, data_dir, "article_edits", "received_at")
-    return corpus.track_term_dictionary(edits, articles, new_folder(spark, "dictionary")).result()
+    data = DataFolder(spark, data_dir)
+    edits, folder = _backfill(data, "article_edits", output, "dictionary")
+    return corpus.track_term_dictionary(edits, data.articles(), folder).result()
 
 
-def stream_rank_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rank_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep approximate ranks current while edits change the graph."""
-    articles = DataFolder(spark, data_dir).articles()
-    edits = replay(spark, data_dir, "article_edits", "received_at")
-    return corpus.track_ranks(edits, articles, new_folder(spark, "ranks")).result()
+    data = DataFolder(spark, data_dir)
+    edits, folder = _backfill(data, "article_edits", output, "live_ranks")
+    return corpus.track_ranks(edits, data.articles(), folder).result()
 
 
-def stream_link_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert when many articles gain a link to the same target within an hour."""
-    articles = DataFolder(spark, data_dir).articles()
-    edits = replay(spark, data_dir, "article_edits", "received_at")
-    return corpus.watch_link_bursts(edits, articles, new_folder(spark, "bursts")).result()
+    data = DataFolder(spark, data_dir)
+    edits, folder = _backfill(data, "article_edits", output, "link_bursts")
+    return corpus.watch_link_bursts(edits, data.articles(), folder).result()
 
 
-def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every request once from a written index."""
     data = DataFolder(spark, data_dir)
-    index = write_index(data.articles(), data.table("stored_ranks"), new_folder(spark, "index"))
-    feed = replay(spark, data_dir, "search_requests", "received_at")
-    return requests.answer_requests(feed, index, new_folder(spark, "answers")).result()
+    feed, folder = _backfill(data, "search_requests", output, "answering")
+    index = write_index(data.articles(), data.table("stored_ranks"), folders.join(folder, "index"))
+    return requests.answer_requests(feed, index, folders.join(folder, "answers")).result()
 
 
-def stream_latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latency_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the requests hour by hour for failures and for breaches of the latency limit."""
-    feed = replay(spark, data_dir, "search_requests", "received_at")
-    return requests.watch_latency(feed, new_folder(spark, "latency")).result()
+    feed, folder = _backfill(DataFolder(spark, data_dir), "search_requests", output, "latency")
+    return requests.watch_latency(feed, folder).result()
 
 
-def stream_trending_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_queries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track the five most asked searches in a sliding one-hour window."""
-    feed = replay(spark, data_dir, "search_requests", "received_at")
-    return requests.track_trending(feed, new_folder(spark, "trending")).result()
+    feed, folder = _backfill(DataFolder(spark, data_dir), "search_requests", output, "trending")
+    return requests.track_trending(feed, folder).result()
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each client's requests into sessions and count the different searches in each."""
-    feed = replay(spark, data_dir, "search_requests", "received_at")
-    return requests.track_sessions(feed, new_folder(spark, "sessions")).result()
+    feed, folder = _backfill(DataFolder(spark, data_dir), "search_requests", output, "client_sessions")
+    return requests.track_sessions(feed, folder).result()
+
+
+def _backfill(data: DataFolder, table: str, output: str | None, job: str) -> tuple[DataFrame, str]:
+    """The table as a stream, and the folder of the job that reads it."""
+    output = data.output(output)
+    return replay(data.spark, data.path, table, folders.join(output, "feeds", table)), folders.join(output, job)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankmill.jobs import indexing
 from rankmill.jobs.updates import ArticleTable, GraphTable
-from rankmill.operators import pagerank
-from rankmill.operators.edits import apply_edits
-from rankmill.operators.graph import build_graph
+from rankmill.operators.corpus.edits import apply_edits
+from rankmill.operators.graph.links import build_graph
+from rankmill.operators.ranking import variants
 from rankmill.plans.inputs import DataFolder
 from rankmill.sources import folders
 from rankmill.sources.tables import write_table
@@ -43,4 +43,4 @@ def refresh_ranks(spark: SparkSession, data_dir: str, output: str | None = None)
     data = DataFolder(spark, data_dir)
     folder = folders.join(data.output(output), "rank_table")
     graph = build_graph(apply_edits(data.articles(), data.table("article_edits")))
-    return write_table(pagerank.refresh_ranks(graph, data.table("stored_ranks")), folder)
+    return write_table(variants.refresh_ranks(graph, data.table("stored_ranks")), folder)

@@ -1 +1 @@
-"""Sessions, settings and the shared folder that intermediate results are written to."""
+"""Sessions, the shared folder that holds intermediate results, and support for iterative jobs."""

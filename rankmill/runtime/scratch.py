@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rankmill.sources import folders
 from rankmill.sources.tables import write_table
@@ -27,25 +27,21 @@ def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     The session's own setting comes first, then ``fallback``. Only a session on one machine may do without both.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use or fallback
-    if folder is None:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not (configured or fallback or context.master.startswith("local")):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = _single_machine_folder().name
-    if in_use is None:
-        context.setCheckpointDir(folder)
-        return shared_folder(spark)
-    return folder
+        context.setCheckpointDir(configured or fallback or _single_machine_folder().name)
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path inside this run's part of the shared folder."""
+    """A fresh path inside this run's own part of the shared folder."""
     return folders.join(shared_folder(spark), _RUN_FOLDER_NAME, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove what this process wrote below ``new_folder`` paths; DataFrames built on it become unreadable."""
+    """Remove the folder that this run made for its ``new_folder`` paths; DataFrames built on it become unreadable."""
     filesystem, run_folder = folders.resolve(spark, folders.join(shared_folder(spark), _RUN_FOLDER_NAME))
     filesystem.delete(run_folder, True)
 
@@ -55,20 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with named aggregates of the rows computed in the same pass."""
+    return store_measured(rows, materialize, [total.alias(name) for name, total in totals.items()])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which keeps the partitions as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Attach named SQL aggregates that the next action on the returned rows computes on the way."""
-    observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return rows.observe(observation, *columns), observation
-
+def store_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], totals: Sequence[Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store(rows)`` and the aliased aggregates of the rows.
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with named SQL aggregates of the rows computed in the same pass."""
-    rows, observation = observed(rows, **aggregates)
-    return materialize(rows), observation.get
+    They are taken in the job's last stage, the only one in which Spark counts a repeated task just once.
+    """
+    observation = Observation()
+    return store(rows.observe(observation, *totals)), observation.get

@@ -1,26 +1,31 @@
-"""Releases as they are delivered: a folder with a manifest and JSON-lines chunks, which may be compressed."""
+"""Releases as they are delivered: a folder with a manifest and JSON-lines chunks, which may be compressed.
+
+A release's id is the place of its folder in the list, from 0.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankmill.operators.grouping import union_all
 from rankmill.sources import folders
-from rankmill.sources.line_files import read_line_sets
+from rankmill.sources.line_files import read_lines
 from rankmill.sources.tables import empty_table
 
 MANIFEST_NAME = "manifest.json"
-CHUNK_SUFFIXES = (".jsonl", ".jsonl.zst", ".jsonl.gz", ".jsonl.bz2")
+CHUNK_SUFFIXES = (".jsonl", ".jsonl.zst", ".jsonl.gz")
 
 _CHUNK_PATTERN = "*{" + ",".join(CHUNK_SUFFIXES) + "}"
 _MANIFEST_SCHEMA = "chunk_count INT, chunks ARRAY<STRUCT<file: STRING, name: STRING, sha256: STRING, records: BIGINT>>"
 
 
 def read_manifests(spark: SparkSession, release_folders: Sequence[str]) -> DataFrame:
-    """``(release_id, chunk_count, chunks)``; a release's id is the place of its folder in the list, from 0."""
+    """``(release_id, chunk_count, chunks)`` for the releases that have a manifest."""
     paths = [folders.join(folder, MANIFEST_NAME) for folder in release_folders]
+    manifest = F.from_json("value", _MANIFEST_SCHEMA).alias("manifest")
     manifests = [
-        spark.read.json(path, _MANIFEST_SCHEMA, multiLine=True).limit(1).selectExpr(f"{place}L AS release_id", "*")
+        spark.read.text(path, wholetext=True).select(manifest).select(_release_id(place), "manifest.*")
         for place, path in enumerate(paths)
         if folders.exists(spark, path)
     ]
@@ -28,17 +33,21 @@ def read_manifests(spark: SparkSession, release_folders: Sequence[str]) -> DataF
 
 
 def read_release_lines(spark: SparkSession, release_folders: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
-    """``(line_id, release_id, file_name, line_text)``: the chunks' lines, then those of ``extras`` without a release."""
-    lines = read_line_sets(spark, [*release_folders, *extras], _CHUNK_PATTERN)
-    release_id = f"if(source < {len(release_folders)}, source, NULL) AS release_id"
-    return lines.selectExpr("line_id", release_id, "file_name", "line_text")
+    """``(line_id, release_id, file_name, line_text)``: the chunks' lines, then those of ``extras`` with no release."""
+    lines = read_lines(spark, *release_folders, *extras, pattern=_CHUNK_PATTERN)
+    release_id = F.when(F.col("source") < len(release_folders), F.col("source").cast("bigint"))
+    return lines.select("line_id", release_id.alias("release_id"), "file_name", "line_text")
 
 
 def read_file_digests(spark: SparkSession, release_folders: Sequence[str]) -> DataFrame:
     """``(release_id, file_name, actual_sha256)`` of the chunk files' bytes; Spark reads such files up to 2 GB."""
     return union_all(
-        spark.read.load(folder, "binaryFile", pathGlobFilter=_CHUNK_PATTERN).selectExpr(
-            f"{place}L AS release_id", "_metadata.file_name", "sha2(content, 256) AS actual_sha256"
+        spark.read.load(folder, "binaryFile", pathGlobFilter=_CHUNK_PATTERN).select(
+            _release_id(place), "_metadata.file_name", F.sha2("content", 256).alias("actual_sha256")
         )
         for place, folder in enumerate(release_folders)
     )
+
+
+def _release_id(place: int) -> Column:
+    return F.lit(place).cast("bigint").alias("release_id")

@@ -1,122 +1,139 @@
-"""The tab-separated text layouts in which jobs exchange graphs, ranks, indexes and search results."""
+"""The tab-separated text layouts in which jobs exchange graphs, ranks, indexes and search results.
 
-from pyspark.sql import DataFrame, SparkSession
+The readers are strict: a malformed line fails the job.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmill.functions.numbers import parse_integer, parse_number
-from rankmill.functions.text import literal
-from rankmill.operators.grouping import aggregate
 from rankmill.sources.line_files import write_lines
 
-# One line of each file, as a SQL expression over the table that it is written from.
-GRAPH_LINE = r"concat_ws('\t', article_id, outdeg, array_join(CAST(targets AS ARRAY<STRING>), ','))"
-RANK_LINE = r"format_string('%d\t%.12e', article_id, page_rank)"
-CONVERGENCE_LINE = r"format_string('%d\t%.6e', iteration, delta)"
-DOC_LINE = r"format_string('%d\t%.12e\t%s', article_id, page_rank, title)"
-POSTING_ENTRY = "format_string('%d:%.10g', article_id, weight)"
-HIT_LINE = r"format_string('%s\t%d\t%d\t%.12e\t%s', query_text, position, article_id, score, title)"
-NO_HIT_LINE = r"concat(query_text, '\t0\t\t\t')"
+# The formats of the numbers in these files.
+RANK_FORMAT = "%.12e"
+SCORE_FORMAT = "%.12e"
+DELTA_FORMAT = "%.6e"
+WEIGHT_FORMAT = "%.10g"
 
 # How a ranking job reports its counts.
 GRAPH_COUNT_PREFIXES = ("GRAPH NODES: ", "GRAPH EDGES: ", "GRAPH DANGLING: ")
 ITERATIONS_PREFIX = "PAGERANK ITERATIONS: "
 
-FIELDS = r"split(line_text, '\t', -1)"
 POSTINGS_PER_LINE = 1000
 
 
+def line_fields() -> Column:
+    """The fields of ``line_text``; empty ones count."""
+    return F.split("line_text", "\t")
+
+
+def graph_line() -> Column:
+    """The line of a row of the graph's table."""
+    return _line("article_id", "outdeg", F.array_join(F.col("targets").cast("array<string>"), ","))
+
+
 def write_graph(graph: DataFrame, path: str) -> None:
     """Write ``id, outdeg, targets`` by ascending id."""
-    write_lines(graph, path, GRAPH_LINE, ["article_id"])
+    write_lines(graph, path, graph_line(), ["article_id"])
 
 
 def write_ranks(ranks: DataFrame, path: str) -> None:
     """Write ``id, rank``, highest first; ranks that print alike go by id."""
-    printed = ranks.selectExpr("article_id", "double(format_string('%.12e', page_rank)) AS page_rank")
-    write_lines(printed, path, RANK_LINE, [F.desc("page_rank"), "article_id"])
+    printed = ranks.select("article_id", F.format_string(RANK_FORMAT, "page_rank").alias("rank"))
+    write_lines(printed, path, _line("article_id", "rank"), [F.col("rank").cast("double").desc(), "article_id"])
 
 
 def write_convergence(trace: DataFrame, path: str) -> None:
     """Write ``iteration, delta`` in order."""
-    write_lines(trace, path, CONVERGENCE_LINE, ["iteration"])
+    write_lines(trace, path, _line("iteration", F.format_string(DELTA_FORMAT, "delta")), ["iteration"])
 
 
 def write_docs(docs: DataFrame, path: str) -> None:
     """Write ``id, rank, title``."""
-    write_lines(docs, path, DOC_LINE)
+    write_lines(docs, path, _line("article_id", F.format_string(RANK_FORMAT, "page_rank"), "title"))
 
 
 def write_postings(postings: DataFrame, path: str) -> None:
     """Write ``term, id:weight,...``. A common term is spread over lines of about ``POSTINGS_PER_LINE`` entries."""
-    entries = postings.selectExpr(
-        "term", f"pmod(xxhash64(article_id), ceil(df / {POSTINGS_PER_LINE})) AS part", f"{POSTING_ENTRY} AS entry"
-    )
-    lines = aggregate(entries, ["term", "part"], entries="array_join(collect_list(entry), ',')")
-    write_lines(lines, path, r"concat(term, '\t', entries)")
+    part = F.pmod(F.xxhash64("article_id"), F.ceil(F.col("df") / POSTINGS_PER_LINE))
+    entry = F.concat_ws(":", "article_id", F.format_string(WEIGHT_FORMAT, "weight"))
+    lines = postings.groupBy("term", part).agg(F.array_join(F.collect_list(entry), ",").alias("entries"))
+    write_lines(lines, path, _line("term", "entries"))
 
 
 def write_results(results: DataFrame, path: str) -> None:
-    """Write ``query, position, id, score, title``, queries by their ``first_line_id``."""
-    write_lines(results, path, f"if(position = 0, {NO_HIT_LINE}, {HIT_LINE})", ["first_line_id", "position"])
+    """Write ``query, position, id, score, title`` by ``first_line_id``; position 0 has three empty fields."""
+    hit = _line("article_id", F.format_string(SCORE_FORMAT, "score"), "title")
+    line = _line("query_text", "position", F.when(F.col("position") > 0, hit).otherwise("\t\t"))
+    write_lines(results, path, line, ["first_line_id", "position"])
 
 
 def read_graph(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_graph`` writes; a malformed line fails the job."""
-    targets = f"transform(split(fields[2], ','), target -> {_required(parse_integer('target'))})"
-    return _read_fields(spark, path, 3).selectExpr(
-        f"{_required(parse_integer('fields[0]'))} AS article_id",
-        f"{_required(parse_integer('fields[1]'))} AS outdeg",
-        f"if(fields[2] = '', array(), {targets}) AS targets",
+    """Read what ``write_graph`` writes."""
+    fields = F.col("fields")
+    targets = F.when(fields[2] == "", F.array()).otherwise(F.transform(F.split(fields[2], ","), _integer))
+    return _read_fields(spark, path, 3).select(
+        _integer(fields[0]).alias("article_id"), _integer(fields[1]).alias("outdeg"), targets.alias("targets")
     )
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_ranks`` writes; a malformed line fails the job."""
-    return _read_fields(spark, path, 2).selectExpr(
-        f"{_required(parse_integer('fields[0]'))} AS article_id",
-        f"{_required(parse_number('fields[1]'))} AS page_rank",
+    """Read what ``write_ranks`` writes."""
+    fields = F.col("fields")
+    return _read_fields(spark, path, 2).select(
+        _integer(fields[0]).alias("article_id"), _number(fields[1]).alias("page_rank")
     )
 
 
 def read_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_docs`` writes; a malformed line fails the job."""
-    return _read_fields(spark, path, 3).selectExpr(
-        f"{_required(parse_integer('fields[0]'))} AS article_id",
-        f"{_required(parse_number('fields[1]'))} AS page_rank",
-        "fields[2] AS title",
+    """Read what ``write_docs`` writes."""
+    fields = F.col("fields")
+    return _read_fields(spark, path, 3).select(
+        _integer(fields[0]).alias("article_id"), _number(fields[1]).alias("page_rank"), fields[2].alias("title")
     )
 
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_postings`` writes, one row per entry; a malformed line fails the job."""
-    entries = _read_fields(spark, path, 2).selectExpr(
-        f"""{_required("nullif(fields[0], '')")} AS term""", "explode(split(fields[1], ',', -1)) AS entry"
-    )
-    article_id = parse_integer("left(entry, instr(entry, ':') - 1)")
-    weight = parse_number("substr(entry, instr(entry, ':') + 1)")
-    return entries.selectExpr(
-        "term", f"{_required(article_id, 'entry')} AS article_id", f"{_required(weight, 'entry')} AS weight"
+    """Read what ``write_postings`` writes, one row ``(term, article_id, weight)`` per entry."""
+    fields, halves = F.col("fields"), F.split("entry", ":", 2)
+    entries = _read_fields(spark, path, 2).select(
+        _required(F.nullif(fields[0], F.lit("")), "no term before", fields[1]).alias("term"),
+        F.explode(F.split(fields[1], ",")).alias("entry"),
     )
+    return entries.select("term", _integer(halves[0]).alias("article_id"), _number(F.get(halves, 1)).alias("weight"))
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_results`` writes; a malformed line fails the job.
-
-    A query may hold tabs and a title may not, so the fields are counted from the end of the line.
-    """
-    return _read_fields(spark, path, 5, or_more=True).selectExpr(
-        r"array_join(slice(fields, 1, size(fields) - 4), '\t') AS query_text",
-        f"int({_required(parse_integer('element_at(fields, -4)'))}) AS position",
-        f"if(position = 0, NULL, {_required(parse_integer('element_at(fields, -3)'))}) AS article_id",
-        f"if(position = 0, NULL, {_required(parse_number('element_at(fields, -2)'))}) AS score",
-        "if(position = 0, NULL, element_at(fields, -1)) AS title",
+    """Read what ``write_results`` writes. A query may hold tabs, so the fields are counted from the line's end."""
+    position, article_id, score, title = (F.element_at("fields", place) for place in range(-4, 0))
+    is_hit = _integer(position) != 0
+    return _read_fields(spark, path, 5, or_more=True).select(
+        F.array_join(F.slice("fields", 1, F.size("fields") - 4), "\t").alias("query_text"),
+        _integer(position).cast("int").alias("position"),
+        F.when(is_hit, _integer(article_id)).alias("article_id"),
+        F.when(is_hit, _number(score)).alias("score"),
+        F.when(is_hit, title).alias("title"),
     )
 
 
+def _line(*fields: Column | str) -> Column:
+    return F.concat_ws("\t", *fields)
+
+
 def _read_fields(spark: SparkSession, path: str, count: int, or_more: bool = False) -> DataFrame:
-    complete = f"if(size({FIELDS}) {'>=' if or_more else '='} {count}, {FIELDS}, NULL)"
-    return spark.read.text(path).toDF("line_text").selectExpr("line_text", f"{_required(complete)} AS fields")
+    fields = line_fields()
+    complete = F.when(F.size(fields) >= count if or_more else F.size(fields) == count, fields)
+    lines = spark.read.text(path).selectExpr("value AS line_text")
+    return lines.select(_required(complete, f"not {count} fields in", F.col("line_text")).alias("fields"))
+
+
+def _integer(text: Column) -> Column:
+    return _required(parse_integer(text), "no integer in", text)
+
+
+def _number(text: Column) -> Column:
+    return _required(parse_number(text), "no number in", text)
 
 
-def _required(value: str, source: str = "line_text") -> str:
-    return f"coalesce({value}, raise_error(concat({literal('malformed line: ')}, {source})))"
+def _required(value: Column, fault: str, text: Column) -> Column:
+    return F.coalesce(value, F.raise_error(F.format_string(f"malformed line: {fault} '%s'", text)))

@@ -49,3 +49,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a stored table, scaled to the selected columns."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if it allows no broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

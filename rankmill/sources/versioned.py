@@ -7,7 +7,9 @@ therefore leaves the table as it was, and one that repeats a version can see tha
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rankmill.sources import folders
 from rankmill.sources.tables import empty_table
@@ -57,11 +59,12 @@ class AppendTable(VersionedFolder):
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         super().__init__(spark, folder)
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add the rows, unless this version is already committed."""
         if not self.has(version):
-            rows.write.parquet(self.path(version), mode="overwrite")
+            rows.select(*self.columns).write.parquet(self.path(version), mode="overwrite")
             self.commit(version)
 
     def read(self) -> DataFrame:
@@ -80,6 +83,7 @@ class KeyedTable(VersionedFolder):
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
         super().__init__(spark, folder)
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
@@ -91,7 +95,8 @@ class KeyedTable(VersionedFolder):
         layers = self._layers(before=version)
         if len(layers) >= self.snapshot_every:
             rows, layers = self._overlay(self.read(before=version), rows), []
-        rows.selectExpr("*", f"{version}L AS _version").write.parquet(self.path(version), mode="overwrite")
+        stamped = rows.select(*self.columns, F.lit(version).cast("bigint").alias("_version"))
+        stamped.write.parquet(self.path(version), mode="overwrite")
         self.commit(version, layers=[*layers, version])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -105,8 +110,8 @@ class KeyedTable(VersionedFolder):
             return base
         changed = self.spark.read.schema(f"{self.schema}, _version BIGINT").parquet(*changes)
         if len(changes) > 1:
-            age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC) AS _age"
-            changed = changed.selectExpr("*", age).where("_age = 1")
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            changed = changed.withColumn("_age", age).where("_age = 1")
         return self._overlay(base, changed)
 
     def _layers(self, before: int | None) -> list[int]:
@@ -116,4 +121,4 @@ class KeyedTable(VersionedFolder):
 
     def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = base.join(changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.select(*base.columns).union(changed.select(*base.columns))
+        return untouched.select(*self.columns).union(changed.select(*self.columns))

@@ -5,52 +5,54 @@ job continues where it stopped.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rankmill.functions.clock import slot_start
+from rankmill.functions.clock import hour_start
 from rankmill.functions.text import term_counts
 from rankmill.jobs.updates import GraphTable
-from rankmill.operators.articles import classify_lines
-from rankmill.operators.edits import STAMP, STAMP_SCHEMA, UNEDITED_STAMP, newer_edits, usable_edits
-from rankmill.operators.graph import WANTED_TARGETS
-from rankmill.operators.grouping import aggregate, union_all
-from rankmill.operators.pagerank import pagerank, within_total_error
+from rankmill.operators.corpus.articles import classify_lines
+from rankmill.operators.corpus.edits import STAMP, STAMP_SCHEMA, newer_edits, stamp_unedited, usable_edits
+from rankmill.operators.graph.links import wanted_targets
+from rankmill.operators.grouping import union_all
+from rankmill.operators.ranking.pagerank import Ranking, RankOptions, pagerank
+from rankmill.operators.search.index import inverse_frequency
 from rankmill.runtime.scratch import materialize
 from rankmill.sources import folders
 from rankmill.sources.tables import SCHEMAS, write_table
 from rankmill.sources.versioned import AppendTable, KeyedTable, VersionedFolder
 from rankmill.streaming.feeds import LiveTable, start_writing
 
-_LINE = "line_id BIGINT, release_id BIGINT, file_name STRING"
-
-# Every live article counts as holding this term, which no text can, so its frequency is the size of the corpus.
-_EVERY_ARTICLE = "named_struct('term', '', 'tf', 0L)"
+_LINE_SCHEMA = "line_id BIGINT, release_id BIGINT, file_name STRING"
 
 
 def ingest_articles(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Append valid lines to ``records/`` and all others to ``quarantine/``; reads as their counts per file."""
     spark = lines.sparkSession
-    record_schema = f"{_LINE}, article_id BIGINT, title STRING, body STRING, links ARRAY<BIGINT>"
+    record_schema = f"{_LINE_SCHEMA}, article_id BIGINT, title STRING, body STRING, links ARRAY<BIGINT>"
+    reject_schema = f"{_LINE_SCHEMA}, line_text STRING, reason STRING"
     records = AppendTable(spark, folders.join(folder, "records"), record_schema)
-    quarantine = AppendTable(spark, folders.join(folder, "quarantine"), f"{_LINE}, line_text STRING, reason STRING")
+    quarantine = AppendTable(spark, folders.join(folder, "quarantine"), reject_schema)
 
     def write(batch: DataFrame, version: int) -> None:
-        bad_text = "if(reason IS NULL, NULL, line_text) AS line_text"
-        parsed = classify_lines(batch).selectExpr("* EXCEPT (line_text, link_entries)", bad_text).persist()
+        is_rejected = F.isnotnull("reason")
+        parsed = classify_lines(batch).withColumn("line_text", F.when(is_rejected, F.col("line_text"))).persist()
         try:
-            quarantine.append(parsed.where("reason IS NOT NULL").drop("article_id", "title", "body", "links"), version)
-            records.append(parsed.where("reason IS NULL").drop("line_text", "reason"), version)
+            quarantine.append(parsed.where(is_rejected), version)
+            records.append(parsed.where(~is_rejected), version)
         finally:
             parsed.unpersist()
 
     def read() -> DataFrame:
-        return aggregate(
-            union_all([records.read(), quarantine.read()]),
-            ["file_name"],
-            valid_lines="count(article_id)",
-            rejected_lines="count(reason)",
-            link_entries="coalesce(sum(array_size(links)), 0)",
-            min_id="min(article_id)",
-            max_id="max(article_id)",
+        return (
+            union_all([records.read(), quarantine.read()])
+            .groupBy("file_name")
+            .agg(
+                F.count("article_id").alias("valid_lines"),
+                F.count("reason").alias("rejected_lines"),
+                F.coalesce(F.sum(F.array_size("links")), F.lit(0)).alias("link_entries"),
+                F.min("article_id").alias("min_id"),
+                F.max("article_id").alias("max_id"),
+            )
         )
 
     return LiveTable(start_writing(lines, records, write, interval), read)
@@ -63,19 +65,14 @@ def track_article_state(edits: DataFrame, folder: str, interval: str | None = No
         "links ARRAY<BIGINT>, edits BIGINT"
     )
     table = KeyedTable(edits.sparkSession, folder, schema, ["article_id"])
-    latest = aggregate(
-        usable_edits(edits).drop("body").dropDuplicates(["edit_id"]),
-        ["article_id"],
-        winner="max(struct(edited_at, edit_id, is_deleted, title, links))",
-        edits="count(*)",
-    ).selectExpr(
-        "article_id",
-        "winner.edit_id",
-        "winner.edited_at",
-        "winner.is_deleted",
-        "if(winner.is_deleted, NULL, winner.title) AS title",
-        "if(winner.is_deleted, NULL, winner.links) AS links",
-        "edits",
+    latest = (
+        usable_edits(edits)
+        .drop("body")
+        .dropDuplicates(["edit_id"])
+        .groupBy("article_id")
+        .agg(F.max(F.struct(*STAMP, "title", "links")).alias("winner"), F.count("*").alias("edits"))
+        .select("article_id", "winner.*", "edits")
+        .withColumns({name: F.when(~F.col("is_deleted"), F.col(name)) for name in ("title", "links")})
     )
     return LiveTable(start_writing(latest, table, table.upsert, interval, "update"), table.read)
 
@@ -90,31 +87,31 @@ def track_term_dictionary(edits: DataFrame, articles: DataFrame, folder: str, in
     text_schema = f"article_id BIGINT, counts ARRAY<STRUCT<term: STRING, tf: BIGINT>>, {STAMP_SCHEMA}"
     texts = KeyedTable(spark, folders.join(folder, "texts"), text_schema, ["article_id"])
     terms = KeyedTable(spark, folders.join(folder, "terms"), "term STRING, df BIGINT, occurrences BIGINT", ["term"])
-    counts = f"array_append({term_counts('body')}, {_EVERY_ARTICLE})"
+    # Every live article counts as holding the empty term, which no text can, so its df is the size of the corpus.
+    counts = F.array_append(term_counts("body"), F.expr("struct('' AS term, 0L AS tf)"))
+    live_counts = F.when(~F.col("is_deleted"), counts)
 
     def entries(rows: DataFrame, column: str, sign: int) -> DataFrame:
-        return rows.selectExpr(f"inline({column})").selectExpr("term", f"{sign}L AS df", f"{sign} * tf AS occurrences")
+        held = rows.select(F.inline(column))
+        return held.select("term", F.lit(sign).alias("df"), (sign * F.col("tf")).alias("occurrences"))
 
     def summed(*parts: DataFrame) -> DataFrame:
-        return aggregate(union_all(parts), ["term"], df="sum(df)", occurrences="sum(occurrences)")
+        return union_all(parts).groupBy("term").agg(*(F.sum(name).alias(name) for name in ("df", "occurrences")))
 
     def write(batch: DataFrame, version: int) -> None:
-        changed = materialize(
-            newer_edits(batch, texts.read(before=version)).selectExpr(
-                "article_id", f"if(is_deleted, NULL, {counts}) AS counts", *STAMP, "stored.counts AS old_counts"
-            )
-        )
-        texts.upsert(changed.drop("old_counts"), version)
-        changes = entries(changed, "counts", 1).union(entries(changed, "old_counts", -1))
+        newer = newer_edits(batch, texts.read(before=version))
+        changed = materialize(newer.select("article_id", live_counts.alias("counts"), *STAMP, "stored"))
+        texts.upsert(changed, version)
+        changes = entries(changed, "counts", 1).union(entries(changed, "stored.counts", -1))
         touched = terms.read(before=version).join(changes.select("term").distinct(), "term", "left_semi")
         terms.upsert(summed(touched, changes), version)
 
     def read() -> DataFrame:
         current = terms.read()
-        size = current.where("term = ''").selectExpr("coalesce(sum(df), 0)").first()[0]
-        return current.where("term != '' AND df > 0").selectExpr("*", f"ln({size} / df) AS idf")
+        (size,) = current.where("term = ''").selectExpr("coalesce(sum(df), 0)").first()
+        return current.where("term != '' AND df > 0").select("*", inverse_frequency(size))
 
-    texts.upsert(articles.selectExpr("article_id", f"{counts} AS counts", *UNEDITED_STAMP), version=0)
+    texts.upsert(stamp_unedited(articles).withColumn("counts", live_counts), version=0)
     terms.upsert(summed(entries(texts.read(before=1), "counts", 1)), version=0)
     return LiveTable(start_writing(edits, terms, write, interval), read)
 
@@ -126,20 +123,20 @@ def track_ranks(
 
     Each ranking starts from the last published one and stops as soon as the error is certain to be met.
     """
-    spark, options = edits.sparkSession, within_total_error(total_error)
+    spark, options = edits.sparkSession, RankOptions().within_total_error(total_error)
     graph = GraphTable(spark, folders.join(folder, "graph"))
     published = VersionedFolder(spark, folders.join(folder, "ranks"))
 
     def latest() -> DataFrame:
         return spark.read.schema(SCHEMAS["stored_ranks"]).parquet(published.path(published.versions()[-1]))
 
-    def publish(version: int, start: DataFrame | None) -> None:
+    def publish(version: int, start: Ranking | None) -> None:
         write_table(pagerank(graph.read(), options, start).ranks, published.path(version))
         published.commit(version)
 
     def write(batch: DataFrame, version: int) -> None:
         graph.apply(batch, version)
-        publish(version, latest())
+        publish(version, Ranking(latest()))
 
     if not published.has(0):
         graph.create(articles)
@@ -153,17 +150,21 @@ def watch_link_bursts(
 ) -> LiveTable:
     """Alert on every hour and target to which ``min_sources`` articles gain a link that ``articles`` did not have."""
     schema = "hour_start TIMESTAMP_NTZ, target_id BIGINT, sources BIGINT, edits BIGINT"
-    burst = ["hour_start", "target_id"]
+    burst, target_id = ["hour_start", "target_id"], F.explode(wanted_targets()).alias("target_id")
     table = KeyedTable(edits.sparkSession, folder, schema, burst)
     # Joining on the whole link, not on the article, spreads out an article that gets a large share of the edits.
-    delivered = materialize(articles.selectExpr("article_id", f"explode({WANTED_TARGETS}) AS target_id"))
-    links = usable_edits(edits).where("NOT is_deleted").selectExpr(
-        f"{slot_start('edited_at', 60)} AS hour_start", "article_id", "edit_id", f"explode({WANTED_TARGETS}) AS target_id"
+    planted = (
+        usable_edits(edits)
+        .where("NOT is_deleted")
+        .select(hour_start("edited_at"), "article_id", "edit_id", target_id)
+        .join(materialize(articles.select("article_id", target_id)), ["article_id", "target_id"], "left_anti")
     )
     # A stream cannot count distinct values, so each planted link is deduplicated once by source and once by edit.
-    sightings = links.join(delivered, ["article_id", "target_id"], "left_anti").selectExpr(
-        *burst, "stack(2, true, article_id, false, edit_id) AS (is_source, member_id)"
+    alerts = (
+        planted.selectExpr(*burst, "stack(2, true, article_id, false, edit_id) AS (is_source, member_id)")
+        .dropDuplicates()
+        .groupBy(*burst)
+        .agg(F.count_if("is_source").alias("sources"), F.count_if(~F.col("is_source")).alias("edits"))
+        .where(F.col("sources") >= min_sources)
     )
-    counts = aggregate(sightings.dropDuplicates(), burst, sources="count_if(is_source)", edits="count_if(NOT is_source)")
-    alerts = counts.where(f"sources >= {min_sources}")
     return LiveTable(start_writing(alerts, table, table.upsert, interval, "update"), table.read)

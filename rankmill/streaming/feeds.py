@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rankmill.runtime.scratch import new_folder
+from rankmill.runtime.iteration import run_to_end
 from rankmill.runtime.session import parallelism
 from rankmill.sources import folders
 from rankmill.sources.tables import SCHEMAS, read_table, stored_bytes
@@ -15,6 +15,9 @@ from rankmill.sources.versioned import VersionedFolder
 
 REPLAY_BATCHES = 3
 
+# The column that gives the order of arrival in each table that can be replayed.
+_ARRIVAL_ORDER = {"article_lines": "line_id", "article_edits": "received_at", "search_requests": "received_at"}
+
 # The smallest file of a replay that is worth a task, and the largest that one task should get.
 _MIN_FILE_BYTES = 2**19
 _MAX_FILE_BYTES = 2**27
@@ -39,17 +42,21 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str, feed: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the unchanged rows of a stored table in several batches, to backfill a streaming job from history.
 
-    Each file of the feed covers one range of ``order``.
+    The rows are laid out in ``feed`` once, each file covering one span of arrival, so a restart finds the same files.
     """
-    rows, feed = read_table(spark, data_dir, table), new_folder(spark, "feed")
-    batch_bytes = stored_bytes(rows) / batches
-    busy_cores = min(parallelism(spark), math.ceil(batch_bytes / _MIN_FILE_BYTES))
-    files_per_batch = max(1, busy_cores, math.ceil(batch_bytes / _MAX_FILE_BYTES))
-    rows.repartitionByRange(batches * files_per_batch, order).write.parquet(feed)
-    return read_feed(spark, feed, table, files_per_batch)
+    marker = folders.join(feed, "_replay.json")
+    if (layout := folders.read_marker(spark, marker)) is None:
+        rows = read_table(spark, data_dir, table)
+        batch_bytes = stored_bytes(rows) / batches
+        busy_cores = min(parallelism(spark), math.ceil(batch_bytes / _MIN_FILE_BYTES))
+        layout = {"files_per_batch": max(1, busy_cores, math.ceil(batch_bytes / _MAX_FILE_BYTES))}
+        files = rows.repartitionByRange(batches * layout["files_per_batch"], _ARRIVAL_ORDER[table], rows.columns[0])
+        files.write.parquet(feed, mode="overwrite")
+        folders.write_marker(spark, marker, layout)
+    return read_feed(spark, feed, table, **layout)
 
 
 def start_writing(
@@ -69,7 +76,7 @@ def start_writing(
         version = batch_id + 1
         if table.has(version):
             # The batch still has to run, or the state upstream would miss it.
-            batch.write.format("noop").mode("overwrite").save()
+            run_to_end(batch)
         else:
             write(batch, version)
 

@@ -4,14 +4,15 @@ Requests may be delivered twice and may be days late, so ids are remembered in S
 drops anything. Started again on the same folder, a job continues where it stopped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rankmill.functions.clock import slot_start
+from rankmill.functions.clock import hour_start, slot_start
 from rankmill.functions.text import query_key
-from rankmill.operators.grouping import aggregate, top_k, union_all
-from rankmill.operators.index import SearchIndex
-from rankmill.operators.request_log import IS_ANSWERED, IS_TIMED, LATENCY_LIMIT_MS
-from rankmill.operators.search import best_hits, plan_searches, scored_matches
+from rankmill.operators.grouping import top_k, union_all
+from rankmill.operators.request_log import LATENCY_LIMIT_MS, is_answered, is_timed
+from rankmill.operators.search.index import SearchIndex
+from rankmill.operators.search.matching import find_hits
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.sources import folders
@@ -21,8 +22,6 @@ from rankmill.streaming.feeds import LiveTable, start_writing
 MAX_SLOW_PERCENT = 5
 SESSION_GAP_MINUTES = 30
 
-_SESSION_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-
 
 def answer_requests(requests: DataFrame, index: SearchIndex, folder: str, interval: str | None = None) -> LiveTable:
     """Append exactly one answer ``(request_id, hits, article_ids, top_score)`` per request."""
@@ -31,15 +30,13 @@ def answer_requests(requests: DataFrame, index: SearchIndex, folder: str, interv
 
     def write(batch: DataFrame, version: int) -> None:
         batch = materialize(batch)
-        answers = aggregate(
-            best_hits(scored_matches(*plan_searches(batch, index))),
-            ["query_key"],
-            hits="int(count(*))",
-            article_ids="sort_array(collect_list(struct(position, article_id))).article_id",
-            top_score="min_by(score, position)",
-        )
-        answered = join_skewed(batch, materialize(answers), "query_key", "left").selectExpr(
-            "request_id", "coalesce(hits, 0) AS hits", "coalesce(article_ids, array()) AS article_ids", "top_score"
+        in_order = F.sort_array(F.collect_list(F.struct("position", "article_id", "score")))
+        answers = materialize(find_hits(batch, index).groupBy("query_key").agg(in_order.alias("found")))
+        answered = join_skewed(batch, answers, "query_key", "left").selectExpr(
+            "request_id",
+            "coalesce(array_size(found), 0) AS hits",
+            "coalesce(found.article_id, array()) AS article_ids",
+            "found[0].score AS top_score",
         )
         table.append(answered, version)
 
@@ -53,15 +50,19 @@ def watch_latency(requests: DataFrame, folder: str, interval: str | None = None)
         "alert BOOLEAN"
     )
     table = KeyedTable(requests.sparkSession, folder, schema, ["hour_start"])
-    hours = aggregate(
-        _once(requests.where("requested_at IS NOT NULL"), "requested_at", "status_code", "latency_ms"),
-        [f"{slot_start('requested_at', 60)} AS hour_start"],
-        requests="count(*)",
-        failed=f"count_if(NOT {IS_ANSWERED})",
-        timed=f"count_if({IS_TIMED})",
-        slow=f"count_if({IS_TIMED} AND latency_ms > {LATENCY_LIMIT_MS})",
-        max_ms=f"max(if({IS_TIMED}, latency_ms, NULL))",
-    ).selectExpr("*", f"100 * slow > {MAX_SLOW_PERCENT} * timed AS alert")
+    latency = F.when(is_timed(), F.col("latency_ms"))
+    hours = (
+        _once(requests.where("requested_at IS NOT NULL"), "requested_at", "status_code", "latency_ms")
+        .groupBy(hour_start("requested_at"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~is_answered()).alias("failed"),
+            F.count(latency).alias("timed"),
+            F.count_if(latency > LATENCY_LIMIT_MS).alias("slow"),
+            F.max(latency).alias("max_ms"),
+        )
+        .withColumn("alert", 100 * F.col("slow") > MAX_SLOW_PERCENT * F.col("timed"))
+    )
     return LiveTable(start_writing(hours, table, table.upsert, interval, "update"), table.read)
 
 
@@ -73,15 +74,17 @@ def track_trending(requests: DataFrame, folder: str, interval: str | None = None
     schema = "window_start TIMESTAMP_NTZ, position INT, query_key STRING, requests BIGINT"
     table = KeyedTable(requests.sparkSession, folder, schema, ["window_start"])
     searches = _keyed(requests.where("requested_at IS NOT NULL"), "requested_at")
-    counts = aggregate(searches, ["window(requested_at, '1 hour', '15 minutes')", "query_key"], requests="count(*)")
+    counts = searches.groupBy(F.window("requested_at", "1 hour", "15 minutes"), "query_key").count()
+    counts = counts.selectExpr("window.start AS window_start", "query_key", "count AS requests")
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["window_start"], [F.desc("requests"), "query_key"], k)
 
     def write(batch: DataFrame, version: int) -> None:
-        order = "requests DESC, query_key"
-        touched = batch.where("query_key != ''").selectExpr("window.start AS window_start", "query_key", "requests")
-        risers = materialize(top_k(touched, ["window_start"], order, k))
+        risers = materialize(leaders(batch.where("query_key != ''")))
         old_leaders = table.read(before=version).join(risers, "window_start", "left_semi")
-        both = aggregate(union_all([old_leaders, risers]), ["window_start", "query_key"], requests="max(requests)")
-        table.upsert(top_k(both, ["window_start"], order, k), version)
+        both = union_all([old_leaders, risers]).groupBy("window_start", "query_key")
+        table.upsert(leaders(both.agg(F.max("requests").alias("requests"))), version)
 
     return LiveTable(start_writing(counts, table, write, interval, "update"), table.read)
 
@@ -97,40 +100,52 @@ def track_sessions(requests: DataFrame, folder: str, interval: str | None = None
     schema = "client_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, requests BIGINT, searches BIGINT"
     sessions = KeyedTable(spark, folders.join(folder, "sessions"), schema, ["client_id"])
     tried = AppendTable(spark, folders.join(folder, "tried"), "client_id BIGINT, slot TIMESTAMP_NTZ, query_key STRING")
-    slot, session = ["client_id", "slot"], ["client_id", "started_at"]
 
     def write(batch: DataFrame, version: int) -> None:
-        batch = materialize(batch.selectExpr("*", f"{slot_start('requested_at', SESSION_GAP_MINUTES)} AS slot"))
-        tried.append(batch.where("query_key != ''").select(*slot, "query_key").distinct(), version)
-        spans = aggregate(batch, slot, started_at="min(requested_at)", ended_at="max(requested_at)", requests="count(*)")
-        stored = sessions.read(before=version).join(batch.select("client_id").distinct(), "client_id", "left_semi")
-        merged, measured = materialize_measured(
-            _merge_spans(union_all([stored, spans])),
-            since=f"string(min(if(searches IS NULL, {slot_start('started_at', SESSION_GAP_MINUTES)}, NULL)))",
+        batch = materialize(batch.withColumn("slot", slot_start("requested_at", SESSION_GAP_MINUTES)))
+        tried.append(batch.where("query_key != ''").select("client_id", "slot", "query_key").distinct(), version)
+        spans = batch.groupBy("client_id", "slot").agg(
+            F.min("requested_at").alias("started_at"),
+            F.max("requested_at").alias("ended_at"),
+            F.count("*").alias("requests"),
         )
-        slots = f"sequence({slot_start('started_at', SESSION_GAP_MINUTES)}, ended_at, {_SESSION_GAP})"
-        changed_slots = merged.where("searches IS NULL").selectExpr(*session, f"explode({slots}) AS slot")
-        recent = tried.read().where(f"slot >= TIMESTAMP_NTZ '{measured['since']}'" if measured["since"] else "false")
-        recounted = aggregate(recent.join(changed_slots, slot), session, recount="count(DISTINCT query_key)")
-        complete = merged.join(recounted, session, "left")
-        sessions.upsert(complete.selectExpr(*merged.columns[:-1], "coalesce(searches, recount, 0) AS searches"), version)
+        stored = sessions.read(before=version).join(batch.select("client_id").distinct(), "client_id", "left_semi")
+        sessions.upsert(_count_searches(_merge_spans(union_all([stored, spans])), tried.read()), version)
 
-    located = requests.where("client_id IS NOT NULL AND requested_at IS NOT NULL")
-    return LiveTable(start_writing(_keyed(located, "client_id", "requested_at"), sessions, write, interval), sessions.read)
+    located = _keyed(requests.dropna(subset=["client_id", "requested_at"]), "client_id", "requested_at")
+    return LiveTable(start_writing(located, sessions, write, interval), sessions.read)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join each client's spans that lie within the gap of each other; ``searches`` stays only where none joined."""
-    in_order = "PARTITION BY client_id ORDER BY started_at, ended_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    marked = spans.selectExpr("*", f"started_at > max(ended_at) OVER ({in_order}) + {_SESSION_GAP} AS opens")
-    return aggregate(
-        marked.selectExpr("*", "count_if(opens) OVER (PARTITION BY client_id ORDER BY started_at) AS session_no"),
-        ["client_id", "session_no"],
-        started_at="min(started_at)",
-        ended_at="max(ended_at)",
-        requests="sum(requests)",
-        searches="if(count(*) = 1, max(searches), NULL)",
-    ).drop("session_no")
+    in_order = Window.partitionBy("client_id").orderBy("started_at", "ended_at")
+    last_request = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
+    return (
+        spans.withColumn("opens", F.col("started_at") > last_request + gap)
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .groupBy("client_id", "session_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
+            F.when(F.count("*") == 1, F.max("searches")).alias("searches"),
+        )
+        .drop("session_no")
+    )
+
+
+def _count_searches(sessions: DataFrame, tried: DataFrame) -> DataFrame:
+    """Fill in ``searches`` where it is null, from what each client ``tried`` in the slots of the session."""
+    session, is_changed = ["client_id", "started_at"], F.isnull("searches")
+    first_slot = slot_start("started_at", SESSION_GAP_MINUTES)
+    sessions, measured = materialize_measured(sessions, since=F.min(F.when(is_changed, first_slot)).cast("string"))
+    slots = F.sequence(first_slot, "ended_at", F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES)))
+    changed_slots = sessions.where(is_changed).select(*session, F.explode(slots).alias("slot"))
+    recent = tried.where(F.col("slot") >= F.lit(measured["since"]).cast("timestamp_ntz"))
+    counts = join_skewed(recent, changed_slots, ["client_id", "slot"]).groupBy(*session)
+    counted = sessions.join(counts.agg(F.count_distinct("query_key").alias("recount")), session, "left")
+    return counted.withColumn("searches", F.coalesce("searches", "recount", F.lit(0)))
 
 
 def _once(requests: DataFrame, *columns: str) -> DataFrame:
@@ -138,5 +153,4 @@ def _once(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def _keyed(requests: DataFrame, *columns: str) -> DataFrame:
-    key = f"{query_key('query_text')} AS query_key"
-    return _once(requests, "query_text", *columns).selectExpr("request_id", *columns, key)
+    return _once(requests, "query_text", *columns).select("request_id", *columns, query_key("query_text"))
