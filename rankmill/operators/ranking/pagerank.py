@@ -116,13 +116,13 @@ def rank_together(
     with iterating(graph.spark, graph.nodes + graph.edges) as loop:
         links = loop.pin(graph.table.select("article_id", "targets", *(lane.share for lane in lanes)), "article_id")
         articles = graph.table.groupBy("article_id").agg(*(column for lane in lanes for column in lane.traits))
-        articles = loop.pin(articles, "article_id")
+        articles = hashed(loop.pin(articles, "article_id"))
         totals = articles.agg(*(column for lane in lanes for column in lane.first_totals)).first().asDict()
         state = articles.select("article_id", *(lane.first_rank(totals) for lane in lanes))
         while running := [lane for lane in lanes if lane.result is None]:
             sent = hashed(state).join(links, "article_id").withColumn("receiver_id", receivers)
             arrived = sent.groupBy(receiver).agg(*(column for lane in running for column in lane.arrivals))
-            state = hashed(arrived).join(articles, "article_id").select("*", *(lane.next_rank() for lane in running))
+            state = arrived.join(articles, "article_id").select("*", *(lane.next_rank() for lane in running))
             is_due = any(lane.is_checkpoint_due() for lane in running)
             state, totals = loop.advance(state, [column for lane in running for column in lane.totals], is_due)
             for lane in running:

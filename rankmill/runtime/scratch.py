@@ -13,7 +13,8 @@ from rankmill.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER_NAME = f"rankmill-{uuid.uuid4().hex}"
+# For each shared folder, the one that this run has made inside it.
+_run_folders: dict[str, str] = {}
 
 
 @cache
@@ -37,13 +38,16 @@ def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh path inside this run's own part of the shared folder."""
-    return folders.join(shared_folder(spark), _RUN_FOLDER_NAME, f"{label}-{uuid.uuid4().hex[:12]}")
+    shared = shared_folder(spark)
+    run_folder = _run_folders.setdefault(shared, folders.join(shared, f"rankmill-{uuid.uuid4().hex}"))
+    return folders.join(run_folder, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made for its ``new_folder`` paths; DataFrames built on it become unreadable."""
-    filesystem, run_folder = folders.resolve(spark, folders.join(shared_folder(spark), _RUN_FOLDER_NAME))
-    filesystem.delete(run_folder, True)
+    while _run_folders:
+        filesystem, run_folder = folders.resolve(spark, _run_folders.popitem()[1])
+        filesystem.delete(run_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
