@@ -9,12 +9,17 @@ from rankmill.functions.arrays import array_sum
 from rankmill.functions.numbers import best_first
 from rankmill.functions.text import term_counts
 from rankmill.operators.grouping import numbered, top_k, union_all
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import fits_broadcast, join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
+from rankmill.sources.tables import broadcast_limit
 
 DOC_COLUMNS = ["article_id", "page_rank", "has_rank", "title", "token_count", "term_count"]
 POSTING_COLUMNS = ["term", "tf", "article_id", "page_rank", "token_count", "top_tf"]
 
+# The most that a dictionary row takes up if its term is an ordinary word.
+_LONGEST_WORD = 32
+_WORD_ROW_BYTES = 64
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -31,8 +36,21 @@ class SearchIndex:
     tokens: int
 
     def weighted_postings(self) -> DataFrame:
-        """The postings with ``df`` and ``weight = tf * ln(N / df)``."""
-        joined = join_skewed(self.postings.select(*POSTING_COLUMNS), self.terms.select("term", "df", "idf"), "term")
+        """The postings with ``df`` and ``weight = tf * ln(N / df)``.
+
+        A few words make up most of the postings. If the dictionary is too large to broadcast, as many common words
+        as fit still are, and only the postings of the others are shuffled.
+        """
+        postings, terms = self.postings.select(*POSTING_COLUMNS), self.terms.select("term", "df", "idf")
+        most_words = broadcast_limit(terms.sparkSession) // _WORD_ROW_BYTES
+        if fits_broadcast(terms) or most_words <= 0:
+            joined = join_skewed(postings, terms, "term")
+        else:
+            # All dfs together do not exceed the tokens, so fewer than ``most_words`` terms are this common.
+            is_common = (F.col("df") > self.tokens / most_words) & (F.length("term") <= _LONGEST_WORD)
+            common = F.broadcast(terms.where(is_common))
+            others = postings.join(common, "term", "left_anti")
+            joined = postings.join(common, "term").unionByName(join_skewed(others, terms, "term"))
         return joined.selectExpr(*POSTING_COLUMNS, "df", "tf * idf AS weight")
 
 

@@ -31,7 +31,7 @@ def match_all_terms(searches: DataFrame, postings: DataFrame, anchor: Sequence[s
     """``(query_key, article_id, text_score, score)`` for every match of the stored searches.
 
     Only the articles with a search's rarest term are candidates, so a common term never multiplies the searches
-    that use it; the other terms are looked up by article and term. Further ``anchor`` columns narrow the candidates.
+    that use it; the other terms are looked up by article and term. Further ``anchor`` columns narrow the articles.
     """
     anchored = searches.where("terms[0].df > 0").selectExpr("*", "terms[0].term AS term")
     one_term, several_terms = anchored.where("size(terms) = 1"), anchored.where("size(terms) > 1")
@@ -42,7 +42,8 @@ def match_all_terms(searches: DataFrame, postings: DataFrame, anchor: Sequence[s
 
     other_terms = "inline(slice(terms, 2, size(terms)))"
     probes = candidates(several_terms, "size(terms) - 1 AS others", other_terms)
-    held = postings_of_terms(postings.select("article_id", "term", "tf"), several_terms.selectExpr(other_terms))
+    wanted = several_terms.drop("term").selectExpr("*", other_terms)
+    held = postings_of_terms(postings, wanted, anchor).select("article_id", "term", "tf")
     verified = (
         join_shuffled(probes, held, ["article_id", "term"])
         .groupBy("query_key", "article_id", "page_rank", "text_score", "others")
@@ -61,12 +62,12 @@ def count_matches(searches: Searches) -> DataFrame:
     return one_term.union(several_terms.groupBy("query_key").count())
 
 
-def postings_of_terms(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+def postings_of_terms(postings: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
     """The postings of the terms in ``wanted``, which comes straight from a stored table."""
-    terms = wanted.select("term").distinct()
+    terms = wanted.select(*keys).distinct()
     if fits_broadcast(wanted):
-        return postings.join(F.broadcast(terms), "term", "left_semi")
-    return join_skewed(postings, materialize(terms), "term", "left_semi")
+        return postings.join(F.broadcast(terms), list(keys), "left_semi")
+    return join_skewed(postings, materialize(terms), keys, "left_semi")
 
 
 def best_hits(matches: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:

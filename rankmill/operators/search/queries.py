@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankmill.functions.text import key_terms, query_key, trimmed
 from rankmill.operators.grouping import numbered
 from rankmill.operators.search.index import SearchIndex
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import join_skewed, join_sparse
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 # Up to this many terms are passed to the scan as a filter, which skips most of a term-sorted postings table.
@@ -56,7 +56,7 @@ def wanted_terms(queries: DataFrame) -> DataFrame:
 
 def look_up_terms(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """``(query_key, terms)`` for the distinct non-empty keys: ``(df, term, idf)``, rarest first, df 0 if unknown."""
-    known = join_skewed(wanted_terms(queries), index.terms.select("term", "df", "idf"), "term", "left")
+    known = join_sparse(wanted_terms(queries), index.terms.select("term", "df", "idf"), "term", "left")
     entries = F.sort_array(F.collect_list(F.struct("df", "term", "idf")))
     return known.fillna(0, ["df"]).groupBy("query_key").agg(entries.alias("terms"))
 

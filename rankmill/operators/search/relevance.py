@@ -8,7 +8,7 @@ from rankmill.functions.text import terms, trimmed
 from rankmill.operators.grouping import top_k
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.matching import HITS_PER_QUERY
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import join_skewed, join_sparse
 from rankmill.runtime.scratch import materialize
 
 _PAIR = ["query_text", "article_id"]
@@ -26,9 +26,9 @@ def graded_pairs(grades: DataFrame, index: SearchIndex) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.max_by("grade", "grade_id").alias("grade"), F.min("grade_id").alias("first_grade_id"))
     )
-    pairs = materialize(join_skewed(latest, index.docs, "article_id").withColumn("query_terms", terms("query_text")))
+    pairs = materialize(join_sparse(latest, index.docs, "article_id").withColumn("query_terms", terms("query_text")))
     probes = pairs.selectExpr(*_PAIR, "explode(query_terms) AS term")
-    probes = materialize(join_skewed(probes, index.terms.select("term", "idf"), "term"))
+    probes = materialize(join_sparse(probes, index.terms.select("term", "idf"), "term"))
     held = (
         join_skewed(index.postings.select("article_id", "term", "tf"), probes, ["article_id", "term"])
         .groupBy(*_PAIR)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmill.runtime.scratch import materialize
 from rankmill.runtime.session import parallelism, shuffle_tasks
 from rankmill.sources.tables import broadcast_limit, stored_bytes
 
@@ -80,6 +81,13 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return join_shuffled(salting.scatter(rows), salting.replicate(lookup), salting.join_keys, how).drop("_salt")
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``join_skewed`` for rows that need little of a large stored table, which is then only scanned, not shuffled."""
+    if not fits_broadcast(table) and fits_broadcast(wanted := materialize(rows.select(key).distinct())):
+        table = materialize(table.join(F.broadcast(wanted), key, "left_semi"))
+    return join_skewed(rows, table, key, how)
+
+
 def join_shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two large sides. Spark takes exploded rows to be as few as their source, and might broadcast them."""
     return left.join(right.hint("merge"), list(keys), how)

@@ -4,6 +4,7 @@ import pytest
 
 from rankmill.plans import sql
 from rankmill.plans.catalog import named_queries
+from rankmill.runtime.session import session_settings
 from tests.support.tables import assert_same_rows, tuples
 
 # Between them, these take every salted join and every sum over several slices.
@@ -36,3 +37,9 @@ def test_query_returns_its_statement(spark, tables, name):
 @pytest.mark.parametrize("name", LARGE_PATH_QUERIES)
 def test_result_is_the_same_without_broadcasts(spark, tables, as_if_large, name):
     assert_as_stated(spark, tables, name)
+
+
+@pytest.mark.parametrize("name", ["build_search_index", "batch_search"])
+def test_result_is_the_same_when_only_parts_of_the_index_fit_a_broadcast(spark, sample_tables, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert_as_stated(spark, sample_tables, name)
