@@ -59,7 +59,8 @@ def _prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
     """
     links = spread(pages, "article_id").selectExpr("article_id", "explode(targets) AS target_id")
     relays = pages.where(F.col("outdeg") <= LIST_PAGE_TARGETS).selectExpr("article_id AS target_id", "targets")
-    popular = numbered(pages.selectExpr("article_id AS target_id", "indeg"), [], [F.desc("indeg"), "target_id"], "place")
+    popular = pages.selectExpr("article_id AS target_id", "indeg")
+    popular = numbered(popular, [], [F.desc("indeg"), "target_id"], "place")
     popular = materialize(popular.where(F.col("place") <= most_links + k + 1).drop("indeg"))
     places = pages.select("article_id", F.explode(F.sequence(F.lit(1), F.col("outdeg") + k + 1)).alias("place"))
     evidence = [

@@ -12,8 +12,6 @@ from rankmill.operators.graph.routes import Routes, both_ways
 from rankmill.runtime.iteration import hashed, iterating
 from rankmill.runtime.scratch import materialize
 
-_TALLY_TYPE = "array<struct<estimate: bigint, holders: bigint>>"
-
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """``(article_id, neighbours, core)``, direction ignored.
@@ -23,16 +21,15 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     """
     pairs = materialize(neighbour_pairs(graph))
     holders = F.sum("holders").alias("holders")
-    news = F.collect_list(F.struct("estimate", "holders")).alias("news")
+    news = F.map_from_entries(F.collect_list(F.struct("estimate", "holders"))).alias("news")
     has_news = F.isnotnull("news")
-    lower_ones = F.filter(F.concat("tally", "news"), lambda entry: entry.estimate < F.col("core"))
-    next_tally = F.when(has_news, F.sort_array(lower_ones)).otherwise(F.col("tally"))
+    next_tally = F.when(has_news, _updated_tally()).otherwise(F.col("tally"))
     next_core = {"earlier": F.col("core"), "core": F.when(has_news, _supported_core()).otherwise(F.col("core"))}
     lowered = [F.count_if(F.col("core") < F.col("earlier")).alias("lowered")]
 
     with iterating(graph.spark, 2 * graph.edges) as loop:
         to_neighbours = Routes(loop, both_ways(pairs), graph.nodes)
-        state = neighbour_counts(pairs).withColumns({"core": F.col("neighbours"), "tally": F.array().cast(_TALLY_TYPE)})
+        state = neighbour_counts(pairs).selectExpr("*", "neighbours AS core", "map(0L, 0L) AS tally")
         changes = state.selectExpr("article_id", "core AS estimate", "1 AS holders")
         while True:
             told = to_neighbours.send(changes).groupBy("article_id", "estimate").agg(holders)
@@ -47,11 +44,20 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     return graph.with_columns(state).table.select("article_id", "neighbours", "core").fillna(0)
 
 
+def _updated_tally() -> Column:
+    """The ``tally`` plus the ``news``, without the estimates that nobody holds or that are high enough anyway."""
+    return F.expr(
+        """map_filter(map_zip_with(tally, news, (estimate, held, change) -> nvl(held, 0) + nvl(change, 0)),
+                      (estimate, holders) -> estimate < core AND holders > 0)"""
+    )
+
+
 def _supported_core() -> Column:
     """The largest k that k neighbours reach. It exceeds no tallied estimate unless as many neighbours lie above."""
 
-    def pass_entry(bound: Column, entry: Column) -> Column:
-        above = bound.above - entry.holders
-        return F.struct(above.alias("above"), F.least(bound.core, F.greatest(entry.estimate, above)).alias("core"))
+    def pass_estimate(bound: Column, entry: Column) -> Column:
+        above = bound.above - entry.value
+        return F.struct(above.alias("above"), F.least(bound.core, F.greatest(entry.key, above)).alias("core"))
 
-    return F.aggregate("tally", F.struct(F.col("neighbours").alias("above"), "core"), pass_entry).core
+    start = F.struct(F.col("neighbours").alias("above"), "core")
+    return F.aggregate(F.sort_array(F.map_entries("tally")), start, pass_estimate).core

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.functions.arrays import array_sum
-from rankmill.functions.numbers import BELOW_TIES
-from rankmill.functions.text import key_terms
-from rankmill.operators.grouping import top_k
+from rankmill.functions.numbers import BELOW_TIES, best_first
+from rankmill.operators.grouping import top_k, union_all
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.matching import HITS_PER_QUERY, best_hits
 from rankmill.operators.search.queries import for_each_query, wanted_terms
@@ -19,16 +18,26 @@ LENGTH_WEIGHT = 0.75
 
 
 def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
-    """The exact best ``k`` articles per query: ``(query_text, position, article_id, matched_terms, score)``."""
+    """The exact best ``k`` articles per query: ``(query_text, position, article_id, matched_terms, score)``.
+
+    A candidate is scored from the term that brought it up and the weaker ones. If several terms bring up the same
+    article, the strongest of them gives its whole score, which is also the highest.
+    """
     wanted = wanted_terms(queries)
     gains = materialize(_term_gains(index, wanted))
-    probes = _candidates(wanted, gains, k).withColumn("term", F.explode(key_terms("query_key")))
+    candidate, candidates = ["query_key", "place", "article_id"], _candidates(wanted, gains, k)
+    probes = candidates.select(*candidate, F.explode("weaker").alias("term"))
     scored = (
-        join_shuffled(probes, gains, ["article_id", "term"])
-        .groupBy("query_key", "article_id")
+        union_all([candidates, join_shuffled(probes, gains, ["article_id", "term"])])
+        .groupBy(*candidate)
         .agg(F.count("*").cast("int").alias("matched_terms"), F.sum("gain").alias("score"))
     )
-    return for_each_query(queries, best_hits(scored, k), "position", "article_id", "matched_terms", "score")
+    whole = (
+        top_k(scored, ["query_key", "place"], best_first("score", "article_id"), k)
+        .groupBy("query_key", "article_id")
+        .agg(F.max("matched_terms").alias("matched_terms"), F.max("score").alias("score"))
+    )
+    return for_each_query(queries, best_hits(whole, k), "position", "article_id", "matched_terms", "score")
 
 
 def _term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
@@ -43,7 +52,7 @@ def _term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
 
 
 def _candidates(wanted: DataFrame, gains: DataFrame, k: int) -> DataFrame:
-    """The pairs ``(query_key, article_id)`` that can be hits.
+    """The postings that can lead to a hit, per query, with their term's ``place`` by strength and the ``weaker`` ones.
 
     Scoring every article with any of the terms would multiply each common term by the queries that use it. As in
     MaxScore, the ``k``-th best gain of a single term is a ``bar`` that the hits must reach, and an article is a
@@ -52,18 +61,17 @@ def _candidates(wanted: DataFrame, gains: DataFrame, k: int) -> DataFrame:
     kth_gain = F.max(F.when(F.col("position") == k, F.col("gain")).otherwise(0.0)) * BELOW_TIES
     leaders = top_k(gains, ["term"], [F.desc("gain")], k)
     bounds = materialize(leaders.groupBy("term").agg(F.max("gain").alias("best"), kth_gain.alias("kth")))
+    weaker = F.slice("terms", 1, "place")
     needs = (
         join_skewed(wanted, bounds, "term")
         .groupBy("query_key")
         .agg(F.max("kth").alias("bar"), F.sort_array(F.collect_list(F.struct("best", "term", "kth"))).alias("terms"))
         .selectExpr("*", "posexplode(terms) AS (place, entry)")
-        .select("query_key", "entry.*", (F.col("bar") - array_sum(F.slice("terms.best", 1, "place"))).alias("need"))
+        .withColumns({"need": F.col("bar") - array_sum(weaker.best), "weaker": weaker.term})
+        .select("query_key", "place", "entry.*", "need", "weaker")
         .where("need <= best")
     )
     # Where only a term's leading postings can reach the bar, the join never sees the others.
-    needs = needs.selectExpr(
-        "query_key", "term", "need", "explode(if(need >= kth, array(true), array(true, false))) AS leads"
-    )
+    needs = needs.selectExpr("*", "explode(if(need >= kth, array(true), array(true, false))) AS leads")
     tiered = join_skewed(gains, bounds, "term").selectExpr("term", "article_id", "gain", "gain >= kth AS leads")
-    reaching = join_skewed(tiered, materialize(needs), ["term", "leads"]).where("gain >= need")
-    return reaching.select("query_key", "article_id").distinct()
+    return join_skewed(tiered, materialize(needs), ["term", "leads"]).where("gain >= need")

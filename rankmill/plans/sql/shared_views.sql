@@ -59,7 +59,9 @@ edited_articles AS (
     UNION ALL
     SELECT article_id, title, body, links, edit_id FROM winning_edits WHERE NOT is_deleted),
 trimmed_queries AS (
-    SELECT line_id, regexp_replace(line_text, '^[\pZ\t-\r\x1c-\x1f\x{85}]+|[\pZ\t-\r\x1c-\x1f\x{85}]+$', '', 'g') AS query_text
+    SELECT line_id,
+           regexp_replace(line_text, '^[\pZ\t-\r\x1c-\x1f\x{85}]+|[\pZ\t-\r\x1c-\x1f\x{85}]+$', '', 'g')
+               AS query_text
     FROM query_lines),
 
 -- Tokens. DuckDB's lower() would drop the dot that a capital I with a dot leaves behind.

@@ -7,7 +7,7 @@ import pytest
 
 from rankmill.operators.skew import MIN_HOT_ROWS_SETTING
 from rankmill.runtime.scratch import SHARED_FOLDER_SETTING
-from rankmill.runtime.session import build_session, session_settings
+from rankmill.runtime.session import STATE_STORE_SETTING, build_session, session_settings
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import Tables
 
@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tables are tiny, so large memory pages and the optimizing compiler would only cost time.
+        # The tables are tiny, so RocksDB, large memory pages and the optimizing compiler would only cost time.
+        STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }

@@ -15,7 +15,7 @@ START = datetime(2025, 3, 9)
 
 ODD_LINES = [
     "",
-    " \t　\x1f",
+    " \t\u3000\x1f",
     "not json",
     '{"id":200,"title":"cut off',
     '{"id":201}{"id":202}',
@@ -28,7 +28,7 @@ ODD_LINES = [
     '{"id":0210}',
     '{"id":211,"x":NaN}',
     '{"id":212,"title":"raw\ttab"}',
-    ' {"id":213}',
+    '\u00a0{"id":213}',
     '[{"id":214}]',
     "215",
     "null",
@@ -62,7 +62,8 @@ def odd_tables():
     draw = random.Random(7)
     lines, manifests = _corpus(draw)
     queries = [" ".join(_words(draw, draw.randint(1, 3))) for _ in range(30)]
-    queries += ["", "  ", "the of", "zebra", "balen zebra", " BALEN\t", "balen", "balen", "barat\tbalen", "balem"]
+    queries += ["", " \u2003", "the of", "zebra", "balen zebra", " BALEN\t", "balen", "balen"]
+    queries += ["barat\tbalen", "balem"]
     queries += ["korat korat", "balen balen balen", "lastword", "lastword korat", "don't", "bale", "balenn", "kova"]
     return {
         "article_lines": lines,
@@ -102,7 +103,7 @@ def _links(draw):
 
 def _corpus(draw):
     texts = [article_line(one, " the ".join(_words(draw, 9)), _links(draw), " ".join(_words(draw, 2))) for one in IDS]
-    texts += [article_line(300 + one, "sux mix", [*range(20, 28), 30 + one // 3], "Balen barat balen") for one in (0, 1)]
+    texts += [article_line(one, "sux mix", range(20, 28), "Balen barat balen") for one in (300, 301)]
     texts += [article_line(305, "sux mix", range(20, 30), "Balen balen balen")]
     chunks = {(1 + place // 2, f"c{place % 2}.jsonl"): chunk for place, chunk in enumerate(batched(texts, 4))}
     chunks[None, "extra.jsonl"] = ODD_LINES
@@ -210,9 +211,9 @@ def _candidates():
         3: [article_line(PAGE), " ", article_line(PAGE), article_line(PAGE + 10), article_line(PAGE + 10)],
         4: [" ", ""],
         5: [article_line(PAGE + place) for place in range(11)],
-        6: ["[]", "{} x", "{}", '{"id":2000000000.0,"links":null,"title":null,"text":5}', '{"id":"1","links":[1,true]}'],
+        6: ["[]", '{"id":2000000000.0,"links":null,"title":null,"text":5}', '{"id":"1","links":[1,true]}'],
         7: [longest.replace("x", "\N{GRINNING FACE}", 20).replace("te\N{GRINNING FACE}t", "text")],
-        8: [longest + " ", "x" * 10_000],
+        8: [longest + " ", "x" * 10_000, "{} x", "{}"],
     }
     lines = [(submission, line) for submission, texts in submissions.items() for line in texts]
     return [(number, *line) for number, line in enumerate(lines)]

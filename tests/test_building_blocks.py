@@ -28,7 +28,7 @@ from tests.support.tables import assert_same_rows, tuples, write_text
 
 def test_tokens_and_white_space_agree_with_python(spark):
     draw = random.Random(1)
-    pieces = [*"abAB'' .1éİK​﻿", "the", " of ", *text.WHITE_SPACE[::3]]
+    pieces = [*"abAB'' .1\u00e9\u0130\u212a\u200b\ufeff", "the", " of ", *text.WHITE_SPACE[::3]]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(1500)] + [*text.WHITE_SPACE]
     result = spark.createDataFrame(texts, "string").select(
         "value", text.tokens("value"), text.term_counts("value"), text.cleaned("value"), text.trimmed("value")

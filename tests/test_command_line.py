@@ -108,7 +108,8 @@ def test_a_failed_load_leaves_the_served_tables(spark, rankmill, files, tmp_path
     write_text(export / "postings" / "part-bad", ["rivers\t1:0.5,2"])
     with pytest.raises(Exception, match="malformed line"):
         rankmill("load-index", export, served)
-    expected = [(term, *held) for term, weights in brute_force.term_weights(ARTICLES).items() for held in weights.items()]
+    weights = brute_force.term_weights(ARTICLES)
+    expected = [(term, *held) for term in weights for held in weights[term].items()]
     assert_same_rows(open_serving_tables(spark, str(served)).postings, expected)
 
 
@@ -158,4 +159,5 @@ def test_only_sound_releases_are_published_and_only_once(rankmill, tmp_path, rep
 def test_a_named_query_writes_its_result(spark, rankmill, tables, tmp_path):
     assert rankmill("query", "rejected_lines", tables.path, tmp_path) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), tuples(tables.stated("rejected_lines")))
-    assert set(tuples(spark.read.parquet(str(tmp_path / "quarantine")).drop("reason"))) < set(tables.rows("article_lines"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("reason")
+    assert set(tuples(quarantined)) < set(tables.rows("article_lines"))

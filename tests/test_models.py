@@ -24,7 +24,8 @@ def test_link_spam_is_recognized(spark, sample_tables):
     labels = {article: is_spam for _, article, is_spam in sample_tables.rows("page_reviews") if is_spam is not None}
     assert Counter(row[:3] for row in rows) == {(one, labels.get(one), one % 5 == 0): 1 for one in sample_tables.graph}
     assert all(0 <= score <= 1 for *_, score in rows)
-    spam, sound = ([score for _, label, held_out, score in rows if held_out and label is kind] for kind in (True, False))
+    tested = [(label, score) for _, label, held_out, score in rows if held_out]
+    spam, sound = ([score for label, score in tested if label is kind] for kind in (True, False))
     assert share_in_order(product(spam, sound)) >= 0.8
 
 
@@ -35,7 +36,8 @@ def test_learned_ranking_orders_held_out_queries(spark, sample_tables):
             grades[query.strip(), article] = grade
             first_ids.setdefault(query.strip(), grade_id)
     rows = tuples(models.learn_search_ranking(spark, sample_tables.path))
-    assert sorted(row[:4] for row in rows) == sorted((*pair, grades[pair], first_ids[pair[0]] % 5 == 0) for pair in grades)
+    expected = [(query, article, grade, first_ids[query] % 5 == 0) for (query, article), grade in grades.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     for query, _, grade, held_out, score in sorted(rows, key=lambda row: -row[2]):
         held_out_queries[query] += [(grade, score)] * held_out
     pairs = [pair for graded in held_out_queries.values() for pair in combinations(graded, 2)]

@@ -76,8 +76,8 @@ def test_top_ranked_articles(spark, tables):
 
 
 def test_each_damping_stops_on_its_own(spark, tables):
-    rankings = {percent: brute_force.pagerank(tables.graph, percent / 100) for percent in (50, 70, 85, 95)}
-    expected = [(percent, *rank, len(deltas)) for percent, (ranks, deltas) in rankings.items() for rank in ranks.items()]
+    runs = {percent: brute_force.pagerank(tables.graph, percent / 100) for percent in (50, 70, 85, 95)}
+    expected = [(percent, *rank, len(deltas)) for percent, (ranks, deltas) in runs.items() for rank in ranks.items()]
     assert_same_rows(ranking.damping_sweep(spark, tables.path), expected)
 
 

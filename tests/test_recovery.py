@@ -6,7 +6,9 @@ import pytest
 
 from rankmill.jobs import indexing
 from rankmill.jobs.updates import ArticleTable, GraphTable
+from rankmill.plans import streams
 from rankmill.plans.inputs import DataFolder
+from rankmill.runtime.session import DEFAULT_SETTINGS, STATE_STORE_SETTING, session_settings
 from rankmill.sources.versioned import VersionedFolder
 from rankmill.streaming import corpus, requests
 from rankmill.streaming.feeds import read_feed
@@ -24,6 +26,7 @@ STREAMS = {
     "stream_trending_queries": ("search_requests", requests.track_trending, None),
     "stream_search_sessions": ("search_requests", requests.track_sessions, None),
 }
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 
 
 @pytest.fixture
@@ -43,7 +46,8 @@ def test_a_stream_repeats_an_unconfirmed_batch_and_takes_late_rows(spark, tables
     rows, fixed = tables.rows(table)[::-1], [fixed_input(data)] if fixed_input else []
 
     def run():
-        return job(read_feed(spark, str(tmp_path / "feed"), table), *fixed, str(tmp_path / "job")).result()
+        with session_settings(spark, FEW_PARTITIONS):
+            return job(read_feed(spark, str(tmp_path / "feed"), table), *fixed, str(tmp_path / "job")).result()
 
     write_rows(tmp_path / "feed" / "first.parquet", table, rows[::2])
     run()
@@ -54,6 +58,13 @@ def test_a_stream_repeats_an_unconfirmed_batch_and_takes_late_rows(spark, tables
     assert_same_rows(run(), tuples(tables.stated(name)))
 
 
+def test_a_backfill_on_the_default_state_store_can_be_run_again(spark, tables, tmp_path):
+    with session_settings(spark, {STATE_STORE_SETTING: DEFAULT_SETTINGS[STATE_STORE_SETTING], **FEW_PARTITIONS}):
+        streams.stream_latency_alerts(spark, tables.path, str(tmp_path))
+        again = streams.stream_latency_alerts(spark, tables.path, str(tmp_path))
+    assert_same_rows(again, tuples(tables.stated("stream_latency_alerts")))
+
+
 def test_late_and_repeated_edits_change_no_article(spark, tables, data, newest_edits_first, tmp_path):
     table = ArticleTable(spark, str(tmp_path))
     table.create(data.articles())

@@ -54,10 +54,8 @@ def compared_ranks(run):
     truth, produced = {article: value for _, article, value in rank_entries(run["ranks.truth"])}, defaultdict(list)
     for _, article, value in rank_entries(run["ranks.txt"]):
         produced[article].append(value)
-    return [
-        (one, truth.get(one), produced[one], sum(one in truth and departs(value, truth[one]) for value in produced[one]))
-        for one in {*truth, *produced}
-    ]
+    wrong = Counter(one for one in truth for value in produced[one] if departs(value, truth[one]))
+    return [(one, truth.get(one), produced[one], wrong[one]) for one in {*truth, *produced}]
 
 
 def line_counts(run):
@@ -102,12 +100,13 @@ def expected_verdicts(run):
         answer = answers.get(query, [])
         scores, titles = ({hit[1]: hit[field] for hit in truth} for field in (2, 3))
         pairs = list(zip(answer, truth))
+        swaps = [(hit, true) for hit, true in pairs if hit[1] != true[1]]
         verdict = first_that_applies(
             no_answer=query not in answers,
             bad_positions=any(hit[0] != place for place, hit in enumerate(answer, 1)),
             wrong_count=len(answer) != len(truth),
             wrong_score=any(departs(hit[2], true[2]) for hit, true in pairs),
-            wrong_article=any(hit[1] != true[1] and departs(scores.get(hit[1], math.inf), true[2]) for hit, true in pairs),
+            wrong_article=any(departs(scores.get(hit[1], math.inf), true[2]) for hit, true in swaps),
             wrong_title=any(hit[3] != titles.get(hit[1]) for hit in answer),
         )
         yield query, len(truth), len(answer), verdict or "pass"
