@@ -14,6 +14,10 @@ LEADERS_PER_BUCKET = 32
 
 # A term with this much of an article's weight can make it similar to another without any second term.
 _DOMINANT_WEIGHT = 0.45
+
+# A bucket's terms and the more common ones must be able to supply this share of the least similarity.
+_REACHABLE_SHARE = 0.6
+
 _TIE_MARGIN = 1e-9
 
 _PAIR = ["article_id", "related_id"]
@@ -22,37 +26,45 @@ _PAIR = ["article_id", "related_id"]
 def related_articles(index: SearchIndex, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """``(article_id, related_id, similarity)``: up to ``k`` neighbours per article, with their exact cosine.
 
-    Articles are compared only if they share a bucket, that is, two of their keywords or a dominant one. This is
-    the one approximation: similar articles nearly always do, and unrelated ones rarely. In a bucket everyone meets
-    the leading members first. The other members are then met only by the articles for which they could still beat
-    the ``k``-th neighbour found, so a large family of copies costs work in proportion to its size.
+    Articles are compared only if they share a bucket, that is, two of their keywords or a dominant one, and could
+    be fairly similar without any rarer term. This is the one approximation: similar articles nearly always pass,
+    and unrelated ones rarely. In a bucket everyone meets the leading members first. The other members are then met
+    only by the articles for which they could still beat the ``k``-th neighbour found, so a large family of copies
+    costs work in proportion to its size.
     """
-    vectors = materialize(_unit_vectors(index))
-    members = materialize(_bucket_members(spread(vectors, "article_id")))
+    vectors, least_reach = materialize(_unit_vectors(index)), _REACHABLE_SHARE * min_similarity
+    members = materialize(_bucket_members(spread(vectors, "article_id")).where(F.col("reach") >= least_reach))
     sizes, measured = materialize_measured(members.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
     members = materialize(join_skewed(members, sizes, "bucket"))
     leaders = materialize(top_k(members, ["bucket"], [F.desc("reach"), "article_id"], LEADERS_PER_BUCKET))
-    pairs = join_skewed(members, leaders.selectExpr("bucket", "article_id AS related_id"), "bucket")
+    pairs = join_skewed(members.withColumn("bar", F.lit(least_reach)), _as_related(leaders), "bucket")
     nearest = _nearest(_cosines(pairs, vectors), k, min_similarity)
-    if (measured["largest"] or 0) <= LEADERS_PER_BUCKET:
-        return nearest.drop("position")
+    if (measured["largest"] or 0) > LEADERS_PER_BUCKET:
+        nearest = materialize(nearest)
+        further = _cosines(_pairs_with_followers(members, leaders, nearest, k, least_reach), vectors)
+        nearest = _nearest(nearest.drop("position").union(further.join(nearest, _PAIR, "left_anti")), k, min_similarity)
+    return nearest.drop("position")
 
-    nearest = materialize(nearest)
+
+def _pairs_with_followers(
+    members: DataFrame, leaders: DataFrame, nearest: DataFrame, k: int, least_reach: float
+) -> DataFrame:
+    """The articles whose ``bar`` a member behind the leaders might still reach, each with those members."""
     bars = nearest.where(F.col("position") == k).select("article_id", (F.col("similarity") + _TIE_MARGIN).alias("bar"))
     crowded = members.where(F.col("count") > LEADERS_PER_BUCKET)
     last_leaders = leaders.where(F.col("position") == LEADERS_PER_BUCKET).selectExpr("bucket", "reach AS best_left")
     unsettled = (
         join_skewed(crowded, last_leaders, "bucket")
         .join(bars, "article_id", "left")
-        .fillna(min_similarity, ["bar"])
+        .fillna(least_reach, ["bar"])
         .where("reach * best_left >= bar")
     )
-    followers = crowded.join(leaders, ["bucket", "article_id"], "left_anti").selectExpr(
-        "bucket", "article_id AS related_id", "reach AS related_reach"
-    )
-    pairs = join_skewed(followers, materialize(unsettled), "bucket").where("reach * related_reach >= bar")
-    further = _cosines(pairs.join(nearest, _PAIR, "left_anti"), vectors)
-    return _nearest(nearest.drop("position").union(further), k, min_similarity).drop("position")
+    followers = crowded.join(leaders, ["bucket", "article_id"], "left_anti")
+    return join_skewed(_as_related(followers), materialize(unsettled), "bucket")
+
+
+def _as_related(members: DataFrame) -> DataFrame:
+    return members.selectExpr("bucket", "article_id AS related_id", "reach AS related_reach")
 
 
 def _unit_vectors(index: SearchIndex) -> DataFrame:
@@ -62,10 +74,16 @@ def _unit_vectors(index: SearchIndex) -> DataFrame:
         index.weighted_postings()
         .where("weight > 0")
         .groupBy("article_id")
-        .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sort_array(F.collect_list(entry), False).alias("held"))
-        .where("size(held) > 0")
+        .agg(
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+            F.sort_array(F.collect_list(entry), asc=False).alias("entries"),
+        )
+        .where("size(entries) > 0")
         .selectExpr(
-            "article_id", "held.term_id AS term_ids", "held.df AS dfs", "transform(held.weight, w -> w / norm) AS weights"
+            "article_id",
+            "entries.term_id AS term_ids",
+            "entries.df AS dfs",
+            "transform(entries.weight, weight -> weight / norm) AS weights",
         )
     )
 
@@ -95,8 +113,9 @@ def _bucket_members(vectors: DataFrame) -> DataFrame:
 
 
 def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    pairs = materialize(pairs.where("article_id != related_id").select(*_PAIR).distinct())
-    pairs, vectors = spread(pairs, "article_id"), vectors.drop("dfs")
+    """The ``similarity`` of the distinct pairs whose reaches allow it to meet their ``bar``."""
+    pairs = pairs.where("article_id != related_id AND reach * related_reach >= bar").select(*_PAIR).distinct()
+    pairs, vectors = spread(materialize(pairs), "article_id"), vectors.drop("dfs")
     pairs = join_skewed(pairs, vectors, "article_id")
     pairs = join_skewed(pairs, vectors.toDF("related_id", "related_term_ids", "related_weights"), "related_id")
     products = F.expr(

@@ -12,6 +12,15 @@ from tests.support.odd_tables import odd_tables
 from tests.support.tables import Tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also repeat the queries under unusual conditions")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("thorough") and not item.config.getoption("--thorough"):
+        pytest.skip("runs with --thorough")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -18,6 +18,7 @@ def empty_tables(tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", named_queries())
 def test_empty_tables_give_no_rows_or_zeros(spark, empty_tables, name):
     assert tuples(named_queries()[name](spark, empty_tables.path)) == SUMMARY_ROWS.get(name, [])
