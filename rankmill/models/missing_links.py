@@ -55,7 +55,8 @@ def _prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
     """Pairs of different articles with their two-click ``paths``, the ``flow`` along those, and their direct links.
 
     The targets with none of these differ only in their in-links. Of them an article gets as many of the most linked
-    as leave ``k`` beside itself and its own targets, so no pair that is left out could score higher.
+    as leave ``k`` beside itself and its own targets, so no pair that is left out could score higher. A link alone
+    does not make a prospect: the model would learn that pairs without any evidence are always linked.
     """
     links = spread(pages, "article_id").selectExpr("article_id", "explode(targets) AS target_id")
     relays = pages.where(F.col("outdeg") <= LIST_PAGE_TARGETS).selectExpr("article_id AS target_id", "targets")
@@ -80,5 +81,7 @@ def _prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
             F.coalesce(F.sum("flow"), F.lit(0.0)).alias("flow"),
             (F.count("is_linked") > 0).alias("is_linked"),
             (F.count("is_returned") > 0).alias("is_returned"),
+            F.count_if(F.isnull("is_linked")).alias("reasons"),
         )
+        .where("reasons > 0")
     )

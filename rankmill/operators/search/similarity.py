@@ -113,17 +113,20 @@ def _bucket_members(vectors: DataFrame) -> DataFrame:
 
 
 def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The ``similarity`` of the distinct pairs whose reaches allow it to meet their ``bar``."""
-    pairs = pairs.where("article_id != related_id AND reach * related_reach >= bar").select(*_PAIR).distinct()
-    pairs, vectors = spread(materialize(pairs), "article_id"), vectors.drop("dfs")
+    """The ``similarity``, from both sides, of the pairs whose reaches allow it to meet their ``bar``."""
+    hopeful = pairs.where("article_id != related_id AND reach * related_reach >= bar")
+    pairs = materialize(hopeful.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR).distinct())
+    pairs, vectors = spread(pairs, *_PAIR), vectors.drop("dfs")
     pairs = join_skewed(pairs, vectors, "article_id")
     pairs = join_skewed(pairs, vectors.toDF("related_id", "related_term_ids", "related_weights"), "related_id")
-    products = F.expr(
-        """transform(array_intersect(term_ids, related_term_ids), term_id ->
-               weights[array_position(term_ids, term_id) - 1]
-               * related_weights[array_position(related_term_ids, term_id) - 1])"""
+    weight = F.expr("weights[array_position(term_ids, term_id) - 1]")
+    related_weight = F.expr("related_weights[array_position(related_term_ids, term_id) - 1]")
+    return (
+        pairs.withColumn("term_id", F.explode(F.array_intersect("term_ids", "related_term_ids")))
+        .groupBy(*_PAIR)
+        .agg(F.sum(weight * related_weight).alias("similarity"))
+        .select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR), "similarity")
     )
-    return pairs.select(*_PAIR, computed_once(array_sum(products)).alias("similarity"))
 
 
 def _nearest(cosines: DataFrame, k: int, min_similarity: float) -> DataFrame:
