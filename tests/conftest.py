@@ -11,6 +11,20 @@ from rankmill.runtime.session import STATE_STORE_SETTING, build_session, session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import Tables
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# On tiny tables, RocksDB, checksum files, large memory pages and the optimizing compiler would only cost time.
+SMALL_TABLE_SETTINGS = {
+    STATE_STORE_SETTING: f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--thorough", action="store_true", help="also repeat the queries under unusual conditions")
@@ -29,10 +43,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tables are tiny, so RocksDB, large memory pages and the optimizing compiler would only cost time.
-        STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
-        "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        **SMALL_TABLE_SETTINGS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
