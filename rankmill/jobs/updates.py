@@ -52,16 +52,7 @@ class GraphTable:
         Returns every link gained or lost: ``(source_id, target_id, change_type, cause)``.
         """
         stored = self.table.read(before=version)
-        newer = newer_edits(edits, stored.drop("wanted")).select("*", wanted_targets())
-        edited = materialize(
-            newer.selectExpr(
-                "article_id",
-                "if(is_deleted, array(), wanted) AS wanted",
-                *STAMP,
-                "coalesce(stored.targets, array()) AS old_targets",
-                "is_deleted != coalesce(stored.is_deleted, true) AS came_or_went",
-            )
-        )
+        edited = materialize(_edited_pages(edits, stored))
         unedited = stored.join(edited, "article_id", "left_anti")
         links = stored.selectExpr("article_id", "explode(wanted) AS target_id")
         moved = edited.where("came_or_went").selectExpr("article_id AS target_id")
@@ -70,16 +61,37 @@ class GraphTable:
         live_ids = materialize(union_all([edited, unedited]).where("NOT is_deleted").select("article_id"))
         changed = materialize(resolve_targets(pages, live_ids))
         self.table.upsert(changed, version)
-        sides = "'added', array_except(targets, old_targets), 'removed', array_except(old_targets, targets)"
-        return changed.selectExpr("*", f"stack(2, {sides}) AS (change_type, ids)").selectExpr(
-            "article_id AS source_id",
-            "explode(ids) AS target_id",
-            "change_type",
-            """CASE WHEN came_or_went IS NOT NULL THEN 'source_edited'
-                    WHEN change_type = 'added' THEN 'target_inserted'
-                    ELSE 'target_deleted' END AS cause""",
-        )
+        return _link_changes(changed)
 
     def read(self) -> LinkGraph:
         """The current graph."""
         return store_graph(self.table.read().where("NOT is_deleted").select("article_id", "targets"))
+
+
+def _edited_pages(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new rows of the edited articles; ``came_or_went`` marks those that the edit inserts or deletes."""
+    newer = newer_edits(edits, stored.drop("wanted")).select("*", wanted_targets())
+    return newer.selectExpr(
+        "article_id",
+        "if(is_deleted, array(), wanted) AS wanted",
+        *STAMP,
+        "coalesce(stored.targets, array()) AS old_targets",
+        "is_deleted != coalesce(stored.is_deleted, true) AS came_or_went",
+    )
+
+
+def _link_changes(pages: DataFrame) -> DataFrame:
+    """The differences between ``old_targets`` and ``targets``. Only edited pages have a ``came_or_went``."""
+    differences = pages.selectExpr(
+        "*",
+        """stack(2, 'added', array_except(targets, old_targets),
+                    'removed', array_except(old_targets, targets)) AS (change_type, ids)""",
+    )
+    return differences.selectExpr(
+        "article_id AS source_id",
+        "explode(ids) AS target_id",
+        "change_type",
+        """CASE WHEN came_or_went IS NOT NULL THEN 'source_edited'
+                WHEN change_type = 'added' THEN 'target_inserted'
+                ELSE 'target_deleted' END AS cause""",
+    )

@@ -3,6 +3,9 @@
 import hashlib
 import json
 import logging
+import math
+import shutil
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +16,7 @@ from rankmill.jobs.ingest import MARKER_NAME
 from rankmill.jobs.serving import open_serving_tables
 from rankmill.sources import layouts
 from tests.support import brute_force
-from tests.support.tables import article_line, assert_same_rows, read_parts, tuples, write_text
+from tests.support.tables import article_line, assert_same_rows, read_parts, tuples, write_rows, write_text
 
 LINES = [
     article_line(3, "an earlier version", [1]),
@@ -101,6 +104,15 @@ def test_a_malformed_or_repeated_rank_fails_the_index_job(rankmill, files, tmp_p
     assert rankmill("ask", tmp_path / "index", "rivers") == 1
 
 
+def test_edits_reach_a_written_index(rankmill, files, tmp_path, capsys):
+    index, edits, moment = tmp_path / "index", tmp_path / "edits.parquet", datetime(2025, 3, 3)
+    shutil.copytree(files.output / "index", index)
+    write_rows(edits, "article_edits", [(1, 4, moment, False, "Oceans", "Oceans are salty.", [], moment)])
+    assert rankmill("update-index", edits, index) == rankmill("ask", index, "oceans") == 0
+    position, article, score, title = capsys.readouterr().out.split()
+    assert (position, article, float(score), title) == ("1", "4", pytest.approx(RANKS[4] * math.log(4)), "Oceans")
+
+
 def test_a_failed_load_leaves_the_served_tables(spark, rankmill, files, tmp_path):
     export, served = tmp_path / "export", tmp_path / "served"
     assert rankmill("export-index", files.output / "index", export) == 0
