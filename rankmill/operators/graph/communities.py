@@ -17,8 +17,10 @@ LABELS = 64
 # Only this share of the articles may move in a step; if all did, neighbours would swap labels for ever.
 _MOVING_PERCENT = 80
 
-# The search ends when a step raises the modularity by less than this share of it.
-_MIN_GAIN = 0.03
+# Groups take some steps to emerge from random labels. After those, the search ends with the first step that raises
+# the modularity by less than this share of it.
+_MIN_STEPS = 8
+_MIN_GAIN = 0.02
 
 
 def communities(graph: LinkGraph, max_steps: int = 40) -> DataFrame:
@@ -44,7 +46,7 @@ def _propagate_labels(graph: LinkGraph, pairs: DataFrame, max_steps: int) -> Dat
             votes = offers.groupBy("article_id", "offer").count().join(hashed(state), "article_id")
             state, measured = loop.advance(_move(votes, shares, f"step {step}"), [F.sum("inside").alias("inside")])
             earlier, modularity = modularity, measured["inside"] / link_ends - sum(share**2 for share in shares)
-            if step > 2 and modularity - earlier <= _MIN_GAIN * abs(modularity):
+            if step >= _MIN_STEPS and modularity - earlier <= _MIN_GAIN * abs(modularity):
                 break
         return materialize(state.select("article_id", "label"))
 

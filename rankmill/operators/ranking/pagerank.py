@@ -148,6 +148,7 @@ class _Lane:
         landing = F.col(walk.landing) if walk.landing else F.lit(True)
         start = F.col(walk.start) if walk.start else landing.cast("double")
         is_own, own = F.col("receiver_id") == F.col("article_id"), self._column
+        self._received, self._landing = own("received"), own("landing")
         (self.share,) = self._named(share=F.try_divide(F.lit(float(walk.options.damping)), walk.outdeg))
         self.traits = self._named(
             landing=F.max(landing.cast("int")), start=F.max(start), is_dangling=F.max(walk.outdeg) == 0
@@ -177,7 +178,7 @@ class _Lane:
         """What an article received, plus its part of all that was not passed along links."""
         jump = (1 - self.options.damping * (1 - self._dangling_rank)) / max(self._landings, 1)
         # Spark compiles a bare number into the generated code but passes an array to it, so all steps share one class.
-        return self._named(rank=self._column("received") + doubles([0, jump])[self._column("landing")])[0]
+        return self._named(rank=self._received + doubles([0, jump])[self._landing])[0]
 
     def is_checkpoint_due(self) -> bool:
         """Whether the coming step is one of those that are checkpointed."""
