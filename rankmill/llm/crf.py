@@ -59,8 +59,9 @@ def fit(sequences: Sequences, tags: np.ndarray) -> ChainModel:
     tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & follows[1:])
     # The features' weights, then the bias and the coupling.
     prior = np.append(np.zeros(len(slots)), [np.log((tags.sum() + 0.5) / (len(tags) + 50)), 0])
-    values, steps, last_direction = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
-    for _ in range(_TRAINING_STEPS):
+    values, steps, last_direction = prior.copy(), np.full(len(prior), 0.3), np.zeros(len(prior))
+    # The largest step shrinks to nothing, or weights that offset each other would still be swinging at the end.
+    for largest_step in np.linspace(0.6, 0, _TRAINING_STEPS, endpoint=False):
         odds = _odds(values[feature].sum(axis=1) + values[-2])[sequences.word]
         single, paired = forward_backward(odds, follows, values[-1])
         surplus = np.bincount(sequences.word, tags - single, words)
@@ -68,7 +69,7 @@ def fit(sequences: Sequences, tags: np.ndarray) -> ChainModel:
         gradient = np.append(by_feature, [surplus.sum(), tagged_pairs - paired.sum()])
         direction = np.sign(gradient - _WEIGHT_DECAY * (values - prior))
         agreement = direction * last_direction
-        steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1.0)
+        steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), largest_step)
         last_direction = np.where(agreement < 0, 0, direction)
         values += last_direction * steps
     weights = np.zeros(2**_SLOT_BITS, np.float32)

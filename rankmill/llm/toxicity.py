@@ -24,13 +24,13 @@ THRESHOLD = 0.7
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
-# A word's features are the word itself and its beginnings of so many bytes.
+# A word's features are its beginnings of so many bytes and, last, the word itself.
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8, 10, 12)
 
-# A feature marks toxic tokens if its documents are likelier, by this much in the logarithm, to be toxic at this rate
-# than at the sample's.
-_MARKER_EVIDENCE = 9.0
+# A feature's evidence is the log of how much likelier its documents are to be toxic at this rate than at the
+# sample's. Above the first bound it marks a word as toxic, and below the second it clears it.
 _MARKER_RATE = 0.9
+_MARKING_EVIDENCE, _CLEARING_EVIDENCE = 9.0, -4.0
 
 # Rates of toxic tokens below this are taken for noise.
 _NOISE_RATE = 0.001
@@ -146,8 +146,8 @@ def _tokenize(column: pa.Array | pa.ChunkedArray) -> tuple[Texts, np.ndarray, np
     words = Texts.of(pc.utf8_lower(tokens.dictionary))
     first, sizes = words.offsets[:-1], np.diff(words.offsets)
     features = np.zeros((len(first), 1 + len(_PREFIX_BYTES)), np.uint64)
-    features[:, 0] = words.hashes(first, first + sizes)
-    for place, size in enumerate(_PREFIX_BYTES, 1):
+    features[:, -1] = words.hashes(first, first + sizes)
+    for place, size in enumerate(_PREFIX_BYTES):
         long_enough = np.flatnonzero(sizes >= size)
         features[long_enough, place] = words.hashes(first[long_enough], first[long_enough] + size, seed=size)
     word = tokens.indices.to_numpy().astype(np.int64)
@@ -155,10 +155,10 @@ def _tokenize(column: pa.Array | pa.ChunkedArray) -> tuple[Texts, np.ndarray, np
 
 
 def _token_tags(sequences: crf.Sequences, is_toxic: np.ndarray) -> np.ndarray:
-    """The tokens of toxic documents that have a feature which marks such documents."""
+    """The tokens of toxic documents whose most specific feature with clear evidence marks such documents."""
     document, word = owners_of(sequences.lengths), sequences.word
     # A word counts once between the same neighbours, or copies of one toxic text would make markers of all its words.
-    identity = sequences.features[word, 0]
+    identity = sequences.features[word, -1]
     _, fresh = np.unique(mix(mix(np.roll(identity, 1)) + identity) + np.roll(identity, -1), return_index=True)
     kinds, feature = np.unique(sequences.features, return_inverse=True)
     uses, _ = np.unique(feature[word[fresh]] << 32 | document[fresh, None], return_counts=True)
@@ -166,8 +166,10 @@ def _token_tags(sequences: crf.Sequences, is_toxic: np.ndarray) -> np.ndarray:
     toxic, clean = (np.bincount(uses[chosen] >> 32, minlength=len(kinds)) for chosen in (in_toxic, ~in_toxic))
     usual = (np.count_nonzero(is_toxic[document[fresh]]) + 1) / (len(fresh) + 2)
     evidence = toxic * np.log(_MARKER_RATE / usual) + clean * np.log((1 - _MARKER_RATE) / (1 - usual))
-    is_marker = (evidence > _MARKER_EVIDENCE) & (kinds != 0) & (usual < _MARKER_RATE)
-    return is_marker[feature].any(axis=1)[word] & is_toxic[document]
+    is_marked = np.zeros(len(feature), bool)
+    for found in np.where((kinds != 0) & (usual < _MARKER_RATE), evidence, 0)[feature].T:
+        is_marked = (is_marked | (found > _MARKING_EVIDENCE)) & (found > _CLEARING_EVIDENCE)
+    return is_marked[word] & is_toxic[document]
 
 
 def _evidence(marginals: np.ndarray, sequences: crf.Sequences) -> np.ndarray:
