@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankmill.llm.batches import run_heads
-from rankmill.llm.warc import archives_in, read_captures
+from rankmill.llm.warc import archives_in, read_captures, read_manifest
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.runtime.session import parallelism, shuffle_tasks
 
@@ -119,7 +119,7 @@ def _sorted_runs(spark: SparkSession, folder: str) -> DataFrame:
                 capture["place_in_run"] = place
             yield pa.RecordBatch.from_pylist(run, _RUN_SCHEMA)
 
-    manifest = warc.read_manifest(spark, folder)
+    manifest = read_manifest(spark, folder)
     tasks = max(1, min(manifest.count(), shuffle_tasks(spark)))
     return manifest.repartition(tasks).mapInArrow(index, from_arrow_schema(_RUN_SCHEMA))
 

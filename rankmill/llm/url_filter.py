@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmill.functions.arrays import computed_once
 from rankmill.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade, listed_keys
 from rankmill.runtime.scratch import materialize_measured
 
@@ -41,8 +42,10 @@ def judge_urls(
     )
     keys = _possible_keys(measured["labels"] or 1, sorted(measured["path_lengths"] or [0]))
     cascade = build_cascade(listed, located.select(F.explode(keys).alias("key")), max_cascade_bytes)
+    fitting = listed_keys(pages.sparkSession, cascade)(F.col("keys"))
+    judged = located.withColumn("keys", computed_once(keys)).withColumn("fitting", fitting)
     best = F.array_max(F.transform("fitting", _precedence))
-    return located.withColumn("fitting", listed_keys(pages.sparkSession, cascade)(keys)).select(
+    return judged.select(
         *located.columns, best["rule"].alias("rule"), F.coalesce(best["verdict"], F.lit(default)).alias("verdict")
     )
 
