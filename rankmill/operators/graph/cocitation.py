@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankmill.operators.graph.links import LinkGraph
 from rankmill.operators.grouping import first_of_group, top_k, union_all
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import join_many, join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.runtime.session import shuffle_tasks
 
@@ -85,18 +85,18 @@ def _long_list_partners(listed: DataFrame, k: int) -> DataFrame:
     members = materialize(listed.groupBy("article_id").agg(signature.alias("class_id")))
     leaders = materialize(top_k(members, ["class_id"], ["article_id"], k + 1))
     lists = materialize(join_skewed(listed, leaders.where("position = 1"), "article_id"))
-    longest = first_of_group(lists, ["class_id"], [F.desc("outdeg"), "list_id"]).select("class_id", "list_id")
+    longest = first_of_group(lists, ["class_id"], [F.desc("outdeg"), "list_id"])
+    longest = materialize(longest.select("class_id", "list_id"))
     shorter = lists.select(*longest.columns).join(longest, longest.columns, "left_anti")
     others = lists.selectExpr("list_id", "class_id AS other_class")
-    overlaps = (
-        join_skewed(shorter, others, "list_id")
-        .groupBy("class_id", "other_class")
-        .count()
-        .join(longest, "class_id")
+    in_shorter = materialize(join_many(shorter, others, "list_id").groupBy("class_id", "other_class").count())
+    overlaps = materialize(
+        join_skewed(in_shorter, longest, "class_id")
         .join(others.withColumn("in_longest", F.lit(1)), others.columns, "left")
         .selectExpr("class_id", "other_class", "count + coalesce(in_longest, 0) AS cocitations")
         .where(F.col("cocitations") >= MIN_COCITATIONS)
     )
-    offers = overlaps.join(leaders.selectExpr("class_id AS other_class", "article_id AS related_id"), "other_class")
+    partners = leaders.selectExpr("class_id AS other_class", "article_id AS related_id")
+    offers = join_skewed(overlaps, partners, "other_class")
     best = materialize(top_k(offers, ["class_id"], [F.desc("cocitations"), "related_id"], k + 1))
     return join_skewed(members, best, "class_id").where("article_id != related_id").select(*_PAIR, "cocitations")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankmill.functions.arrays import computed_once
 from rankmill.operators.graph.links import LinkGraph
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import join_many, join_skewed
 from rankmill.runtime.scratch import materialize
 from rankmill.runtime.session import shuffle_tasks
 
@@ -56,7 +56,7 @@ def _candidates(sets: DataFrame, min_percent: int) -> DataFrame:
     short_prefixes = prefixes.where((100 + min_percent) * place <= (100 - min_percent) * size)
     others = short_prefixes.selectExpr("target_id", "set_id AS other_id", "size AS other_size")
     return (
-        join_skewed(prefixes, others, "target_id")
+        join_many(prefixes, others, "target_id")
         .where("other_size < size OR other_size = size AND other_id < set_id")
         .where(100 * F.col("other_size") >= min_percent * size)
         .select("set_id", "other_id")

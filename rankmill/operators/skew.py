@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmill.runtime.scratch import materialize
@@ -17,6 +17,9 @@ DEFAULT_MIN_HOT_ROWS = 100_000
 
 _PROBES_PER_HOT_KEY = 100
 
+# Up to this many keys are passed to a scan as a filter, which skips most of a table that is sorted by them.
+_MAX_PUSHED_KEYS = 100
+
 # Spark gives a task at least this many bytes of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -53,15 +56,19 @@ class Salting:
 def plan_salting(rows: DataFrame, keys: Sequence[str], most_per_key: float = math.inf) -> Salting:
     """Find the hot keys from a sample. There are at most two per task, which bounds what is collected."""
     spark = rows.sparkSession
-    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_hot_rows = _min_hot_rows(spark)
     if most_per_key <= min_hot_rows:
         return Salting(keys)
-    fraction, most_hot_keys = min(1.0, _PROBES_PER_HOT_KEY / min_hot_rows), 2 * shuffle_tasks(spark)
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / min_hot_rows)
     probes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    counts = dict(probes.rollup("key").count().orderBy(F.desc("count")).take(most_hot_keys + 1))
-    limit = max(min_hot_rows * fraction, counts.pop(None, 0) / most_hot_keys)
-    hot = {key: count for key, count in counts.items() if count > limit}
-    return Salting(keys, list(hot), math.ceil(2 * max(hot.values()) / limit)) if hot else Salting(keys)
+    return _salt_heaviest(probes.withColumn("load", F.lit(1)), keys, min_hot_rows * fraction)
+
+
+def plan_pair_salting(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Salting:
+    """Find the keys that are hot in a join's result, by the product of their rows on both sides."""
+    left, right = (side.groupBy(F.xxhash64(*keys).alias("key")).count() for side in (rows, partners))
+    loads = left.join(right.toDF("key", "partners"), "key").selectExpr("key", "double(count) * partners AS load")
+    return _salt_heaviest(loads, keys, _min_hot_rows(rows.sparkSession))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -81,6 +88,32 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return join_shuffled(salting.scatter(rows), salting.replicate(lookup), salting.join_keys, how).drop("_salt")
 
 
+def join_many(rows: DataFrame, partners: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Join ``rows`` to stored ``partners`` where a key can have many of both, so that the result is spread evenly.
+
+    Like ``join_skewed`` it broadcasts partners of a measured size; the rows of a key are then dealt out to all tasks.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if fits_broadcast(partners):
+        return rows.repartition(shuffle_tasks(rows.sparkSession), *rows.columns).join(F.broadcast(partners), keys)
+    salting = plan_pair_salting(rows, partners, keys)
+    # Spark would merge partitions by the size of the inputs, which says nothing about that of the result.
+    scattered = salting.scatter(rows).repartition(shuffle_tasks(rows.sparkSession), *salting.join_keys)
+    return join_shuffled(scattered, salting.replicate(partners), salting.join_keys).drop("_salt")
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose key is among those of ``wanted``, from a single scan of it.
+
+    A few keys are pushed into the scan. More are broadcast if their size allows it; beyond that, adaptive execution
+    splits the partitions of hot keys.
+    """
+    keys = wanted.select(key).distinct()
+    if len(few := keys.take(_MAX_PUSHED_KEYS + 1)) <= _MAX_PUSHED_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in few]))
+    return table.join(materialize(keys), key, "left_semi").select(*table.columns)
+
+
 def join_sparse(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``join_skewed`` for rows that need little of a large stored table, which is then only scanned, not shuffled."""
     if not fits_broadcast(table) and fits_broadcast(wanted := materialize(rows.select(key).distinct())):
@@ -97,3 +130,16 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a stored table out to all cores if it is too small for Spark to split that far; else leave it alone."""
     cores = parallelism(table.sparkSession)
     return table.repartition(cores, *keys) if stored_bytes(table) < cores * _SMALLEST_SPLIT_BYTES else table
+
+
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def _salt_heaviest(loads: DataFrame, keys: Sequence[str], least_load: float) -> Salting:
+    """The salting for rows ``(key, load)``, where ``key`` is the hash of the keys."""
+    most_hot_keys = 2 * shuffle_tasks(loads.sparkSession)
+    totals = dict(loads.rollup("key").agg(F.sum("load").alias("load")).orderBy(F.desc("load")).take(most_hot_keys + 1))
+    limit = max(least_load, totals.pop(None, 0) / most_hot_keys)
+    hot = {key: load for key, load in totals.items() if load > limit}
+    return Salting(keys, list(hot), math.ceil(2 * max(hot.values()) / limit)) if hot else Salting(keys)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rankmill.runtime.scratch import checkpoint, store_measured
-from rankmill.runtime.session import parallelism, session_settings
+from rankmill.runtime.session import session_settings, shuffle_tasks
 
 # Fewer rows are not worth a task of their own, and more would crowd its memory.
 _MIN_ROWS_PER_TASK = 50_000
@@ -71,11 +71,11 @@ class Loop:
 def iterating(spark: SparkSession, rows: int) -> Iterator[Loop]:
     """A ``Loop`` for steps that handle about ``rows`` rows each.
 
-    The session's settings differ inside the block, so jobs that run side by side need a session each.
+    It takes the session's number of shuffle partitions, unless the rows are too few or too many for that. The
+    session's settings differ inside the block, so jobs that run side by side need a session each.
     """
-    cores = parallelism(spark)
-    waves = math.ceil(rows / (cores * _MAX_ROWS_PER_TASK))
-    loop = Loop(max(2, min(cores * waves, rows // _MIN_ROWS_PER_TASK)))
+    wanted = min(shuffle_tasks(spark), rows // _MIN_ROWS_PER_TASK)
+    loop = Loop(max(2, wanted, math.ceil(rows / _MAX_ROWS_PER_TASK)))
     with session_settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(loop.tasks)}):
         try:
             yield loop

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -16,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # For each shared folder, the one that this run has made inside it.
 _run_folders: dict[str, str] = {}
 
+# The folder that this thread's innermost ``scratch_scope`` has made.
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -40,14 +45,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh path inside this run's own part of the shared folder."""
     shared = shared_folder(spark)
     run_folder = _run_folders.setdefault(shared, folders.join(shared, f"rankmill-{uuid.uuid4().hex}"))
-    return folders.join(run_folder, f"{label}-{uuid.uuid4().hex[:12]}")
+    return folders.join(_scope_folder.get() or run_folder, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the ``new_folder`` paths that this thread made inside it, and nothing else."""
+    own_folder = new_folder(spark, "scope")
+    outer = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove(spark, own_folder)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made for its ``new_folder`` paths; DataFrames built on it become unreadable."""
     while _run_folders:
-        filesystem, run_folder = folders.resolve(spark, _run_folders.popitem()[1])
-        filesystem.delete(run_folder, True)
+        _remove(spark, _run_folders.popitem()[1])
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,3 +91,8 @@ def store_measured(
     """
     observation = Observation()
     return store(rows.observe(observation, *totals)), observation.get
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = folders.resolve(spark, own_folder)
+    filesystem.delete(path, True)

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from rankmill.functions.json_values import REPEATED_KEYS_SETTING
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 DEFAULT_SETTINGS = {
@@ -12,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    REPEATED_KEYS_SETTING: "true",
     # Iterative jobs leave checkpoints and shuffle files behind, which Spark removes only after a collection.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "2min",
