@@ -12,9 +12,6 @@ from rankmill.runtime.scratch import materialize, materialize_measured
 # A link is held out of training, to measure the model on, if its two ids leave the same remainder by this.
 HOLDOUT_MODULUS = 11
 
-# A page with more targets is a list. That it links to an article says nothing about the pages that link to it.
-LIST_PAGE_TARGETS = 64
-
 # Counts go on a coarse logarithmic scale, so that all pairs with like features train as one weighted row.
 # Degrees leave out the pair's own link, so a linked pair looks as it would if its link were missing.
 FEATURES = {
@@ -39,7 +36,7 @@ def suggest_links(graph: LinkGraph, k: int = 10) -> DataFrame:
     A logistic regression learns which of an article's prospects it links to already; the score is its log-odds.
     """
     pages, measured = materialize_measured(with_in_degrees(graph), most_links=F.max("outdeg"))
-    pairs = _prospects(pages, k, measured["most_links"] or 0)
+    pairs = prospects(pages, k, measured["most_links"] or 0)
     pairs = join_skewed(pairs, pages.select("article_id", "outdeg"), "article_id")
     pairs = join_skewed(pairs, pages.selectExpr("article_id AS target_id", "indeg"), "target_id")
     features = [F.expr(expression).alias(name) for name, expression in FEATURES.items()]
@@ -51,15 +48,17 @@ def suggest_links(graph: LinkGraph, k: int = 10) -> DataFrame:
     return best.select("article_id", "position", "target_id", "model_score")
 
 
-def _prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
+def prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
     """Pairs of different articles with their two-click ``paths``, the ``flow`` along those, and their direct links.
 
+    Every page relays, and a path through it carries one over its number of targets, so a long list counts little.
+
     The targets with none of these differ only in their in-links. Of them an article gets as many of the most linked
     as leave ``k`` beside itself and its own targets, so no pair that is left out could score higher. A link alone
     does not make a prospect: the model would learn that pairs without any evidence are always linked.
     """
     links = spread(pages, "article_id").selectExpr("article_id", "explode(targets) AS target_id")
-    relays = pages.where(F.col("outdeg") <= LIST_PAGE_TARGETS).selectExpr("article_id AS target_id", "targets")
+    relays = pages.selectExpr("article_id AS target_id", "targets")
     popular = pages.selectExpr("article_id AS target_id", "indeg")
     popular = numbered(popular, [], [F.desc("indeg"), "target_id"], "place")
     popular = materialize(popular.where(F.col("place") <= most_links + k + 1).drop("indeg"))

@@ -1,30 +1,33 @@
 """Communities: groups of articles that link mostly among themselves."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmill.functions.arrays import doubles
 from rankmill.operators.graph.components import label_components, name_groups
 from rankmill.operators.graph.links import LinkGraph, neighbour_counts, neighbour_pairs
-from rankmill.operators.graph.routes import Routes, both_ways
+from rankmill.operators.graph.routes import Routes, both_ways, follow
 from rankmill.operators.skew import join_skewed
-from rankmill.runtime.iteration import hashed, iterating
-from rankmill.runtime.scratch import checkpoint, materialize
+from rankmill.runtime.iteration import iterating
+from rankmill.runtime.scratch import materialize, materialize_measured
 
-# The number of labels is fixed, which bounds both the votes that a hub receives and the collected label volumes.
-LABELS = 64
+logger = logging.getLogger(__name__)
 
 # Only this share of the articles may move in a step; if all did, neighbours would swap labels for ever.
-_MOVING_PERCENT = 80
+_MOVING_PERCENT = 70
 
-# Groups take some steps to emerge from random labels. After those, the search ends with the first step that raises
-# the modularity by less than this share of it.
+# Groups take some steps to emerge. After those, the search ends with the first step that raises the modularity by
+# less than this share of it.
 _MIN_STEPS = 8
-_MIN_GAIN = 0.02
+_MIN_GAIN = 0.01
 
 
 def communities(graph: LinkGraph, max_steps: int = 40) -> DataFrame:
-    """``(article_id, community_id, community_size)``: groups of high modularity, split into connected parts."""
+    """``(article_id, community_id, community_size)``: groups of high modularity, split into connected parts.
+
+    A warning says if ``max_steps`` ended the search while it still gained.
+    """
     pairs = materialize(neighbour_pairs(graph).drop("is_mutual"))
     labels = _propagate_labels(graph, pairs, max_steps)
     labelled = pairs.join(labels.toDF("source_id", "label"), "source_id")
@@ -33,32 +36,43 @@ def communities(graph: LinkGraph, max_steps: int = 40) -> DataFrame:
 
 
 def _propagate_labels(graph: LinkGraph, pairs: DataFrame, max_steps: int) -> DataFrame:
-    """``(article_id, label)``. From random labels, articles move to the neighbouring one that adds most modularity."""
+    """``(article_id, label)``. Each article starts alone, and moves to the neighbour's label that adds most modularity.
+
+    An article also sends to itself, which brings its own label into the vote without another join.
+    """
+    degrees, measured = materialize_measured(neighbour_counts(pairs), link_ends=F.sum("neighbours"))
+    link_ends, state = measured["link_ends"], degrees.withColumn("label", F.col("article_id"))
+    if not link_ends:
+        return state.drop("neighbours")
+    routes = both_ways(pairs).drop("is_forward").union(degrees.select("article_id", "article_id"))
+    routes = materialize(join_skewed(routes, degrees.toDF("receiver_id", "neighbours"), "receiver_id"))
     with iterating(graph.spark, 2 * graph.edges) as loop:
-        to_neighbours = Routes(loop, both_ways(pairs), graph.nodes)
-        state = checkpoint(neighbour_counts(pairs).withColumn("label", F.pmod(F.hash("article_id"), F.lit(LABELS))))
-        modularity = None
-        for step in range(max_steps if graph.edges else 0):
-            volumes = dict(state.groupBy("label").sum("neighbours").collect())
-            link_ends = sum(volumes.values())
-            shares = [volumes.get(label, 0) / link_ends for label in range(LABELS)]
-            offers = to_neighbours.send(state.selectExpr("article_id", "label AS offer"))
-            votes = offers.groupBy("article_id", "offer").count().join(hashed(state), "article_id")
-            state, measured = loop.advance(_move(votes, shares, f"step {step}"), [F.sum("inside").alias("inside")])
-            earlier, modularity = modularity, measured["inside"] / link_ends - sum(share**2 for share in shares)
+        to_neighbours, modularity = Routes(loop, routes, graph.nodes), 0.0
+        for step in range(max_steps):
+            volumes = state.groupBy("label").agg((F.sum("neighbours") / link_ends).alias("share"))
+            members = follow(loop, state.select("article_id", "label"), volumes, "label", graph.nodes)
+            offers = to_neighbours.send(members)
+            state, measured = loop.advance(_move(offers, link_ends, step), [F.sum("surplus").alias("surplus")])
+            earlier, modularity = modularity, measured["surplus"] / link_ends
             if step >= _MIN_STEPS and modularity - earlier <= _MIN_GAIN * abs(modularity):
                 break
+        else:
+            logger.warning("COMMUNITIES NOT SETTLED: modularity %.3f still rose in step %d", modularity, max_steps)
         return materialize(state.select("article_id", "label"))
 
 
-def _move(votes: DataFrame, shares: list[float], seed: str) -> DataFrame:
-    """Each article's next label, and how many of its neighbours were ``inside`` the one it had."""
-    is_own = F.col("offer") == F.col("label")
-    gain = F.col("count") - F.col("neighbours") * doubles(shares)[F.col("offer")]
-    best_offer = F.max_by("offer", F.rint(4 * gain) + F.hash("article_id", "offer", F.lit(seed)) / 2**32)
-    may_move = F.pmod(F.hash("article_id", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
+def _move(offers: DataFrame, link_ends: int, step: int) -> DataFrame:
+    """Each article's next label, and the ``surplus`` of neighbours over chance in the one it had."""
+    is_own, seed = F.col("sender_id") == F.col("article_id"), F.lit(f"step {step}")
+    votes = offers.groupBy("article_id", "neighbours", "label", "share").agg(
+        F.count_if(~is_own).alias("votes"), F.bool_or(is_own).alias("is_own")
+    )
+    surplus = F.col("votes") - F.col("neighbours") * F.col("share")
+    gain = surplus + F.when(F.col("is_own"), F.col("neighbours") ** 2 / link_ends).otherwise(0.0)
+    best_label = F.max_by("label", F.rint(4 * gain) + F.hash("label", seed) / 2**32)
+    may_move = F.pmod(F.hash("article_id", seed), F.lit(100)) < _MOVING_PERCENT
     return votes.groupBy("article_id").agg(
         F.max("neighbours").alias("neighbours"),
-        F.when(may_move, best_offer).otherwise(F.max("label")).alias("label"),
-        F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("inside"),
+        F.when(may_move, best_label).otherwise(F.max_by("label", "is_own")).alias("label"),
+        F.max_by(surplus, "is_own").alias("surplus"),
     )

@@ -1,10 +1,14 @@
 """Joining a per-article state with the links, step after step."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankmill.operators.skew import plan_salting
 from rankmill.runtime.iteration import Loop, hashed
 
+# A lookup of this many narrow rows is a few megabytes.
+_MAX_BROADCAST_ROWS = 100_000
+
 
 class Routes:
     """Cached pairs ``(article_id, receiver_id, ...)``, partitioned by the article that sends along them.
@@ -23,6 +27,18 @@ class Routes:
         return sent.withColumnRenamed("article_id", "sender_id").withColumnRenamed("receiver_id", "article_id")
 
 
+def follow(loop: Loop, state: DataFrame, lookup: DataFrame, pointer: str, most_rows: int) -> DataFrame:
+    """Left-join each article's state to the row of ``lookup``, which has ``most_rows``, that it points to.
+
+    Most articles may point to the same row. Unless the lookup is small enough to broadcast, that row is first
+    copied to as many salts as there are tasks.
+    """
+    if most_rows <= _MAX_BROADCAST_ROWS:
+        return state.join(F.broadcast(lookup), pointer, "left")
+    salted, keys = state.withColumn("_salt", F.pmod(F.hash("article_id"), F.lit(loop.tasks))), [pointer, "_salt"]
+    return salted.join(salted.select(*keys).distinct().join(lookup, pointer), keys, "left").drop("_salt")
+
+
 def forwards(links: DataFrame) -> DataFrame:
     """Pairs for sending from sources to their targets."""
     return links.selectExpr("source_id AS article_id", "target_id AS receiver_id")

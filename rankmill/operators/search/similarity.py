@@ -1,45 +1,40 @@
 """'More like this': the nearest articles by the cosine of their TF-IDF vectors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmill.functions.arrays import array_sum, computed_once
 from rankmill.operators.grouping import top_k
 from rankmill.operators.search.index import SearchIndex
-from rankmill.operators.skew import join_skewed, spread
+from rankmill.operators.skew import join_many, join_skewed, spread
 from rankmill.runtime.scratch import materialize, materialize_measured
 
-KEYWORDS = 9
 LEADERS_PER_BUCKET = 32
 
-# A term with this much of an article's weight can make it similar to another without any second term.
-_DOMINANT_WEIGHT = 0.45
-
-# A bucket's terms and the more common ones must be able to supply this share of the least similarity.
-_REACHABLE_SHARE = 0.6
-
 _TIE_MARGIN = 1e-9
 
 _PAIR = ["article_id", "related_id"]
 
 
 def related_articles(index: SearchIndex, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """``(article_id, related_id, similarity)``: up to ``k`` neighbours per article, with their exact cosine.
+    """``(article_id, related_id, similarity)``: each article's ``k`` nearest, exact but for the choice among ties.
+
+    An article's *reach* at a term is the length of its unit vector over that term and the more common ones. The
+    cosine of two articles is at most the product of their reaches at the rarest term that they share, so an article
+    joins the buckets of its terms, rarest first, until its reach falls below ``min_similarity``.
 
-    Articles are compared only if they share a bucket, that is, two of their keywords or a dominant one, and could
-    be fairly similar without any rarer term. This is the one approximation: similar articles nearly always pass,
-    and unrelated ones rarely. In a bucket everyone meets the leading members first. The other members are then met
-    only by the articles for which they could still beat the ``k``-th neighbour found, so a large family of copies
-    costs work in proportion to its size.
+    In a bucket everyone meets the leading members first. The other members are then met only by the articles for
+    which they could still beat the ``k``-th neighbour found, so a large family of copies costs work in proportion to
+    its size.
     """
-    vectors, least_reach = materialize(_unit_vectors(index)), _REACHABLE_SHARE * min_similarity
-    members = materialize(_bucket_members(spread(vectors, "article_id")).where(F.col("reach") >= least_reach))
-    sizes, measured = materialize_measured(members.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
-    members = materialize(join_skewed(members, sizes, "bucket"))
-    leaders = materialize(top_k(members, ["bucket"], [F.desc("reach"), "article_id"], LEADERS_PER_BUCKET))
+    entries, least_reach = materialize(_unit_entries(index)), min_similarity - _TIE_MARGIN
+    vector = F.collect_list(F.struct("bucket", "weight"))
+    vectors = entries.groupBy("article_id").agg(vector.bucket.alias("term_ids"), vector.weight.alias("weights"))
+    vectors, members = materialize(vectors), entries.where(F.col("reach") >= least_reach).drop("weight")
+    leaders = top_k(members, ["bucket"], [F.desc("reach"), "article_id"], LEADERS_PER_BUCKET)
+    leaders, measured = materialize_measured(leaders, most=F.max("position"))
     pairs = join_skewed(members.withColumn("bar", F.lit(least_reach)), _as_related(leaders), "bucket")
     nearest = _nearest(_cosines(pairs, vectors), k, min_similarity)
-    if (measured["largest"] or 0) > LEADERS_PER_BUCKET:
+    if measured["most"] == LEADERS_PER_BUCKET:
         nearest = materialize(nearest)
         further = _cosines(_pairs_with_followers(members, leaders, nearest, k, least_reach), vectors)
         nearest = _nearest(nearest.drop("position").union(further.join(nearest, _PAIR, "left_anti")), k, min_similarity)
@@ -51,64 +46,32 @@ def _pairs_with_followers(
 ) -> DataFrame:
     """The articles whose ``bar`` a member behind the leaders might still reach, each with those members."""
     bars = nearest.where(F.col("position") == k).select("article_id", (F.col("similarity") + _TIE_MARGIN).alias("bar"))
-    crowded = members.where(F.col("count") > LEADERS_PER_BUCKET)
     last_leaders = leaders.where(F.col("position") == LEADERS_PER_BUCKET).selectExpr("bucket", "reach AS best_left")
     unsettled = (
-        join_skewed(crowded, last_leaders, "bucket")
+        join_skewed(members, last_leaders, "bucket")
         .join(bars, "article_id", "left")
         .fillna(least_reach, ["bar"])
         .where("reach * best_left >= bar")
     )
-    followers = crowded.join(leaders, ["bucket", "article_id"], "left_anti")
-    return join_skewed(_as_related(followers), materialize(unsettled), "bucket")
+    followers = members.join(leaders, ["bucket", "article_id"], "left_anti")
+    return join_many(_as_related(followers), materialize(unsettled), "bucket")
 
 
 def _as_related(members: DataFrame) -> DataFrame:
     return members.selectExpr("bucket", "article_id AS related_id", "reach AS related_reach")
 
 
-def _unit_vectors(index: SearchIndex) -> DataFrame:
-    """Each article's unit vector, heaviest term first, without the terms that no other article holds."""
-    entry = F.when(F.col("df") > 1, F.struct("weight", "df", F.xxhash64("term").alias("term_id")))
+def _unit_entries(index: SearchIndex) -> DataFrame:
+    """``(article_id, bucket, weight, reach)`` of the unit vectors, without the terms that no other article holds."""
+    article, squares = Window.partitionBy("article_id"), F.sum(F.col("weight") ** 2)
+    norm, common_first = F.sqrt(squares.over(article)), article.orderBy(F.desc("df"), "bucket")
     return (
         index.weighted_postings()
         .where("weight > 0")
-        .groupBy("article_id")
-        .agg(
-            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
-            F.sort_array(F.collect_list(entry), asc=False).alias("entries"),
-        )
-        .where("size(entries) > 0")
-        .selectExpr(
-            "article_id",
-            "entries.term_id AS term_ids",
-            "entries.df AS dfs",
-            "transform(entries.weight, weight -> weight / norm) AS weights",
-        )
-    )
-
-
-def _bucket_members(vectors: DataFrame) -> DataFrame:
-    """``(article_id, bucket, reach)``.
-
-    ``reach`` is the length of the article's vector over the terms at least as common as the bucket's. The product
-    of two reaches bounds the cosine of two members that share no rarer term.
-    """
-
-    def reach(rarest: Column) -> Column:
-        squares = F.zip_with("weights", "dfs", lambda weight, df: F.when(df >= rarest, weight * weight).otherwise(0.0))
-        return F.sqrt(array_sum(squares))
-
-    return (
-        vectors.withColumn("reaches", computed_once(F.transform(F.slice("dfs", 1, KEYWORDS), reach)))
-        .selectExpr("*", "explode(sequence(0, size(reaches) - 1)) AS i")
-        .selectExpr("*", "explode(sequence(0, i)) AS j")
-        .where((F.col("j") < F.col("i")) | (F.expr("weights[i]") >= _DOMINANT_WEIGHT))
-        .selectExpr(
-            "article_id",
-            "xxhash64(least(term_ids[i], term_ids[j]), greatest(term_ids[i], term_ids[j])) AS bucket",
-            "greatest(reaches[i], reaches[j]) AS reach",
-        )
+        .select("article_id", F.xxhash64("term").alias("bucket"), "weight", "df")
+        .withColumns({"reach": F.sqrt(squares.over(common_first)) / norm, "weight": F.col("weight") / norm})
+        .where("df > 1")
+        .drop("df")
     )
 
 
@@ -116,8 +79,7 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The ``similarity``, from both sides, of the pairs whose reaches allow it to meet their ``bar``."""
     hopeful = pairs.where("article_id != related_id AND reach * related_reach >= bar")
     pairs = materialize(hopeful.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR).distinct())
-    pairs, vectors = spread(pairs, *_PAIR), vectors.drop("dfs")
-    pairs = join_skewed(pairs, vectors, "article_id")
+    pairs = join_skewed(spread(pairs, *_PAIR), vectors, "article_id")
     pairs = join_skewed(pairs, vectors.toDF("related_id", "related_term_ids", "related_weights"), "related_id")
     weight = F.expr("weights[array_position(term_ids, term_id) - 1]")
     related_weight = F.expr("related_weights[array_position(related_term_ids, term_id) - 1]")
