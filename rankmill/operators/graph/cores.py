@@ -7,19 +7,42 @@ reach, until nothing changes (Montresor, De Pellegrini and Miorandi, "Distribute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmill.operators.graph.components import label_components
 from rankmill.operators.graph.links import LinkGraph, neighbour_counts, neighbour_pairs
 from rankmill.operators.graph.routes import Routes, both_ways
+from rankmill.operators.skew import join_skewed
 from rankmill.runtime.iteration import hashed, iterating
-from rankmill.runtime.scratch import materialize
+from rankmill.runtime.scratch import materialize, materialize_measured
 
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """``(article_id, neighbours, core)``, direction ignored.
 
+    A run of articles with two neighbours each has one core number, so it first becomes a single article. A change
+    then crosses a chain of any length in one step. A ring of such articles vanishes, and has core 2.
+    """
+    pairs = materialize(neighbour_pairs(graph).drop("is_mutual"))
+    degrees = materialize(neighbour_counts(pairs))
+    on_chains, inside = degrees.where("neighbours = 2").select("article_id"), pairs
+    for end in pairs.columns:
+        inside = join_skewed(inside, on_chains.toDF(end), end, "left_semi")
+    inside, measured = materialize_measured(inside, links=F.count("*"))
+    runs, contracted = label_components(on_chains, inside, measured["links"]), pairs
+    for end in pairs.columns:
+        contracted = join_skewed(contracted, runs.toDF(end, "run"), end, "left")
+        contracted = contracted.withColumn(end, F.coalesce("run", end)).drop("run")
+    cores = _lower_estimates(graph, materialize(contracted.where("source_id != target_id")))
+    members = degrees.join(runs, "article_id", "left").withColumn("label", F.coalesce("label", "article_id"))
+    numbered = join_skewed(members, cores.toDF("label", "core"), "label", "left").fillna(2, ["core"])
+    return graph.with_columns(numbered).table.select("article_id", "neighbours", "core").fillna(0)
+
+
+def _lower_estimates(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
+    """The stored ``(article_id, core)`` of the ends of the pairs, among which one may occur twice.
+
     Only an article whose estimate fell tells its neighbours. These keep a ``tally`` of how many of their neighbours
     hold each lower estimate, so what a hub keeps grows with the number of different values, not with its links.
     """
-    pairs = materialize(neighbour_pairs(graph))
     holders = F.sum("holders").alias("holders")
     news = F.map_from_entries(F.collect_list(F.struct("estimate", "holders"))).alias("news")
     has_news = F.isnotnull("news")
@@ -41,7 +64,7 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
             changes = state.where("core < earlier").selectExpr(
                 "article_id", "stack(2, core, 1, earlier, -1) AS (estimate, holders)"
             )
-    return graph.with_columns(state).table.select("article_id", "neighbours", "core").fillna(0)
+    return materialize(state.select("article_id", "core"))
 
 
 def _updated_tally() -> Column:

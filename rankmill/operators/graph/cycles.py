@@ -1,21 +1,26 @@
 """Strongly connected groups of articles, and the closed loops among them that trap rank."""
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.operators.graph.components import LINKS_PER_TASK, label_within_tasks, name_groups, random_priority
 from rankmill.operators.graph.links import LinkGraph
-from rankmill.operators.graph.routes import Routes, both_ways
+from rankmill.operators.graph.routes import Routes, both_ways, follow
 from rankmill.operators.grouping import union_all
 from rankmill.operators.skew import join_skewed
-from rankmill.runtime.iteration import hashed, iterating
+from rankmill.runtime.iteration import Loop, hashed, iterating
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.runtime.session import parallelism
 from rankmill.sources.tables import empty_table
 
 _COLOURS = ["ancestor", "descendant"]
 
+# Colours that still change after this many steps are on long paths, and begin to jump.
+_STEPS_WITHOUT_JUMPS = 8
+
 
 def strong_components(graph: LinkGraph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(article_id, component_id, component_size)`` for the sets of articles that all reach each other.
@@ -74,19 +79,36 @@ def _colour(links: DataFrame, link_count: int, articles: int, seed: int) -> Data
         to_neighbours = Routes(loop, both_ways(links), articles)
         state = links.selectExpr("explode(array(source_id, target_id)) AS article_id").distinct()
         state = state.withColumns({"ancestor": priority, "descendant": priority, "is_new": F.lit(True)})
-        while True:
-            offers = to_neighbours.send(state.where("is_new")).groupBy("article_id").agg(*lowest_offers)
-            state = state.join(hashed(offers), "article_id", "left").selectExpr(
+        changed = articles
+        for step in count():
+            news = state.where("is_new")
+            offers = to_neighbours.send(news).groupBy("article_id").agg(*lowest_offers)
+            state = state.join(hashed(offers), "article_id", "left")
+            if step >= _STEPS_WITHOUT_JUMPS:
+                state = _jump(loop, state, news.withColumn("priority", priority), changed)
+            state = state.selectExpr(
                 "article_id",
                 "least(ancestor, from_source) AS ancestor",
                 "least(descendant, from_target) AS descendant",
                 "from_source < ancestor OR from_target < descendant AS is_new",
             )
             state, measured = loop.advance(state, changes)
-            if not measured["changed"]:
+            if not (changed := measured["changed"]):
                 return materialize(state.drop("is_new"))
 
 
+def _jump(loop: Loop, state: DataFrame, news: DataFrame, changed: int) -> DataFrame:
+    """Also offer each article its ancestor's new ancestor and its descendant's new descendant.
+
+    When an article is overtaken, all that had its colour follow at once, so a path takes logarithmically many steps.
+    """
+    for colour, offer in zip(_COLOURS, ("from_source", "from_target"), strict=True):
+        further = news.select(F.col("priority").alias(colour), F.col(colour).alias("further"))
+        state = follow(loop, state, further, colour, changed)
+        state = state.withColumn(offer, F.least(offer, "further")).drop("further")
+    return state
+
+
 def _links_within_classes(links: DataFrame, colours: DataFrame) -> DataFrame:
     coloured = links.join(colours.withColumnRenamed("article_id", "source_id"), "source_id")
     targets = colours.withColumnRenamed("article_id", "target_id")

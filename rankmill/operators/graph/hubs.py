@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.operators.graph.links import LinkGraph, with_in_degrees
-from rankmill.operators.graph.routes import Routes, backwards, forwards
+from rankmill.operators.graph.routes import Routes, backwards, follow, forwards
 from rankmill.operators.grouping import union_all
+from rankmill.operators.skew import join_skewed
 from rankmill.runtime.iteration import Loop, hashed, iterating
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 # Scores grow by at most the number of links in a pass, so a double holds this many passes without scaling.
 _PASSES_PER_SCALING = 5
 
-# A search drops the links of the articles that it has reached after this many levels, which makes later ones cheap.
-_LEVELS_PER_PRUNING = 6
+# The levels that a search takes one by one. Few articles lie further away, mostly on chains.
+_NEAR_LEVELS = 6
 
 
 def hubs_and_authorities(graph: LinkGraph, passes: int = 20) -> DataFrame:
@@ -52,32 +53,64 @@ def clicks_to_hub(graph: LinkGraph) -> DataFrame:
 def clicks_to(graph: LinkGraph, goal_id: int) -> DataFrame:
     """``(article_id, clicks, next_id)``: the fewest clicks to the goal, and the lowest id that is a first one.
 
-    This is a breadth-first search against the links, one step per level. Both values are null without a path.
+    A breadth-first search against the links settles the near articles, and only the rest take part in the search for
+    the far ones. Both values are null without a path.
     """
     pages = graph.table.select("article_id", "targets")
     is_goal = F.col("article_id") == goal_id
     found = [pages.where(is_goal).selectExpr("article_id", "0 AS clicks", "bigint(NULL) AS next_id")]
-    waiting, link_count, depth = pages.where(~is_goal), graph.edges, 0
-    while link_count:
-        with iterating(graph.spark, link_count) as loop:
-            frontier = found[-1].where(F.col("clicks") == depth)
-            levels = _search_levels(loop, waiting, frontier, graph.nodes)
-            reached, measured = materialize_measured(levels, depth=F.max("clicks"), links=F.sum("outdeg"))
-        found.append(reached.drop("outdeg"))
-        if measured["depth"] != depth + _LEVELS_PER_PRUNING:
-            break
-        waiting = materialize(waiting.join(reached, "article_id", "left_anti"))
-        link_count, depth = link_count - measured["links"], measured["depth"]
+    with iterating(graph.spark, graph.edges) as loop:
+        levels = _search_levels(loop, pages.where(~is_goal), found[0], graph.nodes)
+        near, measured = materialize_measured(levels, depth=F.max("clicks"))
+    found.append(near)
+    if measured["depth"] == _NEAR_LEVELS:
+        waiting = pages.where("size(targets) > 0").join(union_all(found), "article_id", "left_anti")
+        found.append(_search_far(waiting, near.where(F.col("clicks") == _NEAR_LEVELS).drop("next_id")))
     return pages.select("article_id").join(union_all(found), "article_id", "left")
 
 
+def _search_far(waiting: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ``waiting`` pages that lie any number of clicks before the frontier.
+
+    Each page lowers its clicks from those of its targets until none can. It also knows one page ``ahead`` that it
+    reaches in ``span`` clicks, and doubles that span in every step, so a chain takes logarithmically many.
+    """
+    pages = union_all([waiting, frontier])
+    pages, size = materialize_measured(pages, pages=F.count("*"), links=F.sum(F.array_size("targets")))
+    links = pages.selectExpr("article_id AS source_id", "explode(targets) AS target_id")
+    state = pages.selectExpr("article_id", "clicks", "targets[0] AS ahead", "1D AS span", "clicks >= 0 AS is_new")
+    with iterating(pages.sparkSession, size["links"] or 0) as loop:
+        to_sources, changed = Routes(loop, backwards(links), size["pages"]), True
+        while changed:
+            offers = to_sources.send(state.where("is_new")).groupBy("article_id").agg(F.min("clicks").alias("offer"))
+            beyond = state.selectExpr("article_id AS ahead", "struct(clicks, ahead, span) AS beyond")
+            stepped = follow(loop, state.join(hashed(offers), "article_id", "left"), beyond, "ahead", size["pages"])
+            fewest = "least(clicks, offer + 1, try_cast(span + beyond.clicks AS INT))"
+            stepped = stepped.selectExpr(
+                "article_id",
+                f"{fewest} AS clicks",
+                "beyond.ahead AS ahead",
+                "span + beyond.span AS span",
+                f"{fewest} IS DISTINCT FROM clicks AS is_new",
+            )
+            state, measured = loop.advance(stepped, [F.count_if("is_new").alias("changed")])
+            changed = measured["changed"]
+    reached = materialize(state.where("clicks IS NOT NULL").selectExpr("article_id AS target_id", "clicks"))
+    first_click = F.min(F.struct("clicks", "target_id"))
+    return (
+        join_skewed(links, reached, "target_id")
+        .groupBy(F.col("source_id").alias("article_id"))
+        .agg((first_click.clicks + 1).alias("clicks"), first_click.target_id.alias("next_id"))
+    )
+
+
 def _search_levels(loop: Loop, waiting: DataFrame, frontier: DataFrame, articles: int) -> DataFrame:
-    """The ``waiting`` pages that lie up to ``_LEVELS_PER_PRUNING`` clicks before the frontier."""
+    """The ``waiting`` pages that lie up to ``_NEAR_LEVELS`` clicks before the frontier."""
     links = waiting.selectExpr("article_id AS source_id", "explode(targets) AS target_id")
     to_sources = Routes(loop, backwards(links), articles)
     best_offer = [(F.min("clicks") + 1).alias("clicks"), F.min("sender_id").alias("next_id")]
-    unreached, levels = waiting.selectExpr("article_id", "size(targets) AS outdeg"), []
-    for _ in range(_LEVELS_PER_PRUNING):
+    unreached, levels = waiting.select("article_id"), []
+    for _ in range(_NEAR_LEVELS):
         offers = to_sources.send(frontier).groupBy("article_id").agg(*best_offer)
         state, measured = loop.advance(
             unreached.join(hashed(offers), "article_id", "left"), [F.count("clicks").alias("reached")]
