@@ -47,6 +47,18 @@ def _canonical(spark: SparkSession, path: str) -> str:
     return location.rstrip("/") + "/"
 
 
+def retire(spark: SparkSession, folder: str, *names: str) -> None:
+    """Move earlier outputs of the folder into its ``_retired/``, where readers skip them and nothing is lost."""
+    keep = join(folder, "_retired", uuid.uuid4().hex)
+    for name in names:
+        filesystem, earlier = resolve(spark, join(folder, name))
+        _, kept = resolve(spark, join(keep, name))
+        if not filesystem.exists(earlier):
+            continue
+        if not (filesystem.mkdirs(kept.getParent()) and filesystem.rename(earlier, kept)):
+            raise OSError(f"cannot move the earlier {name}/ out of {folder}")
+
+
 def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create a small JSON file that appears whole or not at all. An existing marker is never replaced."""
     filesystem, marker = resolve(spark, path)
