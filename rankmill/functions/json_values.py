@@ -12,14 +12,28 @@ from rankmill.functions import ColumnOrName
 # With this setting the last of a repeated key counts; without it Spark rejects the object.
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
+# Spark's parser refuses numbers of over 1,000 digits and keys of over 50,000 characters. The pattern matches a long
+# key, any other string, or a long run of digits; its groups keep enough of each to leave its meaning here unchanged.
+_SHORTEST_REFUSED = 1000
+_STRING_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+_OVERSIZED = (
+    rf"""("{_STRING_CHARACTER}{{30}}){_STRING_CHARACTER}++("[ \t]*:)|("(?:[^"\\]++|\\.)*+"?)|([0-9]{{30}})[0-9]++"""
+)
+
 
 def sealed(text: ColumnOrName) -> Column:
     """The text parsed as the first element of a JSON array whose second element is the text's hash.
 
     Spark's parser ignores whatever follows a complete value. The hash arrives as the second element only if the
-    text is exactly one value, since a text does not contain its own hash.
+    text is exactly one value, since a text does not contain its own hash. A long text that is refused is tried once
+    more with its oversized keys and numbers shortened.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+
+    def parse(content: ColumnOrName) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), F.xxhash64(text), F.lit("]")))
+
+    shortened = F.regexp_replace(text, _OVERSIZED, "$1$2$3$4")
+    return F.coalesce(parse(text), F.when(F.octet_length(text) >= _SHORTEST_REFUSED, parse(shortened)))
 
 
 def is_one_value(envelope: ColumnOrName, text: ColumnOrName) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rankmill.operators.corpus.articles import parse_articles, rejected_lines
 from rankmill.operators.corpus.releases import CHUNK, chunk_digests, verify_releases
+from rankmill.operators.grouping import union_all
 from rankmill.operators.skew import join_skewed
-from rankmill.runtime.scratch import materialize
+from rankmill.runtime.scratch import materialize, store_measured
 from rankmill.sources import deliveries, folders
 from rankmill.sources.line_files import write_lines
 from rankmill.sources.tables import write_table
@@ -18,6 +19,7 @@ from rankmill.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 MARKER_NAME = "_published.json"
+_VERDICTS_NAME = "_releases/verdicts"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Publication:
 
 def publish_releases(lines: DataFrame, manifests: DataFrame, folder: str) -> Publication:
     """Publish the lines of the releases that match their manifests, and the lines without a release."""
-    return _publish(lines, verify_releases(chunk_digests(lines), manifests), folder)
+    return _publish(lines, verify_releases(chunk_digests(lines), manifests), [manifests], folder)
 
 
 def run_ingest(spark: SparkSession, release_folders: Sequence[str], extras: Sequence[str], folder: str) -> Publication:
@@ -38,9 +40,10 @@ def run_ingest(spark: SparkSession, release_folders: Sequence[str], extras: Sequ
     folders.refuse_overlap(spark, folder, *release_folders, *extras)
     lines = deliveries.read_release_lines(spark, release_folders, extras)
     records = lines.groupBy(*CHUNK).agg(F.count("*").alias("actual_records"))
-    digests = deliveries.read_file_digests(spark, release_folders).join(records, CHUNK, "left")
+    digests = materialize(deliveries.read_file_digests(spark, release_folders))
     manifests = deliveries.read_manifests(spark, release_folders)
-    return _publish(lines, verify_releases(digests, manifests, deliveries.CHUNK_SUFFIXES), folder)
+    verdicts = verify_releases(digests.join(records, CHUNK, "left"), manifests, deliveries.CHUNK_SUFFIXES)
+    return _publish(lines, verdicts, [manifests, digests], folder)
 
 
 def store_articles(lines: DataFrame, folder: str) -> DataFrame:
@@ -56,26 +59,42 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     return rejected
 
 
-def _publish(lines: DataFrame, verdicts: DataFrame, folder: str) -> Publication:
-    """Write the sound lines in reading order. The marker comes last, so only a finished load is ever skipped."""
-    spark, marker = lines.sparkSession, folders.join(folder, MARKER_NAME)
-    verdicts = materialize(verdicts)
-    refused = verdicts.where("status != 'published'").select("release_id")
-    sound = join_skewed(lines.select("release_id", "line_id", "line_text"), refused, "release_id", "left_anti")
-    order_digest = F.bit_xor(F.xxhash64("line_id", "line_text")).alias("order")
-    digest = sound.agg(_text_digest(), order_digest).first().asDict()
+def _publish(lines: DataFrame, verdicts: DataFrame, evidence: Sequence[DataFrame], folder: str) -> Publication:
+    """Write the sound lines in reading order, unless the folder was made from the same lines and ``evidence``.
+
+    That is known from a scan, and the verdicts are kept in the folder, so a repeated run shuffles no text. The
+    marker comes last, so only a finished load is ever skipped.
+    """
+    spark, marker, kept = lines.sparkSession, folders.join(folder, MARKER_NAME), folders.join(folder, _VERDICTS_NAME)
+    inputs = [lines, *(table.select(F.to_json(F.struct("*"))) for table in evidence)]
+    hashes = union_all(table.select(F.xxhash64("*").alias("hash")) for table in inputs)
+    digest = hashes.agg(_digest(F.col("hash"))).first().asDict()
     loaded = folders.read_marker(spark, marker) != digest
     if loaded:
-        write_lines(sound, folder, "line_text", ["line_id"])
-        arrived = spark.read.text(folder).toDF("line_text").agg(_text_digest()).first()
-        if arrived.text != digest["text"]:
-            raise OSError(f"{folder} does not hold the lines that were written to it")
+        verdicts = materialize(verdicts)
+        refused = verdicts.where("status != 'published'").select("release_id")
+        sound = join_skewed(lines.select("release_id", "line_id", "line_text"), refused, "release_id", "left_anti")
+        _write_and_confirm(sound.orderBy("line_id"), folder)
+        write_table(verdicts, kept)
         folders.write_marker(spark, marker, digest)
     logger.info("CORPUS %s: %s", "PUBLISHED" if loaded else "UP TO DATE", folder)
+    verdicts = spark.read.schema(verdicts.schema).parquet(kept)
     return Publication(verdicts.selectExpr("*", "if(status = 'published', lines_found, 0) AS lines_published"), loaded)
 
 
-def _text_digest() -> Column:
-    """A digest of the lines in any order. It leaves out byte order marks, which readers drop where they open a file."""
-    line_hash = F.xxhash64(F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}")))
-    return F.concat_ws(":", F.count("*"), F.sum(line_hash.cast("decimal(38, 0)"))).alias("text")
+def _write_and_confirm(lines: DataFrame, folder: str) -> None:
+    # Readers drop a byte order mark where it opens a file.
+    text_digest = _digest(F.xxhash64(F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}"))))
+
+    def write(rows: DataFrame) -> DataFrame:
+        write_lines(rows, folder, "line_text")
+        return rows.sparkSession.read.text(folder).toDF("line_text")
+
+    arrived, sent = store_measured(lines, write, [text_digest])
+    if arrived.agg(text_digest).first().asDict() != sent:
+        raise OSError(f"{folder} does not hold the lines that were written to it")
+
+
+def _digest(row_hash: Column) -> Column:
+    """A digest of rows in any order."""
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).alias("digest")

@@ -9,7 +9,8 @@ from rankmill.functions import json_values
 from rankmill.functions.arrays import computed_once
 from rankmill.functions.text import cleaned, is_blank
 from rankmill.operators.grouping import first_of_group
-from rankmill.operators.skew import spread
+from rankmill.operators.skew import join_skewed, spread
+from rankmill.runtime.scratch import materialize
 
 ARTICLE_COLUMNS = ["article_id", "line_id", "title", "body", "links"]
 
@@ -17,7 +18,8 @@ ARTICLE_COLUMNS = ["article_id", "line_id", "title", "body", "links"]
 def json_fields(lines: DataFrame) -> DataFrame:
     """Parse every ``line_text`` once; adds ``is_json``, ``is_object`` and a VARIANT ``json_<field>`` per field.
 
-    This allows repeated JSON keys in the session, where Spark looks that up when the plan runs.
+    Spark looks up whether JSON keys may repeat only when the plan runs. ``build_session`` allows it, and any other
+    session is changed to do so.
     """
     lines.sparkSession.conf.set(json_values.REPEATED_KEYS_SETTING, "true")
     parsed = spread(lines, "line_id").withColumn("envelope", computed_once(json_values.sealed("line_text")))
@@ -50,6 +52,15 @@ def parse_articles(lines: DataFrame, *line_columns: str) -> DataFrame:
     return last_line_per_id(valid_lines(lines).select(*ARTICLE_COLUMNS, *line_columns))
 
 
+def materialize_articles(lines: DataFrame) -> DataFrame:
+    """``parse_articles``, stored for several uses. The texts are never shuffled: only ids find the superseded lines."""
+    valid = materialize(valid_lines(lines).select(*ARTICLE_COLUMNS))
+    versions = valid.groupBy("article_id").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_line_id"))
+    repeated = materialize(versions.where("lines > 1"))
+    current = join_skewed(valid, repeated, "article_id", "left").where("last_line_id IS NULL OR line_id = last_line_id")
+    return current.select(*ARTICLE_COLUMNS)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no article, unchanged, each with its ``reason``."""
     return classify_lines(lines).where("article_id IS NULL").select(*lines.columns, "reason")

@@ -2,9 +2,11 @@
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,13 +82,23 @@ def _chunk_name(entry: Column) -> Column:
     return F.coalesce(*(F.when(entry[key] != "", entry[key]) for key in ("file", "name")))
 
 
+def _chunk_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int, pa.Buffer]]:
+    """Each batch's runs of one chunk: the chunk, the number of lines, and their bytes, which adjoin in memory."""
+    for batch in batches:
+        lines = batch["line"].cast(pa.large_binary())
+        _, offsets, data = lines.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[lines.offset :]
+        ends = {end for name in CHUNK for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield tuple(batch[name][start].as_py() for name in CHUNK), end - start, data[offsets[start] : offsets[end]]
+
+
 def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for (release_id, file_name), chunk in groupby(rows, key=lambda row: row[:2]):
+    for (release_id, file_name), pieces in groupby(_chunk_pieces(batches), key=lambda piece: piece[0]):
         digest, records = hashlib.sha256(), 0
-        for _, _, line in chunk:
-            digest.update(line)
-            records += 1
+        for _, lines, data in pieces:
+            digest.update(data)
+            records += lines
         yield pa.record_batch(
             [[release_id], [file_name], [records], [digest.hexdigest()]], [*CHUNK, "actual_records", "actual_sha256"]
         )
