@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmill.jobs import comparison, indexing, ingest, ranking, searching, serving, whatif
+from rankmill.jobs import comparison, indexing, ingest, ranking, refresh, searching, serving, whatif
+from rankmill.jobs.updates import ArticleTable
+from rankmill.operators.corpus.articles import parse_articles
 from rankmill.operators.ranking.pagerank import RankOptions
 from rankmill.operators.search.matching import HITS_PER_QUERY
 from rankmill.operators.whatif.candidates import CandidateRules
@@ -16,6 +18,7 @@ from rankmill.plans.catalog import named_queries
 from rankmill.runtime.scratch import release_scratch
 from rankmill.runtime.session import build_session
 from rankmill.sources import folders
+from rankmill.sources.line_files import read_lines
 from rankmill.sources.tables import SCHEMAS, write_table
 
 Arguments = argparse.Namespace
@@ -83,6 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("search", _search, "queries", "index", "results", options=[hits])
     add("ask", _ask, "index", "query", options=[hits])
     add("run", _run_all, "articles", "queries", "output", options=[ranks])
+    add("store-articles", _store_articles, "articles", "table")
+    add("refresh", _refresh, "table", "index", "ranks", "edits", "queries", "output", options=[ranks])
+    add("score", _score, "truth", "produced", "report")
     command = add("compare-ranks", _compare_ranks, "truth", "produced")
     command.add_argument("--part", choices=["values", "order"], help="check only this; by default both")
     add("compare-search", _compare_search, "truth", "produced")
@@ -138,13 +144,13 @@ def _load_index(spark: SparkSession, given: Arguments) -> None:
 
 
 def _search(spark: SparkSession, given: Arguments) -> None:
-    """Answer a file with one query per line from a written index."""
+    """Answer a file with one query per line from a written index or from serving tables."""
     searching.run_search(spark, given.queries, given.index, given.results, given.hits)
 
 
 def _ask(spark: SparkSession, given: Arguments) -> None:
     """Print the hits of one query."""
-    _print_rows(searching.ask(indexing.open_index(spark, given.index), given.query, given.hits))
+    _print_rows(searching.ask(searching.open_for_search(spark, given.index), given.query, given.hits))
 
 
 def _run_all(spark: SparkSession, given: Arguments) -> None:
@@ -152,6 +158,23 @@ def _run_all(spark: SparkSession, given: Arguments) -> None:
     searching.run_end_to_end(spark, given.articles, given.queries, given.output, _rank_options(given))
 
 
+def _store_articles(spark: SparkSession, given: Arguments) -> None:
+    """Create the article table that edits are merged into, unless it exists."""
+    folders.refuse_overlap(spark, given.table, given.articles)
+    ArticleTable(spark, given.table).create(parse_articles(read_lines(spark, given.articles)))
+
+
+def _refresh(spark: SparkSession, given: Arguments) -> None:
+    """Apply edits to an article table and its index, rank again, and answer a file of queries."""
+    paths = given.table, given.index, given.ranks, given.edits, given.queries, given.output
+    refresh.run_refresh(spark, *paths, _rank_options(given))
+
+
+def _score(spark: SparkSession, given: Arguments) -> bool:
+    """Put a folder of outputs through every check against a folder of truth files, and print its points."""
+    return comparison.score_run(spark, given.truth, given.produced, given.report)
+
+
 def _compare_ranks(spark: SparkSession, given: Arguments) -> bool:
     """Check a rank file against its truth."""
     return comparison.compare_ranks(spark, given.truth, given.produced, given.part != "order", given.part != "values")

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmill.operators.runs import lines as run_lines
-from rankmill.operators.runs import ranks, records, results
+from rankmill.operators.runs import ranks, records, results, scores
 from rankmill.runtime.scratch import materialize
+from rankmill.sources import folders
 from rankmill.sources.line_files import read_lines
+from rankmill.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
 EXAMPLES_SHOWN = 20
 
+# The folders in which the library's own jobs write a run's files.
+_PART_FOLDERS = {"graph.txt": "graph", "ranks.txt": "ranks", "convergence.txt": "convergence", "search.txt": "results"}
+
 
 def compare_ranks(spark: SparkSession, truth: str, produced: str, values: bool = True, order: bool = True) -> bool:
     """Whether the produced ranks have the true ``values``, and are in ``order`` and sum to 1."""
@@ -53,6 +58,33 @@ def compare_counts(spark: SparkSession, stats_truth: str, log: str, iterations_t
     return _conclude(findings["stats_ok"] and findings["convergence_ok"])
 
 
+def score_runs(lines: DataFrame, folder: str) -> DataFrame:
+    """Put the runs through every check, and write and return their ``scorecards/``.
+
+    What differs is written beside them: each check's findings in ``checks/``, ``rank_differences/`` and
+    ``malformed_lines/``.
+    """
+    checks = scores.CHECKS.items()
+    findings = {name: write_table(check(lines), folders.join(folder, "checks", name)) for name, check in checks}
+    wrong_ranks = lines.join(findings["values"].where("NOT passed"), "run_id", "left_semi")
+    write_table(ranks.rank_differences(wrong_ranks), folders.join(folder, "rank_differences"))
+    write_table(run_lines.malformed_lines(lines), folders.join(folder, "malformed_lines"))
+    return write_table(scores.scorecards(lines, findings), folders.join(folder, "scorecards"))
+
+
+def score_run(spark: SparkSession, truth_folder: str, run_folder: str, report_folder: str) -> bool:
+    """Whether a run earns all points. An absent file is empty; ``ranks.txt`` may also be a folder ``ranks/``."""
+    folders.refuse_overlap(spark, report_folder, truth_folder, run_folder)
+    found = {}
+    for truth, produced in run_lines.FILE_PAIRS:
+        places = [(truth, truth_folder, truth), (produced, run_folder, produced)]
+        for name, folder, stored_as in [*places, (produced, run_folder, _PART_FOLDERS.get(produced, produced))]:
+            if folders.exists(spark, path := folders.join(folder, stored_as)):
+                found.setdefault(name, path)
+    scorecard = score_runs(_read_run(spark, list(found), list(found.values())), report_folder)
+    return _conclude(_report(scorecard)["passed"])
+
+
 def _read_run(spark: SparkSession, names: Sequence[str], paths: Sequence[str]) -> DataFrame:
     """The files as run 0. One line of no known file keeps the run in the result even if all files are empty."""
     lines = spark.sql("SELECT 0L AS line_id, '' AS file_name, '' AS line_text")

@@ -2,22 +2,32 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from rankmill.operators.search.index import SearchIndex
+from rankmill.operators.search.index import SearchIndex, in_lookup_order, with_band
+from rankmill.runtime.scratch import materialize_measured
 from rankmill.sources import folders, layouts
 from rankmill.sources.tables import write_table
 from rankmill.sources.versioned import VersionedFolder
 
-_READERS = {"docs": layouts.read_docs, "postings": layouts.read_postings}
+_SCHEMAS = {
+    "docs": "article_id BIGINT, page_rank DOUBLE, title STRING",
+    "postings": "term STRING, article_id BIGINT, weight DOUBLE, page_rank DOUBLE, top_weight DOUBLE, band INT",
+    "terms": "term STRING, df BIGINT",
+}
 
 
 @dataclass(frozen=True)
 class ServingTables:
-    """``docs (article_id, page_rank, title)`` and ``postings (term, article_id, weight)``."""
+    """``docs (article_id, page_rank, title)`` and ``postings (term, article_id, weight)``, and both as an ``index``.
+
+    An export has weights but no counts, so that index takes each weight for a count with an idf of 1.
+    """
 
     docs: DataFrame
     postings: DataFrame
+    index: SearchIndex
 
 
 def export_index(index: SearchIndex, folder: str) -> None:
@@ -31,12 +41,24 @@ def load_serving_tables(spark: SparkSession, export_folder: str, folder: str) ->
     folders.refuse_overlap(spark, folder, export_folder)
     loads = VersionedFolder(spark, folder)
     version = loads.next_version()
-    tables = {
-        name: write_table(read(spark, folders.join(export_folder, name)), folders.join(loads.path(version), name))
-        for name, read in _READERS.items()
-    }
-    loads.commit(version)
-    return ServingTables(**tables)
+    path = {name: folders.join(loads.path(version), name) for name in _SCHEMAS}
+    docs = write_table(layouts.read_docs(spark, folders.join(export_folder, "docs")), path["docs"])
+    postings = (
+        layouts.read_postings(spark, folders.join(export_folder, "postings"))
+        .withColumn("top_weight", F.max("weight").over(Window.partitionBy("article_id")))
+        .join(docs.drop("title"), "article_id", "left")
+        .fillna(0, ["page_rank"])
+    )
+    postings, measured = materialize_measured(with_band(postings, "top_weight"), postings=F.count("*"))
+    write_table(in_lookup_order(postings), path["postings"])
+    write_table(postings.groupBy("term").agg(F.count("*").alias("df")), path["terms"])
+    loads.commit(version, articles=docs.count(), **measured)
+    return open_serving_tables(spark, folder)
+
+
+def has_serving_tables(spark: SparkSession, folder: str) -> bool:
+    """Whether a load into the folder has been completed."""
+    return bool(VersionedFolder(spark, folder).versions())
 
 
 def open_serving_tables(spark: SparkSession, folder: str) -> ServingTables:
@@ -44,5 +66,8 @@ def open_serving_tables(spark: SparkSession, folder: str) -> ServingTables:
     loads = VersionedFolder(spark, folder)
     if not (versions := loads.versions()):
         raise FileNotFoundError(f"nothing has been loaded into {folder}")
-    latest = loads.path(versions[-1])
-    return ServingTables(**{name: spark.read.parquet(folders.join(latest, name)) for name in _READERS})
+    latest, notes = loads.path(versions[-1]), loads.notes(versions[-1])
+    docs, postings, terms = (spark.read.schema(_SCHEMAS[name]).parquet(folders.join(latest, name)) for name in _SCHEMAS)
+    as_counts = postings.withColumnsRenamed({"weight": "tf", "top_weight": "top_tf"})
+    index = SearchIndex(docs, as_counts, terms.withColumn("idf", F.lit(1.0)), notes["articles"], notes["postings"])
+    return ServingTables(docs, postings.select("term", "article_id", "weight"), index)

@@ -47,7 +47,7 @@ def predict_latency(requests: DataFrame, index: SearchIndex) -> DataFrame:
 
 
 def _with_list_sizes(requests: DataFrame, index: SearchIndex) -> DataFrame:
-    sizes = look_up_terms(requests, index).select(
+    sizes = look_up_terms(requests, index.terms).select(
         "query_key",
         F.size("terms").alias("term_count"),
         array_sum("terms.df", "bigint").alias("postings"),

@@ -15,6 +15,7 @@ RANK_FILES = ("ranks.truth", "ranks.txt")
 SEARCH_FILES = ("search.truth", "search.txt")
 STATS_FILES = ("stats.truth", "run.log")
 ITERATION_FILES = ("iterations.truth", "convergence.txt")
+FILE_PAIRS = (GRAPH_FILES, RANK_FILES, SEARCH_FILES, STATS_FILES, ITERATION_FILES)
 
 _LINE = ["line_id", "run_id", "file_name", "is_truth"]
 

@@ -1,6 +1,6 @@
 """BM25 search: any one term is enough to match, and long articles are held back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.functions.arrays import array_sum
@@ -9,13 +9,16 @@ from rankmill.operators.grouping import top_k, union_all
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.matching import HITS_PER_QUERY, best_hits
 from rankmill.operators.search.queries import for_each_query, wanted_terms
-from rankmill.operators.skew import join_shuffled, join_skewed
+from rankmill.operators.skew import join_many, join_shuffled, join_skewed
 from rankmill.runtime.scratch import materialize
 
 # BM25's parameters k1 and b.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# The gains of a term, from 0 to its best, are cut into this many bands.
+_GAIN_BANDS = 32
+
 
 def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
     """The exact best ``k`` articles per query: ``(query_text, position, article_id, matched_terms, score)``.
@@ -24,8 +27,9 @@ def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY)
     article, the strongest of them gives its whole score, which is also the highest.
     """
     wanted = wanted_terms(queries)
-    gains = materialize(_term_gains(index, wanted))
-    candidate, candidates = ["query_key", "place", "article_id"], _candidates(wanted, gains, k)
+    gains = materialize(term_gains(index, wanted))
+    candidate = ["query_key", "place", "article_id"]
+    candidates = banded_candidates(wanted, gains, k).where("gain >= need")
     probes = candidates.select(*candidate, F.explode("weaker").alias("term"))
     scored = (
         union_all([candidates, join_shuffled(probes, gains, ["article_id", "term"])])
@@ -40,7 +44,7 @@ def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY)
     return for_each_query(queries, best_hits(whole, k), "position", "article_id", "matched_terms", "score")
 
 
-def _term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
+def term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
     """``(term, article_id, gain)``: what each wanted term adds to the score of each article that holds it."""
     df, tf = F.col("df"), F.col("tf")
     rarity = F.log1p((index.articles - df + 0.5) / (df + 0.5)).alias("rarity")
@@ -51,12 +55,13 @@ def _term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
     return postings.select("term", "article_id", (F.col("rarity") * saturated_tf).alias("gain"))
 
 
-def _candidates(wanted: DataFrame, gains: DataFrame, k: int) -> DataFrame:
+def banded_candidates(wanted: DataFrame, gains: DataFrame, k: int) -> DataFrame:
     """The postings that can lead to a hit, per query, with their term's ``place`` by strength and the ``weaker`` ones.
 
     Scoring every article with any of the terms would multiply each common term by the queries that use it. As in
     MaxScore, the ``k``-th best gain of a single term is a ``bar`` that the hits must reach, and an article is a
-    candidate only if one of its terms, with the most that all weaker terms could add, reaches it.
+    candidate only if one of its terms, with the most that all weaker terms could add, reaches it. The gain's band
+    is part of the join key, so a query never meets the postings in the bands below its ``need``.
     """
     kth_gain = F.max(F.when(F.col("position") == k, F.col("gain")).otherwise(0.0)) * BELOW_TIES
     leaders = top_k(gains, ["term"], [F.desc("gain")], k)
@@ -65,13 +70,16 @@ def _candidates(wanted: DataFrame, gains: DataFrame, k: int) -> DataFrame:
     needs = (
         join_skewed(wanted, bounds, "term")
         .groupBy("query_key")
-        .agg(F.max("kth").alias("bar"), F.sort_array(F.collect_list(F.struct("best", "term", "kth"))).alias("terms"))
+        .agg(F.max("kth").alias("bar"), F.sort_array(F.collect_list(F.struct("best", "term"))).alias("terms"))
         .selectExpr("*", "posexplode(terms) AS (place, entry)")
         .withColumns({"need": F.col("bar") - array_sum(weaker.best), "weaker": weaker.term})
         .select("query_key", "place", "entry.*", "need", "weaker")
         .where("need <= best")
     )
-    # Where only a term's leading postings can reach the bar, the join never sees the others.
-    needs = needs.selectExpr("*", "explode(if(need >= kth, array(true), array(true, false))) AS leads")
-    tiered = join_skewed(gains, bounds, "term").selectExpr("term", "article_id", "gain", "gain >= kth AS leads")
-    return join_skewed(tiered, materialize(needs), ["term", "leads"]).where("gain >= need")
+    needs = needs.withColumn("band", F.explode(F.sequence(_band("need"), F.lit(_GAIN_BANDS))))
+    banded = join_skewed(gains, bounds, "term").select("term", "article_id", "gain", _band("gain").alias("band"))
+    return join_many(banded, materialize(needs), ["term", "band"])
+
+
+def _band(gain: str) -> Column:
+    return F.floor(_GAIN_BANDS * (F.greatest(gain, F.lit(0.0)) / F.col("best")))

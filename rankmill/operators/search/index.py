@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from rankmill.functions.arrays import array_sum
 from rankmill.functions.numbers import best_first
 from rankmill.functions.text import term_counts
-from rankmill.operators.grouping import numbered, top_k, union_all
+from rankmill.operators.grouping import top_k
 from rankmill.operators.skew import fits_broadcast, join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.sources.tables import broadcast_limit
 
 DOC_COLUMNS = ["article_id", "page_rank", "has_rank", "title", "token_count", "term_count"]
-POSTING_COLUMNS = ["term", "tf", "article_id", "page_rank", "token_count", "top_tf"]
+POSTING_COLUMNS = ["term", "tf", "article_id", "page_rank", "token_count", "top_tf", "band"]
+
+# Two to this power is 0, the band of the articles without a rank.
+_LOWEST_BAND = -2000
 
 # The most that a dictionary row takes up if its term is an ordinary word.
 _LONGEST_WORD = 32
@@ -26,7 +29,8 @@ class SearchIndex:
     """Three stored tables and the corpus totals.
 
     ``postings`` has one row per term and article, never a list per term. It repeats the article's rank, length and
-    highest count of any term, ``top_tf``, so that scoring needs no join with ``docs``. ``terms`` is the dictionary.
+    highest count of any term, ``top_tf``, so that scoring needs no join with ``docs``; see also ``with_band``.
+    ``terms`` is the dictionary.
     """
 
     docs: DataFrame
@@ -41,6 +45,8 @@ class SearchIndex:
         A few words make up most of the postings. If the dictionary is too large to broadcast, as many common words
         as fit still are, and only the postings of the others are shuffled.
         """
+        if "weight" in self.postings.columns:
+            return self.postings
         postings, terms = self.postings.select(*POSTING_COLUMNS), self.terms.select("term", "df", "idf")
         most_words = broadcast_limit(terms.sparkSession) // _WORD_ROW_BYTES
         if fits_broadcast(terms) or most_words <= 0:
@@ -71,17 +77,32 @@ def count_terms(articles: DataFrame) -> DataFrame:
 
 def describe_articles(articles: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """``DOC_COLUMNS`` and those of ``count_terms``; an article without a rank gets 0."""
-    texts = articles.select("article_id", "title", "body")
+    return count_terms(with_ranks(articles.select("article_id", "title", "body"), ranks))
+
+
+def with_ranks(rows: DataFrame, ranks: DataFrame | None) -> DataFrame:
+    """Add the ``page_rank`` of each row's article, 0 if it has none, and ``has_rank``."""
     if ranks is None:
-        ranked = texts.selectExpr("*", "double(NULL) AS page_rank")
+        ranked = rows.selectExpr("*", "double(NULL) AS page_rank")
     else:
-        ranked = texts.join(ranks.select("article_id", "page_rank"), "article_id", "left")
-    return count_terms(ranked.withColumn("has_rank", F.isnotnull("page_rank")).fillna(0, ["page_rank"]))
+        ranked = rows.join(ranks.select("article_id", "page_rank"), "article_id", "left")
+    return ranked.withColumn("has_rank", F.isnotnull("page_rank")).fillna(0, ["page_rank"])
 
 
 def postings_of(described: DataFrame) -> DataFrame:
     """``POSTING_COLUMNS`` from stored rows of ``describe_articles``."""
-    return described.selectExpr("inline(counts)", "article_id", "page_rank", "token_count", "top_tf")
+    return with_band(described).select(F.inline("counts"), *POSTING_COLUMNS[2:])
+
+
+def with_band(rows: DataFrame, top: str = "top_tf") -> DataFrame:
+    """Add ``band``: the article's rank times its ``top`` is at most two to this power, which bounds its scores."""
+    band = F.ceil(F.log2(F.col("page_rank") * F.col(top)))
+    return rows.withColumn("band", F.coalesce(band, F.lit(_LOWEST_BAND)).cast("int"))
+
+
+def in_lookup_order(postings: DataFrame) -> DataFrame:
+    """Postings as they are written: each file gets a narrow range of terms, and a common term several files."""
+    return postings.orderBy("term", F.desc("band"), "article_id")
 
 
 def term_dictionary(postings: DataFrame, articles: int) -> DataFrame:
@@ -112,28 +133,6 @@ def keywords(index: SearchIndex, k: int = 5) -> DataFrame:
     return best.select("article_id", "position", "term", "tf", "weight")
 
 
-def posting_blocks(index: SearchIndex, block_size: int = 1000) -> DataFrame:
-    """Each term's articles by ascending id, in blocks with the highest score that any of them can give."""
-    postings = index.weighted_postings().selectExpr("term", "article_id", "tf", "df", "weight * page_rank AS score")
-    # Only the terms that fill more than one block need their postings numbered.
-    is_long = F.col("df") > block_size
-    long_lists = numbered(postings.where(is_long), ["term"], ["article_id"], "number")
-    block_no = F.floor((F.coalesce("number", F.lit(1)) - 1) / block_size).cast("int").alias("block_no")
-    entries = F.sort_array(F.collect_list(F.struct("article_id", "tf")))
-    return (
-        union_all([long_lists, postings.where(~is_long)])
-        .repartition("term", block_no)
-        .groupBy("term", block_no)
-        .agg(
-            F.min("article_id").alias("first_id"),
-            F.max("article_id").alias("last_id"),
-            entries.article_id.alias("article_ids"),
-            entries.tf.alias("tfs"),
-            F.max("score").alias("max_score"),
-        )
-    )
-
-
 def summarize_terms(postings: DataFrame, docs: DataFrame) -> DataFrame:
     """Per term of postings ``(term, article_id, weight)``: their number, id range, total weight and best score."""
     return (

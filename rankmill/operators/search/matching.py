@@ -4,7 +4,7 @@ An article scores its rank times the sum of the terms' weights in it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from rankmill.functions.numbers import BELOW_TIES, best_first
 from rankmill.operators.grouping import top_k, union_all
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.queries import Searches, plan_searches
-from rankmill.operators.skew import fits_broadcast, join_shuffled, join_skewed
+from rankmill.operators.skew import fits_broadcast, join_many, join_shuffled, join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 HITS_PER_QUERY = 10
@@ -23,27 +23,28 @@ HITS_PER_QUERY = 10
 # Each pass of a pruned search looks this many times deeper into the posting lists than the one before.
 _DEEPENING = 16
 
-# Two to this power is 0, the band of the articles without a rank.
-_LOWEST_BAND = -2000
 
-
-def match_all_terms(searches: DataFrame, postings: DataFrame, anchor: Sequence[str] = ("term",)) -> DataFrame:
+def match_all_terms(
+    searches: DataFrame, postings: DataFrame, article_keys: Sequence[str] = (), list_keys: Sequence[str] = ()
+) -> DataFrame:
     """``(query_key, article_id, text_score, score)`` for every match of the stored searches.
 
     Only the articles with a search's rarest term are candidates, so a common term never multiplies the searches
-    that use it; the other terms are looked up by article and term. Further ``anchor`` columns narrow the articles.
+    that use it; the other terms are looked up by article and term. A search meets only the postings that agree
+    with it in the ``article_keys``, and of its rarest term only those that agree in the ``list_keys`` too.
     """
     anchored = searches.where("terms[0].df > 0").selectExpr("*", "terms[0].term AS term")
+    anchor = ["term", *article_keys, *list_keys]
     one_term, several_terms = anchored.where("size(terms) = 1"), anchored.where("size(terms) > 1")
 
-    def candidates(rows: DataFrame, *columns: str) -> DataFrame:
-        found = join_skewed(postings.select(*anchor, "tf", "article_id", "page_rank"), rows, anchor)
+    def candidates(join: Callable[..., DataFrame], rows: DataFrame, *columns: str) -> DataFrame:
+        found = join(postings.select(*anchor, "tf", "article_id", "page_rank"), rows, anchor)
         return found.selectExpr("query_key", "article_id", "page_rank", "tf * terms[0].idf AS text_score", *columns)
 
     other_terms = "inline(slice(terms, 2, size(terms)))"
-    probes = candidates(several_terms, "size(terms) - 1 AS others", other_terms)
+    probes = candidates(join_many, several_terms, "size(terms) - 1 AS others", other_terms)
     wanted = several_terms.drop("term").selectExpr("*", other_terms)
-    held = postings_of_terms(postings, wanted, anchor).select("article_id", "term", "tf")
+    held = postings_of_terms(postings, wanted, ["term", *article_keys]).select("article_id", "term", "tf")
     verified = (
         join_shuffled(probes, held, ["article_id", "term"])
         .groupBy("query_key", "article_id", "page_rank", "text_score", "others")
@@ -51,7 +52,7 @@ def match_all_terms(searches: DataFrame, postings: DataFrame, anchor: Sequence[s
         .where("held = others")
         .selectExpr("query_key", "article_id", "page_rank", "text_score + other_weights AS text_score")
     )
-    matches = candidates(one_term).union(verified)
+    matches = candidates(join_skewed, one_term).union(verified)
     return matches.selectExpr("query_key", "article_id", "text_score", "page_rank * text_score AS score")
 
 
@@ -75,31 +76,34 @@ def best_hits(matches: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
     return top_k(matches, ["query_key"], best_first("score", "article_id"), k)
 
 
-def find_hits(
-    queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY, daring: float = 1.0, budget: int | None = None
-) -> DataFrame:
+def find_hits(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY, budget: int | None = None) -> DataFrame:
     """The stored hits ``(query_key, article_id, score, position)`` of the queries' distinct keys.
 
-    All candidates are scored in one pass if they are within the ``budget``, by default the size of the corpus in
-    tokens. Beyond it their number grows with queries times articles, and the search is pruned instead. That is
-    exact, unless a ``daring`` above 1 lets it skip articles that could beat a hit by no more than that factor.
+    The ``budget`` is that of ``exact_hits``, by default the size of the corpus in tokens.
+    """
+    return exact_hits(plan_searches(queries, index), k, index.tokens if budget is None else budget).drop("text_score")
+
+
+def exact_hits(searches: Searches, k: int, budget: int) -> DataFrame:
+    """The stored ``best_hits`` of the searches.
+
+    All candidates are scored in one pass if they are within the ``budget``. Beyond it their number grows with
+    queries times articles, and the search is pruned instead, with the same result.
     """
-    searches = plan_searches(queries, index)
-    budget = index.tokens if budget is None else budget
     if searches.candidates <= budget:
-        return materialize(best_hits(match_all_terms(searches.table, searches.postings).drop("text_score"), k))
-    return _pruned_hits(searches, k, daring, first_depth=max(k, budget / searches.count))
+        return materialize(best_hits(match_all_terms(searches.table, searches.postings), k))
+    return pruned_hits(searches, k, first_depth=max(k, budget / searches.count))
 
 
-def _pruned_hits(searches: Searches, k: int, daring: float, first_depth: float) -> DataFrame:
+def pruned_hits(searches: Searches, k: int, first_depth: float, daring: float = 1.0) -> DataFrame:
     """Score the most promising candidates first, and stop when no others can reach a search's last hit.
 
-    No article scores more than its rank times its ``top_tf`` times the search's sum of idfs. Articles are put
-    into bands by the first two factors, and each pass gives every open search the next bands, about ``depth``
-    postings of its rarest term in all. The band is part of the join key, so the rest never meet the search.
+    No article scores more than two to the power of its band times the search's sum of idfs. Each pass gives every
+    open search the next bands, about ``depth`` postings of its rarest term in all. The band is part of the join
+    key, so the rest never meet the search. That is exact, unless a ``daring`` above 1 lets it skip articles that
+    could beat a hit by no more than that factor.
     """
-    band = F.coalesce(F.ceil(F.log2(F.col("page_rank") * F.col("top_tf"))), F.lit(_LOWEST_BAND))
-    postings = searches.postings.withColumn("band", band)
+    postings = searches.postings
     bands = _bands_best_first(postings)
 
     def bands_within(least_depth: float, depth: float) -> Column:
@@ -114,7 +118,7 @@ def _pruned_hits(searches: Searches, k: int, daring: float, first_depth: float)
     hits, searched, depth = [], 0.0, first_depth
     while True:
         due = materialize(still_open.withColumn("band", F.explode(bands_within(searched, depth))))
-        matches = match_all_terms(due, postings, ["term", "band"]).drop("text_score")
+        matches = match_all_terms(due, postings, ["band"])
         hits = [materialize(best_hits(union_all([matches, *hits]).drop("position"), k))]
         last_hits = hits[0].where(F.col("position") == k).select("query_key", "score")
         still_open = still_open.join(last_hits, "query_key", "left").withColumn("bar", F.coalesce(bar, F.lit(0.0)))
@@ -128,6 +132,6 @@ def _pruned_hits(searches: Searches, k: int, daring: float, first_depth: float)
 
 def _bands_best_first(postings: DataFrame) -> Column:
     """A constant array of the bands, each with the share of the postings above it. A double allows 2,100 bands."""
-    bands, sizes = zip(*sorted(postings.groupBy("band").count().collect(), reverse=True))
+    bands, sizes = zip(*sorted(postings.groupBy("band").count().collect() or [(0, 1)], reverse=True))
     shares_above = [above / sum(sizes) for above in accumulate(sizes[:-1], initial=0)]
     return F.arrays_zip(F.lit(list(bands)).alias("band"), F.lit(shares_above).alias("share_above"))

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from rankmill.functions.text import key_terms, query_key, trimmed
 from rankmill.operators.grouping import numbered
 from rankmill.operators.search.index import SearchIndex
-from rankmill.operators.skew import join_skewed, join_sparse
+from rankmill.operators.skew import join_skewed, join_sparse, rows_with_keys
 from rankmill.runtime.scratch import materialize, materialize_measured
 
-# Up to this many terms are passed to the scan as a filter, which skips most of a term-sorted postings table.
-_MAX_PUSHED_TERMS = 100
-
 
 @dataclass(frozen=True)
 class Searches:
-    """The stored ``look_up_terms`` of some queries, and the postings that they may need.
+    """The stored ``look_up_terms`` of some queries, and the stored postings of their terms.
 
     ``candidates`` adds up the articles that hold each search's rarest term, which is the work of answering all.
     """
@@ -54,25 +51,21 @@ def wanted_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_key").distinct().withColumn("term", F.explode(key_terms("query_key")))
 
 
-def look_up_terms(queries: DataFrame, index: SearchIndex) -> DataFrame:
+def look_up_terms(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(query_key, terms)`` for the distinct non-empty keys: ``(df, term, idf)``, rarest first, df 0 if unknown."""
-    known = join_sparse(wanted_terms(queries), index.terms.select("term", "df", "idf"), "term", "left")
+    known = join_sparse(wanted_terms(queries), dictionary.select("term", "df", "idf"), "term", "left")
     entries = F.sort_array(F.collect_list(F.struct("df", "term", "idf")))
     return known.fillna(0, ["df"]).groupBy("query_key").agg(entries.alias("terms"))
 
 
 def plan_searches(queries: DataFrame, index: SearchIndex) -> Searches:
-    """The searches of any rows with a ``query_key``."""
+    """The searches of any rows with a ``query_key``. This is their one scan of the index's postings."""
     table, measured = materialize_measured(
-        look_up_terms(queries, index),
-        count=F.count("*"),
-        terms=F.sum(F.size("terms")),
-        candidates=F.sum(F.col("terms")[0].df),
+        look_up_terms(queries, index.terms), count=F.count("*"), candidates=F.sum(F.col("terms")[0].df)
     )
-    postings = index.postings
-    if (measured["terms"] or 0) <= _MAX_PUSHED_TERMS:
-        terms = [row.term for row in table.selectExpr("explode(terms.term) AS term").collect()]
-        postings = postings.where(F.col("term").isin(terms))
+    wanted = table.where("terms[0].df > 0").select(F.inline("terms"))
+    postings = index.postings.select("term", "tf", "article_id", "page_rank", "top_tf", "band")
+    postings = materialize(rows_with_keys(postings, wanted, "term"))
     return Searches(table, postings, measured["count"], measured["candidates"] or 0)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankmill.jobs import ranking
 from rankmill.operators.corpus.reviews import latest_verdicts
-from rankmill.operators.ranking import positions, reports, variants
+from rankmill.operators.ranking import personalized, positions, reports, variants
 from rankmill.operators.ranking.pagerank import pagerank
 from rankmill.plans.inputs import DataFolder
 from rankmill.sources import folders, layouts
@@ -88,3 +88,8 @@ def trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ranks to a stated error in a fraction of the iterations."""
     return variants.estimate_ranks(DataFolder(spark, data_dir).graph())
+
+
+def personalized_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the ranks from each article's own viewpoint, and keep its ten best others as further reading."""
+    return personalized.personalized_ranks(DataFolder(spark, data_dir).graph())

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmill.operators import request_log
-from rankmill.operators.search import spelling
+from rankmill.operators.search import completions, spelling
 from rankmill.plans.inputs import DataFolder
+from rankmill.sources import folders
+from rankmill.sources.tables import write_table
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +34,10 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the most common indexed word one typo away from every unknown searched word."""
     data = DataFolder(spark, data_dir)
     return spelling.spelling_suggestions(data.table("search_requests"), data.index().terms)
+
+
+def query_completions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the type-ahead table: for every prefix, the five most popular searches that find something."""
+    data = DataFolder(spark, data_dir)
+    folder = folders.join(data.output(output), "completions")
+    return write_table(completions.query_completions(data.table("search_requests"), data.index()), folder)

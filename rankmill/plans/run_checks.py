@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankmill.jobs import comparison
 from rankmill.operators.runs import lines, ranks, records, results
 from rankmill.plans.inputs import DataFolder
 from rankmill.sources import folders
@@ -45,3 +46,9 @@ def check_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_output_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line of a rank or search file that breaks its layout."""
     return lines.malformed_lines(read_table(spark, data_dir, "run_lines"))
+
+
+def score_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put each run through every check, write what differs, and give its points by part and in total."""
+    data = DataFolder(spark, data_dir)
+    return comparison.score_runs(data.table("run_lines"), data.output(output))

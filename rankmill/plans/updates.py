@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmill.jobs import indexing
+from rankmill.jobs import indexing, refresh
 from rankmill.jobs.updates import ArticleTable, GraphTable
+from rankmill.operators.corpus.articles import materialize_articles
 from rankmill.operators.corpus.edits import apply_edits
 from rankmill.operators.graph.links import build_graph
 from rankmill.operators.ranking import variants
@@ -35,7 +36,7 @@ def update_search_index(spark: SparkSession, data_dir: str, output: str | None =
     folder = folders.join(data.output(output), "index")
     indexing.write_index(data.articles(), None, folder)
     updated = indexing.update_index(data.table("article_edits"), folder)
-    return updated.postings.select("term", "article_id", "tf", "df", "weight")
+    return updated.weighted_postings().select("term", "article_id", "tf", "df", "weight")
 
 
 def refresh_ranks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,3 +45,14 @@ def refresh_ranks(spark: SparkSession, data_dir: str, output: str | None = None)
     folder = folders.join(data.output(output), "rank_table")
     graph = build_graph(apply_edits(data.articles(), data.table("article_edits")))
     return write_table(variants.refresh_ranks(graph, data.table("stored_ranks")), folder)
+
+
+def refresh_search_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the edits to articles, ranks and index together, search again, and show where each hit stood before."""
+    data = DataFolder(spark, data_dir)
+    output, articles = data.output(output), materialize_articles(data.table("article_lines"))
+    table, index_folder = ArticleTable(spark, folders.join(output, "article_table")), folders.join(output, "index")
+    table.create(articles)
+    indexing.write_index(articles, data.table("stored_ranks"), index_folder)
+    inputs = (data.table(name) for name in ("stored_ranks", "article_edits", "query_lines"))
+    return refresh.refresh_search(table, index_folder, *inputs, output)
