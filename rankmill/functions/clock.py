@@ -17,3 +17,8 @@ def slot_start(moment: str, minutes: int) -> Column:
 def hour_start(moment: str) -> Column:
     """The start of the moment's clock hour, named ``hour_start``."""
     return slot_start(moment, 60).alias("hour_start")
+
+
+def is_between(moment: str, first: str | None, last: str | None) -> Column:
+    """Whether the moment lies from ``first`` to ``last``, which are given as text so that no time zone shifts them."""
+    return F.col(moment).between(*(F.lit(bound).cast("timestamp_ntz") for bound in (first, last)))

@@ -1,12 +1,13 @@
 """Keeping the stored articles and the stored link graph current from batches of edits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankmill.operators.corpus.edits import STAMP, STAMP_SCHEMA, newer_edits, stamp_unedited
-from rankmill.operators.graph.links import LinkGraph, resolve_targets, store_graph, wanted_targets
+from rankmill.operators.graph.links import LinkGraph, count_graph, resolve_targets, wanted_targets
 from rankmill.operators.grouping import union_all
 from rankmill.operators.skew import join_skewed
-from rankmill.runtime.scratch import materialize
+from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.sources.versioned import KeyedTable
 
 
@@ -52,20 +53,23 @@ class GraphTable:
         Returns every link gained or lost: ``(source_id, target_id, change_type, cause)``.
         """
         stored = self.table.read(before=version)
-        edited = materialize(_edited_pages(edits, stored))
-        unedited = stored.join(edited, "article_id", "left_anti")
-        links = stored.selectExpr("article_id", "explode(wanted) AS target_id")
-        moved = edited.where("came_or_went").selectExpr("article_id AS target_id")
-        affected = unedited.join(join_skewed(links, moved, "target_id", "left_semi"), "article_id", "left_semi")
-        pages = materialize(union_all([edited, affected.withColumnRenamed("targets", "old_targets")]))
-        live_ids = materialize(union_all([edited, unedited]).where("NOT is_deleted").select("article_id"))
+        edited, measured = materialize_measured(_edited_pages(edits, stored), moved=F.count_if("came_or_went"))
+        pages, unedited = edited, stored.join(edited, "article_id", "left_anti")
+        if measured["moved"]:
+            links = stored.selectExpr("article_id", "explode(wanted) AS target_id")
+            moved = edited.where("came_or_went").selectExpr("article_id AS target_id")
+            affected = unedited.join(join_skewed(links, moved, "target_id", "left_semi"), "article_id", "left_semi")
+            pages = materialize(union_all([edited, affected.withColumnRenamed("targets", "old_targets")]))
+        wanted_ids = pages.selectExpr("explode(wanted) AS article_id").distinct()
+        live_ids = union_all([edited, unedited]).where("NOT is_deleted").select("article_id")
+        live_ids = materialize(live_ids.join(materialize(wanted_ids), "article_id", "left_semi"))
         changed = materialize(resolve_targets(pages, live_ids))
         self.table.upsert(changed, version)
         return _link_changes(changed)
 
     def read(self) -> LinkGraph:
-        """The current graph."""
-        return store_graph(self.table.read().where("NOT is_deleted").select("article_id", "targets"))
+        """The current graph, straight from the stored table."""
+        return count_graph(self.table.read().where("NOT is_deleted").select("article_id", "targets"))
 
 
 def _edited_pages(edits: DataFrame, stored: DataFrame) -> DataFrame:

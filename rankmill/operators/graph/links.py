@@ -46,16 +46,16 @@ def wanted_targets() -> Column:
 
 def store_graph(adjacency: DataFrame) -> LinkGraph:
     """Store and count rows ``(article_id, targets, ...)`` in which every target has a row of its own."""
-    others = [name for name in adjacency.columns if name not in ("article_id", "outdeg", "targets")]
-    table, counts = materialize_measured(
-        adjacency.selectExpr("article_id", "bigint(size(targets)) AS outdeg", "targets", *others),
-        nodes=F.count("*"),
-        edges=F.coalesce(F.sum("outdeg"), F.lit(0)),
-        dangling=F.count_if(F.col("outdeg") == 0),
-    )
+    table, counts = materialize_measured(_with_outdeg(adjacency), **_graph_counts())
     return LinkGraph(table, **counts)
 
 
+def count_graph(adjacency: DataFrame) -> LinkGraph:
+    """``store_graph`` for rows that are stored already: they are only counted."""
+    table = _with_outdeg(adjacency)
+    return LinkGraph(table, *table.agg(*_graph_counts().values()).first())
+
+
 def broken_links(pages: DataFrame, known: DataFrame, *kept_columns: str) -> DataFrame:
     """The pairs ``(article_id, target_id)`` from the pages' ``wanted`` lists whose target is not ``known``."""
     wanted = pages.selectExpr("article_id", "explode(wanted) AS target_id", *kept_columns)
@@ -118,3 +118,13 @@ def graph_fingerprint(graph: LinkGraph) -> DataFrame:
         )
         .fillna(0)
     )
+
+
+def _with_outdeg(adjacency: DataFrame) -> DataFrame:
+    others = [name for name in adjacency.columns if name not in ("article_id", "outdeg", "targets")]
+    return adjacency.selectExpr("article_id", "bigint(size(targets)) AS outdeg", "targets", *others)
+
+
+def _graph_counts() -> dict[str, Column]:
+    edges = F.coalesce(F.sum("outdeg"), F.lit(0))
+    return {"nodes": F.count("*"), "edges": edges, "dangling": F.count_if(F.col("outdeg") == 0)}

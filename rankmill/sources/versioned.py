@@ -15,6 +15,7 @@ from rankmill.sources import folders
 from rankmill.sources.tables import empty_table
 
 _MARKER_SUFFIX = ".json"
+_MERGED_VERSIONS = 8
 
 
 class VersionedFolder:
@@ -49,6 +50,11 @@ class VersionedFolder:
         """What was passed to ``commit``."""
         return folders.read_marker(self.spark, self._marker(version)) or {}
 
+    def _layers(self, before: int | None) -> list[int]:
+        """The versions that make up the table, as the last commit noted them."""
+        versions = [version for version in self.versions() if before is None or version < before]
+        return self.notes(versions[-1])["layers"] if versions else []
+
     def _marker(self, version: int) -> str:
         return folders.join(self.folder, "_commits", f"{version:010d}{_MARKER_SUFFIX}")
 
@@ -69,10 +75,41 @@ class AppendTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        paths = [self.path(version) for version in self.versions()]
+        return self._read(self.versions())
+
+    def _read(self, versions: Sequence[int]) -> DataFrame:
+        paths = [self.path(version) for version in versions]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
 
+class LookupTable(AppendTable):
+    """An ``AppendTable`` that its writer reads again in every batch, by ranges of the column ``order``.
+
+    Every eighth version takes in the seven before it, every 64th the 63 before it, and so on, sorted by that column.
+    A reader thus opens few folders, and its filter skips most of their files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, order: str):
+        super().__init__(spark, folder, schema)
+        self.order = order
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add the rows as a version from 1, unless it is already committed."""
+        if self.has(version):
+            return
+        span, rows, layers = 1, rows.select(*self.columns), self._layers(before=version)
+        while version % (span * _MERGED_VERSIONS) == 0:
+            span *= _MERGED_VERSIONS
+        if merged := [layer for layer in layers if layer > version - span]:
+            rows = rows.union(self._read(merged)).orderBy(self.order)
+        rows.write.parquet(self.path(version), mode="overwrite")
+        self.commit(version, layers=[*layers[: len(layers) - len(merged)], version])
+
+    def read(self) -> DataFrame:
+        """All committed rows."""
+        return self._read(self._layers(before=None))
+
+
 class KeyedTable(VersionedFolder):
     """A table in which every version replaces the rows of the keys that it holds.
 
@@ -114,11 +151,6 @@ class KeyedTable(VersionedFolder):
             changed = changed.withColumn("_age", age).where("_age = 1")
         return self._overlay(base, changed)
 
-    def _layers(self, before: int | None) -> list[int]:
-        """The last snapshot and the versions on top of it."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        return self.notes(versions[-1])["layers"] if versions else []
-
     def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = base.join(changed.select(*self.keys), self.keys, "left_anti")
         return untouched.select(*self.columns).union(changed.select(*self.columns))

@@ -4,10 +4,10 @@ No job drops late rows, so the results do not depend on the order of arrival. St
 job continues where it stopped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmill.functions.clock import hour_start
+from rankmill.functions.clock import hour_start, is_between
 from rankmill.functions.text import term_counts
 from rankmill.jobs.updates import GraphTable
 from rankmill.operators.corpus.articles import classify_lines
@@ -16,10 +16,11 @@ from rankmill.operators.graph.links import wanted_targets
 from rankmill.operators.grouping import union_all
 from rankmill.operators.ranking.pagerank import Ranking, RankOptions, pagerank
 from rankmill.operators.search.index import inverse_frequency
-from rankmill.runtime.scratch import materialize
+from rankmill.operators.skew import join_skewed, rows_with_keys
+from rankmill.runtime.scratch import materialize, materialize_measured, scratch_scope
 from rankmill.sources import folders
 from rankmill.sources.tables import SCHEMAS, write_table
-from rankmill.sources.versioned import AppendTable, KeyedTable, VersionedFolder
+from rankmill.sources.versioned import AppendTable, KeyedTable, LookupTable, VersionedFolder
 from rankmill.streaming.feeds import LiveTable, start_writing
 
 _LINE_SCHEMA = "line_id BIGINT, release_id BIGINT, file_name STRING"
@@ -121,50 +122,61 @@ def track_ranks(
 ) -> LiveTable:
     """Publish a complete rank table after every batch, within ``total_error`` of the edited graph's true ranks.
 
-    Each ranking starts from the last published one and stops as soon as the error is certain to be met.
+    Each ranking starts from the last published one and stops as soon as the error is certain to be met. It runs in
+    the stream's own session, so its settings never reach the caller's other work.
     """
     spark, options = edits.sparkSession, RankOptions().within_total_error(total_error)
-    graph = GraphTable(spark, folders.join(folder, "graph"))
     published = VersionedFolder(spark, folders.join(folder, "ranks"))
 
-    def latest() -> DataFrame:
-        return spark.read.schema(SCHEMAS["stored_ranks"]).parquet(published.path(published.versions()[-1]))
+    def stored_graph(session: SparkSession) -> GraphTable:
+        return GraphTable(session, folders.join(folder, "graph"))
 
-    def publish(version: int, start: Ranking | None) -> None:
+    def latest(session: SparkSession) -> DataFrame:
+        return session.read.schema(SCHEMAS["stored_ranks"]).parquet(published.path(published.versions()[-1]))
+
+    def publish(graph: GraphTable, version: int, start: Ranking | None) -> None:
         write_table(pagerank(graph.read(), options, start).ranks, published.path(version))
         published.commit(version)
 
     def write(batch: DataFrame, version: int) -> None:
+        graph = stored_graph(batch.sparkSession)
         graph.apply(batch, version)
-        publish(version, Ranking(latest()))
+        publish(graph, version, Ranking(latest(batch.sparkSession)))
 
     if not published.has(0):
-        graph.create(articles)
-        publish(0, None)
+        with scratch_scope(spark):
+            stored_graph(spark).create(articles)
+            publish(stored_graph(spark), 0, None)
     query = start_writing(edits, published, write, interval)
-    return LiveTable(query, lambda: latest().withColumnRenamed("page_rank", "rank_estimate"))
+    return LiveTable(query, lambda: latest(spark).withColumnRenamed("page_rank", "rank_estimate"))
 
 
 def watch_link_bursts(
     edits: DataFrame, articles: DataFrame, folder: str, interval: str | None = None, min_sources: int = 5
 ) -> LiveTable:
-    """Alert on every hour and target to which ``min_sources`` articles gain a link that ``articles`` did not have."""
-    schema = "hour_start TIMESTAMP_NTZ, target_id BIGINT, sources BIGINT, edits BIGINT"
-    burst, target_id = ["hour_start", "target_id"], F.explode(wanted_targets()).alias("target_id")
-    table = KeyedTable(edits.sparkSession, folder, schema, burst)
-    # Joining on the whole link, not on the article, spreads out an article that gets a large share of the edits.
-    planted = (
-        usable_edits(edits)
-        .where("NOT is_deleted")
-        .select(hour_start("edited_at"), "article_id", "edit_id", target_id)
-        .join(materialize(articles.select("article_id", target_id)), ["article_id", "target_id"], "left_anti")
-    )
-    # A stream cannot count distinct values, so each planted link is deduplicated once by source and once by edit.
-    alerts = (
-        planted.selectExpr(*burst, "stack(2, true, article_id, false, edit_id) AS (is_source, member_id)")
-        .dropDuplicates()
-        .groupBy(*burst)
-        .agg(F.count_if("is_source").alias("sources"), F.count_if(~F.col("is_source")).alias("edits"))
-        .where(F.col("sources") >= min_sources)
-    )
-    return LiveTable(start_writing(alerts, table, table.upsert, interval, "update"), table.read)
+    """Alert on every hour and target to which ``min_sources`` articles gain a link that ``articles`` did not have.
+
+    A batch reads only the link lists of its edited articles, and counts again only the bursts that it adds to.
+    """
+    spark, burst, target_id = edits.sparkSession, ["hour_start", "target_id"], F.explode("wanted").alias("target_id")
+    burst_schema = "hour_start TIMESTAMP_NTZ, target_id BIGINT"
+    alerts = KeyedTable(spark, folders.join(folder, "alerts"), f"{burst_schema}, sources BIGINT, edits BIGINT", burst)
+    link_schema = f"{burst_schema}, article_id BIGINT, edit_id BIGINT"
+    planted = LookupTable(spark, folders.join(folder, "planted"), link_schema, "hour_start")
+    pages = materialize(articles.select("article_id", wanted_targets()).sortWithinPartitions("article_id"))
+
+    def write(batch: DataFrame, version: int) -> None:
+        live = usable_edits(batch).where("NOT is_deleted")
+        live = materialize(live.select(hour_start("edited_at"), "article_id", "edit_id", wanted_targets()))
+        # Joining on the whole link, not on the article, spreads out an article that gets a large share of the edits.
+        known = rows_with_keys(pages, live, "article_id").select("article_id", target_id)
+        gained = live.select("hour_start", "article_id", "edit_id", target_id).join(known, known.columns, "left_anti")
+        hours = {"first": F.min("hour_start").cast("string"), "last": F.max("hour_start").cast("string")}
+        gained, hours = materialize_measured(gained, **hours)
+        planted.append(gained, version)
+        touched = materialize(gained.select(*burst).distinct())
+        links = join_skewed(planted.read().where(is_between("hour_start", **hours)), touched, burst, "left_semi")
+        counts = F.count_distinct("article_id").alias("sources"), F.count_distinct("edit_id").alias("edits")
+        alerts.upsert(links.groupBy(*burst).agg(*counts).where(F.col("sources") >= min_sources), version)
+
+    return LiveTable(start_writing(edits, alerts, write, interval), alerts.read)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rankmill.runtime.iteration import run_to_end
+from rankmill.runtime.scratch import scratch_scope
 from rankmill.runtime.session import parallelism
 from rankmill.sources import folders
 from rankmill.sources.tables import SCHEMAS, read_table, stored_bytes
@@ -68,6 +69,7 @@ def start_writing(
 ) -> StreamingQuery:
     """Call ``write(batch, version)`` once per batch; it must commit that version of ``table`` last.
 
+    The batch belongs to a session of the stream's own, and the intermediate tables that it makes end with it.
     A batch that Spark repeats after a restart finds its version committed and is not written again. Without an
     ``interval`` such as ``"1 minute"``, the query ends when it has handled the files that are there.
     """
@@ -78,7 +80,8 @@ def start_writing(
             # The batch still has to run, or the state upstream would miss it.
             run_to_end(batch)
         else:
-            write(batch, version)
+            with scratch_scope(batch.sparkSession):
+                write(batch, version)
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

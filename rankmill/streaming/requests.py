@@ -7,16 +7,16 @@ drops anything. Started again on the same folder, a job continues where it stopp
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmill.functions.clock import hour_start, slot_start
+from rankmill.functions.clock import hour_start, is_between, slot_start
 from rankmill.functions.text import query_key
 from rankmill.operators.grouping import top_k, union_all
 from rankmill.operators.request_log import LATENCY_LIMIT_MS, is_answered, is_timed
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.matching import find_hits
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import join_skewed, rows_with_keys
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.sources import folders
-from rankmill.sources.versioned import AppendTable, KeyedTable
+from rankmill.sources.versioned import AppendTable, KeyedTable, LookupTable
 from rankmill.streaming.feeds import LiveTable, start_writing
 
 MAX_SLOW_PERCENT = 5
@@ -24,21 +24,24 @@ SESSION_GAP_MINUTES = 30
 
 
 def answer_requests(requests: DataFrame, index: SearchIndex, folder: str, interval: str | None = None) -> LiveTable:
-    """Append exactly one answer ``(request_id, hits, article_ids, top_score)`` per request."""
-    schema = "request_id BIGINT, hits INT, article_ids ARRAY<BIGINT>, top_score DOUBLE"
-    table = AppendTable(requests.sparkSession, folder, schema)
+    """Append exactly one answer ``(request_id, hits, article_ids, top_score)`` per request.
+
+    The index is fixed, so answers are kept by their terms in ``searched/``, and only new searches reach the index.
+    """
+    spark, answer = requests.sparkSession, "hits INT, article_ids ARRAY<BIGINT>, top_score DOUBLE"
+    table = AppendTable(spark, folder, f"request_id BIGINT, {answer}")
+    searched = LookupTable(spark, folders.join(folder, "searched"), f"query_key STRING, {answer}", "query_key")
 
     def write(batch: DataFrame, version: int) -> None:
         batch = materialize(batch)
-        in_order = F.sort_array(F.collect_list(F.struct("position", "article_id", "score")))
-        answers = materialize(find_hits(batch, index).groupBy("query_key").agg(in_order.alias("found")))
-        answered = join_skewed(batch, answers, "query_key", "left").selectExpr(
-            "request_id",
-            "coalesce(array_size(found), 0) AS hits",
-            "coalesce(found.article_id, array()) AS article_ids",
-            "found[0].score AS top_score",
-        )
-        table.append(answered, version)
+        known = materialize(rows_with_keys(searched.read(), batch, "query_key"))
+        new_keys = batch.select("query_key").distinct().join(known, "query_key", "left_anti")
+        new_keys, measured = materialize_measured(new_keys, searches=F.count("*"))
+        if measured["searches"]:
+            fresh = materialize(_answers(new_keys, index))
+            searched.append(fresh, max(searched.next_version(), 1))
+            known = known.union(fresh)
+        table.append(join_skewed(batch, known, "query_key"), version)
 
     return LiveTable(start_writing(_keyed(requests), table, write, interval), table.read)
 
@@ -95,11 +98,13 @@ def track_sessions(requests: DataFrame, folder: str, interval: str | None = None
     Spark's session window needs a watermark and sorts all of a client's requests in one task. Here requests are
     first folded into clock slots as long as the gap, within which no session can end. A client then has a few
     rows per day however busy it is, and those merge with its stored sessions, also to bridge two of them.
+    Only the sessions that change are written; one that is swallowed stays as a row without requests.
     """
-    spark = requests.sparkSession
+    spark, session = requests.sparkSession, ["client_id", "started_at"]
     schema = "client_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, requests BIGINT, searches BIGINT"
-    sessions = KeyedTable(spark, folders.join(folder, "sessions"), schema, ["client_id"])
-    tried = AppendTable(spark, folders.join(folder, "tried"), "client_id BIGINT, slot TIMESTAMP_NTZ, query_key STRING")
+    sessions = KeyedTable(spark, folders.join(folder, "sessions"), schema, session)
+    tried_schema = "client_id BIGINT, slot TIMESTAMP_NTZ, query_key STRING"
+    tried = LookupTable(spark, folders.join(folder, "tried"), tried_schema, "slot")
 
     def write(batch: DataFrame, version: int) -> None:
         batch = materialize(batch.withColumn("slot", slot_start("requested_at", SESSION_GAP_MINUTES)))
@@ -109,15 +114,34 @@ def track_sessions(requests: DataFrame, folder: str, interval: str | None = None
             F.max("requested_at").alias("ended_at"),
             F.count("*").alias("requests"),
         )
-        stored = sessions.read(before=version).join(batch.select("client_id").distinct(), "client_id", "left_semi")
-        sessions.upsert(_count_searches(_merge_spans(union_all([stored, spans])), tried.read()), version)
+        clients = batch.select("client_id").distinct()
+        stored = sessions.read(before=version).where("requests > 0").join(clients, "client_id", "left_semi")
+        changed, period = materialize_measured(
+            _merge_spans(union_all([stored, spans])),
+            first=F.min(slot_start("started_at", SESSION_GAP_MINUTES)).cast("string"),
+            last=F.max("ended_at").cast("string"),
+        )
+        counted = _count_searches(changed, tried.read().where(is_between("slot", **period)))
+        swallowed = changed.selectExpr("client_id", "explode(array_remove(stored_starts, started_at)) AS started_at")
+        sessions.upsert(union_all([counted, swallowed]), version)
 
     located = _keyed(requests.dropna(subset=["client_id", "requested_at"]), "client_id", "requested_at")
-    return LiveTable(start_writing(located, sessions, write, interval), sessions.read)
+    return LiveTable(start_writing(located, sessions, write, interval), lambda: sessions.read().where("requests > 0"))
+
+
+def _answers(keys: DataFrame, index: SearchIndex) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("position", "article_id", "score")))
+    found = find_hits(keys, index).groupBy("query_key").agg(in_order.alias("found"))
+    return keys.join(found, "query_key", "left").selectExpr(
+        "query_key",
+        "coalesce(array_size(found), 0) AS hits",
+        "coalesce(found.article_id, array()) AS article_ids",
+        "found[0].score AS top_score",
+    )
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join each client's spans that lie within the gap of each other; ``searches`` stays only where none joined."""
+    """The sessions that new spans, which have no ``searches`` yet, form with all spans within the gap of them."""
     in_order = Window.partitionBy("client_id").orderBy("started_at", "ended_at")
     last_request = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
@@ -129,23 +153,20 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("requests").alias("requests"),
-            F.when(F.count("*") == 1, F.max("searches")).alias("searches"),
+            F.collect_list(F.when(F.isnotnull("searches"), F.col("started_at"))).alias("stored_starts"),
+            F.bool_or(F.isnull("searches")).alias("is_changed"),
         )
-        .drop("session_no")
+        .where("is_changed")
     )
 
 
 def _count_searches(sessions: DataFrame, tried: DataFrame) -> DataFrame:
-    """Fill in ``searches`` where it is null, from what each client ``tried`` in the slots of the session."""
-    session, is_changed = ["client_id", "started_at"], F.isnull("searches")
-    first_slot = slot_start("started_at", SESSION_GAP_MINUTES)
-    sessions, measured = materialize_measured(sessions, since=F.min(F.when(is_changed, first_slot)).cast("string"))
+    """Add ``searches`` to stored sessions, from what each client ``tried`` in the slots of the session."""
+    session, first_slot = ["client_id", "started_at"], slot_start("started_at", SESSION_GAP_MINUTES)
     slots = F.sequence(first_slot, "ended_at", F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES)))
-    changed_slots = sessions.where(is_changed).select(*session, F.explode(slots).alias("slot"))
-    recent = tried.where(F.col("slot") >= F.lit(measured["since"]).cast("timestamp_ntz"))
-    counts = join_skewed(recent, changed_slots, ["client_id", "slot"]).groupBy(*session)
-    counted = sessions.join(counts.agg(F.count_distinct("query_key").alias("recount")), session, "left")
-    return counted.withColumn("searches", F.coalesce("searches", "recount", F.lit(0)))
+    within = join_skewed(tried, sessions.select(*session, F.explode(slots).alias("slot")), ["client_id", "slot"])
+    counts = within.groupBy(*session).agg(F.count_distinct("query_key").alias("searches"))
+    return sessions.join(counts, session, "left").fillna(0, ["searches"])
 
 
 def _once(requests: DataFrame, *columns: str) -> DataFrame:
