@@ -27,7 +27,7 @@ SMALL_TABLE_SETTINGS = {
 
 
 def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="also repeat the queries under unusual conditions")
+    parser.addoption("--thorough", action="store_true", help="run every query on empty tables, not only the main ones")
 
 
 def pytest_runtest_setup(item):
@@ -67,11 +67,15 @@ def as_if_large(spark):
 def tables(tmp_path_factory):
     """Small tables full of odd rows, or else the folder below TEST_DATA_DIR that TEST_TABLES names."""
     if name := os.environ.get("TEST_TABLES"):
-        return Tables(Path(os.environ["TEST_DATA_DIR"], name))
+        return _stored_tables(name)
     return Tables.write(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 @pytest.fixture(scope="session")
 def sample_tables():
     """Tables that are large enough to measure estimates and models on."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01")))
+    return _stored_tables(os.environ.get("TEST_TABLES", "sf0.01"))
+
+
+def _stored_tables(name):
+    return Tables(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), name))

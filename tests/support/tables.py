@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rankmill.operators.graph.links import store_graph
+from rankmill.operators.search.index import build_index
 from rankmill.plans import sql
 from rankmill.sources.tables import SCHEMAS
 from tests.support import brute_force
@@ -77,6 +78,17 @@ def spark_graph(spark, graph):
     return store_graph(spark.createDataFrame(rows, "article_id BIGINT, targets ARRAY<BIGINT>"))
 
 
+def index_of(spark, texts):
+    """The index of texts, whose ids are their places."""
+    rows = [(article, "", text) for article, text in enumerate(texts)]
+    return build_index(spark.createDataFrame(rows, "article_id BIGINT, title STRING, body STRING"))
+
+
+def made_up_word(number):
+    """A different token for every number."""
+    return "w" + str(number).translate(str.maketrans("0123456789", "klmnopqrst"))
+
+
 def article_line(article_id, text="", links=(), title=""):
     """One JSON line."""
     return json.dumps({"id": article_id, "title": title, "text": text, "links": list(links)})

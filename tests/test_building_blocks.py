@@ -52,6 +52,20 @@ def test_damaged_lines_are_parsed_as_by_a_strict_parser(spark):
     assert_same_rows(articles.drop("line_id"), expected)
 
 
+def test_oversized_numbers_and_keys_leave_a_line_valid(spark):
+    # Made-up lines; the last three are broken on purpose.
+    digits, key = "7" * 1100, "k\\n" * 30_000
+    lines = [
+        f'{{"id":1,"text":"{digits} \\"{digits}\\":","links":[2,{digits},-{digits}.{digits},3]}}',
+        f'{{"{key}" :5,"id":2,"title":"{"t" * 60}"}}',
+        f'{{"id":{digits}}}',
+        f'{{"id":4,"x":0{digits}}}',
+        f'{{"id":5,"{key}\\x":1}}',
+    ]
+    articles = parse_articles(spark.createDataFrame(list(enumerate(lines)), "line_id BIGINT, line_text STRING"))
+    assert_same_rows(articles, [(1, 0, "", f'{digits} "{digits}":', [2, 3]), (2, 1, "t" * 60, "", [])])
+
+
 def test_scores_that_agree_in_nine_digits_are_ordered_by_id(spark):
     scores = dict(enumerate([0.0, 9.9999999996, 10.0, 1.000000001, 1.000000004, 1.00000001, 1e-200, 0.0, 0.1, 0.3 / 3]))
     rows = spark.createDataFrame(list(scores.items()), "id INT, score DOUBLE").orderBy(*best_first("score", "id"))

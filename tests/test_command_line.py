@@ -86,6 +86,16 @@ def test_graph_only_replaces_earlier_output(spark, rankmill, files, tmp_path):
     assert rankmill("compare-graph", files.output / "graph", tmp_path / "graph") == 0
 
 
+@pytest.mark.parametrize("stop", [["--graph-only"], ["--stop-after", 1]])
+def test_an_unfinished_run_leaves_no_older_ranks(rankmill, files, tmp_path, stop):
+    output = tmp_path / "output"
+    shutil.copytree(files.output, output)
+    write_text(output / "saves" / "unrelated", ["stays"])
+    assert rankmill("rank", files.corpus, output, "--checkpoint-dir", output / "saves", *stop) == 0
+    assert {path.name for path in output.iterdir()} == {"graph", "index", "results", "saves", "_retired"}
+    assert (output / "saves" / "unrelated").exists()
+
+
 def test_an_output_that_holds_the_input_is_refused(rankmill, files, capsys):
     assert rankmill("rank", files.corpus, files.corpus / "..") == 1
     assert "contains the input" in capsys.readouterr().err
@@ -113,6 +123,44 @@ def test_edits_reach_a_written_index(rankmill, files, tmp_path, capsys):
     assert (position, article, float(score), title) == ("1", "4", pytest.approx(RANKS[4] * math.log(4)), "Oceans")
 
 
+def test_one_command_refreshes_ranks_index_and_results(spark, rankmill, files, tmp_path):
+    table, index, edits, moment = tmp_path / "table", tmp_path / "index", tmp_path / "edits", datetime(2025, 3, 3)
+    shutil.copytree(files.output / "index", index)
+    changes = [(1, 4, moment, False, "Oceans", "Rivers fill oceans.", [1], moment)]
+    write_rows(edits, "article_edits", changes)
+    assert rankmill("store-articles", files.corpus, table) == 0
+    given = table, index, files.output / "ranks", edits, files.queries, tmp_path / "new"
+    assert rankmill("refresh", *given, "--max-iterations", 3) == 0
+    articles = brute_force.apply_edits(ARTICLES, changes)
+    ranks, _ = brute_force.pagerank(brute_force.link_graph(articles), steps=3, start=RANKS)
+    results = layouts.read_results(spark, str(tmp_path / "new" / "results"))
+    assert_same_rows(results.drop("title"), brute_force.search(articles, ranks, {hit[0] for hit in HITS}))
+
+
+def test_searches_are_answered_from_the_last_load_alone(spark, rankmill, files, tmp_path, capsys):
+    served, title = tmp_path / "served", '"Öl" \\ rivers'
+    assert rankmill("export-index", files.output / "index", tmp_path / "export") == 0
+    assert rankmill("load-index", tmp_path / "export", served) == 0
+    assert rankmill("search", files.queries, served, tmp_path / "results") == 0
+    assert_same_rows(layouts.read_results(spark, str(tmp_path / "results")), HITS)
+    write_text(tmp_path / "second" / "docs" / "part-0", [f"9\t0.5\t{title}"])
+    write_text(tmp_path / "second" / "postings" / "part-0", ["rivers\t9:3"])
+    assert rankmill("load-index", tmp_path / "second", served) == rankmill("ask", served, "rivers") == 0
+    assert capsys.readouterr().out == f"1\t9\t1.5\t{title}\n"
+
+
+def test_a_run_is_scored_by_every_check(rankmill, files, tmp_path, reports):
+    truth, run, stats = tmp_path / "truth", tmp_path / "run", ["GRAPH NODES: 4", "GRAPH EDGES: 8", "GRAPH DANGLING: 1"]
+    shutil.copytree(files.output, run)
+    for name, part in (("graph", "graph"), ("ranks", "ranks"), ("search", "results")):
+        write_text(truth / f"{name}.truth", read_parts(run / part))
+    write_text(truth / "stats.truth", stats)
+    write_text(truth / "iterations.truth", [len(DELTAS)])
+    assert rankmill("score", truth, run, tmp_path / "report") == 1 and "total_points=35" in reports.text
+    write_text(run / "run.log", [*stats, f"PAGERANK ITERATIONS: {len(DELTAS)}"])
+    assert rankmill("score", truth, run, tmp_path / "report") == 0
+
+
 def test_a_failed_load_leaves_the_served_tables(spark, rankmill, files, tmp_path):
     export, served = tmp_path / "export", tmp_path / "served"
     assert rankmill("export-index", files.output / "index", export) == 0

@@ -13,12 +13,24 @@ SUMMARY_ROWS = {
 }
 
 
+# The main jobs, and one query for each kind of loop; the others run with --thorough.
+MAIN_QUERIES = """
+    ingest_release parse_articles build_link_graph rank_articles resume_ranking convergence_trace build_search_index
+    load_index_tables batch_search approx_search search_posting_blocks refresh_search_results score_runs clicks_to_hub
+    core_numbers link_communities cluster_article_topics whatif_position stream_rank_updates approx_ranks damping_sweep
+    damping_position_shift
+""".split()
+CASES = [
+    name if name in {*MAIN_QUERIES, *SUMMARY_ROWS} else pytest.param(name, marks=pytest.mark.thorough)
+    for name in named_queries()
+]
+
+
 @pytest.fixture(scope="module")
 def empty_tables(tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", named_queries())
+@pytest.mark.parametrize("name", CASES)
 def test_empty_tables_give_no_rows_or_zeros(spark, empty_tables, name):
     assert tuples(named_queries()[name](spark, empty_tables.path)) == SUMMARY_ROWS.get(name, [])

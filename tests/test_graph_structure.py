@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from rankmill.operators.graph import cocitation, components, cores, cycles, hubs
+from rankmill.operators.graph import cocitation, communities, components, cores, cycles, hubs
 from rankmill.plans import graph as queries
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, spark_graph, tuples
@@ -119,6 +119,13 @@ def test_communities_are_connected_and_modular(spark, sample_tables):
     assert brute_force.modularity(graph, group) >= 0.3
 
 
+def test_hundreds_of_loosely_linked_cliques_stay_apart(spark):
+    graph = {one: set(range(one - one % 6, one - one % 6 + 6)) - {one} for one in range(6 * 400)}
+    for one in range(6, len(graph), 6):
+        graph[one].add(one - 1)
+    assert_same_rows(communities.communities(spark_graph(spark, graph)), [(one, one - one % 6, 6) for one in graph])
+
+
 def test_estimated_link_support_keeps_its_error(spark, sample_tables):
     sources = brute_force.reversed_graph(sample_tables.graph)
     result = {one: counts for one, *counts in tuples(queries.approx_link_support(spark, sample_tables.path))}

@@ -1,17 +1,20 @@
 """The models, measured on what was held out of their training."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, product
 from statistics import mean, median
 
 import pytest
 
-from rankmill.models import link_spam, query_latency, search_ranking
+from rankmill.models import link_spam, missing_links, query_latency, search_ranking, topics
+from rankmill.operators.graph.links import with_in_degrees
 from rankmill.plans import models
 from rankmill.plans.inputs import DataFolder
+from rankmill.runtime.scratch import materialize
 from tests.support import brute_force
-from tests.support.tables import tuples
+from tests.support.tables import index_of, made_up_word, spark_graph, tuples
 
 
 def share_in_order(pairs):
@@ -54,6 +57,26 @@ def test_topics_follow_the_links_that_they_never_saw(spark, sample_tables):
     assert brute_force.modularity(sample_tables.graph, topics) >= 0.25
 
 
+def test_rare_terms_alone_tell_topics_apart(spark):
+    # Each article holds a quarter of 9,000 common words, which say nothing, and rare words of one of six groups.
+    draw, texts = random.Random(1), []
+    for number in range(72):
+        rare = draw.sample(range(10_000 + 1000 * (number % 6), 11_000 + 1000 * (number % 6)), 500)
+        texts.append(" ".join(map(made_up_word, [*draw.sample(range(9000), 2250), *rare * 3])))
+    rows = tuples(topics.cluster_topics(index_of(spark, [*texts, "alone", ""])))
+    members = Counter((article % 6, topic) for article, _, topic in rows if article < 72)
+    purest = [max(members[group, topic] for group in range(6)) for topic in range(16)]
+    assert sum(purest) >= 0.8 * 72
+    assert {article for article, _, topic in rows if topic is None} == {73}
+
+
+def test_a_link_behind_a_long_list_is_a_prospect(spark):
+    graph = {article: [] for article in range(100, 300)} | {1: [2], 2: range(100, 300)}
+    pages = materialize(with_in_degrees(spark_graph(spark, graph)))
+    [prospect] = missing_links.prospects(pages, 10, 200).where("article_id = 1 AND target_id = 299").collect()
+    assert (prospect.paths, prospect.flow) == (1, 1 / 200)
+
+
 def test_suggestions_recover_held_out_links(spark, sample_tables):
     links = {(source, target) for source, targets in sample_tables.graph.items() for target in targets}
     held_out = {(source, target) for source, target in links if source % 11 == target % 11}

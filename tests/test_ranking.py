@@ -1,8 +1,10 @@
 """PageRank and the queries built on it, against plain power iteration."""
 
 from bisect import bisect_right
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from rankmill.jobs.ranking import rank_articles
@@ -132,6 +134,37 @@ def test_from_lines_to_answers(spark, tables, tmp_path):
     assert {part.name for part in tmp_path.iterdir()} == {"graph", "ranks", "convergence", "index", "results"}
 
 
+def test_refreshed_results_show_where_each_hit_stood(spark, tables):
+    stored, articles = dict(tables.rows("stored_ranks")), tables.edited_articles
+    start = brute_force.scaled({one: stored.get(one, 1 / len(articles)) for one in articles})
+    ranks, _ = brute_force.pagerank(brute_force.link_graph(articles), start=start)
+    before = {hit[::2]: hit[1] for hit in brute_force.search(tables.articles, stored, tables.queries)}
+    expected = [
+        (*hit, " ".join((articles[hit[2]].title or "").split()), before.get(hit[::2])) if hit[1] else (*hit, None, None)
+        for hit in brute_force.search(articles, ranks, tables.queries)
+    ]
+    assert_same_rows(updates.refresh_search_results(spark, tables.path), expected)
+
+
+def test_personalized_ranks_keep_their_errors(spark, sample_tables):
+    graph, found = sample_tables.graph, defaultdict(list)
+    place = {article: number for number, article in enumerate(graph)}
+    follows = np.zeros((len(graph), len(graph)))
+    for source, targets in graph.items():
+        follows[place[source], [place[target] for target in targets]] = 0.85 / max(len(targets), 1)
+    truth = np.linalg.inv(np.eye(len(graph)) - follows)
+    truth = truth / truth.sum(axis=1, keepdims=True) * (1 - np.eye(len(graph)))
+    rows = sorted(tuples(ranking.personalized_ranks(spark, sample_tables.path)), key=lambda row: (-row[2], row[1]))
+    for source, article, estimate, position in rows:
+        found[source].append(truth[place[source], place[article]])
+        assert position == len(found[source]) <= 10 and 0 < estimate <= 1 and found[source][-1] > 1e-15
+    assert found.keys() == {source for source in graph if graph[source]}
+    coverage = [sum(ranks) / np.sort(truth[place[source]])[-10:].sum() for source, ranks in found.items()]
+    assert np.mean(coverage) >= 0.95 and min(coverage) >= 0.5
+    error = sum(abs(estimate - truth[place[source], place[article]]) for source, article, estimate, _ in rows)
+    assert error <= 0.15 * sum(map(sum, found.values()))
+
+
 def test_a_graph_without_links_takes_one_step(spark):
     result = pagerank(spark_graph(spark, {1: [], 2: [], 3: [], 4: []}))
     assert result.deltas == [0.0]

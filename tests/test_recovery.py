@@ -1,5 +1,6 @@
 """Updates and streams give the same tables whatever the batching, and after a stop at the worst moment."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from rankmill.jobs import indexing
 from rankmill.jobs.updates import ArticleTable, GraphTable
 from rankmill.plans import streams
 from rankmill.plans.inputs import DataFolder
+from rankmill.runtime.iteration import Loop
 from rankmill.runtime.session import DEFAULT_SETTINGS, STATE_STORE_SETTING, session_settings
 from rankmill.sources.versioned import VersionedFolder
 from rankmill.streaming import corpus, requests
@@ -40,10 +42,8 @@ def newest_edits_first(data):
     return [edits.where("hour(edited_at) >= 2"), edits.where("edit_id % 2 = 0"), edits]
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_repeats_an_unconfirmed_batch_and_takes_late_rows(spark, tables, data, tmp_path, name):
-    table, job, fixed_input = STREAMS[name]
-    rows, fixed = tables.rows(table)[::-1], [fixed_input(data)] if fixed_input else []
+def result_after_a_restart(spark, tables, tmp_path, table, job, fixed_input):
+    rows, fixed = tables.rows(table)[::-1], [fixed_input(DataFolder(spark, tables.path))] if fixed_input else []
 
     def run():
         with session_settings(spark, FEW_PARTITIONS):
@@ -55,7 +55,27 @@ def test_a_stream_repeats_an_unconfirmed_batch_and_takes_late_rows(spark, tables
     for confirmation in tmp_path.glob("job/**/_checkpoint/commits/*"):
         confirmation.unlink()
     write_rows(tmp_path / "feed" / "second.parquet", table, rows[1::2])
-    assert_same_rows(run(), tuples(tables.stated(name)))
+    return run()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_repeats_an_unconfirmed_batch_and_takes_late_rows(spark, tables, tmp_path, name):
+    assert_same_rows(result_after_a_restart(spark, tables, tmp_path, *STREAMS[name]), tuples(tables.stated(name)))
+
+
+def test_streamed_ranks_survive_a_restart_and_leave_the_session_alone(spark, tables, tmp_path, monkeypatch):
+    seen, advance = set(), Loop.advance
+
+    def watched(*given):
+        if threading.current_thread() is not threading.main_thread():
+            seen.add(spark.conf.get("spark.sql.adaptive.enabled"))
+        return advance(*given)
+
+    monkeypatch.setattr(Loop, "advance", watched)
+    ranks = result_after_a_restart(spark, tables, tmp_path, "article_edits", corpus.track_ranks, DataFolder.articles)
+    estimates, truth = dict(tuples(ranks)), brute_force.ranks_of(tables.edited_articles)
+    assert estimates.keys() == truth.keys() and sum(abs(estimates[one] - truth[one]) for one in truth) <= 0.01
+    assert seen == {"true"}
 
 
 def test_a_backfill_on_the_default_state_store_can_be_run_again(spark, tables, tmp_path):
@@ -97,5 +117,6 @@ def test_an_index_update_is_all_or_nothing(spark, tables, data, newest_edits_fir
     for edits in (newest_edits_first[0], newest_edits_first[-1], newest_edits_first[-1]):
         indexing.update_index(edits, folder)
     assert len(list(Path(folder).glob("updates/*/v*"))) == 2
-    postings = indexing.open_index(spark, folder).postings.select("term", "article_id", "tf", "df", "weight")
+    postings = indexing.open_index(spark, folder).weighted_postings()
+    postings = postings.select("term", "article_id", "tf", "df", "weight")
     assert_same_rows(postings, tuples(tables.stated("update_search_index")))

@@ -138,6 +138,14 @@ def expected_malformed(run):
                 yield line_id, name, line_no, reason
 
 
+def expected_scorecard(run):
+    ((stats_ok, *_, converged),), verdicts = expected_counts(run), [row[-1] for row in expected_verdicts(run)]
+    graph, values, order = (next(check(run))[-1] for check in (expected_graph, expected_values, expected_order))
+    points = [5 * graph, 5 * stats_ok, 10 * values, 5 * order, 5 * (converged and bool(run["ranks.txt"]))]
+    search = 15 * verdicts.count("pass") // max(len(verdicts), 1)
+    yield *points, len(verdicts), verdicts.count("pass"), search, sum(points) + search, sum(points) + search == 45
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -148,6 +156,7 @@ def expected_malformed(run):
         (run_checks.check_graph_records, expected_graph),
         (run_checks.check_run_counts, expected_counts),
         (run_checks.malformed_output_lines, expected_malformed),
+        (run_checks.score_runs, expected_scorecard),
     ],
 )
 def test_check(spark, tables, as_if_large, query, expected):

@@ -2,23 +2,20 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import batched, count, islice
 from statistics import mean
 
 import pytest
 
 from rankmill.operators.search import results, similarity
-from rankmill.operators.search.index import build_index, posting_blocks
+from rankmill.operators.search.blocks import posting_blocks, search_blocks
 from rankmill.operators.search.matching import find_hits
 from rankmill.plans import index as index_queries
 from rankmill.plans import search as search_queries
 from rankmill.plans.inputs import DataFolder
+from rankmill.runtime.scratch import materialize
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, tuples
-
-
-def index_of(spark, texts):
-    rows = [(article, "", text) for article, text in enumerate(texts)]
-    return build_index(spark.createDataFrame(rows, "article_id BIGINT, title STRING, body STRING"))
+from tests.support.tables import assert_same_rows, index_of, made_up_word, tuples
 
 
 def assert_pruning_is_exact(spark, tables, k):
@@ -37,13 +34,37 @@ def test_pruning_loses_no_hit_in_long_lists(spark, sample_tables):
     assert_pruning_is_exact(spark, sample_tables, k=10)
 
 
-@pytest.mark.parametrize("pruned", [False, True])
-def test_approximate_search_keeps_its_recall(spark, sample_tables, pruned):
-    data, found = DataFolder(spark, sample_tables.path), defaultdict(dict)
-    if pruned:
-        hits = results.approximate_search(data.queries(), data.ranked_index(), budget=0)
-    else:
-        hits = search_queries.approx_search(spark, sample_tables.path)
+def test_pruning_changes_neither_order_of_the_rank_effect(spark, sample_tables):
+    data = DataFolder(spark, sample_tables.path)
+    pruned = results.rank_effect(data.queries(), data.ranked_index(), budget=0)
+    assert_same_rows(pruned, tuples(sample_tables.stated("search_rank_effect")))
+
+
+def test_small_blocks_are_skipped_without_losing_a_hit(spark, sample_tables):
+    weights, ranks = brute_force.term_weights(sample_tables.articles), dict(sample_tables.rows("stored_ranks"))
+
+    def heads(term):
+        cut = batched(sorted(weights.get(term, {})), 7)
+        return [(ids[0], ids[-1], max(weights[term][one] * ranks.get(one, 0) for one in ids)) for ids in cut]
+
+    def answer(query):
+        scores, lists = brute_force.match_scores(weights, ranks, query), [*map(heads, set(brute_force.tokens(query)))]
+        hits = brute_force.best_first(scores)[:10]
+        bar = scores[hits[9]] if hits[9:] else None
+        ceilings = [
+            sum(max((top for low, high, top in one if low <= last and first <= high), default=-1e9) for one in lists)
+            for first, last, _ in sum(lists, [])
+        ]
+        return query, hits, bar, len(ceilings), sum(ceiling < (bar or 0) * (1 - 1e-6) for ceiling in ceilings)
+
+    data = DataFolder(spark, sample_tables.path)
+    index = data.ranked_index()
+    found = search_blocks(data.queries(), materialize(posting_blocks(index, block_size=7)), index.docs)
+    assert_same_rows(found, map(answer, sample_tables.queries))
+
+
+def test_approximate_search_keeps_its_recall(spark, sample_tables):
+    hits, found = search_queries.approx_search(spark, sample_tables.path), defaultdict(dict)
     for query, article, score, position in sorted(tuples(hits), key=lambda hit: hit[3]):
         found[query][article] = score
         assert position == len(found[query]) <= 10
@@ -89,6 +110,16 @@ def test_related_articles_are_nearly_all_true_neighbours(spark, sample_tables):
     assert good >= 0.9 * sum(min(5, len(cosines)) for cosines in truth.values())
 
 
+def test_neighbours_that_share_none_of_their_heaviest_terms_are_found(spark):
+    words, texts = map(made_up_word, count()), []
+    for _ in range(20):
+        shared = " ".join(islice(words, 200))
+        for own in (" ".join(islice(words, 9)), " ".join(islice(words, 9))):
+            texts += [f"{shared} {own} {own}", " ".join([own, *islice(words, 200)])]
+    found = similarity.related_articles(index_of(spark, texts)).select("article_id", "related_id")
+    assert_same_rows(found, [(article, article ^ 2) for article in range(0, 80, 2)])
+
+
 def test_a_large_family_of_copies_finds_its_neighbours(spark):
     texts = ["red green blue"] * 150 + ["cyan magenta"] * 2 + ["yellow", "black white"] * 74 + ["alone"]
     rows = tuples(similarity.related_articles(index_of(spark, texts)))

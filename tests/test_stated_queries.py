@@ -34,7 +34,6 @@ def test_query_returns_its_statement(spark, tables, name):
     assert assert_as_stated(spark, tables, name).num_rows > 0
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", LARGE_PATH_QUERIES)
 def test_result_is_the_same_without_broadcasts(spark, tables, as_if_large, name):
     assert_as_stated(spark, tables, name)
