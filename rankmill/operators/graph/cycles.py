@@ -3,7 +3,7 @@
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.operators.graph.components import LINKS_PER_TASK, label_within_tasks, name_groups, random_priority
@@ -74,39 +74,45 @@ def _colour(links: DataFrame, link_count: int, articles: int, seed: int) -> Data
         F.min(F.when(is_forward, F.col("ancestor"))).alias("from_source"),
         F.min(F.when(~is_forward, F.col("descendant"))).alias("from_target"),
     ]
-    changes = [F.count_if("is_new").alias("changed")]
+
+    def only_neighbour(direction: Column) -> Column:
+        return F.when(F.count_if(direction) == 1, F.max_by("receiver_id", direction)).otherwise(F.col("article_id"))
+
     with iterating(links.sparkSession, 2 * link_count) as loop:
         to_neighbours = Routes(loop, both_ways(links), articles)
-        state = links.selectExpr("explode(array(source_id, target_id)) AS article_id").distinct()
+        pointers = only_neighbour(~is_forward).alias("upstream"), only_neighbour(is_forward).alias("downstream")
+        state = both_ways(links).groupBy("article_id").agg(*pointers)
         state = state.withColumns({"ancestor": priority, "descendant": priority, "is_new": F.lit(True)})
-        changed = articles
         for step in count():
-            news = state.where("is_new")
-            offers = to_neighbours.send(news).groupBy("article_id").agg(*lowest_offers)
-            state = state.join(hashed(offers), "article_id", "left")
+            offers = to_neighbours.send(state.where("is_new")).groupBy("article_id").agg(*lowest_offers)
+            offered = state.join(hashed(offers), "article_id", "left")
             if step >= _STEPS_WITHOUT_JUMPS:
-                state = _jump(loop, state, news.withColumn("priority", priority), changed)
-            state = state.selectExpr(
+                offered = _jump(loop, offered, state, articles)
+            state = offered.selectExpr(
                 "article_id",
+                "upstream",
+                "downstream",
                 "least(ancestor, from_source) AS ancestor",
                 "least(descendant, from_target) AS descendant",
                 "from_source < ancestor OR from_target < descendant AS is_new",
             )
-            state, measured = loop.advance(state, changes)
-            if not (changed := measured["changed"]):
-                return materialize(state.drop("is_new"))
+            state, measured = loop.advance(state, [F.count_if("is_new").alias("changed")])
+            if not measured["changed"]:
+                return materialize(state.select("article_id", *_COLOURS))
 
 
-def _jump(loop: Loop, state: DataFrame, news: DataFrame, changed: int) -> DataFrame:
-    """Also offer each article its ancestor's new ancestor and its descendant's new descendant.
+def _jump(loop: Loop, offered: DataFrame, state: DataFrame, articles: int) -> DataFrame:
+    """Also offer each article the colours of those that it points to, and let it point twice as far.
 
-    When an article is overtaken, all that had its colour follow at once, so a path takes logarithmically many steps.
+    Pointers lead along chains and come to rest where one forks or ends. A chain is so contracted in logarithmically
+    many steps, and from then on a colour crosses it in one.
     """
-    for colour, offer in zip(_COLOURS, ("from_source", "from_target"), strict=True):
-        further = news.select(F.col("priority").alias(colour), F.col(colour).alias("further"))
-        state = follow(loop, state, further, colour, changed)
-        state = state.withColumn(offer, F.least(offer, "further")).drop("further")
-    return state
+    directions = [("upstream", "ancestor", "from_source"), ("downstream", "descendant", "from_target")]
+    for pointer, colour, offer in directions:
+        beyond = state.selectExpr(f"article_id AS {pointer}", f"{colour} AS far_colour", f"{pointer} AS far_pointer")
+        jumped = {offer: F.least(offer, "far_colour"), pointer: F.col("far_pointer")}
+        offered = follow(loop, offered, beyond, pointer, articles).withColumns(jumped).drop("far_colour", "far_pointer")
+    return offered
 
 
 def _links_within_classes(links: DataFrame, colours: DataFrame) -> DataFrame:

@@ -72,13 +72,19 @@ def clicks_to(graph: LinkGraph, goal_id: int) -> DataFrame:
 def _search_far(waiting: DataFrame, frontier: DataFrame) -> DataFrame:
     """The ``waiting`` pages that lie any number of clicks before the frontier.
 
-    Each page lowers its clicks from those of its targets until none can. It also knows one page ``ahead`` that it
-    reaches in ``span`` clicks, and doubles that span in every step, so a chain takes logarithmically many.
+    Each page lowers its clicks from those of its targets until none can. A page on a chain also knows one ``ahead``,
+    ``span`` clicks away, and doubles that span until the chain forks or ends, which takes logarithmically many steps.
     """
     pages = union_all([waiting, frontier])
     pages, size = materialize_measured(pages, pages=F.count("*"), links=F.sum(F.array_size("targets")))
     links = pages.selectExpr("article_id AS source_id", "explode(targets) AS target_id")
-    state = pages.selectExpr("article_id", "clicks", "targets[0] AS ahead", "1D AS span", "clicks >= 0 AS is_new")
+    state = pages.selectExpr(
+        "article_id",
+        "clicks",
+        "if(array_size(targets) = 1, targets[0], article_id) AS ahead",
+        "if(array_size(targets) = 1, 1D, 0D) AS span",
+        "clicks >= 0 AS is_new",
+    )
     with iterating(pages.sparkSession, size["links"] or 0) as loop:
         to_sources, changed = Routes(loop, backwards(links), size["pages"]), True
         while changed:

@@ -33,10 +33,14 @@ def follow(loop: Loop, state: DataFrame, lookup: DataFrame, pointer: str, most_r
     Most articles may point to the same row. Unless the lookup is small enough to broadcast, that row is first
     copied to as many salts as there are tasks.
     """
+    # Unless Spark knows that the keys are distinct, its estimate of the state's size is squared in every step, and
+    # soon has so many digits that planning stalls.
+    lookup = lookup.dropDuplicates([pointer])
     if most_rows <= _MAX_BROADCAST_ROWS:
         return state.join(F.broadcast(lookup), pointer, "left")
     salted, keys = state.withColumn("_salt", F.pmod(F.hash("article_id"), F.lit(loop.tasks))), [pointer, "_salt"]
-    return salted.join(salted.select(*keys).distinct().join(lookup, pointer), keys, "left").drop("_salt")
+    copies = salted.select(*keys).distinct().join(lookup, pointer).dropDuplicates(keys)
+    return salted.join(copies, keys, "left").drop("_salt")
 
 
 def forwards(links: DataFrame) -> DataFrame:
