@@ -36,7 +36,7 @@ def planted_rows():
     texts = [edited(prose(42, 140), n, n % 7) for n in range(150)]
     texts += [" ".join(words[start : start + 70]) for start in range(0, 600, 9)]
     texts += [f"{passage} {prose(n, n % 30)}" for n in range(500, 560)]
-    texts += [" ".join(prose(43, 300).split()[: size + 4]) for size in (1, 2, 3, 4, 6, 8, 24, 32, 43, 96, 128, 129, 172)]
+    texts += [prose(43, size + 4) for size in (1, 2, 3, 4, 6, 8, 24, 32, 43, 96, 128, 129, 172)]
     texts += ["Same Few words", "same  few\nWORDS", "same few wordS too", "É a b c d", "é a b c d"] + [passage] * 30
     random.Random(0).shuffle(texts)
     return [*enumerate(texts, 1000), (60, edited(prose(10, 120_000), 0, 500)), (None, passage)]

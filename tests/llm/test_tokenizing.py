@@ -3,7 +3,7 @@
 import hashlib
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from rankmill.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import assert_rows, data_dir, documents, frame, library_tokenizer, odd_rows, sample_rows
 from tests.support.tables import tuples
 
-PIECES = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000'''sStdaeéÉ\u0301Σ1٣.,!<|>=\u0338—日😀", "re", "ll", "the", "<|endoftext|>"]
+PIECES = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000'''sStdaeéÉ\u0301Σ1٣.,!<|>=\u0338—日😀"]
+PIECES += ["re", "ll", "the", "<|endoftext|>"]
 
 
 def library_ids(name, rows):
@@ -56,7 +57,7 @@ def test_verification_fails_exactly_the_wrong_guesses(seed):
         merges.setdefault((chance.randrange(2 + len(merges)), chance.randrange(2 + len(merges) // 2)), 2 + len(merges))
 
     def merged_slowly(tokens):
-        while possible := [(merges[pair], place) for place, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]:
+        while possible := [(merges[pair], place) for place, pair in enumerate(pairwise(tokens)) if pair in merges]:
             token, place = min(possible)
             tokens = [*tokens[:place], token, *tokens[place + 2 :]]
         return tokens
@@ -121,7 +122,8 @@ def test_stream_vbyte_layout_and_round_trip():
 
 
 def test_token_files_round_trip_and_detect_damage(spark, as_if_large, tmp_path):
-    expected = [(doc_id, np.array([*ids, 70_000], "<u4").tobytes()) for doc_id, ids in library_ids(BYTE_TOKENIZER, odd_rows())]
+    encoded = library_ids(BYTE_TOKENIZER, odd_rows())
+    expected = [(doc_id, np.array([*ids, 70_000], "<u4").tobytes()) for doc_id, ids in encoded]
     folder = tmp_path / "a folder"
     manifest = write_token_files(documents(spark, odd_rows()), str(folder), BYTE_TOKENIZER, 70_000).collect()
     (folder / "tokens" / "0000000-0000000-failed.svb").write_bytes(b"made up: left by a failed attempt")

@@ -51,7 +51,8 @@ def test_marginals_equal_the_sum_over_all_taggings(coupling):
 def test_spans_point_at_the_offending_words(spark, model):
     text = f"Çà 😀 {prose(1, 20)} “Snödgel”, {prose(2, 9)} GROBNIK flarpy! {prose(3, 9)}"
     late = f"{prose(4, 3_000)} {abusive(5, 9_000)}"
-    scored = {row.doc_id: row for row in toxicity.score_documents(documents(spark, [(1, text), (2, late)]), model).collect()}
+    scored = toxicity.score_documents(documents(spark, [(1, text), (2, late)]), model)
+    scored = {row.doc_id: row for row in scored.collect()}
     assert [text[span.start : span.end] for span in scored[1].spans] == ["Snödgel", "GROBNIK flarpy"]
     assert scored[1].score >= toxicity.THRESHOLD and scored[2].score >= toxicity.THRESHOLD
 
@@ -79,6 +80,7 @@ def test_empty_tables_and_a_single_class(spark, model):
 def test_query_on_held_out_documents(spark):
     result = queries.toxicity_scores(spark, data_dir("sf0.1"))
     predicted = dict(tuples(result.where("held_out").select("doc_id", "predicted")))
-    truth = {doc_id: toxic for doc_id, toxic in sample_rows("labels", "doc_id", "toxic", scale="sf0.1") if doc_id in predicted}
+    known = sample_rows("labels", "doc_id", "toxic", scale="sf0.1")
+    truth = {doc_id: toxic for doc_id, toxic in known if doc_id in predicted}
     caught = sum(toxic * predicted[doc_id] for doc_id, toxic in truth.items())
     assert caught >= 0.9 * sum(truth.values()) and caught >= 0.95 * sum(predicted[doc_id] for doc_id in truth)

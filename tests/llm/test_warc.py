@@ -23,7 +23,8 @@ def pages(spark, rows):
 
 def brute_force(rows):
     payloads = [(page_id, (html or "").encode()) for page_id, html in rows]
-    first = {payload: page_id for page_id, payload in sorted((row for row in payloads if row[0] is not None), reverse=True)}
+    identified = sorted((row for row in payloads if row[0] is not None), reverse=True)
+    first = {payload: page_id for page_id, payload in identified}
     for page_id, payload in payloads:
         original = first.get(payload, page_id) if len(payload) >= 100 else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
