@@ -116,8 +116,8 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def join_sparse(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``join_skewed`` for rows that need little of a large stored table, which is then only scanned, not shuffled."""
-    if not fits_broadcast(table) and fits_broadcast(wanted := materialize(rows.select(key).distinct())):
-        table = materialize(table.join(F.broadcast(wanted), key, "left_semi"))
+    if not fits_broadcast(table):
+        table = materialize(rows_with_keys(table, rows, key))
     return join_skewed(rows, table, key, how)
 
 
