@@ -94,11 +94,11 @@ class LookupTable(AppendTable):
         self.order = order
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add the rows as a version from 1, unless it is already committed."""
+        """Add the rows, unless this version is already committed."""
         if self.has(version):
             return
         span, rows, layers = 1, rows.select(*self.columns), self._layers(before=version)
-        while version % (span * _MERGED_VERSIONS) == 0:
+        while version and version % (span * _MERGED_VERSIONS) == 0:
             span *= _MERGED_VERSIONS
         if merged := [layer for layer in layers if layer > version - span]:
             rows = rows.union(self._read(merged)).orderBy(self.order)

@@ -39,7 +39,7 @@ def answer_requests(requests: DataFrame, index: SearchIndex, folder: str, interv
         new_keys, measured = materialize_measured(new_keys, searches=F.count("*"))
         if measured["searches"]:
             fresh = materialize(_answers(new_keys, index))
-            searched.append(fresh, max(searched.next_version(), 1))
+            searched.append(fresh, searched.next_version())
             known = known.union(fresh)
         table.append(join_skewed(batch, known, "query_key"), version)
 
