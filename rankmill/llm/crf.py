@@ -8,10 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rankmill.llm.batches import offsets_of
+from rankmill.llm.batches import offsets_of, slices
 
 _SLOT_BITS = 22
 _MAX_LOG_ODDS = 30.0
+_TOKENS_AT_ONCE = 2**16
 
 _TRAINING_STEPS = 40
 _WEIGHT_DECAY = 0.1
@@ -34,8 +35,18 @@ class Sequences:
         return follows[:-1]
 
     def slots(self) -> np.ndarray:
-        """Where the weight of each feature is kept."""
-        return (self.features >> (64 - _SLOT_BITS)).astype(np.int64)
+        """Where the weight of each feature is kept, a row for each kind of feature."""
+        return np.array([(hashes >> (64 - _SLOT_BITS)).astype(np.int32) for hashes in self.features.T])
+
+    def marginals(self, scores: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
+        """Given each word's score: every token's probability of the tag, and the expected tagged neighbours."""
+        odds, follows, offsets = _odds(scores), self.follows(), offsets_of(self.lengths)
+        single, pairs = np.empty(len(self.word)), 0.0
+        for some in slices(range(len(self.lengths)), self.lengths, _TOKENS_AT_ONCE):
+            tokens = slice(offsets[some.start], offsets[some.stop])
+            single[tokens], paired = forward_backward(odds[self.word[tokens]], follows[tokens], coupling)
+            pairs += paired.sum()
+        return single, pairs
 
 
 @dataclass(frozen=True)
@@ -48,25 +59,25 @@ class ChainModel:
 
     def marginals(self, sequences: Sequences) -> np.ndarray:
         """For every token, the probability that it is tagged."""
-        scores = self.weights[sequences.slots()].sum(axis=1, dtype=float) + self.bias
-        return forward_backward(_odds(scores)[sequences.word], sequences.follows(), self.coupling)[0]
+        scores = self.weights[sequences.slots()].sum(axis=0, dtype=float) + self.bias
+        return sequences.marginals(scores, self.coupling)[0]
 
 
 def fit(sequences: Sequences, tags: np.ndarray) -> ChainModel:
     """Maximise the regularised likelihood of the tags by resilient propagation, which needs no step size."""
-    slots, feature = np.unique(sequences.slots(), return_inverse=True)
-    follows, words = sequences.follows(), len(sequences.features)
-    tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & follows[1:])
+    is_used = np.zeros(2**_SLOT_BITS, bool)
+    is_used[sequences.slots()] = True
+    slots, features = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32)[sequences.slots()] - 1
+    tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & sequences.follows()[1:])
     # The features' weights, then the bias and the coupling.
     prior = np.append(np.zeros(len(slots)), [np.log((tags.sum() + 0.5) / (len(tags) + 50)), 0])
     values, steps, last_direction = prior.copy(), np.full(len(prior), 0.3), np.zeros(len(prior))
     # The largest step shrinks to nothing, or weights that offset each other would still be swinging at the end.
     for largest_step in np.linspace(0.6, 0, _TRAINING_STEPS, endpoint=False):
-        odds = _odds(values[feature].sum(axis=1) + values[-2])[sequences.word]
-        single, paired = forward_backward(odds, follows, values[-1])
-        surplus = np.bincount(sequences.word, tags - single, words)
-        by_feature = np.bincount(feature.ravel(), np.repeat(surplus, feature.shape[1]), len(slots)) * (slots != 0)
-        gradient = np.append(by_feature, [surplus.sum(), tagged_pairs - paired.sum()])
+        single, pairs = sequences.marginals(sum(values[feature] for feature in features) + values[-2], values[-1])
+        surplus = np.bincount(sequences.word, tags - single, len(sequences.features))
+        by_feature = sum(np.bincount(feature, surplus, len(slots)) for feature in features) * (slots != 0)
+        gradient = np.append(by_feature, [surplus.sum(), tagged_pairs - pairs])
         direction = np.sign(gradient - _WEIGHT_DECAY * (values - prior))
         agreement = direction * last_direction
         steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), largest_step)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmill.llm import crf
-from rankmill.llm.batches import Texts, lengths_of, lists, mix, owners_of, slices
+from rankmill.llm.batches import Texts, lengths_of, lists, mix, owners_of, run_heads, slices
 from rankmill.llm.tables import id_and_text
 from rankmill.runtime.scratch import materialize_measured
 
@@ -83,7 +83,8 @@ def train(documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBo
 
 def fit(texts: pa.Array | pa.ChunkedArray, is_toxic: np.ndarray, class_sizes: np.ndarray) -> ToxicityModel:
     """Fit a model on texts that were drawn from so many clean and toxic documents."""
-    *_, sequences = _tokenize(texts)
+    sequences = _tokenize(texts)[-1]
+    pa.default_memory_pool().release_unused()
     tagger = crf.fit(sequences, _token_tags(sequences, is_toxic))
     label = is_toxic.astype(np.int64)
     weights = (class_sizes / np.maximum(np.bincount(label, minlength=2), 1))[label]
@@ -158,20 +159,25 @@ def _token_tags(sequences: crf.Sequences, is_toxic: np.ndarray) -> np.ndarray:
     """The tokens of toxic documents whose most specific feature with clear evidence marks such documents."""
     document, word = owners_of(sequences.lengths), sequences.word
     # A word counts once between the same neighbours, or copies of one toxic text would make markers of all its words.
-    identity = sequences.features[word, -1]
-    _, fresh = np.unique(mix(mix(np.roll(identity, 1)) + identity) + np.roll(identity, -1), return_index=True)
-    kinds, feature = np.unique(sequences.features, return_inverse=True)
-    uses, _ = np.unique(feature[word[fresh]] << 32 | document[fresh, None], return_counts=True)
-    in_toxic = is_toxic[uses & 0xFFFFFFFF]
-    toxic, clean = (np.bincount(uses[chosen] >> 32, minlength=len(kinds)) for chosen in (in_toxic, ~in_toxic))
+    fresh = _first_in_context(sequences.features[word, -1])
     usual = (np.count_nonzero(is_toxic[document[fresh]]) + 1) / (len(fresh) + 2)
-    evidence = toxic * np.log(_MARKER_RATE / usual) + clean * np.log((1 - _MARKER_RATE) / (1 - usual))
-    is_marked = np.zeros(len(feature), bool)
-    for found in np.where((kinds != 0) & (usual < _MARKER_RATE), evidence, 0)[feature].T:
-        is_marked = (is_marked | (found > _MARKING_EVIDENCE)) & (found > _CLEARING_EVIDENCE)
+    per_document = np.where(is_toxic, np.log(_MARKER_RATE / usual), np.log((1 - _MARKER_RATE) / (1 - usual)))
+    is_marked = np.zeros(len(sequences.features), bool)
+    for hashes in sequences.features.T if usual < _MARKER_RATE else ():
+        kinds, feature = np.unique(hashes, return_inverse=True)
+        uses = np.sort(feature[word[fresh]] << 32 | document[fresh])
+        uses = uses[run_heads(uses)]
+        evidence = (np.bincount(uses >> 32, per_document[uses & 0xFFFFFFFF], len(kinds)) * (kinds != 0))[feature]
+        is_marked = (is_marked | (evidence > _MARKING_EVIDENCE)) & (evidence > _CLEARING_EVIDENCE)
     return is_marked[word] & is_toxic[document]
 
 
+def _first_in_context(identity: np.ndarray) -> np.ndarray:
+    """The tokens whose word has not stood between the same neighbours before."""
+    contexts = mix(mix(np.roll(identity, 1)) + identity) + np.roll(identity, -1)
+    return np.sort(np.unique(contexts, return_index=True)[1])
+
+
 def _evidence(marginals: np.ndarray, sequences: crf.Sequences) -> np.ndarray:
     """Per document: a constant, and its expected toxic tokens as a number and as a rate, on logarithmic scales."""
     expected = np.bincount(owners_of(sequences.lengths), marginals, len(sequences.lengths))
