@@ -13,6 +13,7 @@ from rankmill.runtime.session import session_settings
 from rankmill.sources import folders
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker[Built]:
@@ -39,6 +40,15 @@ def materialize_and_free(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python its rows 4 MB at a time instead of 64, unless it names a size itself.
+
+    Both sides keep buffers of that size, and the operators work in smaller slices anyway. No result changes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same to a task as to Spark."""
     filesystem, hadoop_path = folders.resolve(spark, path)
