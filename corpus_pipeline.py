@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from rankmill.llm import bpe, decontamination, near_duplicates, queries, repeats, toxicity
 from rankmill.llm.tables import read_table
-from rankmill.llm.tasks import materialize_and_free
+from rankmill.llm.tasks import materialize_and_free, use_small_batches
 from rankmill.operators.skew import spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the labelled documents and drop all that the model rejects."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(spread(docs), queries.train_toxicity(spark, docs, sf_dir))
 
 
@@ -41,6 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` under the word-level BPE."""
+    use_small_batches(spark)
     encoded = bpe.encode_documents(spread(docs), queries.WORD_TOKENIZER)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
