@@ -9,7 +9,7 @@ its shingles have been compared word for word.
 3. Texts that share most of their lists, a family, are laid into ``tiles`` of bounded size and probed there. A large
    family spans many tiles, and its most central text joins them by sitting in each.
 4. A text then visits the other tiles in which its probes could reach a component that outranks its own. Components
-   rank by the size of their family, so the members of a huge one stay where they are.
+   rank by the cost of their probes, so of two texts the one with fewer candidates travels, and a huge family stays.
 
 Pairs within a component are never listed. Only texts that are candidates of each other without being linked cost
 work that grows with their square, and it is spread over tiles.
@@ -39,7 +39,7 @@ _BYTES_PER_SEAT = 256
 
 _SEATED_SCHEMA = (
     "set_id BIGINT, doc_id BIGINT, tile BIGINT, size BIGINT, asks ARRAY<BIGINT>, holds ARRAY<BIGINT>, "
-    "weight BIGINT, label BIGINT"
+    "weight DOUBLE, label BIGINT"
 )
 
 
@@ -102,14 +102,14 @@ def _choose_probes(texts: DataFrame, options: JoinOptions) -> DataFrame:
 
 
 def _seats(sets: DataFrame, tile_bytes: int) -> DataFrame:
-    """``(set_id, tile, weight)``. The text whose probes cost most has the least of its own, and is its family's
-    centre: it has a seat in every tile of the family, and the family's size as its weight.
+    """``(set_id, tile, weight)``, where a text weighs what its probes cost. The costliest of a family has the least of
+    its own and is its centre: it has a seat in every tile of the family, and the weight of the whole family.
     """
     members = sets.select("set_id", "family", "cost", "size")
     placed = running_totals(members, [], ["family", "set_id"], filled=F.col("size"))
-    homes = placed.selectExpr("set_id", "family", f"(filled - size) DIV {tile_bytes} AS tile", "0L AS weight")
+    homes = placed.selectExpr("set_id", "family", f"(filled - size) DIV {tile_bytes} AS tile", "cost AS weight")
     centres = members.groupBy("family").agg(
-        F.max(F.struct("cost", "set_id"))["set_id"].alias("set_id"), F.count("*").alias("weight")
+        F.max(F.struct("cost", "set_id"))["set_id"].alias("set_id"), F.sum("cost").alias("weight")
     )
     seats = homes.unionByName(homes.select("family", "tile").distinct().join(centres, "family"))
     return seats.groupBy("set_id", "tile").agg(F.max("weight").alias("weight"))

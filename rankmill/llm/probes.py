@@ -13,7 +13,7 @@ from rankmill.llm.shingles import hashed_shingles
 
 SCREENED_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, text STRING"
 PROBED_SCHEMA = (
-    "doc_id BIGINT, text STRING, family BIGINT, cost BIGINT, "
+    "doc_id BIGINT, text STRING, family BIGINT, cost DOUBLE, "
     "probes ARRAY<BIGINT>, asks ARRAY<BIGINT>, holds ARRAY<BIGINT>"
 )
 
@@ -83,7 +83,7 @@ class Prober:
             "doc_id": block["doc_id"],
             "text": block["text"],
             "family": _most_common(rows, text[met], own["leader"][met]),
-            "cost": np.bincount(segmented.owner, cost, rows).astype(np.int64),
+            "cost": np.bincount(segmented.owner, cost, rows).astype(float),
             "probes": _sets_per_row(
                 rows,
                 (text[same], segmented.signature[same]),
