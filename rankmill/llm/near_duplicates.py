@@ -31,8 +31,9 @@ from rankmill.llm.tiles import Tile
 from rankmill.operators.graph.components import label_components, name_groups
 from rankmill.operators.grouping import running_totals
 from rankmill.operators.skew import join_skewed
-from rankmill.runtime.scratch import materialize, materialize_measured
+from rankmill.runtime.scratch import materialize, materialize_measured, new_folder, scratch_scope
 from rankmill.runtime.session import shuffle_tasks
+from rankmill.sources.tables import write_table
 
 # What a text weighs in a tile besides its bytes, which bounds the number of texts there.
 _BYTES_PER_SEAT = 256
@@ -64,7 +65,21 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     empty set and no links. A row without an id has no links and a null component. Repeated rows stay repeated, and
     rows with the same id are one document with the links of all its texts. Other columns are ignored.
     """
-    screened = _screen(id_and_text(documents), options)
+    # The intermediate tables hold texts, so only the result outlives them.
+    result = new_folder(documents.sparkSession, "groups")
+    with scratch_scope(documents.sparkSession):
+        return write_table(_groups(id_and_text(documents), options), result)
+
+
+def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """The rows of each group's smallest id and those without an id, with all their columns."""
+    redundant = near_duplicate_groups(documents, options).where("doc_id != component_id").select("doc_id")
+    redundant = materialize(redundant)
+    return documents.join(redundant, documents["doc_id"] == redundant["doc_id"], "left_anti")
+
+
+def _groups(documents: DataFrame, options: JoinOptions) -> DataFrame:
+    screened = _screen(documents, options)
     suspects = screened.where(F.col("digest").isNotNull())
     originals = materialize(suspects.groupBy("digest").agg(F.min("doc_id").alias("label"), F.min("text").alias("text")))
     copies = join_skewed(suspects.select("digest", "doc_id"), originals.select("digest", "label"), "digest")
@@ -77,13 +92,6 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     )
 
 
-def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """The rows of each group's smallest id and those without an id, with all their columns."""
-    redundant = near_duplicate_groups(documents, options).where("doc_id != component_id").select("doc_id")
-    redundant = materialize(redundant)
-    return documents.join(redundant, documents["doc_id"] == redundant["doc_id"], "left_anti")
-
-
 def _screen(documents: DataFrame, options: JoinOptions) -> DataFrame:
     """Every row's set size, and the text and its digest if it may have a partner."""
     dealt = Blocks.deal(documents, options.block_bytes)
