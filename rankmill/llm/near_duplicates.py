@@ -11,8 +11,8 @@ its shingles have been compared word for word.
 4. A text then visits the other tiles in which its probes could reach a component that outranks its own. Components
    rank by the cost of their probes, so of two texts the one with fewer candidates travels, and a huge family stays.
 
-Pairs within a component are never listed. Only texts that are candidates of each other without being linked cost
-work that grows with their square, and it is spread over tiles.
+For the groups, pairs within a component are never listed. Only texts that are candidates of each other without
+being linked cost work that grows with their square, and it is spread over tiles.
 """
 
 from dataclasses import dataclass
@@ -78,12 +78,37 @@ def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOption
     return documents.join(redundant, documents["doc_id"] == redundant["doc_id"], "left_anti")
 
 
+def similar_texts(documents: DataFrame, options: JoinOptions = JoinOptions()) -> tuple[DataFrame, DataFrame]:
+    """The join itself: ``(doc_id, text_id)`` for every row, and ``(text_id, other_id, similarity)`` for every link.
+
+    Equal texts go by their smallest id as ``text_id``, and each link between different ones is listed once, the
+    smaller id first. That list grows with the square of a family, unlike the work of ``near_duplicate_groups``,
+    whose rules for odd rows hold here too.
+    """
+    screened = _screen(id_and_text(documents), options)
+    copies, sets = _distinct_suspects(screened, options)
+    members = screened.where(F.col("digest").isNull()).select("doc_id", "doc_id").union(copies)
+    seated = _homes(sets, options.tile_bytes).join(sets.drop("family", "text", "probes"), "set_id")
+    seated = materialize(seated.withColumnRenamed("doc_id", "label"))
+
+    def list_links(rows: pa.Table) -> pa.Table:
+        tile = Tile(rows, np.arange(len(rows)), options.width, options.percent)
+        ids, weight, visits = (rows[name].to_numpy() for name in ("label", "weight", "visits"))
+        rank, found = np.argsort(np.lexsort((ids, weight))), [(ids[:0], ids[:0], weight[:0])]
+        for text in np.flatnonzero(visits):
+            others = tile.candidates(text)
+            similar, similarity = tile.verify(text, others[~visits[others] & (rank[others] > rank[text])])
+            found.append((np.minimum(ids[text], ids[similar]), np.maximum(ids[text], ids[similar]), similarity))
+        return pa.table([*map(np.concatenate, zip(*found, strict=True))], ["text_id", "other_id", "similarity"])
+
+    meetings = _meetings(sets, seated, materialize(_visits(seated, at_home_too=True)), options.tile_bytes)
+    links = meetings.applyInArrow(list_links, "text_id BIGINT, other_id BIGINT, similarity DOUBLE")
+    return members.toDF("doc_id", "text_id"), links.where("text_id != other_id")
+
+
 def _groups(documents: DataFrame, options: JoinOptions) -> DataFrame:
     screened = _screen(documents, options)
-    suspects = screened.where(F.col("digest").isNotNull())
-    originals = materialize(suspects.groupBy("digest").agg(F.min("doc_id").alias("label"), F.min("text").alias("text")))
-    copies = join_skewed(suspects.select("digest", "doc_id"), originals.select("digest", "label"), "digest")
-    sets = _choose_probes(originals.selectExpr("label AS doc_id", "text"), options)
+    copies, sets = _distinct_suspects(screened, options)
     seated = materialize(_probe_at_home(sets, options))
     links = [table.select("doc_id", "label") for table in (copies, seated, _probe_abroad(sets, seated, options))]
     components = _components(links[0].union(links[1]).union(links[2]))
@@ -100,6 +125,14 @@ def _screen(documents: DataFrame, options: JoinOptions) -> DataFrame:
     return materialize_and_free(screened.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 
+def _distinct_suspects(screened: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
+    """For the texts that may have a partner: ``(doc_id, label)`` with the smallest id of each, and their probes."""
+    suspects = screened.where(F.col("digest").isNotNull())
+    originals = materialize(suspects.groupBy("digest").agg(F.min("doc_id").alias("label"), F.min("text").alias("text")))
+    copies = join_skewed(suspects.select("digest", "doc_id"), originals.select("digest", "label"), "digest")
+    return copies.drop("digest"), _choose_probes(originals.selectExpr("label AS doc_id", "text"), options)
+
+
 def _choose_probes(texts: DataFrame, options: JoinOptions) -> DataFrame:
     # With its deletions, a text has about four times as many signatures.
     dealt = Blocks.deal(texts, options.block_bytes // 4)
@@ -109,14 +142,19 @@ def _choose_probes(texts: DataFrame, options: JoinOptions) -> DataFrame:
     return materialize_and_free(probed.withColumns({"set_id": F.monotonically_increasing_id(), "size": size}))
 
 
-def _seats(sets: DataFrame, tile_bytes: int) -> DataFrame:
-    """``(set_id, tile, weight)``, where a text weighs what its probes cost. The costliest of a family has the least of
-    its own and is its centre: it has a seat in every tile of the family, and the weight of the whole family.
-    """
+def _homes(sets: DataFrame, tile_bytes: int) -> DataFrame:
+    """``(set_id, family, tile, weight)``: the families laid end to end. A text weighs what its probes cost."""
     members = sets.select("set_id", "family", "cost", "size")
     placed = running_totals(members, [], ["family", "set_id"], filled=F.col("size"))
-    homes = placed.selectExpr("set_id", "family", f"(filled - size) DIV {tile_bytes} AS tile", "cost AS weight")
-    centres = members.groupBy("family").agg(
+    return placed.selectExpr("set_id", "family", f"(filled - size) DIV {tile_bytes} AS tile", "cost AS weight")
+
+
+def _seats(sets: DataFrame, tile_bytes: int) -> DataFrame:
+    """``(set_id, tile, weight)``. The costliest text of a family has the least of its own and is its centre: it has a
+    seat in every tile of the family, and the weight of the whole family.
+    """
+    homes = _homes(sets, tile_bytes)
+    centres = sets.groupBy("family").agg(
         F.max(F.struct("cost", "set_id"))["set_id"].alias("set_id"), F.sum("cost").alias("weight")
     )
     seats = homes.unionByName(homes.select("family", "tile").distinct().join(centres, "family"))
@@ -144,43 +182,45 @@ def _probe_at_home(sets: DataFrame, options: JoinOptions) -> DataFrame:
 
 def _probe_abroad(sets: DataFrame, seated: DataFrame, options: JoinOptions) -> DataFrame:
     """``(doc_id, label)`` that join the components which only a link between tiles connects."""
+    visits, measured = materialize_measured(_visits(seated, at_home_too=False), visits=F.count("*"))
+    if not measured["visits"]:
+        return seated.limit(0)
+
+    def link(rows: pa.Table) -> pa.Table:
+        labels, component = np.unique(rows["label"].to_numpy(), return_inverse=True)
+        tile = Tile(rows, component, options.width, options.percent)
+        for text in np.flatnonzero(rows["visits"].to_numpy()):
+            tile.probe(text)
+        joined = np.unique(np.column_stack([component, tile.component]), axis=0)
+        return pa.table({"doc_id": labels[joined[:, 0]], "label": labels[joined[:, 1]]})
+
+    return _meetings(sets, seated, visits, options.tile_bytes).applyInArrow(link, "doc_id BIGINT, label BIGINT")
+
+
+def _visits(seated: DataFrame, at_home_too: bool) -> DataFrame:
+    """Each text with every ``tile`` in which one that outranks it is on a list that it probes."""
     ranked = seated.withColumn("rank", F.struct("weight", "label"))
     hosts = (
         ranked.select(F.explode("holds").alias("list"), F.col("tile").alias("host"), "rank")
         .groupBy("list", "host")
         .agg(F.max("rank").alias("host_rank"))
     )
-    asking = ranked.select("set_id", "size", "label", "tile", "rank", F.explode("asks").alias("list"))
+    asking = ranked.select("set_id", "size", "tile", "rank", F.explode("asks").alias("list"))
     journey = ["list", "rank"]
     journeys = asking.select(*journey).distinct().join(hosts, "list").where("host_rank > rank")
-    visits, measured = materialize_measured(
-        asking.join(journeys, journey)
-        .where("host != tile")
-        .selectExpr("set_id", "size", "label", "host AS tile")
-        .distinct(),
-        visits=F.count("*"),
-    )
-    if not measured["visits"]:
-        return seated.limit(0)
+    visits = asking.join(journeys, journey).where((F.col("host") != F.col("tile")) | F.lit(at_home_too))
+    return visits.selectExpr("set_id", "size", "rank.*", "host AS tile").distinct()
+
 
-    # A tile receives its visitors in shifts, each a task of bounded size.
-    shifts = visits.groupBy("tile").agg(F.ceil(F.sum("size") / options.tile_bytes).alias("shifts"))
-    shifts = materialize(shifts)
-    seat = ["set_id", "label", "tile"]
+def _meetings(sets: DataFrame, seated: DataFrame, visits: DataFrame, tile_bytes: int) -> GroupedData:
+    """The texts of each visited tile with its visitors, who come in shifts so that every group is of bounded size."""
+    shifts = materialize(visits.groupBy("tile").agg(F.ceil(F.sum("size") / tile_bytes).alias("shifts")))
+    seat = ["set_id", "weight", "label", "tile"]
     one_shift, every_shift = "pmod(hash(set_id), shifts) AS shift", "explode(sequence(0, shifts - 1)) AS shift"
     visitors = join_skewed(visits, shifts, "tile").selectExpr(*seat, one_shift, "true AS visits")
     residents = seated.join(shifts, "tile").selectExpr(*seat, every_shift, "false AS visits")
-
-    def link(rows: pa.Table) -> pa.Table:
-        labels, component = np.unique(rows["label"].to_numpy(), return_inverse=True)
-        tile = Tile(rows, component, options.width, options.percent)
-        for text in np.flatnonzero(rows["visits"].to_numpy()):
-            tile.probe(text)
-        joined = np.unique(np.column_stack([component, tile.component]), axis=0)
-        return pa.table({"doc_id": labels[joined[:, 0]], "label": labels[joined[:, 1]]})
-
     present = visitors.union(residents).join(sets.select("set_id", "text", "probes"), "set_id")
-    return _per_group(present, "tile", "shift").applyInArrow(link, "doc_id BIGINT, label BIGINT")
+    return _per_group(present, "tile", "shift")
 
 
 def _per_group(rows: DataFrame, *keys: str) -> GroupedData:

@@ -31,24 +31,30 @@ class Tile:
 
     def probe(self, text: int) -> None:
         """Join the text's component with that of every similar text."""
-        probes = self._probes[self._probe_offsets[text] : self._probe_offsets[text + 1]]
-        is_found = np.zeros(len(self.component), bool)
-        is_found[self._holders[ranges(self._list_starts[probes], self._list_sizes[probes])]] = True
-        candidates = np.flatnonzero(is_found)
         # One link to a component is enough, so the candidates are tried in ever larger portions.
-        portion = 8
+        candidates, portion = self.candidates(text), 8
         while len(candidates := candidates[self.component[candidates] != self.component[text]]):
             tried, candidates, portion = candidates[:portion], candidates[portion:], 8 * portion
-            if len(similar := tried[self._are_similar(text, tried)]):
+            if len(similar := self.verify(text, tried)[0]):
                 is_joined = np.zeros(len(self.component), bool)
                 is_joined[self.component[similar]] = True
                 self.component[is_joined[self.component]] = self.component[text]
 
-    def _are_similar(self, text: int, others: np.ndarray) -> np.ndarray:
+    def candidates(self, text: int) -> np.ndarray:
+        """The texts that this one's probes find."""
+        probes = self._probes[self._probe_offsets[text] : self._probe_offsets[text + 1]]
+        is_found = np.zeros(len(self.component), bool)
+        is_found[self._holders[ranges(self._list_starts[probes], self._list_sizes[probes])]] = True
+        return np.flatnonzero(is_found)
+
+    def verify(self, text: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that are similar enough to the text, and their similarities."""
         sets, sizes = self._sets, self._sizes[others]
         own = sets.elements[sets.offsets[text] : sets.offsets[text + 1]]
         self._is_probed[own] = True
         is_common = self._is_probed[sets.elements[ranges(sets.offsets[others], sizes)]]
         self._is_probed[own] = False
         common = np.add.reduceat(is_common, offsets_of(sizes)[:-1], dtype=np.int64)
-        return 100 * common >= self._percent * (len(own) + sizes - common)
+        either = len(own) + sizes - common
+        is_similar = 100 * common >= self._percent * either
+        return others[is_similar], (common / either)[is_similar]

@@ -8,18 +8,19 @@ import pyarrow as pa
 import pytest
 
 from rankmill.llm import queries
-from rankmill.llm.near_duplicates import JoinOptions, drop_near_duplicates, near_duplicate_groups
+from rankmill.llm.near_duplicates import JoinOptions, drop_near_duplicates, near_duplicate_groups, similar_texts
 from rankmill.llm.segments import Segmented
 from rankmill.llm.shingles import hashed_shingles
 from tests.llm.support import assert_documents, assert_rows, data_dir, documents, edited, odd_rows, prose, sample_rows
 
 
-def brute_force(rows, width=5, percent=75):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {b" ".join(words[start : start + width]) for start in range(max(len(words) - width, 0) + bool(words))}
+def shingles(text, width=5):
+    words = (text or "").encode().lower().split()
+    return {b" ".join(words[start : start + width]) for start in range(max(len(words) - width, 0) + bool(words))}
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows, width=5, percent=75):
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     group = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, first), (other, second) in combinations([row for row in sets if row[0] is not None and row[1]], 2):
         if 100 * min(len(first), len(second)) < percent * max(len(first), len(second)) or other in group[one]:
@@ -48,6 +49,16 @@ def test_components_are_exact(spark, options):
     assert_rows(near_duplicate_groups(documents(spark, rows), options), brute_force(rows))
 
 
+def test_the_join_lists_every_link_between_different_texts(spark):
+    rows = [*planted_rows(), (7, None), (8, None)]
+    first = {text: doc_id for doc_id, text in sorted((row for row in rows if None not in row), reverse=True)}
+    sets = sorted((doc_id, shingles(text)) for text, doc_id in first.items())
+    overlaps = [(one, other, len(a & b), len(a) + len(b)) for (one, a), (other, b) in combinations(sets, 2)]
+    members, links = similar_texts(documents(spark, rows), JoinOptions(tile_bytes=50_000))
+    assert_rows(members, [(doc_id, doc_id and first.get(text, doc_id)) for doc_id, text in rows])
+    assert_rows(links, [(*ids, both / (size - both)) for *ids, both, size in overlaps if 4 * both >= 3 * (size - both)])
+
+
 def test_small_sets_over_few_words_at_another_threshold(spark, as_if_large):
     chance, words = random.Random(2), prose(44, 30).split()
     rows = [(n, " ".join(chance.sample(words, chance.randint(1, 9)))) for n in range(300)]
