@@ -149,10 +149,10 @@ def test_refreshed_results_show_where_each_hit_stood(spark, tables):
 def test_personalized_ranks_keep_their_errors(spark, sample_tables):
     graph, found = sample_tables.graph, defaultdict(list)
     place = {article: number for number, article in enumerate(graph)}
-    follows = np.zeros((len(graph), len(graph)))
-    for source, targets in graph.items():
-        follows[place[source], [place[target] for target in targets]] = 0.85 / max(len(targets), 1)
-    truth = np.linalg.inv(np.eye(len(graph)) - follows)
+    truth = np.eye(len(graph))
+    for source in [source for source in graph if graph[source]] * 50:
+        truth[place[source]] = 0.85 * truth[[place[target] for target in graph[source]]].mean(axis=0)
+        truth[place[source], place[source]] += 1
     truth = truth / truth.sum(axis=1, keepdims=True) * (1 - np.eye(len(graph)))
     rows = sorted(tuples(ranking.personalized_ranks(spark, sample_tables.path)), key=lambda row: (-row[2], row[1]))
     for source, article, estimate, position in rows:
