@@ -20,7 +20,7 @@ from rankmill.llm.batches import mix, run_heads
 from rankmill.runtime.session import shuffle_tasks
 
 BLOCK_BYTES = 4 * 2**20
-PARCEL_SCHEMA = "receiver BIGINT, sender BIGINT, records BINARY"
+PARCEL_SCHEMA = "receiver BIGINT, sender BIGINT, contents BINARY, numbers BINARY"
 
 _BYTES_PER_ROW = 32
 _VOTE = np.dtype([("print", "u4")])
@@ -71,23 +71,43 @@ def answer(parcels: DataFrame, reply: Callable[[int, pa.Table], pa.Table]) -> Da
 
 
 def pack(sender: int, receivers: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> pa.Table:
-    """One parcel for each receiver, with the records that the fields make up in the given layout."""
+    """One parcel for each receiver, with the records that the fields make up in the given layout.
+
+    Numbers compress best byte column by byte column. A layout may begin with a ``content``, which stays in rows.
+    """
     records = np.empty(len(receivers), layout)
     for name in layout.names:
         records[name] = fields[name]
     order = np.argsort(receivers, kind="stable")
-    records, receivers = records.take(order), receivers[order].astype(np.int64)
+    rows, receivers = records.take(order).view(np.uint8).reshape(-1, layout.itemsize), receivers[order]
     starts, compress = np.flatnonzero(run_heads(receivers)), zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(records[start:end].tobytes()) for start, end in pairwise([*starts.tolist(), len(records)])]
-    columns = [receivers[starts], np.full(len(starts), sender), pa.array(packed, pa.binary())]
-    return pa.table(columns, ["receiver", "sender", "records"])
+    parts, width = [rows[start:end] for start, end in pairwise([*starts.tolist(), len(rows)])], _content_width(layout)
+    contents = [compress(part[:, :width].tobytes()) if width else None for part in parts]
+    return pa.table(
+        {
+            "receiver": receivers[starts].astype(np.int64),
+            "sender": np.full(len(starts), sender),
+            "contents": pa.array(contents, pa.binary()),
+            "numbers": pa.array([compress(part[:, width:].T.tobytes()) for part in parts], pa.binary()),
+        }
+    )
 
 
 def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of every record, and the records."""
-    contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist()))
-    counts = np.fromiter(map(len, contents), np.int64, len(contents)) // layout.itemsize
-    return np.repeat(parcels["sender"].to_numpy(), counts), np.frombuffer(b"".join(contents), layout)
+    decompress, width = zstandard.ZstdDecompressor().decompress, _content_width(layout)
+    numbers = [
+        np.frombuffer(decompress(packed), np.uint8).reshape(layout.itemsize - width, -1)
+        for packed in parcels["numbers"].to_pylist()
+    ]
+    counts = np.array([columns.shape[1] for columns in numbers], np.int64)
+    rows = np.empty((counts.sum(), layout.itemsize), np.uint8)
+    if numbers:
+        rows[:, width:] = np.hstack(numbers).T
+    if width:
+        contents = b"".join(map(decompress, parcels["contents"].to_pylist()))
+        rows[:, :width] = np.frombuffer(contents, np.uint8).reshape(-1, width)
+    return np.repeat(parcels["sender"].to_numpy(), counts), rows.reshape(-1).view(layout)
 
 
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -131,3 +151,7 @@ def shared_keys(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _content_width(layout: np.dtype) -> int:
+    return layout["content"].itemsize if layout.names[0] == "content" else 0

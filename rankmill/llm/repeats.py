@@ -36,8 +36,8 @@ MIN_LENGTH = 50
 # An anchor with more votes is crowded. A block casts at most two for each distinct fragment.
 CROWDED_VOTES = 2_000
 
-# Sorting takes a few hundred bytes per suffix, so a part gets the suffixes of less text than a block holds.
-_PARTS_PER_BLOCK = 4
+# Sorting takes a few hundred bytes per suffix, so a bucket builds its suffix array in parts, one after the other.
+_PARTS_PER_BUCKET = 8
 
 _OCCURRENCE = np.dtype(
     [("start", "u4"), ("crowded", "?"), ("offset", "u2"), ("length", "u2"), ("repeat", "u4"), ("first_doc_id", "i8")]
@@ -126,36 +126,21 @@ class _Search:
         sent = candidates.take(first)
         crowded, route = sent.has_anchor_in(crowded_anchors), sent.anchor.astype(np.uint64)
         route[crowded] = sent.texts.hashes(sent.start[crowded], sent.start[crowded] + sent.window)
-        parts = blocks.short_keys(route, _PARTS_PER_BLOCK * self.buckets) >> 32
+        parts = blocks.short_keys(route, _PARTS_PER_BUCKET * self.buckets) >> 32
+        buckets, part = np.divmod(parts, _PARTS_PER_BUCKET)
         lowest, highest = _id_range(kind, doc_id, doc_id)
-        fields = {"content": contents[first], "first_doc_id": lowest, "in_several": lowest < highest}
-        return blocks.pack(number, parts, self._candidate_layout(), start=sent.start, crowded=crowded, **fields)
+        fields = {"start": sent.start, "first_doc_id": lowest, "in_several": lowest < highest, "crowded": crowded}
+        return blocks.pack(number, buckets, self._candidate_layout(), content=contents[first], part=part, **fields)
 
-    def find_repeats(self, part: int, parcels: pa.Table) -> pa.Table:
-        """The occurrences of the part's maximal repeats that lie in several documents, addressed to their blocks."""
+    def find_repeats(self, bucket: int, parcels: pa.Table) -> pa.Table:
+        """The occurrences of the bucket's maximal repeats that lie in several documents, addressed to their blocks."""
         senders, received = blocks.unpack(parcels, self._candidate_layout())
-        first, kind = distinct(received["content"])
-        contents = received["content"][first]
-        lowest, highest = _id_range(kind, received["first_doc_id"], received["first_doc_id"] + received["in_several"])
-        min_length = self.options.min_length
-        suffixes = suffix_array.build(contents["bytes"], contents["length"].astype(int), lowest < highest, min_length)
-        found = suffix_array.maximal_repeats(suffixes, min_length)
-
-        lowest, highest = _id_range(found.repeat, lowest[found.string], highest[found.string])
-        shared = np.flatnonzero((lowest < highest)[found.repeat])
-        copy, occurrence = _copies(kind, found.string[shared])
-        occurrence = shared[occurrence]
-        return blocks.pack(
-            part,
-            senders[copy],
-            _OCCURRENCE,
-            start=received["start"][copy],
-            crowded=received["crowded"][copy],
-            offset=found.offset[occurrence],
-            length=found.length[occurrence],
-            repeat=found.repeat[occurrence],
-            first_doc_id=lowest[found.repeat[occurrence]],
-        )
+        parts = [self._search_part(received, part) for part in np.unique(received["part"])]
+        found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        order = np.argsort(found["fragment"])
+        found = {name: values[order] for name, values in found.items()}
+        origin = {name: received[name][found["fragment"]] for name in ("start", "crowded")}
+        return blocks.pack(bucket, senders[found["fragment"]], _OCCURRENCE, **origin, **found)
 
     def occurrences(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
         """The block's rows of ``repeat_groups``."""
@@ -186,6 +171,29 @@ class _Search:
             }
         )
 
+    def _search_part(self, received: np.ndarray, part: int) -> dict[str, np.ndarray]:
+        """The occurrences in one part, each with the number of its ``fragment`` among those received."""
+        numbers = np.flatnonzero(received["part"] == part)
+        own, min_length = received.take(numbers), self.options.min_length
+        first, kind = distinct(own["content"])
+        contents = own["content"][first]
+        # A fragment in several documents is in one with a higher id too, and which one does not matter.
+        lowest, highest = _id_range(kind, own["first_doc_id"], own["first_doc_id"] + own["in_several"])
+        suffixes = suffix_array.build(contents["bytes"], contents["length"].astype(int), lowest < highest, min_length)
+        found = suffix_array.maximal_repeats(suffixes, min_length)
+
+        lowest, highest = _id_range(found.repeat, lowest[found.string], highest[found.string])
+        shared = np.flatnonzero((lowest < highest)[found.repeat])
+        copy, place = _copies(kind, found.string[shared])
+        occurrence = shared[place]
+        return {
+            "fragment": numbers[copy],
+            "offset": found.offset[occurrence],
+            "length": found.length[occurrence],
+            "repeat": found.repeat[occurrence] * _PARTS_PER_BUCKET + part,
+            "first_doc_id": lowest[found.repeat[occurrence]],
+        }
+
     def _locate(self, block: pa.Table, parcels: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The row and the fields of every occurrence. One was reported per distinct fragment; its copies follow."""
         parts, found = blocks.unpack(parcels, _OCCURRENCE)
@@ -209,7 +217,7 @@ class _Search:
         return Fragments.cut(Texts.of(texts), self.options.min_length, self.buckets)
 
     def _candidate_layout(self) -> np.dtype:
-        fields = [("start", "u4"), ("first_doc_id", "i8"), ("in_several", "?"), ("crowded", "?")]
+        fields = [("start", "u4"), ("first_doc_id", "i8"), ("in_several", "?"), ("crowded", "?"), ("part", "u1")]
         return np.dtype([("content", content_layout(self.options.min_length)), *fields])
 
 
