@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankmill.llm import blocks, suffix_array
-from rankmill.llm.batches import Texts, byte_strings, lists, matches, offsets_of
+from rankmill.llm.batches import Texts, byte_strings, lists, matches, offsets_of, run_heads
 from rankmill.llm.blocks import BLOCK_BYTES, PARCEL_SCHEMA, Blocks
 from rankmill.llm.fragments import Fragments, content_layout, distinct
 
@@ -61,7 +61,7 @@ class RepeatOptions:
 
 def repeat_groups(documents: DataFrame, options: RepeatOptions = RepeatOptions()) -> DataFrame:
     """``(group_id, first_doc_id, doc_id, start, length)``: every occurrence of each repeat in several documents."""
-    dealt, search, found = _search(documents.select("doc_id", "text"), options)
+    dealt, search, found = _search(documents.select("doc_id", "text"), options, for_removal=False)
     return dealt.receive(found, lambda _, block, parcels: search.occurrences(block, parcels), _GROUP_SCHEMA)
 
 
@@ -83,17 +83,17 @@ def remove_repeats(documents: DataFrame, options: RepeatOptions = RepeatOptions(
 
 
 def _trimmed(documents: DataFrame, options: RepeatOptions, whole_characters: bool) -> DataFrame:
-    dealt, search, found = _search(documents, options)
+    dealt, search, found = _search(documents, options, for_removal=True)
     schema = StructType.fromDDL(_TRIMMED_SCHEMA).add(dealt.rows.schema["others"])
     return dealt.receive(found, lambda _, block, parcels: search.trim(block, parcels, whole_characters), schema)
 
 
-def _search(documents: DataFrame, options: RepeatOptions) -> tuple[Blocks, "_Search", DataFrame]:
+def _search(documents: DataFrame, options: RepeatOptions, for_removal: bool) -> tuple[Blocks, "_Search", DataFrame]:
     """The blocks and their parcels of occurrences. ``others`` has a row's columns, and whether it has a text."""
     others = F.struct("*").withField("text", F.col("text").isNotNull())
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others.alias("others"))
     dealt = Blocks.deal(rows, options.block_bytes)
-    search = _Search(options, dealt.count)
+    search = _Search(options, dealt.count, for_removal)
     candidates = dealt.receive(blocks.tally_votes(dealt.ask(search.vote)), search.send_candidates, PARCEL_SCHEMA)
     return dealt, search, blocks.answer(candidates, search.find_repeats)
 
@@ -104,6 +104,7 @@ class _Search:
 
     options: RepeatOptions
     buckets: int
+    for_removal: bool
 
     def vote(self, number: int, block: pa.Table) -> pa.Table:
         """A vote for the anchor of each distinct fragment, and a second if several documents hold the fragment."""
@@ -137,7 +138,7 @@ class _Search:
         senders, received = blocks.unpack(parcels, self._candidate_layout())
         parts = [self._search_part(received, part) for part in np.unique(received["part"])]
         found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        order = np.argsort(found["fragment"])
+        order = _removing(found, received) if self.for_removal else np.argsort(found["fragment"])
         found = {name: values[order] for name, values in found.items()}
         origin = {name: received[name][found["fragment"]] for name in ("start", "crowded")}
         return blocks.pack(bucket, senders[found["fragment"]], _OCCURRENCE, **origin, **found)
@@ -226,6 +227,19 @@ def _candidates(fragments: Fragments, anchors: np.ndarray, crowded_anchors: np.n
     return chosen.divided(np.where(chosen.has_anchor_in(crowded_anchors), 1, chosen.windows))
 
 
+def _removing(found: dict[str, np.ndarray], received: np.ndarray) -> np.ndarray:
+    """The occurrences that remove bytes which no other does, in the order of their fragments.
+
+    One whose repeat is older than all of a block's copies of its fragment removes from all; any other only from the
+    later copies, if there are some.
+    """
+    from_all = found["first_doc_id"] < received["first_doc_id"][found["fragment"]]
+    start = (2 * found["fragment"] + from_all) << 16 | found["offset"]
+    useful = np.flatnonzero(from_all | received["in_several"][found["fragment"]])
+    order = useful[np.argsort((start[useful] << 16) - found["length"][useful])]
+    return order[run_heads(np.maximum.accumulate((start + found["length"])[order]))]
+
+
 def _doc_ids(block: pa.Table, fragments: Fragments) -> np.ndarray:
     return np.repeat(block["doc_id"].fill_null(0).to_numpy(), fragments.texts.count_per_text(fragments.start))
 
