@@ -14,26 +14,41 @@ REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Spark's parser refuses numbers of over 1,000 digits and keys of over 50,000 characters. The pattern matches a long
 # key, any other string, or a long run of digits; its groups keep enough of each to leave its meaning here unchanged.
-_SHORTEST_REFUSED = 1000
 _STRING_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
 _OVERSIZED = (
     rf"""("{_STRING_CHARACTER}{{30}}){_STRING_CHARACTER}++("[ \t]*:)|("(?:[^"\\]++|\\.)*+"?)|([0-9]{{30}})[0-9]++"""
 )
 
+# A bracket, or all that lies between two of them.
+_PIECE = r"""[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++"""
+
+_UNLIMITED = 2**31 - 1
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(_UNLIMITED)}
+
+# Spark walks a VARIANT recursively, and one of many hundred levels overflows the stack, which ends the executor.
+_SAFE_DEPTH = 100
+
 
 def sealed(text: ColumnOrName) -> Column:
     """The text parsed as the first element of a JSON array whose second element is the text's hash.
 
     Spark's parser ignores whatever follows a complete value. The hash arrives as the second element only if the
-    text is exactly one value, since a text does not contain its own hash. A long text that is refused is tried once
-    more with its oversized keys and numbers shortened.
+    text is exactly one value, since a text does not contain its own hash. A well-formed text that is refused is
+    parsed again with its oversized keys and numbers shortened and its deep values emptied.
     """
+    seal = F.xxhash64(text)
+
+    def parse(*parts: ColumnOrName, schema: str, depth: int) -> Column:
+        return F.from_json(F.concat(*parts), schema, _STRICT | {"maxNestingDepth": str(depth)})
 
-    def parse(content: ColumnOrName) -> Column:
-        return F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), F.xxhash64(text), F.lit("]")))
+    def envelope(content: ColumnOrName) -> Column:
+        return parse(F.lit("["), content, F.lit(","), seal, F.lit("]"), schema="variant", depth=_SAFE_DEPTH)
 
     shortened = F.regexp_replace(text, _OVERSIZED, "$1$2$3$4")
-    return F.coalesce(parse(text), F.when(F.octet_length(text) >= _SHORTEST_REFUSED, parse(shortened)))
+    # The parser checks a field that it skips, and does so without recursion.
+    checked = parse(F.lit('{"":'), shortened, F.lit(',"seal":'), seal, F.lit("}"), schema="seal LONG", depth=_UNLIMITED)
+    is_oversized = (F.octet_length(text) >= 2 * _SAFE_DEPTH) & (checked.seal == seal)
+    return F.coalesce(envelope(text), F.when(is_oversized, envelope(_shallow(shortened))))
 
 
 def is_one_value(envelope: ColumnOrName, text: ColumnOrName) -> Column:
@@ -79,3 +94,15 @@ def entries(value: ColumnOrName) -> Column:
 def integer_entries(value: ColumnOrName) -> Column:
     """The integer entries of a list in order; empty for any other value."""
     return F.coalesce(F.array_compact(F.transform(entries(value), integer_or_null)), F.array())
+
+
+def _shallow(text: Column) -> Column:
+    """A well-formed text in which the lists and objects inside a field's value are empty."""
+
+    def add(so_far: Column, piece: Column) -> Column:
+        level = so_far.depth - piece.isin("]", "}").cast("int")
+        kept = F.when(level <= 2, F.concat(so_far.kept, piece)).otherwise(so_far.kept)
+        return F.struct((level + piece.isin("[", "{").cast("int")).alias("depth"), kept.alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECE), 0), start, add).kept

@@ -66,6 +66,30 @@ def test_oversized_numbers_and_keys_leave_a_line_valid(spark):
     assert_same_rows(articles, [(1, 0, "", f'{digits} "{digits}":', [2, 3]), (2, 1, "t" * 60, "", [])])
 
 
+@pytest.mark.parametrize("depth", [1, 98, 99, 997, 50_000])
+def test_nesting_of_any_depth_leaves_a_line_valid_and_the_parse_strict(spark, depth):
+    # Made-up lines; all but the first two are broken on purpose.
+    nested, objects = "[" * depth + "]" * depth, '{"k":' * depth + '"]"' + "}" * depth
+    lines = [
+        f'{{"id":9,"x":[{nested}],"id":1,"text":"[[[kept"}}',
+        f'{{"id":2,"title":{nested},"text":{objects},"links":[1,{nested},{objects}]}}',
+        f'{{"id":{objects}}}',
+        f'{{"id":4,"x":{nested}}},"y":1',
+        f'{{"id":5,"x":{nested}}} trailing',
+        f'{{"id":6,"x":{nested}}},1]',
+    ]
+    flaws = ["'a'", "NaN", "01", '"\t"', "[1,]", "[}", "/**/1", '"\\q"']
+    lines += [f'{{"id":7,"x":{"[" * depth}{flaw}{"]" * depth}}}' for flaw in flaws]
+    articles = parse_articles(spark.createDataFrame(list(enumerate(lines)), "line_id BIGINT, line_text STRING"))
+    assert_same_rows(articles, [(1, 0, "", "[[[kept", []), (2, 1, "", "", [1])])
+
+
+def test_a_text_of_over_twenty_million_characters_is_read_whole(spark):
+    line = """concat('{"id":1,"text":"', repeat('ab ', 7000000 + int(id)), '"}') AS line_text"""
+    articles = parse_articles(spark.range(1).selectExpr("id AS line_id", line))
+    assert tuples(articles.select("article_id", F.length("body"))) == [(1, 21_000_000)]
+
+
 def test_scores_that_agree_in_nine_digits_are_ordered_by_id(spark):
     scores = dict(enumerate([0.0, 9.9999999996, 10.0, 1.000000001, 1.000000004, 1.00000001, 1e-200, 0.0, 0.1, 0.3 / 3]))
     rows = spark.createDataFrame(list(scores.items()), "id INT, score DOUBLE").orderBy(*best_first("score", "id"))
