@@ -150,7 +150,7 @@ def _search(spark: SparkSession, given: Arguments) -> None:
 
 def _ask(spark: SparkSession, given: Arguments) -> None:
     """Print the hits of one query."""
-    _print_rows(searching.ask(searching.open_for_search(spark, given.index), given.query, given.hits))
+    _print_rows(searching.ask(spark, given.index, given.query, given.hits))
 
 
 def _run_all(spark: SparkSession, given: Arguments) -> None:

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rankmill.jobs import indexing, ingest, searching
+from rankmill.jobs import indexing, ingest
 from rankmill.operators.graph import cores, cycles, hubs, routes
-from rankmill.operators.search import bm25
+from rankmill.operators.search import bm25, results
 from rankmill.operators.search.queries import wanted_terms
 from rankmill.operators.skew import join_many
 from rankmill.plans.inputs import DataFolder
@@ -90,12 +90,19 @@ def test_postings_files_hold_narrow_ranges_and_are_scanned_once(spark, as_if_lar
     plans, write = [], scratch.write_table
     monkeypatch.setattr(scratch, "write_table", lambda rows, path: plans.append(rows) or write(rows, path))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plans.append(searching.ask(index, f"common {made_up_word(3)}"))
+        plans.append(results.search(spark.createDataFrame([(f"common {made_up_word(3)}",)], ["query_key"]), index))
         lines = [line for rows in plans for line in rows._jdf.queryExecution().sparkPlan().toString().splitlines()]
     [scan] = [line for line in lines if f"{tmp_path}/postings" in line]
     assert "PushedFilters: [In(term" in scan
 
 
+def test_a_single_search_writes_nothing(spark, as_if_large):
+    index = index_of(spark, ["red fox", "red hen", "fox"])
+    before = scratch_tables(spark)
+    assert [hit.article_id for hit in results.search_one("Fox, red", index).collect()] == [0]
+    assert scratch_tables(spark) == before
+
+
 def test_one_edit_writes_only_its_own_postings_and_terms(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(indexing, "MAX_DELTAS", 1)
     texts = {number: f"common {made_up_word(number)}" for number in range(50)}

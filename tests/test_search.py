@@ -34,6 +34,16 @@ def test_pruning_loses_no_hit_in_long_lists(spark, sample_tables):
     assert_pruning_is_exact(spark, sample_tables, k=10)
 
 
+def test_single_searches_find_the_hits_in_order(spark, tables):
+    index, ranks = DataFolder(spark, tables.path).ranked_index(), dict(tables.rows("stored_ranks"))
+    for query in [*tables.queries, "", "it's :query ${x} '"]:
+        expected = [hit[1:] for hit in brute_force.search(tables.articles, ranks, [query], 3) if hit[1]]
+        hits = results.search_one(query, index, k=3).collect()
+        assert [hit[:2] for hit in hits] == [hit[:2] for hit in expected]
+        assert [hit.score for hit in hits] == pytest.approx([hit[2] for hit in expected])
+        assert [hit.title for hit in hits] == [tables.articles[hit[1]].title for hit in expected]
+
+
 def test_pruning_changes_neither_order_of_the_rank_effect(spark, sample_tables):
     data = DataFolder(spark, sample_tables.path)
     pruned = results.rank_effect(data.queries(), data.ranked_index(), budget=0)
