@@ -8,6 +8,7 @@ from rankmill.llm import bpe, decontamination, quality, repeats, token_counts, t
 from rankmill.llm.capture_index import capture_histories
 from rankmill.llm.near_duplicates import near_duplicate_groups
 from rankmill.llm.tables import read_documents, read_table
+from rankmill.llm.tasks import use_small_batches
 from rankmill.operators.skew import spread
 from rankmill.runtime.scratch import new_folder
 
@@ -123,6 +124,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of ``CONTEXT_TOKENS``."""
+    use_small_batches(spark)
     counts = token_counts.count_tokens(read_documents(spark, data_dir), BYTE_TOKENIZER)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
