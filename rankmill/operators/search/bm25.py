@@ -8,9 +8,10 @@ from rankmill.functions.numbers import BELOW_TIES, best_first
 from rankmill.operators.grouping import top_k, union_all
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.matching import HITS_PER_QUERY, best_hits
-from rankmill.operators.search.queries import for_each_query, wanted_terms
+from rankmill.operators.search.queries import for_each_query, look_up_terms, wanted_terms
+from rankmill.operators.search.sharded import best_with_any_term
 from rankmill.operators.skew import join_many, join_shuffled, join_skewed
-from rankmill.runtime.scratch import materialize
+from rankmill.runtime.scratch import materialize, materialize_measured
 
 # BM25's parameters k1 and b.
 SATURATION = 1.2
@@ -23,11 +24,27 @@ _GAIN_BANDS = 32
 def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY) -> DataFrame:
     """The exact best ``k`` articles per query: ``(query_text, position, article_id, matched_terms, score)``.
 
+    Queries that rarely share a term are joined with its postings. Otherwise their candidates grow with queries times
+    articles, and are scored in shards instead, with the same result.
+    """
+    wanted = wanted_terms(queries)
+    gains, stored = materialize_measured(term_gains(index, wanted), size=F.count("*"))
+    searches, measured = materialize_measured(
+        look_up_terms(queries, index.terms), probes=F.sum(array_sum("terms.df", "bigint") * F.size("terms"))
+    )
+    if (measured["probes"] or 0) <= index.tokens:
+        scored = _joined_scores(wanted, gains, k)
+    else:
+        scored = best_with_any_term(searches, gains, stored["size"], k)
+    return for_each_query(queries, best_hits(scored, k), "position", "article_id", "matched_terms", "score")
+
+
+def _joined_scores(wanted: DataFrame, gains: DataFrame, k: int) -> DataFrame:
+    """``(query_key, article_id, matched_terms, score)`` of the articles that can be hits.
+
     A candidate is scored from the term that brought it up and the weaker ones. If several terms bring up the same
     article, the strongest of them gives its whole score, which is also the highest.
     """
-    wanted = wanted_terms(queries)
-    gains = materialize(term_gains(index, wanted))
     candidate = ["query_key", "place", "article_id"]
     candidates = banded_candidates(wanted, gains, k).where("gain >= need")
     probes = candidates.select(*candidate, F.explode("weaker").alias("term"))
@@ -36,12 +53,11 @@ def bm25_search(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY)
         .groupBy(*candidate)
         .agg(F.count("*").cast("int").alias("matched_terms"), F.sum("gain").alias("score"))
     )
-    whole = (
+    return (
         top_k(scored, ["query_key", "place"], best_first("score", "article_id"), k)
         .groupBy("query_key", "article_id")
         .agg(F.max("matched_terms").alias("matched_terms"), F.max("score").alias("score"))
     )
-    return for_each_query(queries, best_hits(whole, k), "position", "article_id", "matched_terms", "score")
 
 
 def term_gains(index: SearchIndex, wanted: DataFrame) -> DataFrame:
