@@ -49,3 +49,11 @@ def test_bm25_shuffles_no_candidates(spark):
     with shuffled(spark) as traffic:
         assert_same_rows(bm25.bm25_search(queries_of(spark, QUERIES), index), expected)
     assert 0 < traffic.rows < MATCHES / 4
+
+
+def test_ranking_steps_shuffle_no_row_per_article(spark):
+    graph = spark_graph(spark, GRAPH)
+    with shuffled(spark) as traffic:
+        ranking = pagerank(graph, RankOptions(max_iterations=6))
+    assert_same_rows(ranking.ranks, brute_force.pagerank(GRAPH, steps=6)[0].items())
+    assert 0 < traffic.rows < 2 * len(GRAPH)
