@@ -57,3 +57,11 @@ def test_ranking_steps_shuffle_no_row_per_article(spark):
         ranking = pagerank(graph, RankOptions(max_iterations=6))
     assert_same_rows(ranking.ranks, brute_force.pagerank(GRAPH, steps=6)[0].items())
     assert 0 < traffic.rows < 2 * len(GRAPH)
+
+
+def test_four_dampings_shuffle_no_row_per_article_and_step(spark):
+    graph, runs = spark_graph(spark, GRAPH), {one: brute_force.pagerank(GRAPH, one) for one in (0.0, 0.1, 0.5, 0.3)}
+    expected = [(*rank, damping, len(deltas)) for damping, (ranks, deltas) in runs.items() for rank in ranks.items()]
+    with shuffled(spark) as traffic:
+        assert_same_rows(variants.damping_sweep(graph, list(runs)), expected)
+    assert 0 < traffic.rows < 2 * len(GRAPH)
