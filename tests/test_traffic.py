@@ -65,3 +65,15 @@ def test_four_dampings_shuffle_no_row_per_article_and_step(spark):
     with shuffled(spark) as traffic:
         assert_same_rows(variants.damping_sweep(graph, list(runs)), expected)
     assert 0 < traffic.rows < 2 * len(GRAPH)
+
+
+def test_related_articles_shuffle_no_candidate_pairs(spark):
+    index, counts = index_of(spark, TEXTS), np.array([[text.split().count(word) for word in WORDS] for text in TEXTS])
+    vectors = counts * np.log(len(TEXTS) / (counts > 0).sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - np.eye(len(TEXTS))
+    with shuffled(spark) as traffic:
+        rows = sorted(tuples(similarity.related_articles(index)), key=lambda row: row[::2])
+    assert [value for *_, value in rows] == pytest.approx(np.sort(cosines)[:, -5:].ravel())
+    assert [value for *_, value in rows] == pytest.approx([cosines[row[:2]] for row in rows])
+    assert 0 < traffic.rows < 30 * len(TEXTS)
