@@ -77,3 +77,14 @@ def test_related_articles_shuffle_no_candidate_pairs(spark):
     assert [value for *_, value in rows] == pytest.approx(np.sort(cosines)[:, -5:].ravel())
     assert [value for *_, value in rows] == pytest.approx([cosines[row[:2]] for row in rows])
     assert 0 < traffic.rows < 30 * len(TEXTS)
+
+
+def test_scenario_searches_shuffle_no_candidates(spark):
+    index, ranks = index_of(spark, TEXTS), {one: 1.0 + one % 7 / 100 for one in ARTICLES}
+    pages = materialize(spark.createDataFrame([("own", 6, QUERIES[0])], ["scenario", "article_id", "body"]))
+    stored = spark.createDataFrame(list(ranks.items()), SCHEMAS["stored_ranks"]).withColumn("scenario", F.lit("own"))
+    hits = brute_force.search(ARTICLES | {6: brute_force.Article("", QUERIES[0], [])}, ranks, QUERIES)
+    with shuffled(spark) as traffic:
+        found = scenarios.search_scenarios(queries_of(spark, QUERIES), index, pages, materialize(stored))
+        assert_same_rows(found, [("own", *hit, hit[2] == 6) for hit in hits])
+    assert 0 < traffic.rows < MATCHES / 4
