@@ -1,5 +1,7 @@
 """Suggesting the links that an article is likely to be missing."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,16 @@ from rankmill.models.linear import fit_log_odds
 from rankmill.operators.graph.links import LinkGraph, store_graph, with_in_degrees
 from rankmill.operators.grouping import numbered, top_k, union_all
 from rankmill.operators.skew import join_skewed, spread
+from rankmill.runtime.iteration import hashed
 from rankmill.runtime.scratch import materialize, materialize_measured
+from rankmill.runtime.session import parallelism
 
 # A link is held out of training, to measure the model on, if its two ids leave the same remainder by this.
 HOLDOUT_MODULUS = 11
 
+# About how many pairs a task can group and sort in memory.
+_PAIRS_PER_TASK = 1_000_000
+
 # Counts go on a coarse logarithmic scale, so that all pairs with like features train as one weighted row.
 # Degrees leave out the pair's own link, so a linked pair looks as it would if its link were missing.
 FEATURES = {
@@ -37,10 +44,9 @@ def suggest_links(graph: LinkGraph, k: int = 10) -> DataFrame:
     """
     pages, measured = materialize_measured(with_in_degrees(graph), most_links=F.max("outdeg"))
     pairs = prospects(pages, k, measured["most_links"] or 0)
-    pairs = join_skewed(pairs, pages.select("article_id", "outdeg"), "article_id")
-    pairs = join_skewed(pairs, pages.selectExpr("article_id AS target_id", "indeg"), "target_id")
     features = [F.expr(expression).alias(name) for name, expression in FEATURES.items()]
-    pairs = materialize(pairs.select("article_id", "target_id", "is_linked", *features))
+    # The pairs are far more than the links, so they are made once to learn and once to score, and never stored.
+    pairs = pairs.select("article_id", "target_id", "is_linked", *features)
     kinds = pairs.groupBy("is_linked", *FEATURES).count()
     log_odds = fit_log_odds(kinds, [F.col(name) for name in FEATURES], F.col("is_linked"), F.col("count"))
     scored = pairs.where("NOT is_linked").select("article_id", "target_id", log_odds.alias("model_score"))
@@ -49,38 +55,52 @@ def suggest_links(graph: LinkGraph, k: int = 10) -> DataFrame:
 
 
 def prospects(pages: DataFrame, k: int, most_links: int) -> DataFrame:
-    """Pairs of different articles with their two-click ``paths``, the ``flow`` along those, and their direct links.
+    """Pairs of different articles with their two-click ``paths``, the ``flow`` along those, direct links and degrees.
 
     Every page relays, and a path through it carries one over its number of targets, so a long list counts little.
 
     The targets with none of these differ only in their in-links. Of them an article gets as many of the most linked
     as leave ``k`` beside itself and its own targets, so no pair that is left out could score higher. A link alone
     does not make a prospect: the model would learn that pairs without any evidence are always linked.
+
+    A relay's targets travel as one list, with their in-links, to the articles that link to it. They become pairs only
+    there, and the result stays partitioned by article, so no pair is shuffled.
     """
-    links = spread(pages, "article_id").selectExpr("article_id", "explode(targets) AS target_id")
-    relays = pages.selectExpr("article_id AS target_id", "targets")
-    popular = pages.selectExpr("article_id AS target_id", "indeg")
-    popular = numbered(popular, [], [F.desc("indeg"), "target_id"], "place")
-    popular = materialize(popular.where(F.col("place") <= most_links + k + 1).drop("indeg"))
-    places = pages.select("article_id", F.explode(F.sequence(F.lit(1), F.col("outdeg") + k + 1)).alias("place"))
+    degrees = pages.selectExpr("article_id AS target_id", "indeg")
+    links = spread(pages, "article_id").selectExpr("article_id", "explode(targets) AS target_id", "indeg AS own_indeg")
+    ends = F.collect_list(F.struct("target_id", "indeg"))
+    lists = join_skewed(links.drop("own_indeg"), degrees, "target_id").groupBy("article_id")
+    lists = materialize(lists.agg(ends.target_id.alias("targets"), ends.indeg.alias("indegs")))
+    relays = lists.withColumnRenamed("article_id", "target_id")
     evidence = [
-        join_skewed(links, relays, "target_id").selectExpr(
-            "article_id", "explode(targets) AS target_id", "1 / size(targets) AS flow"
-        ),
-        links.selectExpr("*", "true AS is_linked"),
-        links.selectExpr("target_id AS article_id", "article_id AS target_id", "true AS is_returned"),
-        join_skewed(places, popular, "place").drop("place"),
+        join_skewed(links, relays, "target_id").selectExpr(*lists.columns, "'path' AS kind"),
+        lists.selectExpr("*", "'link' AS kind"),
+        links.selectExpr("target_id", "array(article_id)", "array(own_indeg)", "'back'").toDF(*lists.columns, "kind"),
     ]
+    popular = numbered(degrees, [], [F.desc("indeg"), "target_id"], "place").where(F.col("place") <= most_links + k + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "target_id", "indeg")))
+    popular = materialize(popular.agg(in_order.target_id.alias("targets"), in_order.indeg.alias("indegs")))
+    leading = [F.slice(name, 1, (F.col("outdeg") + k + 1).cast("int")).alias(name) for name in popular.columns]
+    outdegs = pages.select("article_id", "outdeg")
+    evidence.append(outdegs.crossJoin(F.broadcast(popular)).select("article_id", *leading, F.lit("top").alias("kind")))
+    (pairs,) = pages.agg(F.sum((F.col("indeg") + 3) * F.col("outdeg") + k + 1)).first()
+    tasks = max(parallelism(pages.sparkSession), math.ceil((pairs or 0) / _PAIRS_PER_TASK))
     return (
         union_all(evidence)
+        .repartition(tasks, "article_id")
+        .join(hashed(outdegs.repartition(tasks, "article_id")), "article_id")
+        .selectExpr("*", "if(kind = 'path', 1 / size(targets), NULL) AS flow")
+        .selectExpr("article_id", "outdeg", "kind", "flow", "inline(arrays_zip(targets, indegs)) AS (target_id, indeg)")
         .where("article_id != target_id")
         .groupBy("article_id", "target_id")
         .agg(
             F.count("flow").alias("paths"),
             F.coalesce(F.sum("flow"), F.lit(0.0)).alias("flow"),
-            (F.count("is_linked") > 0).alias("is_linked"),
-            (F.count("is_returned") > 0).alias("is_returned"),
-            F.count_if(F.isnull("is_linked")).alias("reasons"),
+            F.bool_or(F.col("kind") == "link").alias("is_linked"),
+            F.bool_or(F.col("kind") == "back").alias("is_returned"),
+            F.count_if(F.col("kind") != "link").alias("reasons"),
+            F.max("outdeg").alias("outdeg"),
+            F.max("indeg").alias("indeg"),
         )
         .where("reasons > 0")
     )

@@ -88,3 +88,10 @@ def test_scenario_searches_shuffle_no_candidates(spark):
         found = scenarios.search_scenarios(queries_of(spark, QUERIES), index, pages, materialize(stored))
         assert_same_rows(found, [("own", *hit, hit[2] == 6) for hit in hits])
     assert 0 < traffic.rows < MATCHES / 4
+
+
+def test_link_suggestions_shuffle_no_paths(spark):
+    graph, paths = spark_graph(spark, GRAPH), sum(len(GRAPH[relay]) for relays in GRAPH.values() for relay in relays)
+    with shuffled(spark) as traffic:
+        assert len(tuples(missing_links.suggest_links(graph))) == 10 * len(GRAPH)
+    assert 0 < traffic.rows < paths / 2
