@@ -15,6 +15,7 @@ from rankmill.functions.numbers import BELOW_TIES, best_first
 from rankmill.operators.grouping import top_k, union_all
 from rankmill.operators.search.index import SearchIndex
 from rankmill.operators.search.queries import Searches, plan_searches
+from rankmill.operators.search.sharded import best_with_all_terms, count_in_shards
 from rankmill.operators.skew import fits_broadcast, join_many, join_shuffled, join_skewed
 from rankmill.runtime.scratch import materialize, materialize_measured
 
@@ -24,17 +25,15 @@ HITS_PER_QUERY = 10
 _DEEPENING = 16
 
 
-def match_all_terms(
-    searches: DataFrame, postings: DataFrame, article_keys: Sequence[str] = (), list_keys: Sequence[str] = ()
-) -> DataFrame:
+def match_all_terms(searches: DataFrame, postings: DataFrame, article_keys: Sequence[str] = ()) -> DataFrame:
     """``(query_key, article_id, text_score, score)`` for every match of the stored searches.
 
     Only the articles with a search's rarest term are candidates, so a common term never multiplies the searches
     that use it; the other terms are looked up by article and term. A search meets only the postings that agree
-    with it in the ``article_keys``, and of its rarest term only those that agree in the ``list_keys`` too.
+    with it in the ``article_keys``.
     """
     anchored = searches.where("terms[0].df > 0").selectExpr("*", "terms[0].term AS term")
-    anchor = ["term", *article_keys, *list_keys]
+    anchor = ["term", *article_keys]
     one_term, several_terms = anchored.where("size(terms) = 1"), anchored.where("size(terms) > 1")
 
     def candidates(join: Callable[..., DataFrame], rows: DataFrame, *columns: str) -> DataFrame:
@@ -59,8 +58,8 @@ def match_all_terms(
 def count_matches(searches: Searches) -> DataFrame:
     """``(query_key, matches)`` for the searches that have any. The dictionary answers those with one term."""
     one_term = searches.table.where("size(terms) = 1").selectExpr("query_key", "terms[0].df AS matches")
-    several_terms = match_all_terms(searches.table.where("size(terms) > 1"), searches.postings)
-    return one_term.union(several_terms.groupBy("query_key").count())
+    several_terms = searches.table.where("size(terms) > 1 AND terms[0].df > 0")
+    return one_term.union(count_in_shards(several_terms, searches.postings, searches.size))
 
 
 def postings_of_terms(postings: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
@@ -87,12 +86,13 @@ def find_hits(queries: DataFrame, index: SearchIndex, k: int = HITS_PER_QUERY, b
 def exact_hits(searches: Searches, k: int, budget: int) -> DataFrame:
     """The stored ``best_hits`` of the searches.
 
-    All candidates are scored in one pass if they are within the ``budget``. Beyond it their number grows with
-    queries times articles, and the search is pruned instead, with the same result.
+    Candidates are joined with the postings if they are within the ``budget`` and no more than the postings. Beyond
+    that their number grows with queries times articles, and they are scored in shards instead, with the same result.
     """
-    if searches.candidates <= budget:
+    if searches.candidates <= min(budget, searches.size):
         return materialize(best_hits(match_all_terms(searches.table, searches.postings), k))
-    return pruned_hits(searches, k, first_depth=max(k, budget / searches.count))
+    possible = searches.table.where("terms[0].df > 0")
+    return materialize(best_hits(best_with_all_terms(possible, searches.postings, searches.size, k), k))
 
 
 def pruned_hits(searches: Searches, k: int, first_depth: float, daring: float = 1.0) -> DataFrame:

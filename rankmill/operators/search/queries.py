@@ -21,12 +21,14 @@ class Searches:
     """The stored ``look_up_terms`` of some queries, and the stored postings of their terms.
 
     ``candidates`` adds up the articles that hold each search's rarest term, which is the work of answering all.
+    ``size`` is the number of the postings.
     """
 
     table: DataFrame
     postings: DataFrame
     count: int
     candidates: int
+    size: int
 
 
 def distinct_queries(lines: DataFrame) -> DataFrame:
@@ -65,8 +67,9 @@ def plan_searches(queries: DataFrame, index: SearchIndex) -> Searches:
     )
     wanted = table.where("terms[0].df > 0").select(F.inline("terms"))
     postings = index.postings.select("term", "tf", "article_id", "page_rank", "top_tf", "band")
-    postings = materialize(rows_with_keys(postings, wanted, "term"))
-    return Searches(table, postings, measured["count"], measured["candidates"] or 0)
+    postings = rows_with_keys(postings, wanted, "term", exactly=False)
+    postings, stored = materialize_measured(postings, size=F.count("*"))
+    return Searches(table, postings, measured["count"], measured["candidates"] or 0, stored["size"])
 
 
 def for_each_query(queries: DataFrame, found: DataFrame, *columns: str) -> DataFrame:

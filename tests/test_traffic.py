@@ -95,3 +95,25 @@ def test_link_suggestions_shuffle_no_paths(spark):
     with shuffled(spark) as traffic:
         assert len(tuples(missing_links.suggest_links(graph))) == 10 * len(GRAPH)
     assert 0 < traffic.rows < paths / 2
+
+
+def test_completions_shuffle_no_candidates(spark):
+    index, noon = index_of(spark, TEXTS), datetime(2025, 3, 3, 12)
+    rows = [(number, noon, number, query, 200, 1.0, noon) for number, query in enumerate([*QUERIES, "wk unknown"] * 2)]
+    with shuffled(spark) as traffic:
+        found = tuples(completions.query_completions(spark.createDataFrame(rows, SCHEMAS["search_requests"]), index))
+    assert {row[2] for row in found} == set(QUERIES)
+    assert 0 < traffic.rows < MATCHES / 4
+
+
+def test_pruned_and_sharded_searches_agree(spark, tables, as_if_large):
+    data = DataFolder(spark, tables.path)
+    searches = plan_searches(data.queries(), data.ranked_index())
+    assert_same_rows(matching.pruned_hits(searches, 3, first_depth=3), tuples(matching.exact_hits(searches, 3, 0)))
+
+
+def test_match_counts_shuffle_no_matches(spark):
+    index = index_of(spark, TEXTS)
+    with shuffled(spark) as traffic:
+        assert sum(row[4] for row in tuples(results.match_counts(queries_of(spark, QUERIES), index))) == MATCHES
+    assert 0 < traffic.rows < MATCHES / 4
