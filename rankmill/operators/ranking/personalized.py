@@ -4,56 +4,160 @@ An article's view is the share of visits in walks that start from it and go on w
 of weight per source is pushed along the links, step by step. Weight that would be split finer than the ``grain``
 goes instead, a grain at a time, to evenly spaced targets from a random start. That is unbiased, and bounds the work
 per source whatever the size of the graph and of its pages.
+
+The walks make hundreds of visits per source, so these travel between the shards of the graph compressed by column,
+and only once: they are summed in the shard where they arrived, which passes on its few best for each source.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from rankmill.functions.hashes import xxhash64
 from rankmill.operators.graph.links import LinkGraph
-from rankmill.operators.grouping import top_k, union_all
+from rankmill.operators.grouping import union_all
 from rankmill.operators.ranking.pagerank import RankOptions
-from rankmill.operators.skew import join_skewed, spread
-from rankmill.runtime.scratch import materialize
+from rankmill.operators.shards import (
+    Shards,
+    compress_numbers,
+    decompress_numbers,
+    packed,
+    ranges,
+    run_starts,
+    shard_count,
+    unpacked,
+    within_runs,
+)
+from rankmill.runtime.iteration import iterating, run_to_end
+from rankmill.runtime.scratch import checkpoint, materialize
 
 GRAIN = 1 / 128
 
 # The walks end once no more than this share of all visits is still to come.
 _UNVISITED_SHARE = 0.02
 
+# An article weighs on its shard like this many links, and its walks make at most about this many visits.
+_LINKS_PER_ARTICLE = 32
+_VISITS_PER_SOURCE = 600
+
+# A task unpacks the visits of one batch of sources at a time: about this many over all steps.
+_VISITS_PER_BATCH = 2_000_000
+
+_COLUMNS = {"sources": np.int64, "articles": np.int64, "weights": np.float64}
+_PARCEL = pa.schema([("shard", pa.int32()), ("batch", pa.int32()), *((name, pa.binary()) for name in _COLUMNS)])
+_RESULT = "source_id BIGINT, article_id BIGINT, rank_estimate DOUBLE, position INT"
+
+# Sources, articles and weights.
+Visits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def personalized_ranks(
     graph: LinkGraph, k: int = 10, damping: float = RankOptions.damping, grain: float = GRAIN
 ) -> DataFrame:
     """``(source_id, article_id, rank_estimate, position)``: the ``k`` other articles that matter most to each."""
-    pages = graph.table.where("outdeg > 0").select("article_id", "targets")
-    steps = [pages.selectExpr("article_id AS source_id", "article_id", "1D AS weight")]
-    for step in range(math.ceil(math.log(_UNVISITED_SHARE, damping)) - 1):
-        standing = join_skewed(spread(steps[-1], "source_id"), pages, "article_id")
-        steps.append(materialize(_summed(_pushed(standing, damping, grain, step))))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source_id"))
-    others = _summed(union_all(steps).repartition("source_id")).withColumn("rank_estimate", share)
-    best = top_k(others.where("article_id != source_id"), ["source_id"], [F.desc("rank_estimate"), "article_id"], k)
-    return best.select("source_id", "article_id", "rank_estimate", "position")
-
-
-def _pushed(standing: DataFrame, damping: float, grain: float, step: int) -> DataFrame:
+    size, parcel = graph.edges + _LINKS_PER_ARTICLE * graph.nodes, from_arrow_schema(_PARCEL)
+    shards = Shards(graph.spark, shard_count(graph.spark, size))
+    pages = graph.table.where("outdeg > 0").select("article_id", "targets", shards.of("article_id").alias("shard"))
+    batches = math.ceil(_VISITS_PER_SOURCE * graph.nodes / shards.count / _VISITS_PER_BATCH)
+    borders = pages.approxQuantile("article_id", [batch / batches for batch in range(batches)] or [0.0], 0.001)
+    with iterating(graph.spark, size, shards.count) as loop:
+        pages = loop.pin(checkpoint(packed(pages)), "shard")
+        starts = pages.groupBy("shard").applyInArrow(lambda held: _set_out(shards.keys, borders, held), parcel)
+        steps = [loop.pin(checkpoint(starts), "shard")]
+        for step in range(math.ceil(math.log(_UNVISITED_SHARE, damping)) - 1):
+            standing = steps[-1].groupBy("shard").cogroup(pages.toDF("home", "parcel").groupBy("home"))
+            moved = standing.applyInArrow(partial(_walk_on, shards.keys, damping, grain, step), parcel)
+            steps.append(run_to_end(loop.pin(moved, "shard")))
+        visited = union_all(steps).groupBy("shard", "batch")
+        leading = visited.applyInArrow(lambda arrived: _leading(shards.keys, k, arrived), parcel)
+        by_source = leading.repartition(shards.count, "shard").groupBy("shard", "batch")
+        return materialize(by_source.applyInArrow(lambda arrived: _estimates(k, arrived), _RESULT))
+
+
+def _set_out(shards: list[int], borders: list[float], pages: pa.Table) -> pa.Table:
+    ids = np.sort(unpacked(pages["parcel"])["article_id"].to_numpy())
+    batches, parcels = np.searchsorted(borders, ids, "right"), []
+    for batch in np.unique(batches):
+        sources = ids[batches == batch]
+        parcels += _parcels(shards, batch, (sources, sources, np.ones(len(sources))), sources)
+    return pa.Table.from_pylist(parcels, _PARCEL)
+
+
+def _walk_on(shards: list[int], damping: float, grain: float, step: int, arrived: pa.Table, held: pa.Table) -> pa.Table:
     """Where the weights go next. Spaced one target apart, they reach every target with its exact share."""
-    outdeg, passed_on = F.size("targets"), damping * F.col("weight")
-    spaced = standing.withColumns({"spacing": F.greatest(grain * outdeg / passed_on, F.lit(1.0)), "draw": _draw(step)})
-    spacing, draw = F.col("spacing"), F.col("draw")
-    portions = spaced.withColumn("portions", F.ceil(outdeg / spacing - draw)).where("portions > 0")
-    place = F.least(F.floor((F.col("portion") + draw) * spacing), outdeg - 1).cast("int")
-    return portions.withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1))).select(
-        "source_id", F.get("targets", place).alias("article_id"), (passed_on * spacing / outdeg).alias("weight")
-    )
+    if not (len(arrived) and len(held)):
+        return _PARCEL.empty_table()
+    pages, parcels = unpacked(held["parcel"]).sort_by("article_id"), []
+    ids, targets = pages["article_id"].to_numpy(), pc.list_flatten(pages["targets"]).to_numpy()
+    outdegs = pc.list_value_length(pages["targets"]).to_numpy()
+    firsts = outdegs.cumsum() - outdegs
+    for batch in arrived["batch"].unique():
+        sources, articles, weights = _opened(arrived.filter(pc.equal(arrived["batch"], batch)))
+        rows = ids[:-1].searchsorted(articles)
+        outdeg, passed_on = outdegs[rows], damping * weights
+        spacing = np.maximum(grain * outdeg / passed_on, 1.0)
+        # A number from 0 to below 1 that a repeated task draws again.
+        draw = xxhash64(sources, articles, f"step {step}") % 2**30 / 2**30
+        portions = np.ceil(outdeg / spacing - draw).astype(np.int64) * (ids[rows] == articles)
+        owners = np.repeat(np.arange(len(rows)), portions)
+        places = (ranges(np.zeros_like(portions), portions) + draw[owners]) * spacing[owners]
+        reached = targets[firsts[rows][owners] + np.minimum(places.astype(np.int64), outdeg[owners] - 1)]
+        shares = np.where(spacing > 1, grain, passed_on / outdeg)
+        parcels += _parcels(shards, batch.as_py(), (sources[owners], reached, shares[owners]), reached)
+    return pa.Table.from_pylist(parcels, _PARCEL)
 
 
-def _draw(step: int) -> Column:
-    """A number from 0 to below 1 that a repeated task draws again."""
-    return F.pmod(F.xxhash64("source_id", "article_id", F.lit(f"step {step}")), F.lit(2**30)) / 2**30
+def _leading(shards: list[int], k: int, arrived: pa.Table) -> pa.Table:
+    """For each source, the ``k`` heaviest other articles here; all other weight counts as a visit to the source."""
+    sources, articles, weights = visits = _opened(arrived)
+    best, named = _heaviest(visits, k), sources.copy()
+    named[best] = articles[best]
+    kept = _summed((sources, named, weights))
+    return pa.Table.from_pylist(list(_parcels(shards, arrived["batch"][0].as_py(), kept, kept[0])), _PARCEL)
 
 
-def _summed(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("source_id", "article_id").agg(F.sum("weight").alias("weight"))
+def _estimates(k: int, arrived: pa.Table) -> pa.Table:
+    sources, articles, weights = _opened(arrived)
+    starts = run_starts(sources)
+    shares = weights / np.repeat(np.add.reduceat(weights, starts), np.diff(starts, append=len(sources)))
+    best = _heaviest((sources, articles, shares), k)
+    columns = [sources[best], articles[best], shares[best], within_runs(sources[best]).astype(np.int32) + 1]
+    return pa.table(columns, ["source_id", "article_id", "rank_estimate", "position"])
+
+
+def _heaviest(summed: Visits, k: int) -> np.ndarray:
+    """Where each source's ``k`` heaviest other articles stand, in order, ties by id."""
+    sources, articles, weights = summed
+    order = np.lexsort((-weights, sources))
+    order = order[(sources != articles)[order]]
+    return order[within_runs(sources[order]) < k]
+
+
+def _summed(visits: Visits) -> Visits:
+    order = np.lexsort(visits[1::-1])
+    sources, articles, weights = (column[order] for column in visits)
+    starts = run_starts(sources, articles)
+    return sources[starts], articles[starts], np.add.reduceat(weights, starts)
+
+
+def _parcels(shards: list[int], batch: int, visits: Visits, keys: np.ndarray) -> Iterator[dict]:
+    """Visits in order of their sources, for the shards of their ``keys``. A source travels as the gap before it."""
+    homes = xxhash64(keys) % len(shards)
+    order = np.argsort(homes.astype(np.min_scalar_type(len(shards))), kind="stable")
+    for part in np.split(order, run_starts(homes[order]))[1:]:
+        sources, articles, weights = (column[part] for column in visits)
+        columns = map(compress_numbers, (np.diff(sources, prepend=0), articles, weights))
+        yield dict(zip(_PARCEL.names, (shards[homes[part[0]]], batch, *columns)))
+
+
+def _opened(parcels: pa.Table) -> Visits:
+    gaps, articles, weights = (
+        [decompress_numbers(value, dtype) for value in parcels[name].to_pylist()] for name, dtype in _COLUMNS.items()
+    )
+    return _summed(tuple(map(np.concatenate, ([part.cumsum() for part in gaps], articles, weights))))

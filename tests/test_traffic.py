@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rankmill.functions.hashes import xxhash64
 from rankmill.models import missing_links, topics
 from rankmill.operators.graph import communities, cycles
 from rankmill.operators.ranking import personalized, variants
@@ -112,6 +113,22 @@ def test_pruned_and_sharded_searches_agree(spark, tables, as_if_large):
     assert_same_rows(matching.pruned_hits(searches, 3, first_depth=3), tuples(matching.exact_hits(searches, 3, 0)))
 
 
+def test_personalized_ranks_shuffle_few_bytes_per_source(spark):
+    graph = spark_graph(spark, GRAPH)
+    with shuffled(spark) as traffic:
+        rows = tuples(personalized.personalized_ranks(graph))
+    assert Counter(row[0] for row in rows) == {source: 10 for source in GRAPH if GRAPH[source]}
+    assert 0 < traffic.bytes < 3000 * len(GRAPH)
+
+
+@pytest.mark.parametrize("text", ["", "step 7", "step 1234567"])
+def test_tasks_hash_like_spark(spark, text):
+    ids = np.array([0, 1, -1, 2**63 - 1, -(2**63)])
+    rows = spark.createDataFrame(list(zip(ids.tolist(), ids[::-1].tolist())), "one BIGINT, other BIGINT")
+    expected = [value for (value,) in tuples(rows.select(F.xxhash64("one", "other", F.lit(text))))]
+    assert xxhash64(ids, ids[::-1], text).tolist() == expected
+
+
 def test_match_counts_shuffle_no_matches(spark):
     index = index_of(spark, TEXTS)
     with shuffled(spark) as traffic:
