@@ -137,6 +137,15 @@ def test_block_searches_shuffle_no_row_per_search_and_block(spark):
     assert 0 < traffic.rows < sum(row[3] for row in rows) / 4
 
 
+def test_topic_passes_shuffle_no_postings(spark, as_if_large):
+    index = index_of(spark, TEXTS)
+    with shuffled(spark) as one_pass:
+        topics.cluster_topics(index, max_passes=1)
+    with shuffled(spark) as four_passes:
+        topics.cluster_topics(index, max_passes=4)
+    assert 0 < four_passes.rows - one_pass.rows < len(TEXTS)
+
+
 def test_match_counts_shuffle_no_matches(spark):
     index = index_of(spark, TEXTS)
     with shuffled(spark) as traffic:
