@@ -7,7 +7,7 @@ from rankmill.functions.text import key_terms, tokens
 from rankmill.operators.search.index import inverse_frequency
 from rankmill.operators.search.matching import HITS_PER_QUERY, best_hits, postings_of_terms
 from rankmill.operators.search.queries import for_each_query
-from rankmill.operators.skew import join_shuffled, join_skewed
+from rankmill.operators.skew import fits_broadcast, join_shuffled, join_skewed, sifted
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 
@@ -27,7 +27,11 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     places = texts.selectExpr("article_id", "tokens", "posexplode(tokens) AS (place, word)").selectExpr(
         "article_id", "place", "stack(2, word, concat(word, ' ', get(tokens, place + 1))) AS opening"
     )
-    starts = materialize(join_skewed(places, materialize(openings.distinct()), "opening"))
+    openings = materialize(openings.distinct())
+    if not fits_broadcast(openings):
+        # Hardly any place opens a phrase, so the others are dropped before the join shuffles them.
+        places = materialize(sifted(places, openings, "opening"))
+    starts = materialize(join_skewed(places, openings, "opening"))
     long_starts = (
         starts.where("length > 2").groupBy("article_id").agg(F.collect_list(F.struct("place", "length")).alias("cuts"))
     )

@@ -146,6 +146,14 @@ def test_topic_passes_shuffle_no_postings(spark, as_if_large):
     assert 0 < four_passes.rows - one_pass.rows < len(TEXTS)
 
 
+def test_places_that_open_no_phrase_are_not_shuffled(spark, as_if_large):
+    texts = spark.createDataFrame(list(enumerate(map(str.split, [*TEXTS, "red fox"]))), ["article_id", "tokens"])
+    texts, wanted = materialize(texts), materialize(spark.createDataFrame([("red fox",)], ["phrase"]))
+    with shuffled(spark) as traffic:
+        assert tuples(phrases.find_phrases(texts, wanted)) == [(len(TEXTS), "red fox", 1)]
+    assert 0 < traffic.rows < sum(len(text.split()) for text in TEXTS) / 10
+
+
 def test_match_counts_shuffle_no_matches(spark):
     index = index_of(spark, TEXTS)
     with shuffled(spark) as traffic:
