@@ -2,12 +2,15 @@
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmill.operators.graph.components import label_components, name_groups
 from rankmill.operators.graph.links import LinkGraph, neighbour_counts, neighbour_pairs
 from rankmill.operators.graph.routes import Routes, both_ways, follow
+from rankmill.operators.shards import Shards, packed, run_starts, shard_count, unpacked
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.iteration import iterating
 from rankmill.runtime.scratch import materialize, materialize_measured
@@ -22,6 +25,9 @@ _MOVING_PERCENT = 70
 _MIN_STEPS = 8
 _MIN_GAIN = 0.01
 
+# About how many offers a task can count in memory.
+_OFFERS_PER_SHARD = 2_000_000
+
 
 def communities(graph: LinkGraph, max_steps: int = 40) -> DataFrame:
     """``(article_id, community_id, community_size)``: groups of high modularity, split into connected parts.
@@ -38,21 +44,22 @@ def communities(graph: LinkGraph, max_steps: int = 40) -> DataFrame:
 def _propagate_labels(graph: LinkGraph, pairs: DataFrame, max_steps: int) -> DataFrame:
     """``(article_id, label)``. Each article starts alone, and moves to the neighbour's label that adds most modularity.
 
-    An article also sends to itself, which brings its own label into the vote without another join.
+    An article also sends to itself, which brings its own label into the vote without another join. That offer
+    alone carries its number of neighbours. The offers are shuffled once per step, compressed by column.
     """
     degrees, measured = materialize_measured(neighbour_counts(pairs), link_ends=F.sum("neighbours"))
     link_ends, state = measured["link_ends"], degrees.withColumn("label", F.col("article_id"))
     if not link_ends:
         return state.drop("neighbours")
     routes = both_ways(pairs).drop("is_forward").union(degrees.select("article_id", "article_id"))
-    routes = materialize(join_skewed(routes, degrees.toDF("receiver_id", "neighbours"), "receiver_id"))
-    with iterating(graph.spark, 2 * graph.edges) as loop:
+    shards = Shards(graph.spark, shard_count(graph.spark, link_ends, _OFFERS_PER_SHARD))
+    with iterating(graph.spark, link_ends, shards.count) as loop:
         to_neighbours, modularity = Routes(loop, routes, graph.nodes), 0.0
         for step in range(max_steps):
             volumes = state.groupBy("label").agg((F.sum("neighbours") / link_ends).alias("share"))
-            members = follow(loop, state.select("article_id", "label"), volumes, "label", graph.nodes)
-            offers = to_neighbours.send(members)
-            state, measured = loop.advance(_move(offers, link_ends, step), [F.sum("surplus").alias("surplus")])
+            members = follow(loop, state.drop("surplus"), volumes, "label", graph.nodes)
+            moved = _move(to_neighbours.send(members), shards, link_ends, step)
+            state, measured = loop.advance(moved, [F.sum("surplus").alias("surplus")])
             earlier, modularity = modularity, measured["surplus"] / link_ends
             if step >= _MIN_STEPS and modularity - earlier <= _MIN_GAIN * abs(modularity):
                 break
@@ -61,18 +68,40 @@ def _propagate_labels(graph: LinkGraph, pairs: DataFrame, max_steps: int) -> Dat
         return materialize(state.select("article_id", "label"))
 
 
-def _move(offers: DataFrame, link_ends: int, step: int) -> DataFrame:
+def _move(offers: DataFrame, shards: Shards, link_ends: int, step: int) -> DataFrame:
     """Each article's next label, and the ``surplus`` of neighbours over chance in the one it had."""
     is_own, seed = F.col("sender_id") == F.col("article_id"), F.lit(f"step {step}")
-    votes = offers.groupBy("article_id", "neighbours", "label", "share").agg(
-        F.count_if(~is_own).alias("votes"), F.bool_or(is_own).alias("is_own")
+    offers = offers.select(
+        shards.of("article_id").alias("shard"),
+        "article_id",
+        F.when(is_own, F.col("neighbours")).otherwise(0).alias("neighbours"),
+        "label",
+        "share",
+        F.hash("label", seed).alias("lot"),
     )
-    surplus = F.col("votes") - F.col("neighbours") * F.col("share")
-    gain = surplus + F.when(F.col("is_own"), F.col("neighbours") ** 2 / link_ends).otherwise(0.0)
-    best_label = F.max_by("label", F.rint(4 * gain) + F.hash("label", seed) / 2**32)
-    may_move = F.pmod(F.hash("article_id", seed), F.lit(100)) < _MOVING_PERCENT
-    return votes.groupBy("article_id").agg(
-        F.max("neighbours").alias("neighbours"),
-        F.when(may_move, best_label).otherwise(F.max_by("label", "is_own")).alias("label"),
-        F.max_by(surplus, "is_own").alias("surplus"),
+    chosen = shards.grouped(packed(offers, _tallied)).applyInArrow(
+        lambda parcels: _count_votes(unpacked(parcels["parcel"]), link_ends),
+        "article_id BIGINT, neighbours BIGINT, label BIGINT, surplus DOUBLE, best BIGINT",
     )
+    may_move = F.pmod(F.hash("article_id", seed), F.lit(100)) < _MOVING_PERCENT
+    return chosen.withColumn("label", F.when(may_move, F.col("best")).otherwise(F.col("label"))).drop("best")
+
+
+def _tallied(offers: pa.Table) -> pa.Table:
+    """Equal offers once, which spares a hub's shard, and in order of their labels, which then take little room."""
+    return offers.group_by(offers.column_names, use_threads=False).aggregate([([], "count_all")]).sort_by("label")
+
+
+def _count_votes(offers: pa.Table, link_ends: int) -> pa.Table:
+    """Each article's own label, and the ``best`` on offer; ``lot`` decides among those of about equal gain."""
+    offers = offers.sort_by([("article_id", "ascending"), ("label", "ascending")])
+    starts = run_starts(offers["article_id"].to_numpy(), offers["label"].to_numpy())
+    ids, labels, shares, lots = (offers[name].to_numpy()[starts] for name in ("article_id", "label", "share", "lot"))
+    stated = np.maximum.reduceat(offers["neighbours"].to_numpy(), starts)
+    is_own, firsts = stated > 0, run_starts(ids)
+    neighbours = np.repeat(stated[is_own], np.diff(firsts, append=len(ids)))
+    surplus = np.add.reduceat(offers["count_all"].to_numpy(), starts) - is_own - neighbours * shares
+    gain = surplus + is_own * neighbours**2 / link_ends
+    best = np.lexsort((-(np.rint(4 * gain) + lots / 2**32), ids))[firsts]
+    own = pa.table({"article_id": ids, "neighbours": neighbours, "label": labels, "surplus": surplus}).filter(is_own)
+    return own.append_column("best", pa.array(labels[best]))

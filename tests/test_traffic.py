@@ -159,3 +159,12 @@ def test_match_counts_shuffle_no_matches(spark):
     with shuffled(spark) as traffic:
         assert sum(row[4] for row in tuples(results.match_counts(queries_of(spark, QUERIES), index))) == MATCHES
     assert 0 < traffic.rows < MATCHES / 4
+
+
+def test_community_steps_shuffle_no_row_per_link(spark):
+    graph = spark_graph(spark, GRAPH)
+    with shuffled(spark) as one_step:
+        communities.communities(graph, max_steps=1)
+    with shuffled(spark) as four_steps:
+        communities.communities(graph, max_steps=4)
+    assert 0 < four_steps.rows - one_step.rows < LINKS
