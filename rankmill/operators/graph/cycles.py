@@ -1,5 +1,6 @@
 """Strongly connected groups of articles, and the closed loops among them that trap rank."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -10,6 +11,7 @@ from rankmill.operators.graph.components import LINKS_PER_TASK, label_within_tas
 from rankmill.operators.graph.links import LinkGraph
 from rankmill.operators.graph.routes import Routes, both_ways, follow
 from rankmill.operators.grouping import union_all
+from rankmill.operators.shards import shard_count
 from rankmill.operators.skew import join_skewed
 from rankmill.runtime.iteration import Loop, hashed, iterating
 from rankmill.runtime.scratch import materialize, materialize_measured
@@ -70,28 +72,30 @@ def rank_sinks(graph: LinkGraph, links_per_task: int = LINKS_PER_TASK) -> DataFr
 def _colour(links: DataFrame, link_count: int, articles: int, seed: int) -> DataFrame:
     """For every linked article, the lowest random priority among its ancestors and among its descendants."""
     is_forward, priority = F.col("is_forward"), random_priority("article_id", seed)
-    lowest_offers = [
-        F.min(F.when(is_forward, F.col("ancestor"))).alias("from_source"),
-        F.min(F.when(~is_forward, F.col("descendant"))).alias("from_target"),
+    passed_on = [
+        F.when(is_forward, F.col("ancestor")).alias("from_source"),
+        F.when(~is_forward, F.col("descendant")).alias("from_target"),
+        *(F.lit(None).cast("bigint").alias(f"far_{pointer}") for pointer in ("upstream", "downstream")),
     ]
 
     def only_neighbour(direction: Column) -> Column:
         return F.when(F.count_if(direction) == 1, F.max_by("receiver_id", direction)).otherwise(F.col("article_id"))
 
-    with iterating(links.sparkSession, 2 * link_count) as loop:
+    # Most steps move few colours, and cost little more than their tasks do, so these are kept few.
+    with iterating(links.sparkSession, 2 * link_count, shard_count(links.sparkSession, 2 * link_count)) as loop:
         to_neighbours = Routes(loop, both_ways(links), articles)
         pointers = only_neighbour(~is_forward).alias("upstream"), only_neighbour(is_forward).alias("downstream")
         state = both_ways(links).groupBy("article_id").agg(*pointers)
         state = state.withColumns({"ancestor": priority, "descendant": priority, "is_new": F.lit(True)})
         for step in count():
-            offers = to_neighbours.send(state.where("is_new")).groupBy("article_id").agg(*lowest_offers)
-            offered = state.join(hashed(offers), "article_id", "left")
+            offers = to_neighbours.send(state.where("is_new")).select("article_id", *passed_on)
             if step >= _STEPS_WITHOUT_JUMPS:
-                offered = _jump(loop, offered, state, articles)
-            state = offered.selectExpr(
+                offers = union_all([offers, *_jumps(loop, state, articles)])
+            lowest = offers.groupBy("article_id").agg(*(F.min(name).alias(name) for name in offers.columns[1:]))
+            state = state.join(hashed(lowest), "article_id", "left").selectExpr(
                 "article_id",
-                "upstream",
-                "downstream",
+                "coalesce(far_upstream, upstream) AS upstream",
+                "coalesce(far_downstream, downstream) AS downstream",
                 "least(ancestor, from_source) AS ancestor",
                 "least(descendant, from_target) AS descendant",
                 "from_source < ancestor OR from_target < descendant AS is_new",
@@ -101,18 +105,17 @@ def _colour(links: DataFrame, link_count: int, articles: int, seed: int) -> Data
                 return materialize(state.select("article_id", *_COLOURS))
 
 
-def _jump(loop: Loop, offered: DataFrame, state: DataFrame, articles: int) -> DataFrame:
+def _jumps(loop: Loop, state: DataFrame, articles: int) -> Iterator[DataFrame]:
     """Also offer each article the colours of those that it points to, and let it point twice as far.
 
     Pointers lead along chains and come to rest where one forks or ends. A chain is so contracted in logarithmically
-    many steps, and from then on a colour crosses it in one.
+    many steps, and from then on a colour crosses it in one. Articles that point to themselves take no part.
     """
     directions = [("upstream", "ancestor", "from_source"), ("downstream", "descendant", "from_target")]
     for pointer, colour, offer in directions:
-        beyond = state.selectExpr(f"article_id AS {pointer}", f"{colour} AS far_colour", f"{pointer} AS far_pointer")
-        jumped = {offer: F.least(offer, "far_colour"), pointer: F.col("far_pointer")}
-        offered = follow(loop, offered, beyond, pointer, articles).withColumns(jumped).drop("far_colour", "far_pointer")
-    return offered
+        beyond = state.selectExpr(f"article_id AS {pointer}", f"{colour} AS {offer}", f"{pointer} AS far_{pointer}")
+        on_chain = state.where(F.col(pointer) != F.col("article_id")).select("article_id", pointer)
+        yield follow(loop, on_chain, beyond, pointer, articles).drop(pointer)
 
 
 def _links_within_classes(links: DataFrame, colours: DataFrame) -> DataFrame:

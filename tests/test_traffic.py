@@ -168,3 +168,10 @@ def test_community_steps_shuffle_no_row_per_link(spark):
     with shuffled(spark) as four_steps:
         communities.communities(graph, max_steps=4)
     assert 0 < four_steps.rows - one_step.rows < LINKS
+
+
+def test_articles_off_the_chains_do_not_jump(spark):
+    state = spark.range(100).selectExpr(
+        "id AS article_id", "if(id = 5, 4, id) AS upstream", "id AS downstream", "-id AS ancestor", "id AS descendant"
+    )
+    assert [tuples(offers) for offers in cycles._jumps(Loop(2), state, 10**9)] == [[(5, -4, 4)], []]
