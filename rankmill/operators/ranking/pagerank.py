@@ -99,6 +99,14 @@ class Walk:
     deltas: Sequence[float] = ()
     precision: float = RANK_PRECISION
 
+    def follows_from(self, other: "Walk") -> bool:
+        """Whether this walk's changes are the other's times the ratio of their dampings to the power of the step.
+
+        That holds for walks that begin where the reader jumps to, and differ in nothing but the damping.
+        """
+        alike = replace(self, options=replace(self.options, damping=other.options.damping)) == other
+        return alike and self.start is None
+
 
 def pagerank(
     graph: LinkGraph,
@@ -160,7 +168,7 @@ class _Lane:
     """How far one walk has come, and the ``jump``: what its next step adds to every landing article."""
 
     def __init__(self, walk: Walk, totals: Row):
-        self.options = walk.options
+        self.walk, self.options = walk, walk.options
         self.deltas = list(walk.deltas)
         self.result: Ranking | None = None
         self.number = totals.number
@@ -211,7 +219,12 @@ def _first_totals(layout: DataFrame) -> list[Row]:
 
 def _step(number: int, is_saved: bool, lanes: Sequence[_Lane]) -> Step:
     walks, dampings = [lane.number for lane in lanes], [lane.options.damping for lane in lanes]
-    return Step(number, is_saved, walks, dampings, [lane.grain for lane in lanes])
+    slowest_first = sorted(range(len(lanes)), key=lambda row: -dampings[row])
+    leaders = [
+        next((other for other in slowest_first if lane.walk.follows_from(lanes[other].walk)), row)
+        for row, lane in enumerate(lanes)
+    ]
+    return Step(number, is_saved, walks, dampings, [lane.grain for lane in lanes], leaders)
 
 
 def _delivered(state: DataFrame) -> DataFrame:

@@ -103,6 +103,7 @@ class Step:
 
     A grain is a power of two, or 0 for no rounding. A small multiple of it is mostly zero bytes, and compresses well.
     ``number`` counts the steps of this run, from 0 for its start; ``is_saved`` marks those that are checkpointed.
+    ``leaders`` holds the row from which each walk's changes follow. Only a walk that leads itself sends shares.
     """
 
     number: int
@@ -110,6 +111,7 @@ class Step:
     walks: list[int]
     dampings: list[float]
     grains: list[float]
+    leaders: list[int]
 
     def begin(self, wholes: list[float], shard: int, links: bytes, start: bytes) -> tuple:
         """The row of ``STATE_SCHEMA`` before the first step, in which whole ranks are sent."""
@@ -134,6 +136,7 @@ class Step:
         change = received[:, :-1] * own.is_member[self.walks] + np.c_[jumps] * own.is_landing[self.walks]
         if self.number == 1:
             change -= base
+        change = change[self.leaders] * np.c_[[self._ratio(row, leader) for row, leader in enumerate(self.leaders)]]
         gained = gained + change
         return self._state(shard, own, np.maximum(base + gained, 0), change, gained)
 
@@ -141,8 +144,9 @@ class Step:
         sums, kept = np.zeros((len(ranks), len(own.starts))), [None] * len(own.share)
         sources, starts = own.sources.astype(np.intp), own.starts.astype(np.intp)
         for row, (walk, damping, grain) in enumerate(zip(self.walks, self.dampings, self.grains)):
-            shares = _rounded(damping * change[row][own.owner] * own.share[walk], grain)
-            sums[row] = np.add.reduceat(shares[sources], starts)
+            if self.leaders[row] == row:
+                shares = _rounded(damping * change[row][own.owner] * own.share[walk], grain)
+                sums[row] = np.add.reduceat(shares[sources], starts)
             gained[row] = 0 if self.is_saved else _rounded(gained[row], grain)
             kept[walk] = np.where(own.is_member[walk], ranks[row], np.nan).tobytes()
         # A shard also sends itself what it has gained since the checkpoint, so a step reads the last state only once.
@@ -153,15 +157,17 @@ class Step:
         dangling = (change * own.is_dangling[self.walks]).sum(axis=1)
         return kept, parcels, np.abs(change).sum(axis=1).tolist(), dangling.tolist()
 
+    def _ratio(self, row: int, known: int) -> float:
+        return 1.0 if row == known else (self.dampings[row] / (self.dampings[known] or 1)) ** self.number
+
     def _guesses(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Rows with a guess at them from another walk, so that only the difference need be sent.
 
         Walks on nearly the same graph change alike, in proportion to their dampings to the power of the step.
         """
-        rows = sorted((row for row, grain in enumerate(self.grains) if grain), key=lambda row: -self.dampings[row])
-        for known, row in pairwise(rows):
-            ratio = self.dampings[row] / (self.dampings[known] or 1)
-            yield row, _rounded(values[known] * ratio**self.number, self.grains[row])
+        rows = [row for row, grain in enumerate(self.grains) if grain and self.leaders[row] == row]
+        for known, row in pairwise(sorted(rows, key=lambda row: -self.dampings[row])):
+            yield row, _rounded(values[known] * self._ratio(row, known), self.grains[row])
 
     def _pack(self, values: np.ndarray) -> bytes:
         differences = values.copy()

@@ -13,7 +13,7 @@ from rankmill.functions.hashes import xxhash64
 from rankmill.models import missing_links, topics
 from rankmill.operators.graph import communities, cycles
 from rankmill.operators.ranking import personalized, variants
-from rankmill.operators.ranking.pagerank import RankOptions, pagerank
+from rankmill.operators.ranking.pagerank import RankOptions, Walk, pagerank, rank_together
 from rankmill.operators.search import blocks, bm25, completions, matching, phrases, results, similarity
 from rankmill.operators.search.queries import distinct_queries, plan_searches
 from rankmill.operators.whatif import scenarios
@@ -32,6 +32,23 @@ QUERIES = [" ".join(words) for words in combinations(WORDS[:14], 3)]
 MATCHES = sum(words.issuperset(query.split()) for words in (set(text.split()) for text in TEXTS) for query in QUERIES)
 GRAPH = {one: sorted(set(random.Random(one).sample(range(500), 20 * (one % 9 > 0))) - {one}) for one in range(500)}
 LINKS = sum(map(len, GRAPH.values()))
+LARGE_GRAPH = {one: sorted(set(random.Random(one).sample(range(8000), one % 21)) - {one}) for one in range(8000)}
+TWO_STEPS = RankOptions(max_iterations=2)
+
+
+@pytest.fixture
+def parcel_bytes(monkeypatch):
+    """The bytes that shards send to other shards in each step of a ranking."""
+    sizes, advance = [], Loop.advance
+
+    def measured(*given):
+        state, totals = advance(*given)
+        sent = state.selectExpr("shard", "inline(parcels)").where("receiver != shard")
+        sizes.append(sum(len(row.parcel) for row in sent.collect()))
+        return state, totals
+
+    monkeypatch.setattr(Loop, "advance", measured)
+    return sizes
 
 
 def queries_of(spark, texts):
@@ -175,3 +192,14 @@ def test_articles_off_the_chains_do_not_jump(spark):
         "id AS article_id", "if(id = 5, 4, id) AS upstream", "id AS downstream", "-id AS ancestor", "id AS descendant"
     )
     assert [tuples(offers) for offers in cycles._jumps(Loop(2), state, 10**9)] == [[(5, -4, 4)], []]
+
+
+def test_lower_dampings_send_no_shares(spark, parcel_bytes, monkeypatch):
+    monkeypatch.setattr(shards, "parallelism", lambda spark: 2)
+    graph, dampings = spark_graph(spark, LARGE_GRAPH), (0.5, 0.95, 0.7, 0.85)
+    rankings = rank_together(graph, [Walk(RankOptions(damping, max_iterations=2)) for damping in dampings])
+    for damping, ranking in zip(dampings, rankings):
+        assert_same_rows(ranking.ranks, brute_force.pagerank(LARGE_GRAPH, damping, steps=2)[0].items())
+    pagerank(graph, RankOptions(0.95, max_iterations=2))
+    together, alone = parcel_bytes[1::2]
+    assert together < 1.05 * alone
