@@ -33,7 +33,7 @@ class ServingTables:
 def export_index(index: SearchIndex, folder: str) -> None:
     """Write the index as text: ``docs/`` and ``postings/``."""
     layouts.write_docs(index.docs, folders.join(folder, "docs"))
-    layouts.write_postings(index.weighted_postings(), folders.join(folder, "postings"))
+    layouts.write_postings(index.weighted_postings(bare=True), folders.join(folder, "postings"))
 
 
 def load_serving_tables(spark: SparkSession, export_folder: str, folder: str) -> ServingTables:

@@ -36,7 +36,7 @@ def update_search_index(spark: SparkSession, data_dir: str, output: str | None =
     folder = folders.join(data.output(output), "index")
     indexing.write_index(data.articles(), None, folder)
     updated = indexing.update_index(data.table("article_edits"), folder)
-    return updated.weighted_postings().select("term", "article_id", "tf", "df", "weight")
+    return updated.weighted_postings(bare=True).select("term", "article_id", "tf", "df", "weight")
 
 
 def refresh_ranks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,8 +7,11 @@ from types import SimpleNamespace
 
 @contextmanager
 def shuffled(spark):
-    """Yields an object that holds, after the block, the ``rows`` and ``bytes`` that its jobs shuffled."""
-    context, group, traffic = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(rows=0, bytes=0)
+    """Yields an object that holds, after the block, the ``rows`` and ``bytes`` that its jobs shuffled.
+
+    ``written`` counts the rows that they wrote to files.
+    """
+    context, group, traffic = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(rows=0, bytes=0, written=0)
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         yield traffic
@@ -20,3 +23,4 @@ def shuffled(spark):
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
         traffic.rows += stage.shuffleWriteRecords()
         traffic.bytes += stage.shuffleWriteBytes()
+        traffic.written += stage.outputRecords()

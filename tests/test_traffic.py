@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankmill.functions.hashes import xxhash64
+from rankmill.jobs import indexing
 from rankmill.models import missing_links, topics
 from rankmill.operators.graph import communities, cycles
 from rankmill.operators.ranking import personalized, variants
@@ -30,6 +31,7 @@ TEXTS = [" ".join(random.Random(number).choices(WORDS, k=30)) for number in rang
 ARTICLES = {number: brute_force.Article("", text, []) for number, text in enumerate(TEXTS)}
 QUERIES = [" ".join(words) for words in combinations(WORDS[:14], 3)]
 MATCHES = sum(words.issuperset(query.split()) for words in (set(text.split()) for text in TEXTS) for query in QUERIES)
+POSTINGS = sum(len(set(text.split())) for text in TEXTS)
 GRAPH = {one: sorted(set(random.Random(one).sample(range(500), 20 * (one % 9 > 0))) - {one}) for one in range(500)}
 LINKS = sum(map(len, GRAPH.values()))
 LARGE_GRAPH = {one: sorted(set(random.Random(one).sample(range(8000), one % 21)) - {one}) for one in range(8000)}
@@ -55,6 +57,16 @@ def queries_of(spark, texts):
     return distinct_queries(spark.createDataFrame(list(enumerate(texts)), SCHEMAS["query_lines"]))
 
 
+def written_index(spark, folder, ranks):
+    rows = [(one, "", text) for one, text in enumerate(TEXTS)]
+    articles = spark.createDataFrame(rows, "article_id BIGINT, title STRING, body STRING")
+    return indexing.write_index(articles, rank_table(spark, ranks), str(folder))
+
+
+def rank_table(spark, ranks):
+    return spark.createDataFrame(list(ranks.items()), SCHEMAS["stored_ranks"])
+
+
 def test_bm25_shuffles_no_candidates(spark):
     index, counts = index_of(spark, TEXTS), np.array([[text.split().count(word) for text in TEXTS] for word in WORDS])
     df = (counts > 0).sum(axis=1, keepdims=True)
@@ -203,3 +215,17 @@ def test_lower_dampings_send_no_shares(spark, parcel_bytes, monkeypatch):
     pagerank(graph, RankOptions(0.95, max_iterations=2))
     together, alone = parcel_bytes[1::2]
     assert together < 1.05 * alone
+
+
+def test_edits_and_new_ranks_are_not_joined_to_all_postings(spark, as_if_large, tmp_path):
+    written_index(spark, tmp_path, {})
+    noon, ranks = datetime(2025, 3, 3, 12), {one: 1.0 + one % 7 / 100 for one in ARTICLES}
+    edits = [(one, one, noon, one % 2 == 0, "", QUERIES[one], [], noon) for one in range(120)]
+    with shuffled(spark) as traffic:
+        edits = spark.createDataFrame(edits, SCHEMAS["article_edits"])
+        index = indexing.update_index(edits, str(tmp_path), rank_table(spark, ranks))
+    edited = {one: brute_force.Article("", QUERIES[one], []) for one in range(1, 120, 2)}
+    weights = brute_force.term_weights({one: ARTICLES[one] for one in ARTICLES if one >= 120} | edited)
+    expected = [(term, one, weight, ranks[one]) for term in weights for one, weight in weights[term].items()]
+    assert_same_rows(index.postings.select("term", "article_id", "weight", "page_rank"), expected)
+    assert 0 < traffic.rows < 2 * POSTINGS
