@@ -101,7 +101,7 @@ def find_places(ids: bytes, addresses: list) -> dict[int, bytes]:
 class Step:
     """The numbers of the running ``walks``, with their ``dampings`` and the ``grains`` that shares are rounded to.
 
-    A grain is a power of two, or 0 for no rounding. A small multiple of it is mostly zero bytes, and compresses well.
+    A grain is a power of two, or 0 for no rounding. Values travel as whole numbers of grains, which compress well.
     ``number`` counts the steps of this run, from 0 for its start; ``is_saved`` marks those that are checkpointed.
     ``leaders`` holds the row from which each walk's changes follow. Only a walk that leads itself sends shares.
     """
@@ -173,15 +173,30 @@ class Step:
         differences = values.copy()
         for row, guess in self._guesses(values):
             differences[row] -= guess
-        return compress_numbers(differences)
+        return pickle.dumps([_encoded(row, grain) for row, grain in zip(differences, self.grains)])
 
     def _unpack(self, parcel: bytes) -> np.ndarray:
-        values = decompress_numbers(parcel).reshape(len(self.walks), -1)
+        values = np.stack([_decoded(*row) for row in pickle.loads(parcel)])
         for row, guess in self._guesses(values):
             values[row] += guess
         return values
 
 
+def _encoded(values: np.ndarray, grain: float) -> tuple[float, bytes]:
+    """A unit and the compressed values counted in it, their sign in the lowest bit; or 0 and the values as they are."""
+    if not np.abs(values).max(initial=0) < grain * 2**62:
+        return 0.0, compress_numbers(values)
+    counts = (values / grain).astype(np.int64)
+    return grain, compress_numbers((counts << 1) ^ (counts >> 63))
+
+
+def _decoded(unit: float, numbers: bytes) -> np.ndarray:
+    if not unit:
+        return decompress_numbers(numbers)
+    words = decompress_numbers(numbers, np.int64)
+    return ((words >> 1) ^ -(words & 1)) * unit
+
+
 def _rounded(values: np.ndarray | float, grain: float) -> np.ndarray | float:
     # Adding 0 clears the sign of a negative zero.
     return np.rint(values / grain) * grain + 0.0 if grain else values

@@ -229,3 +229,11 @@ def test_edits_and_new_ranks_are_not_joined_to_all_postings(spark, as_if_large,
     expected = [(term, one, weight, ranks[one]) for term in weights for one, weight in weights[term].items()]
     assert_same_rows(index.postings.select("term", "article_id", "weight", "page_rank"), expected)
     assert 0 < traffic.rows < 2 * POSTINGS
+
+
+def test_farm_scenarios_send_few_bytes_per_article(spark, parcel_bytes):
+    articles = materialize(spark.createDataFrame(list(LARGE_GRAPH.items()), "article_id BIGINT, links ARRAY<BIGINT>"))
+    pages = spark.createDataFrame([(str(one), -1, [one]) for one in range(3)], ["scenario", "article_id", "links"])
+    ranks = scenarios.rank_scenarios(articles, materialize(pages), TWO_STEPS).where("scenario = '2'").drop("scenario")
+    assert_same_rows(ranks, brute_force.pagerank(LARGE_GRAPH | {-1: [2]}, steps=2)[0].items())
+    assert parcel_bytes[-1] < 29 * len(LARGE_GRAPH)
