@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankmill.functions.hashes import xxhash64
 from rankmill.jobs import indexing
 from rankmill.models import missing_links, topics
+from rankmill.operators import shards
 from rankmill.operators.graph import communities, cycles
 from rankmill.operators.ranking import personalized, variants
 from rankmill.operators.ranking.pagerank import RankOptions, Walk, pagerank, rank_together
@@ -237,3 +238,17 @@ def test_farm_scenarios_send_few_bytes_per_article(spark, parcel_bytes):
     ranks = scenarios.rank_scenarios(articles, materialize(pages), TWO_STEPS).where("scenario = '2'").drop("scenario")
     assert_same_rows(ranks, brute_force.pagerank(LARGE_GRAPH | {-1: [2]}, steps=2)[0].items())
     assert parcel_bytes[-1] < 29 * len(LARGE_GRAPH)
+
+
+def test_many_shards_offer_only_hits_that_can_count(spark, tmp_path, monkeypatch):
+    ranks = {one: 1.0 + one % 7 / 100 for one in ARTICLES if one % 50}
+    index, offers, search = written_index(spark, tmp_path, ranks), [], matching.best_with_all_terms
+    monkeypatch.setattr(shards, "parallelism", lambda spark: 20)
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 800)
+    monkeypatch.setattr(matching, "best_with_all_terms", lambda *given: offers.append(search(*given)) or offers[-1])
+    with shuffled(spark) as traffic:
+        found = results.search(queries_of(spark, QUERIES), index)
+    hits = found.select("query_text", "position", "article_id", "score")
+    assert_same_rows(hits, brute_force.search(ARTICLES, dict.fromkeys(ARTICLES, 0.0) | ranks, QUERIES))
+    assert sum(rows.count() for rows in offers) < 120 * len(QUERIES)
+    assert traffic.written < POSTINGS / 2
