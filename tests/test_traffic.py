@@ -252,3 +252,15 @@ def test_many_shards_offer_only_hits_that_can_count(spark, tmp_path, monkeypatch
     assert_same_rows(hits, brute_force.search(ARTICLES, dict.fromkeys(ARTICLES, 0.0) | ranks, QUERIES))
     assert sum(rows.count() for rows in offers) < 120 * len(QUERIES)
     assert traffic.written < POSTINGS / 2
+
+
+def test_writing_an_index_shuffles_no_row_per_posting(spark, as_if_large, tmp_path):
+    with shuffled(spark) as traffic:
+        index = written_index(spark, tmp_path, {7: 0.5, -1: 0.5})
+    expected = [
+        (term, one, len(held), weight, 0.5 * (one == 7))
+        for term, held in brute_force.term_weights(ARTICLES).items()
+        for one, weight in held.items()
+    ]
+    assert_same_rows(index.postings.select("term", "article_id", "df", "weight", "page_rank"), expected)
+    assert 0 < traffic.rows < POSTINGS / 4
