@@ -175,9 +175,12 @@ class _Lane:
         self.whole = totals.whole or 1.0
         self._landings = max(totals.landings, 1)
         self.jump = (1 - self.options.damping * (1 - totals.dangling / self.whole)) / self._landings
-        # Where the reader cannot jump, ranks have no lower bound, and nothing is rounded.
+        # Where the reader cannot jump, ranks have no common lower bound, and so no grain.
         lowest = (1 - self.options.damping) / self._landings if totals.landings == totals.members else 0.0
         self.grain = lowest and min(_COARSEST_GRAIN, walk.precision * 2.0 ** math.floor(math.log2(lowest)))
+        # From the usual start, though, none ever falls below 1 - damping of what it was, so each is its own measure.
+        is_own_measure = not self.grain and walk.precision and walk.start is None and self.options.damping < 1
+        self.bits = math.ceil(-math.log2(walk.precision * (1 - self.options.damping))) if is_own_measure else 0
 
     def is_checkpoint_due(self) -> bool:
         """Whether the coming step is one of those that are checkpointed."""
@@ -224,7 +227,8 @@ def _step(number: int, is_saved: bool, lanes: Sequence[_Lane]) -> Step:
         next((other for other in slowest_first if lane.walk.follows_from(lanes[other].walk)), row)
         for row, lane in enumerate(lanes)
     ]
-    return Step(number, is_saved, walks, dampings, [lane.grain for lane in lanes], leaders)
+    grains, bits = [lane.grain for lane in lanes], [lane.bits for lane in lanes]
+    return Step(number, is_saved, walks, dampings, grains, leaders, bits)
 
 
 def _delivered(state: DataFrame) -> DataFrame:

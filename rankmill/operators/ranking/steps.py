@@ -104,6 +104,7 @@ class Step:
     A grain is a power of two, or 0 for no rounding. Values travel as whole numbers of grains, which compress well.
     ``number`` counts the steps of this run, from 0 for its start; ``is_saved`` marks those that are checkpointed.
     ``leaders`` holds the row from which each walk's changes follow. Only a walk that leads itself sends shares.
+    A walk without a grain may round each change to some ``bits`` of the amount that it changes.
     """
 
     number: int
@@ -112,6 +113,7 @@ class Step:
     dampings: list[float]
     grains: list[float]
     leaders: list[int]
+    bits: list[int]
 
     def begin(self, wholes: list[float], shard: int, links: bytes, start: bytes) -> tuple:
         """The row of ``STATE_SCHEMA`` before the first step, in which whole ranks are sent."""
@@ -147,7 +149,10 @@ class Step:
             if self.leaders[row] == row:
                 shares = _rounded(damping * change[row][own.owner] * own.share[walk], grain)
                 sums[row] = np.add.reduceat(shares[sources], starts)
-            gained[row] = 0 if self.is_saved else _rounded(gained[row], grain)
+                if self.bits[row]:
+                    whole_shares = damping * ranks[row][own.owner] * own.share[walk]
+                    sums[row] = _shortened(sums[row], np.add.reduceat(whole_shares[sources], starts), self.bits[row])
+            gained[row] = 0 if self.is_saved else _shortened(_rounded(gained[row], grain), ranks[row], self.bits[row])
             kept[walk] = np.where(own.is_member[walk], ranks[row], np.nan).tobytes()
         # A shard also sends itself what it has gained since the checkpoint, so a step reads the last state only once.
         parcels = [
@@ -197,6 +202,14 @@ def _decoded(unit: float, numbers: bytes) -> np.ndarray:
     return ((words >> 1) ^ -(words & 1)) * unit
 
 
+def _shortened(changes: np.ndarray, amounts: np.ndarray, bits: int) -> np.ndarray:
+    """Each change rounded to so many leading bits of its amount, or as it is for 0 bits."""
+    if not bits:
+        return changes
+    shifts = bits - np.frexp(amounts)[1]
+    return np.ldexp(np.rint(np.ldexp(changes, shifts)), -shifts) + 0.0
+
+
 def _rounded(values: np.ndarray | float, grain: float) -> np.ndarray | float:
     # Adding 0 clears the sign of a negative zero.
     return np.rint(values / grain) * grain + 0.0 if grain else values

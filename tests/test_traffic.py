@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from itertools import combinations
 
@@ -264,3 +265,21 @@ def test_writing_an_index_shuffles_no_row_per_posting(spark, as_if_large, tmp_pa
     ]
     assert_same_rows(index.postings.select("term", "article_id", "df", "weight", "page_rank"), expected)
     assert 0 < traffic.rows < POSTINGS / 4
+
+
+def test_trust_takes_fewer_bytes_as_it_settles_and_keeps_tiny_values(spark, parcel_bytes):
+    chain = {-link: [-link - 1, *range(400)] for link in range(1, 10)}
+    links = GRAPH | chain | {-10: [], -11: [0]}
+    graph = spark_graph(spark, links)
+    graph = replace(graph, table=graph.table.selectExpr("*", "article_id = -1 AS is_trusted"))
+    (ranking,) = rank_together(graph, [Walk(RankOptions(max_iterations=14), landing="is_trusted")])
+    trust = {one: float(one == -1) for one in links}
+    for _ in ranking.deltas:
+        earlier, trust = trust, dict.fromkeys(links, 0.0)
+        for source, targets in links.items():
+            for target in targets:
+                trust[target] += 0.85 * earlier[source] / len(targets)
+        trust[-1] += 1 - sum(trust.values())
+    assert 0 == trust[-11] < trust[-10] < 1e-20
+    assert_same_rows(ranking.ranks, trust.items(), absolute=0)
+    assert parcel_bytes[-2] < 0.85 * parcel_bytes[2]
