@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankmill.operators.corpus.edits import STAMP, STAMP_SCHEMA, newer_edits, stamp_unedited
 from rankmill.operators.graph.links import LinkGraph, count_graph, resolve_targets, wanted_targets
 from rankmill.operators.grouping import union_all
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import rows_with_keys
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.sources.versioned import KeyedTable
 
@@ -58,7 +58,8 @@ class GraphTable:
         if measured["moved"]:
             links = stored.selectExpr("article_id", "explode(wanted) AS target_id")
             moved = edited.where("came_or_went").selectExpr("article_id AS target_id")
-            affected = unedited.join(join_skewed(links, moved, "target_id", "left_semi"), "article_id", "left_semi")
+            linking = materialize(rows_with_keys(links, moved, "target_id").select("article_id"))
+            affected = rows_with_keys(stored, linking, "article_id").join(edited, "article_id", "left_anti")
             pages = materialize(union_all([edited, affected.withColumnRenamed("targets", "old_targets")]))
         wanted_ids = pages.selectExpr("explode(wanted) AS article_id").distinct()
         live_ids = union_all([edited, unedited]).where("NOT is_deleted").select("article_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankmill.functions.hashes import xxhash64
 from rankmill.jobs import indexing
+from rankmill.jobs.updates import GraphTable
 from rankmill.models import missing_links, topics
 from rankmill.operators import shards
 from rankmill.operators.graph import communities, cycles
@@ -283,3 +284,13 @@ def test_trust_takes_fewer_bytes_as_it_settles_and_keeps_tiny_values(spark, parc
     assert 0 == trust[-11] < trust[-10] < 1e-20
     assert_same_rows(ranking.ranks, trust.items(), absolute=0)
     assert parcel_bytes[-2] < 0.85 * parcel_bytes[2]
+
+
+def test_a_deleted_article_shuffles_only_the_links_to_it(spark, as_if_large, tmp_path):
+    table, noon = GraphTable(spark, str(tmp_path)), datetime(2025, 3, 3, 12)
+    table.create(spark.createDataFrame(list(GRAPH.items()), "article_id BIGINT, links ARRAY<BIGINT>"))
+    with shuffled(spark) as traffic:
+        table.apply(spark.createDataFrame([(1, 7, noon, True, "", "", [], noon)], SCHEMAS["article_edits"]))
+    expected = [(source, target) for source in GRAPH for target in GRAPH[source] if 7 not in (source, target)]
+    assert_same_rows(table.read().links(), expected)
+    assert 0 < traffic.rows < LINKS / 2
