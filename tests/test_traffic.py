@@ -294,3 +294,10 @@ def test_a_deleted_article_shuffles_only_the_links_to_it(spark, as_if_large, tmp
     expected = [(source, target) for source in GRAPH for target in GRAPH[source] if 7 not in (source, target)]
     assert_same_rows(table.read().links(), expected)
     assert 0 < traffic.rows < LINKS / 2
+
+
+def test_match_counts_store_no_copy_of_the_postings(spark):
+    index = index_of(spark, TEXTS)
+    with shuffled(spark) as traffic:
+        assert sum(row[4] for row in tuples(results.match_counts(queries_of(spark, QUERIES), index))) == MATCHES
+    assert 0 < traffic.written < POSTINGS / 4
