@@ -5,6 +5,7 @@ including the whole rank of dangling articles, is spread evenly over the article
 
 A step is one Spark job with one shuffle. The articles are dealt into shards once, and their links stay in place. A
 shard sums its shares per target, so an article that a third of the corpus links to receives one number per shard.
+Likewise a list page sends one number per shard for all the targets that only such pages link to.
 The targets are the same in every step and are named only once. Steps are linear, so after the first only the changes
 of the ranks travel, and these take fewer bytes the nearer the ranking comes to its end.
 """

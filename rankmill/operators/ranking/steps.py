@@ -23,8 +23,8 @@ STATE_SCHEMA = f"ranks ARRAY<BINARY>, parcels {_PARCELS}, deltas ARRAY<DOUBLE>,
 class _Links:
     """What a shard keeps for all steps.
 
-    Each row of the graph has an ``owner`` and a ``share``. ``sources`` holds the row of every link, ordered by target;
-    a target's links begin at one of the ``starts``, and the targets in a receiving shard at one of the ``cuts``.
+    Each row of the graph has an ``owner`` and a ``share``. ``sources`` holds the rows that feed each bundle of links;
+    a bundle's rows begin at one of the ``starts``, and the bundles for a receiving shard at one of the ``cuts``.
     """
 
     owner: np.ndarray
@@ -54,25 +54,27 @@ def lay_out(rows: pa.Table) -> pa.Table:
         return highest
 
     targets, homes = (pc.list_flatten(rows[name]).to_numpy() for name in ("targets", "homes"))
-    order = np.lexsort((targets, homes))
-    targets, homes = targets[order], homes[order]
-    starts = run_starts(targets)
-    receivers = np.union1d(homes[starts], [shard]).tolist()
+    sources = pc.list_parent_indices(rows["targets"].combine_chunks()).to_numpy().astype(np.int32)
+    order, is_first, fans_out = _bundled(sources, targets, homes)
+    sources, targets, homes = sources[order], targets[order], homes[order]
+    is_summed, is_named = is_first | ~fans_out, is_first | fans_out
+    receivers = np.union1d(homes[is_first], [shard]).tolist()
     landing, start, outdeg = per_article("landing"), np.nan_to_num(per_article("start")), per_row("outdeg")
     links = _Links(
         owner=owner.astype(np.int32),
         share=np.divide(1, outdeg, out=np.zeros(outdeg.shape), where=outdeg > 0),
-        sources=pc.list_parent_indices(rows["targets"].combine_chunks()).to_numpy()[order].astype(np.int32),
-        starts=starts.astype(np.int32),
+        sources=sources[is_summed],
+        starts=np.flatnonzero(is_first[is_summed]).astype(np.int32),
         receivers=receivers,
-        cuts=np.searchsorted(homes[starts], receivers),
+        cuts=np.searchsorted(homes[is_first], receivers),
         is_member=~np.isnan(landing),
         is_landing=landing == 1,
         is_dangling=per_article("outdeg") == 0,
     )
     summed = dict(members=links.is_member, landings=links.is_landing, whole=start, dangling=start * links.is_dangling)
     totals = pa.StructArray.from_arrays([values.sum(axis=1) for values in summed.values()], list(summed))
-    addresses = [part.tobytes() for part in np.split(targets[starts], links.cuts[1:])]
+    named, cuts = np.stack([targets[is_named], is_first[is_named]]), np.searchsorted(homes[is_named], receivers[1:])
+    addresses = [compress_numbers(part) for part in np.split(named, cuts, axis=1)]
     parcels = pa.StructArray.from_arrays([pa.array(receivers, pa.int32()), addresses], ["receiver", "parcel"])
     return pa.table(
         {
@@ -86,14 +88,30 @@ def lay_out(rows: pa.Table) -> pa.Table:
     )
 
 
+def _bundled(sources: np.ndarray, targets: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the links by receiver and bundle, and in that order which begin a bundle and which fan out.
+
+    A bundle costs one number a step. It holds either all links to one target, whose shares are summed, or links that
+    fan out from one source into one shard and carry the same share. A source fans out if that spares it more sums.
+    """
+    _, to_target, sizes = np.unique(targets, return_inverse=True, return_counts=True)
+    _, from_source = np.unique(homes.astype(np.int64) << 32 | sources, return_inverse=True)
+    spares_little = np.bincount(from_source, 1 / sizes[to_target])[from_source] < 1
+    fans_out = np.bincount(to_target, spares_little)[to_target] == 0
+    bundles = np.where(fans_out, len(sizes) + from_source, to_target)
+    order = np.lexsort((bundles, homes))
+    return order, np.diff(bundles[order], prepend=-1) != 0, fans_out[order]
+
+
 def find_places(ids: bytes, addresses: list) -> dict[int, bytes]:
-    """For each sender, the columns of the targets that it names; an unknown target gets one beyond the last."""
+    """For each sender, the column and the bundle of each target that it names; unknown ones get an extra column."""
     known, places = np.frombuffer(ids, np.int64), {}
     for sender, parcel in addresses:
-        targets = np.frombuffer(parcel, np.int64)
+        targets, is_first = decompress_numbers(parcel, np.int64).reshape(2, -1)
         found = np.searchsorted(known, targets)
         is_known = known.take(found, mode="clip") == targets
-        places[sender] = np.where(is_known, found, len(known)).astype(np.int32).tobytes()
+        columns = np.where(is_known, found, len(known))
+        places[sender] = np.stack([columns, is_first.cumsum() - 1]).astype(np.int32).tobytes()
     return places
 
 
@@ -130,11 +148,12 @@ class Step:
         received, gained = np.zeros((len(base), base.shape[1] + 1)), None
         running = [last.walks.index(walk) for walk in self.walks]
         for sender, parcel in sorted(arrivals):
-            columns, values = np.frombuffer(places[sender], np.int32).astype(np.intp), last._unpack(parcel)[running]
+            columns, bundles = np.frombuffer(places[sender], np.int32).astype(np.intp).reshape(2, -1)
+            values = last._unpack(parcel)[running]
             for sums, amounts in zip(received, values):
-                sums[columns] += amounts[: len(columns)]
+                np.add.at(sums, columns, amounts[bundles])
             if sender == shard:
-                gained = values[:, len(columns) :]
+                gained = values[:, -base.shape[1] :]
         change = received[:, :-1] * own.is_member[self.walks] + np.c_[jumps] * own.is_landing[self.walks]
         if self.number == 1:
             change -= base

@@ -301,3 +301,15 @@ def test_match_counts_store_no_copy_of_the_postings(spark):
     with shuffled(spark) as traffic:
         assert sum(row[4] for row in tuples(results.match_counts(queries_of(spark, QUERIES), index))) == MATCHES
     assert 0 < traffic.written < POSTINGS / 4
+
+
+def test_a_list_page_sends_one_share_per_shard(spark, parcel_bytes):
+    lists = {-page: [] for page in range(1, 201)}
+    for one in range(8000):
+        lists[-random.Random(one).randint(1, 200)].append(one)
+    links = dict.fromkeys(range(8000), []) | lists
+    sweep = variants.damping_sweep(spark_graph(spark, links), (0.85, 0.7), TWO_STEPS)
+    runs = {damping: brute_force.pagerank(links, damping, steps=2)[0] for damping in (0.85, 0.7)}
+    for damping, ranks in runs.items():
+        assert_same_rows(sweep.where(F.col("damping") == damping).select("article_id", "page_rank"), ranks.items())
+    assert parcel_bytes[-1] < 20 * len(lists)
