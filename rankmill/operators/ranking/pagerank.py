@@ -211,8 +211,9 @@ def _laid_out(graph: LinkGraph, walks: Sequence[Walk], shards: Shards) -> DataFr
         F.array_compact("targets").cast("array<bigint>").alias("targets"),
         *(F.array(*(value.cast("double") for value in values)).alias(name) for name, values in traits.items()),
     )
-    homes = {"shard": shards.of("article_id"), "homes": F.transform("targets", shards.of)}
-    return shards.grouped(rows.withColumns(homes)).applyInArrow(lay_out, LAYOUT_SCHEMA)
+    dealt = rows.withColumn("shard", shards.of("article_id")).repartition(shards.count, "shard")
+    addressed = dealt.withColumn("homes", F.transform("targets", shards.of))
+    return addressed.groupBy("shard").applyInArrow(lay_out, LAYOUT_SCHEMA)
 
 
 def _first_totals(layout: DataFrame) -> list[Row]:

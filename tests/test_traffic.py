@@ -17,7 +17,7 @@ from rankmill.models import missing_links, topics
 from rankmill.operators import shards
 from rankmill.operators.graph import communities, cycles
 from rankmill.operators.ranking import personalized, variants
-from rankmill.operators.ranking.pagerank import RankOptions, Walk, pagerank, rank_together
+from rankmill.operators.ranking.pagerank import RankOptions, Walk, _laid_out, pagerank, rank_together
 from rankmill.operators.search import blocks, bm25, completions, matching, phrases, results, similarity
 from rankmill.operators.search.queries import distinct_queries, plan_searches
 from rankmill.operators.whatif import scenarios
@@ -313,3 +313,12 @@ def test_a_list_page_sends_one_share_per_shard(spark, parcel_bytes):
     for damping, ranks in runs.items():
         assert_same_rows(sweep.where(F.col("damping") == damping).select("article_id", "page_rank"), ranks.items())
     assert parcel_bytes[-1] < 20 * len(lists)
+
+
+def test_laying_out_a_graph_shuffles_little_more_than_its_links(spark):
+    graph, two = spark_graph(spark, LARGE_GRAPH), shards.Shards(spark, 2)
+    with shuffled(spark) as plain:
+        graph.table.repartition(2, "article_id").collect()
+    with shuffled(spark) as traffic:
+        assert len(_laid_out(graph, [Walk()], two).collect()) == 2
+    assert 0 < traffic.bytes < 1.3 * plain.bytes
