@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rankmill.functions.arrays import doubles
 from rankmill.operators.graph.links import LinkGraph
+from rankmill.operators.grouping import union_all
 from rankmill.operators.ranking.steps import LAYOUT_SCHEMA, STATE_SCHEMA, Step, find_places, lay_out
 from rankmill.operators.shards import Shards, shard_count
 from rankmill.runtime.iteration import hashed, iterating
@@ -122,13 +123,18 @@ def pagerank(
     if start is None:
         return rank_together(graph, [Walk(options)], on_checkpoint)[0]
     walk = Walk(options, start="start", deltas=start.deltas)
-    return rank_together(with_start_ranks(graph, start.ranks), [walk], on_checkpoint)[0]
+    return rank_together(with_start_ranks(graph, start_ranks(graph, start.ranks)), [walk], on_checkpoint)[0]
 
 
-def with_start_ranks(graph: LinkGraph, earlier: DataFrame) -> LinkGraph:
-    """The graph with ``start``: each article's earlier rank, or 1/N if it has none."""
-    table = graph.with_columns(earlier.selectExpr("article_id", "page_rank AS start")).table
-    return replace(graph, table=table.fillna(1 / max(graph.nodes, 1), ["start"]))
+def start_ranks(graph: LinkGraph, earlier: DataFrame) -> DataFrame:
+    """``(article_id, start)``: each article's earlier rank, or 1/N if it has none."""
+    known = earlier.selectExpr("article_id", "page_rank AS start")
+    return graph.table.select("article_id").join(known, "article_id", "left").fillna(1 / max(graph.nodes, 1), ["start"])
+
+
+def with_start_ranks(graph: LinkGraph, starts: DataFrame) -> LinkGraph:
+    """The graph for a walk from ``start_ranks``. They get rows of their own, since a join would shuffle the links."""
+    return replace(graph, table=union_all([graph.table.drop("start"), starts]))
 
 
 def rank_together(

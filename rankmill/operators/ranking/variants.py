@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from rankmill.operators.graph.links import LinkGraph
 from rankmill.operators.grouping import union_all
-from rankmill.operators.ranking.pagerank import RankOptions, Walk, pagerank, rank_together, with_start_ranks
+from rankmill.operators.ranking.pagerank import (
+    RankOptions,
+    Walk,
+    pagerank,
+    rank_together,
+    start_ranks,
+    with_start_ranks,
+)
 from rankmill.runtime.scratch import materialize, materialize_measured
 
 
 def refresh_ranks(graph: LinkGraph, earlier: DataFrame, options: RankOptions = RankOptions()) -> DataFrame:
     """Rank from earlier ranks instead of from scratch: ``(article_id, start_rank, page_rank, iterations)``."""
-    table, measured = materialize_measured(with_start_ranks(graph, earlier).table, total=F.sum("start"))
-    (ranking,) = rank_together(replace(graph, table=table), [Walk(options, start="start")])
+    table, measured = materialize_measured(start_ranks(graph, earlier), total=F.sum("start"))
+    (ranking,) = rank_together(with_start_ranks(graph, table), [Walk(options, start="start")])
     start = table.select("article_id", (F.col("start") / (measured["total"] or 1.0)).alias("start_rank"))
     return start.join(ranking.ranks, "article_id").withColumn("iterations", F.lit(len(ranking.deltas)))
 

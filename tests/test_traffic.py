@@ -322,3 +322,15 @@ def test_laying_out_a_graph_shuffles_little_more_than_its_links(spark):
     with shuffled(spark) as traffic:
         assert len(_laid_out(graph, [Walk()], two).collect()) == 2
     assert 0 < traffic.bytes < 1.3 * plain.bytes
+
+
+def test_start_ranks_do_not_move_the_links_again(spark, as_if_large):
+    links = {one: sorted(set(random.Random(one).sample(range(500), 200)) - {one}) for one in range(500)}
+    graph, start = spark_graph(spark, links), {one: (1 + one % 2) / 750 for one in links}
+    with shuffled(spark) as afresh:
+        pagerank(graph, TWO_STEPS)
+    with shuffled(spark) as traffic:
+        ranks = variants.refresh_ranks(graph, rank_table(spark, start | {-1: 0.5}), TWO_STEPS)
+    expected, _ = brute_force.pagerank(links, steps=2, start=start)
+    assert_same_rows(ranks, [(one, start[one], expected[one], 2) for one in links])
+    assert 0 < traffic.bytes < 1.25 * afresh.bytes
