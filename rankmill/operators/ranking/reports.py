@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankmill.functions.numbers import best_first
-from rankmill.operators.graph.links import LinkGraph, with_in_degrees
+from rankmill.operators.graph.links import LinkGraph, in_degrees
 from rankmill.operators.grouping import running_totals, top_k
 from rankmill.operators.ranking.pagerank import RankOptions
 from rankmill.runtime.scratch import materialize, materialize_measured
@@ -12,10 +12,16 @@ from rankmill.runtime.scratch import materialize, materialize_measured
 
 def top_articles(graph: LinkGraph, ranks: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` best ranked articles with their titles and degrees, and their position by in-links alone."""
-    pages = materialize(with_in_degrees(graph).drop("targets").join(ranks, "article_id"))
-    by_indeg = running_totals(pages.groupBy("indeg").count(), [], [F.desc("indeg")], at_least=F.col("count"))
     order = best_first("page_rank", "article_id")
-    best = pages.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    leaders = ranks.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    leaders, degrees = F.broadcast(materialize(leaders)), materialize(in_degrees(graph))
+    pages = graph.table.drop("targets").join(leaders, "article_id")
+    own_degrees = degrees.join(leaders, "article_id", "left_semi")
+    best = materialize(pages.join(own_degrees, "article_id", "left").fillna(0, ["indeg"]))
+    # A leader without in-links has no row among the degrees, but needs a position too.
+    counts = degrees.selectExpr("indeg", "1 AS count").union(best.selectExpr("indeg", "0 AS count"))
+    counts = counts.groupBy("indeg").agg(F.sum("count").alias("count"))
+    by_indeg = running_totals(counts, [], [F.desc("indeg")], at_least=F.col("count"))
     return best.join(by_indeg, "indeg").selectExpr(
         "position", "article_id", "title", "page_rank", "indeg", "outdeg", "1 + at_least - count AS indeg_position"
     )

@@ -16,7 +16,7 @@ from rankmill.jobs.updates import GraphTable
 from rankmill.models import missing_links, topics
 from rankmill.operators import shards
 from rankmill.operators.graph import communities, cycles
-from rankmill.operators.ranking import personalized, variants
+from rankmill.operators.ranking import personalized, reports, variants
 from rankmill.operators.ranking.pagerank import RankOptions, Walk, _laid_out, pagerank, rank_together
 from rankmill.operators.search import blocks, bm25, completions, matching, phrases, results, similarity
 from rankmill.operators.search.queries import distinct_queries, plan_searches
@@ -334,3 +334,14 @@ def test_start_ranks_do_not_move_the_links_again(spark, as_if_large):
     expected, _ = brute_force.pagerank(links, steps=2, start=start)
     assert_same_rows(ranks, [(one, start[one], expected[one], 2) for one in links])
     assert 0 < traffic.bytes < 1.25 * afresh.bytes
+
+
+def test_only_the_top_articles_meet_their_titles(spark, as_if_large):
+    links = {one: [one % 3] * (one > 3) for one in range(2000)}
+    graph, ranks = spark_graph(spark, links), rank_table(spark, {one: 1 / (1 + one) for one in links})
+    graph = replace(graph, table=graph.table.selectExpr("*", "string(article_id) AS title"))
+    degrees = [(665, 0, 2), (666, 0, 1), (665, 0, 2), (0, 0, 4), (0, 1, 4)]
+    expected = [(one + 1, one, str(one), 1 / (1 + one), *counts) for one, counts in enumerate(degrees)]
+    with shuffled(spark) as traffic:
+        assert_same_rows(reports.top_articles(graph, ranks, 5), expected)
+    assert 0 < traffic.rows < len(links) / 4
