@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmill.operators.skew import join_skewed
+from rankmill.operators.skew import fits_broadcast, join_skewed, sifted
 from rankmill.runtime.scratch import materialize, materialize_measured
 from rankmill.sources.layouts import graph_line
 
@@ -57,9 +57,21 @@ def count_graph(adjacency: DataFrame) -> LinkGraph:
 
 
 def broken_links(pages: DataFrame, known: DataFrame, *kept_columns: str) -> DataFrame:
-    """The pairs ``(article_id, target_id)`` from the pages' ``wanted`` lists whose target is not ``known``."""
+    """The pairs ``(article_id, target_id)`` from the pages' ``wanted`` lists whose target is not ``known``.
+
+    If the known ids are too many to broadcast, the missing ones are found first, and only links to them are shuffled.
+    """
     wanted = pages.selectExpr("article_id", "explode(wanted) AS target_id", *kept_columns)
-    return join_skewed(wanted, known.selectExpr("article_id AS target_id"), "target_id", "left_anti")
+    ids = known.selectExpr("article_id AS target_id")
+    if fits_broadcast(ids):
+        return join_skewed(wanted, ids, "target_id", "left_anti")
+    marked = wanted.selectExpr("target_id", "false AS is_known").union(ids.selectExpr("*", "target_id IS NOT NULL"))
+    missing = marked.groupBy("target_id").agg(F.max("is_known").alias("is_known")).where("NOT is_known")
+    # As a struct, a null id finds itself in the join.
+    key = F.struct(F.col("target_id").cast("bigint").alias("id")).alias("_target")
+    missing = materialize(missing.select(key))
+    doubtful = sifted(wanted.select("*", key), missing, "_target")
+    return join_skewed(doubtful, missing, "_target", "left_semi").select("target_id", "article_id", *kept_columns)
 
 
 def resolve_targets(pages: DataFrame, known: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rankmill.jobs.updates import GraphTable
 from rankmill.models import missing_links, topics
 from rankmill.operators import shards
 from rankmill.operators.graph import communities, cycles
+from rankmill.operators.graph.links import build_graph
 from rankmill.operators.ranking import personalized, reports, variants
 from rankmill.operators.ranking.pagerank import RankOptions, Walk, _laid_out, pagerank, rank_together
 from rankmill.operators.search import blocks, bm25, completions, matching, phrases, results, similarity
@@ -345,3 +346,12 @@ def test_only_the_top_articles_meet_their_titles(spark, as_if_large):
     with shuffled(spark) as traffic:
         assert_same_rows(reports.top_articles(graph, ranks, 5), expected)
     assert 0 < traffic.rows < len(links) / 4
+
+
+def test_building_a_graph_shuffles_only_the_broken_links(spark, as_if_large):
+    rows = [(one, [*targets, one, 2**60 + one % 3]) for one, targets in GRAPH.items()]
+    articles = spark.createDataFrame(rows, "article_id BIGINT, links ARRAY<BIGINT>").coalesce(2)
+    with shuffled(spark) as traffic:
+        graph = build_graph(articles)
+    assert_same_rows(graph.links(), [(source, target) for source in GRAPH for target in GRAPH[source]])
+    assert 0 < traffic.rows < LINKS / 2
