@@ -18,6 +18,7 @@ MAX_SHARD_ROWS = 4_000_000
 
 _PACKED_BYTES = 32 * 2**20
 _KEYS_TRIED_PER_SHARD = 32
+_LEAST_FRAME_BYTES = 1000
 
 
 def shard_count(spark: SparkSession, rows: int, most_rows: int = MAX_SHARD_ROWS) -> int:
@@ -98,9 +99,13 @@ def unpacked(parcels: pa.Array | pa.ChunkedArray) -> pa.Table:
 
 
 def compress_numbers(numbers: np.ndarray) -> bytes:
-    """Numbers of 64 bits as one binary value. Bytes of the same significance are alike, and are put side by side."""
+    """Numbers of 64 bits as one binary value. Bytes of the same significance are alike, and are put side by side.
+
+    Those of different significance are not, so each kind is compressed on its own if there are enough of them.
+    """
     by_byte = np.ascontiguousarray(numbers).reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(by_byte.tobytes(), "zstd", asbytes=True)
+    frames = by_byte if numbers.size >= _LEAST_FRAME_BYTES else [by_byte]
+    return b"".join(pa.compress(frame.tobytes(), "zstd", asbytes=True) for frame in frames)
 
 
 def decompress_numbers(value: bytes, dtype: type = np.float64) -> np.ndarray:

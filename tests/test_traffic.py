@@ -355,3 +355,10 @@ def test_building_a_graph_shuffles_only_the_broken_links(spark, as_if_large):
         graph = build_graph(articles)
     assert_same_rows(graph.links(), [(source, target) for source in GRAPH for target in GRAPH[source]])
     assert 0 < traffic.rows < LINKS / 2
+
+
+def test_small_rank_changes_take_little_more_than_their_bits():
+    changes = np.random.default_rng(0).integers(0, 2**18, 8000)
+    compressed = shards.compress_numbers(changes)
+    assert shards.decompress_numbers(compressed, np.int64).tolist() == changes.tolist()
+    assert 8 * len(compressed) < 19 * len(changes)
