@@ -10,7 +10,7 @@ from rankmill.functions.arrays import computed_once
 from rankmill.functions.text import cleaned, is_blank
 from rankmill.operators.grouping import first_of_group
 from rankmill.operators.skew import join_skewed, spread
-from rankmill.runtime.scratch import materialize
+from rankmill.runtime.scratch import materialize, materialize_texts
 
 ARTICLE_COLUMNS = ["article_id", "line_id", "title", "body", "links"]
 
@@ -54,7 +54,7 @@ def parse_articles(lines: DataFrame, *line_columns: str) -> DataFrame:
 
 def materialize_articles(lines: DataFrame) -> DataFrame:
     """``parse_articles``, stored for several uses. The texts are never shuffled: only ids find the superseded lines."""
-    valid = materialize(valid_lines(lines).select(*ARTICLE_COLUMNS))
+    valid = materialize_texts(valid_lines(lines).select(*ARTICLE_COLUMNS))
     versions = valid.groupBy("article_id").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_line_id"))
     repeated = materialize(versions.where("lines > 1"))
     current = join_skewed(valid, repeated, "article_id", "left").where("last_line_id IS NULL OR line_id = last_line_id")

@@ -71,6 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_texts(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that are mostly text, which repays a stronger compression."""
+    return write_table(rows, new_folder(rows.sparkSession, "table"), codec="zstd")
+
+
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with named aggregates of the rows computed in the same pass."""
     return store_measured(rows, materialize, [total.alias(name) for name, total in totals.items()])

@@ -133,7 +133,7 @@ class KeyedTable(VersionedFolder):
         if len(layers) >= self.snapshot_every:
             rows, layers = self._overlay(self.read(before=version), rows), []
         stamped = rows.select(*self.columns, F.lit(version).cast("bigint").alias("_version"))
-        stamped.write.parquet(self.path(version), mode="overwrite")
+        stamped.write.parquet(self.path(version), mode="overwrite", compression="zstd")
         self.commit(version, layers=[*layers, version])
 
     def read(self, before: int | None = None) -> DataFrame:
